@@ -1,0 +1,5 @@
+SELECT coin_id, vs_currency, count(*) AS estimated_count,
+    sum(count(*)) OVER ()::BIGINT AS total_quotes
+FROM silver_prices
+GROUP BY coin_id, vs_currency
+QUALIFY estimated_count >= 0.005 * total_quotes
