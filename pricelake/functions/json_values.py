@@ -12,8 +12,10 @@ _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?[0-9][0-9.eE+-]*+"
 _TOKEN = rf'"{_STRING_BODY}"|{_NUMBER}|[^"0-9-]++'
 
-# Numbers that a variant would round or overflow: huge exponents and very long digit strings.
-_FRAGILE_NUMBER = r"[0-9][eE][+-]?[0-9]{3}|(?<![0-9.])(?:[0-9.]{16,}+[eE]|[0-9.]{38})"
+# Numbers that a variant could round or overflow: far-out exponents and very long digit strings.
+_FRAGILE_NUMBER = (
+    r"[0-9][eE](?:\+?0*[1-9][0-9]|-[0-9]{3})|(?<![0-9.])(?:[0-9.]{16,}+[eE]|[0-9.]{38})"
+)
 
 
 def _first_character(text: Column) -> Column:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from datetime import date
 from enum import StrEnum
 
-logger = logging.getLogger("pricelake")
+from pricelake.runtime import logger
 
 
 class Status(StrEnum):

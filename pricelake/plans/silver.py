@@ -9,8 +9,8 @@ from pricelake.days import Days, as_days
 from pricelake.functions.times import timestamp_literal
 from pricelake.operators.payloads import read_prices, stamp_lineage, tally_dates
 from pricelake.operators.updates import accepted_updates, rejected_updates
-from pricelake.plans.outcomes import Outcome, Status, days_with, logger, report, report_counts
-from pricelake.runtime import materialize, run_together
+from pricelake.plans.outcomes import Outcome, Status, days_with, report, report_counts
+from pricelake.runtime import logger, materialize, run_together
 from pricelake.schemas import PAYLOAD_COLUMNS, QUARANTINE, REJECTED_UPDATES
 from pricelake.sources.lake import Lake
 from pricelake.sources.tables import ConstraintError

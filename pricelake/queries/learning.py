@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelake.models import bad_quotes, forecasts, regimes, risk
-from pricelake.plans.outcomes import logger
-from pricelake.runtime import materialize, new_scratch_path
+from pricelake.runtime import logger, materialize, new_scratch_path
 from pricelake.schemas import QUOTE_KEY
 from pricelake.sources.dataset import read_table
 

@@ -1,5 +1,6 @@
 """Session settings, the shared scratch folder, lineage cuts and size-checked broadcasts."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping, Sequence
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 import pricelake
 
+logger = logging.getLogger("pricelake")
+
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
 _REQUIRED_SETTINGS = {

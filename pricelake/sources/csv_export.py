@@ -22,9 +22,10 @@ def write_monthly_csv(gold: DataFrame, folder: str) -> None:
     The months that ``gold`` covers are replaced and the others stay. A large month is spread over
     many files, because a CSV file whose text can hold line breaks is read by a single task.
     """
+    # The CSV writer would spell small prices as 5E-10; a cast writes out every place.
+    as_text = [F.col(name).try_cast("string").alias(name) for name in METRIC_COLUMNS]
     (
-        gold.select(*METRIC_COLUMNS)
-        .withColumn("export_month", F.date_format("metric_date", "yyyy-MM"))
+        gold.select(*as_text, F.date_format("metric_date", "yyyy-MM").alias("export_month"))
         .hint("rebalance", "export_month")
         .write.mode("overwrite")
         .options(partitionOverwriteMode="dynamic", **_DIALECT)

@@ -11,10 +11,11 @@ from tests.support import write_dataset
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         # A zone that moves its clocks on 10 March 2024, to show that no result depends on it.
         "spark.sql.session.timeZone": "America/Los_Angeles",

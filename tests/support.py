@@ -4,7 +4,9 @@ import json
 import math
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from itertools import accumulate
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -16,6 +18,7 @@ from pyspark.sql.types import StructType
 from pricelake.queries import sql
 from pricelake.schemas import ddl
 from pricelake.sources.dataset import TABLES
+from pricelake.sources.tables import Table
 
 NOW = datetime(2024, 4, 1)
 
@@ -98,6 +101,12 @@ def metric(day_number, average, coin="oak", currency="USD", **overrides) -> dict
     }
 
 
+def price_path(coin: str, log_returns) -> list[dict]:
+    """Gold rows that start at 100 on day 0 and then move by the given returns."""
+    levels = accumulate(log_returns, initial=0)
+    return [metric(number, 100 * math.exp(level), coin) for number, level in enumerate(levels)]
+
+
 def arrow_table(table: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(ddl(TABLES[table]))))
 
@@ -156,6 +165,22 @@ def data_files(location: str) -> set[Path]:
     return {path.relative_to(location) for path in Path(location).rglob("*.parquet")}
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop_before_writing(table_name: str):
+    """A context in which a job is stopped just before it would write to the named table."""
+    write = Table._write
+
+    def stop_or_write(table, *arguments):
+        if table.spec.name == table_name:
+            raise Stopped(table_name)
+        write(table, *arguments)
+
+    return mock.patch.object(Table, "_write", stop_or_write)
+
+
 def _is_close(one, other) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-9) or (0 in (one, other) and abs(one - other) < 1e-14)

@@ -1,0 +1,14 @@
+import pytest
+
+from pricelake.queries import all_queries
+from tests.support import write_dataset
+
+
+@pytest.fixture(scope="module")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.mark.parametrize("name", all_queries())
+def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
+    assert all_queries()[name](spark, empty_dir).collect() == []
