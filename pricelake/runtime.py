@@ -25,15 +25,20 @@ _REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-_LOCAL_SETTINGS = {
+_LOCAL_DEFAULTS = {
     # One machine lists a few years of day folders faster than it starts a listing job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    # Quotes compress to ten bytes each, so a few megabytes are work enough for several cores.
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
 
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One micro-batch compiles more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -51,8 +56,11 @@ def build_session(
 
 def configure(spark: SparkSession) -> SparkSession:
     """Prepare an existing session for the library. The readers call this themselves."""
-    for name, value in (_REQUIRED_SETTINGS | (_LOCAL_SETTINGS if is_local(spark) else {})).items():
+    for name, value in _REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    if is_local(spark):
+        for name, default in _LOCAL_DEFAULTS.items():
+            spark.conf.set(name, spark.conf.get(name, default))
     # The few Python task functions travel with their tasks, so executors need no installation.
     cloudpickle.register_pickle_by_value(pricelake)
     return spark
