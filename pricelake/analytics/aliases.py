@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pricelake.operators.components import component_roots
 from pricelake.operators.returns import day_numbers, dense_matrix, return_vectors, usd_returns
-from pricelake.runtime import broadcast_if_small, materialize
+from pricelake.runtime import broadcast_if_small, checkpoint
 
 MIN_MOVING_DAYS = 30
 # The chance of overlooking a pair right at the threshold. Closer pairs are overlooked less.
@@ -27,9 +27,9 @@ def link_coin_aliases(catalog: DataFrame) -> DataFrame:
     )
     named = listings.where("symbol != ''")
     # Tying each id to its symbol's smallest id connects the same ids as tying all pairs would.
-    hubs = materialize(named.groupBy("symbol").agg(F.min("coin_id").alias("hub")))
+    hubs = checkpoint(named.groupBy("symbol").agg(F.min("coin_id").alias("hub")))
     members = component_roots(named.join(hubs, "symbol").select("coin_id", "hub"))
-    sizes = materialize(members.groupBy(F.col("root").alias("group_id")).count())
+    sizes = checkpoint(members.groupBy(F.col("root").alias("group_id")).count())
     return (
         listings.select("coin_id")
         .distinct()
@@ -50,7 +50,7 @@ def similar_coin_pairs(
     short: it is split into blocks, and every two blocks meet in a task of their own.
     """
     moves = usd_returns(gold).where("log_return != 0")
-    vectors = materialize(return_vectors(moves).where(F.size("vector") >= MIN_MOVING_DAYS))
+    vectors = checkpoint(return_vectors(moves).where(F.size("vector") >= MIN_MOVING_DAYS))
     days = day_numbers(vectors)
     bits, bands = _signature_shape(vectors.count(), threshold)
 
@@ -64,7 +64,7 @@ def similar_coin_pairs(
         band, _, low_block, high_block = (part.as_py() for part in key)
         return _close_pairs(tile, days, threshold, band, across_blocks=low_block != high_block)
 
-    signed = materialize(vectors.withColumn("signature", signature("vector")))
+    signed = checkpoint(vectors.withColumn("signature", signature("vector")))
     return (
         _tiles(signed, block_size)
         .groupBy("band", "bucket", "low_block", "high_block")
@@ -91,14 +91,15 @@ def _tiles(signed: DataFrame, block_size: int) -> DataFrame:
         .where("blocks > 1")
     )
     return (
-        placed.join(broadcast_if_small(materialize(crowded)), ["band", "bucket"], "left")
+        placed.join(broadcast_if_small(checkpoint(crowded)), ["band", "bucket"], "left")
         .fillna(1, "blocks")
         .selectExpr(
             "*",
             "pmod(xxhash64(coin_id), blocks) as block",
             "explode(sequence(0, blocks - 1)) as partner",
         )
-        .selectExpr("*", "least(block, partner) as low_block", "greatest(block, partner) as high_block")
+        .withColumn("low_block", F.least("block", "partner"))
+        .withColumn("high_block", F.greatest("block", "partner"))
         .drop("blocks", "partner")
     )
 
@@ -118,7 +119,5 @@ def _close_pairs(
     for earlier in signatures.T[:band]:
         is_mine &= earlier[one] != earlier[other]
     one, other = one[is_mine], other[is_mine]
-    ids = tile["coin_id"]
-    return pa.table(
-        {"one": ids.take(one), "other": ids.take(other), "similarity": cosines[one, other].clip(max=1)}
-    )
+    ids, similarity = tile["coin_id"], cosines[one, other].clip(max=1)
+    return pa.table({"one": ids.take(one), "other": ids.take(other), "similarity": similarity})

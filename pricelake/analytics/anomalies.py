@@ -29,7 +29,8 @@ def frozen_quotes(quotes: DataFrame, min_quotes: int = 3) -> DataFrame:
     return (
         per_group(quotes.select(*QUOTE_KEY, "price"), FEED, find_runs)
         .where((F.col("quote_count") >= min_quotes) & lasts_a_day)
-        .selectExpr(*FEED, "first_at", "last_at", "price", "quote_count", "run = last_run as ongoing")
+        .withColumn("ongoing", F.col("run") == F.col("last_run"))
+        .select(*FEED, "first_at", "last_at", "price", "quote_count", "ongoing")
     )
 
 

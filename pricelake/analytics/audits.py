@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.days import days_in
+from pricelake.days import days_in, time_span
 from pricelake.operators.daily_metrics import daily_price_stats, with_metric_date
 from pricelake.operators.payloads import read_prices
 from pricelake.operators.ranking import last_version
@@ -34,14 +34,17 @@ def audit_gold_against_silver(quotes: DataFrame, gold: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_bronze_silver(payloads: DataFrame, catalog: DataFrame, quotes: DataFrame) -> DataFrame:
+def reconcile_bronze_silver(
+    payloads: DataFrame, catalog: DataFrame, quotes: DataFrame
+) -> DataFrame:
     """Count for each payload the quotes that silver holds alike, holds differently, or lacks.
 
     ``silver_only`` counts the other silver rows with the payload's source and extraction time.
     """
     snapshot = ["source_name", "extracted_at"]
     storable = read_prices(payloads.select(*PAYLOAD_COLUMNS), catalog).where("reason is null")
-    stored = quotes.selectExpr(
+    in_span = F.col("source_timestamp").between(*time_span(payloads, "extracted_at"))
+    stored = quotes.where(in_span).selectExpr(
         *SERIES, "source_name", "source_timestamp as extracted_at", "price as stored_price"
     )
     compared = (

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pricelake.operators.daily_metrics import with_metric_date
 from pricelake.operators.groups import Groups, per_group
-from pricelake.runtime import broadcast_if_small, materialize
+from pricelake.runtime import broadcast_if_small, checkpoint
 from pricelake.schemas import SERIES_DAY
 
 # 99% of a normal distribution lies within this many standard deviations of its mean.
@@ -64,7 +64,7 @@ def _clip_across_tasks(prices: DataFrame, max_deviations: float) -> DataFrame:
     keys = list(SERIES_DAY)
     remaining, settled = prices, []
     for passes in count():
-        state = materialize(
+        state = checkpoint(
             remaining.groupBy(*keys).agg(
                 F.count("*").alias("kept_count"),
                 F.avg("price").alias("clipped_avg"),
@@ -82,7 +82,8 @@ def _clip_across_tasks(prices: DataFrame, max_deviations: float) -> DataFrame:
         )
         if ranges.isEmpty():
             break
-        remaining = prices.join(broadcast_if_small(ranges), keys).where("price between low and high")
+        bounded = prices.join(broadcast_if_small(ranges), keys)
+        remaining = bounded.where("price between low and high")
 
     sizes = prices.groupBy(*keys).agg(F.count("*").alias("quote_count"))
     clipped = sizes.join(reduce(DataFrame.union, settled), keys)

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricelake.functions.prices import percent_change
 from pricelake.operators.daily_metrics import with_metric_date
 from pricelake.operators.groups import (
     Groups,
@@ -14,7 +15,7 @@ from pricelake.operators.groups import (
     percentile,
     split_by_size,
 )
-from pricelake.runtime import broadcast_if_small, materialize, total_bytes
+from pricelake.runtime import broadcast_if_small, checkpoint, total_bytes
 from pricelake.schemas import SERIES_DAY
 
 MIN_SOURCES_TO_COMPARE = 3
@@ -24,7 +25,7 @@ ERROR_FLOOR = 0.001
 
 
 def source_closes(quotes: DataFrame) -> DataFrame:
-    """Each source's latest positive price per day and series: one vote, however often it reports."""
+    """Each source's latest positive price per day and series, which is its one vote."""
     return (
         with_metric_date(quotes.where("price > 0"))
         .groupBy(*SERIES_DAY, "source_name")
@@ -51,7 +52,7 @@ def provider_spread(quotes: DataFrame) -> DataFrame:
             "high.source_name as high_source",
             "-high.negated as high_price",
         )
-        .withColumn("spread_pct", F.expr("double(high_price - low_price) / double(low_price) * 100"))
+        .withColumn("spread_pct", percent_change("high_price", "low_price"))
     )
 
 
@@ -107,7 +108,8 @@ def source_trust_weights(quotes: DataFrame, iterations: int = TRUST_ITERATIONS)
         contested = counted.where(F.col("votes") >= MIN_SOURCES_TO_COMPARE).drop("votes")
         parts.append((contested.persist(), cells))
     try:
-        weights = _reweigh([(part.withColumn("weight", F.lit(1.0)), cells) for part, cells in parts])
+        equal = F.lit(1.0)
+        weights = _reweigh([(part.withColumn("weight", equal), cells) for part, cells in parts])
         size = weights.agg(total_bytes(weights, weights.columns)).first()[0]
         for _ in range(iterations - 1):
             lookup = broadcast_if_small(weights.drop("claim_count"), size)
@@ -119,14 +121,11 @@ def source_trust_weights(quotes: DataFrame, iterations: int = TRUST_ITERATIONS)
 
 
 def _reweigh(weighted_claims: list[tuple[DataFrame, Groups]]) -> DataFrame:
-    errors = [
-        cells.with_totals(part, pull=F.expr("sum(weight * claim)"), mass=F.sum("weight")).selectExpr(
-            "source_name", "abs(claim - pull / mass) as error"
-        )
-        for part, cells in weighted_claims
-    ]
-    return materialize(
-        reduce(DataFrame.union, errors)
+    totals = {"pull": F.expr("sum(weight * claim)"), "mass": F.sum("weight")}
+    compared = [cells.with_totals(part, **totals) for part, cells in weighted_claims]
+    error = F.expr("avg(abs(claim - pull / mass))")
+    return checkpoint(
+        reduce(DataFrame.unionByName, compared)
         .groupBy("source_name")
-        .agg(F.count("*").alias("claim_count"), (1 / (F.avg("error") + ERROR_FLOOR)).alias("weight"))
+        .agg(F.count("*").alias("claim_count"), (1 / (error + ERROR_FLOOR)).alias("weight"))
     )

@@ -41,7 +41,7 @@ def quote_coverage(catalog: DataFrame, quotes: DataFrame) -> DataFrame:
         )
     )
     return (
-        sources.selectExpr("source_name", "bigint(array_size(coins)) * size(currencies) as expected")
+        sources.selectExpr("source_name", "bigint(array_size(coins)) * size(currencies) expected")
         .withColumn("metric_date", each_day(days_in(quotes, "source_timestamp")))
         .join(delivered, source_day, "left")
         .fillna(0)
@@ -88,10 +88,11 @@ def source_freshness(
         when age_seconds > {max_age_seconds:d} then 'stale'
         else 'fresh'
     end as state"""
+    age = whole_seconds_between(F.col("last_quote_at"), newest_quote_time(quotes))
     return (
         catalog.selectExpr("source_name", "true as is_catalogued")
         .join(activity, "source_name", "full")
-        .withColumn("age_seconds", whole_seconds_between(F.col("last_quote_at"), newest_quote_time(quotes)))
+        .withColumn("age_seconds", age)
         .fillna(0, "snapshot_count")
         .selectExpr("source_name", "last_quote_at", "age_seconds", "snapshot_count", state)
     )
@@ -99,6 +100,7 @@ def source_freshness(
 
 def extraction_lag(deliveries: DataFrame) -> DataFrame:
     """How many days extraction trails the logical date, and how long arrival trails extraction."""
+    delay = whole_seconds_between(F.col("extracted_at"), F.col("landed_at"))
     return (
         deliveries.drop("raw_json_payload")
         .distinct()
@@ -107,7 +109,7 @@ def extraction_lag(deliveries: DataFrame) -> DataFrame:
             F.count("*").alias("delivery_count"),
             F.count_distinct("source_name").alias("source_count"),
             F.expr("count_if(date(landed_at) > date(extracted_at)) as late_count"),
-            F.max(whole_seconds_between(F.col("extracted_at"), F.col("landed_at"))).alias("max_delay_seconds"),
+            F.max(delay).alias("max_delay_seconds"),
         )
     )
 
@@ -117,7 +119,8 @@ def payload_schema_drift(deliveries: DataFrame, catalog: DataFrame) -> DataFrame
     entries = unnest_entries(deliveries.dropDuplicates(["delivery_id"]), catalog)
     return (
         entries.select(*PAYLOAD_KEY, "provider", F.explode("entry").alias("field_name", "value"))
-        .groupBy("provider", "field_name", json_values.variant_kind(F.col("value")).alias("json_type"))
+        .withColumn("json_type", json_values.variant_kind(F.col("value")))
+        .groupBy("provider", "field_name", "json_type")
         .agg(
             F.count("*").alias("occurrences"),
             F.count_distinct("source_name").alias("source_count"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pricelake.operators.daily_metrics import with_metric_date
 from pricelake.operators.groups import group_statistics, median
 from pricelake.operators.ranking import first_row
-from pricelake.runtime import broadcast_if_small, materialize
+from pricelake.runtime import broadcast_if_small, checkpoint, materialize
 from pricelake.schemas import CURRENCY_DAY, QUOTE_KEY, USD
 
 # The quotes of one coin from one extraction. There is at most one for each currency.
@@ -33,7 +33,7 @@ def usd_equivalent_prices(quotes: DataFrame) -> DataFrame:
     units = F.when(F.col("vs_currency") == USD, 1.0).otherwise(F.col("units"))
     valued = (
         _positive(quotes)
-        .join(broadcast_if_small(materialize(rates)), list(CURRENCY_DAY), "left")
+        .join(broadcast_if_small(checkpoint(rates)), list(CURRENCY_DAY), "left")
         .withColumn("units", units)
     )
     counts = valued.groupBy(*coin_day).agg(
@@ -55,14 +55,14 @@ def cross_rates_to_usd(quotes: DataFrame) -> DataFrame:
     """
     keys = list(CURRENCY_DAY)
     unreached = _positive(quotes)
-    currencies = materialize(unreached.select(*keys).distinct())
+    currencies = checkpoint(unreached.select(*keys).distinct())
     frontier = currencies.where(F.col("vs_currency") == USD).selectExpr(
         *keys, "0 as hops", "string(null) as via", "1d as units_per_usd"
     )
     reached = [frontier]
+    anchor = F.when(F.isnotnull("units_per_usd"), F.struct("vs_currency", "price", "units_per_usd"))
     for hops in count(1):
         known = broadcast_if_small(frontier.select(*keys, "units_per_usd"))
-        anchor = F.when(F.isnotnull("units_per_usd"), F.struct("vs_currency", "price", "units_per_usd"))
         anchored = materialize(
             unreached.join(known, keys, "left")
             .withColumn("anchor", F.min(anchor).over(Window.partitionBy(*_SNAPSHOT)))
@@ -70,12 +70,14 @@ def cross_rates_to_usd(quotes: DataFrame) -> DataFrame:
             .drop("units_per_usd")
         )
         links = anchored.where("anchor is not null").selectExpr(
-            *keys, "anchor.vs_currency as via", "anchor.units_per_usd * (price / anchor.price) as rate"
+            *keys,
+            "anchor.vs_currency as via",
+            "anchor.units_per_usd * (price / anchor.price) as rate",
         )
         if links.isEmpty():
             break
         routes = group_statistics(links, [*keys, "via"], "rate", units_per_usd=median)
-        frontier = materialize(first_row(routes, keys, ["via"]).withColumn("hops", F.lit(hops)))
+        frontier = checkpoint(first_row(routes, keys, ["via"]).withColumn("hops", F.lit(hops)))
         reached.append(frontier)
         unreached = anchored.where("anchor is null").drop("anchor")
     return currencies.join(reduce(DataFrame.unionByName, reached), keys, "left")

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricelake.functions.prices import price_ratio
 from pricelake.operators.ranking import top_rows
-from pricelake.operators.returns import price_ratio, usd_returns, with_log_returns
+from pricelake.operators.returns import usd_returns, with_log_returns
 from pricelake.schemas import CURRENCY_DAY
 
 MIN_SHARED_DAYS = 20
@@ -15,8 +16,9 @@ def top_movers(gold: DataFrame, places: int = 10) -> DataFrame:
     moved = gold.where("daily_change_pct != 0").selectExpr(
         "*", "if(daily_change_pct > 0, 'gainer', 'loser') as side", "abs(daily_change_pct) as size"
     )
-    leaders = top_rows(moved, [*CURRENCY_DAY, "side"], [F.desc("size"), "coin_id"], places)
-    return leaders.select(*CURRENCY_DAY, "side", "place", "coin_id", "daily_change_pct", "avg_price")
+    chart = [*CURRENCY_DAY, "side"]
+    leaders = top_rows(moved, chart, [F.desc("size"), "coin_id"], places)
+    return leaders.select(*chart, "place", "coin_id", "daily_change_pct", "avg_price")
 
 
 def market_index(gold: DataFrame) -> DataFrame:

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricelake.days import time_span
 from pricelake.functions.times import MICROS_PER_SECOND, micros_between, whole_seconds_between
 from pricelake.operators.daily_metrics import with_metric_date
 from pricelake.operators.groups import Groups, per_group
 from pricelake.operators.ranking import first_row
-from pricelake.schemas import QUOTE_KEY, SERIES, SERIES_DAY
+from pricelake.schemas import SERIES, SERIES_DAY
 
 
 def newest_quote_time(quotes: DataFrame) -> Column:
@@ -83,7 +84,7 @@ def prices_as_of(updates: DataFrame, quotes: DataFrame) -> DataFrame:
     moment = [*SERIES, "source_timestamp"]
     asked = updates.select("update_id", *moment).dropDuplicates(["update_id"])
     is_locatable = F.expr(" and ".join(f"{name} is not null" for name in moment))
-    candidates = first_row(quotes.select(*QUOTE_KEY, "price"), moment, ["source_name"]).select(
+    candidates = _possible_answers(quotes, *time_span(updates, "source_timestamp")).select(
         *moment, F.struct("price", "source_name", "source_timestamp").alias("quote")
     )
     timeline = (
@@ -108,3 +109,10 @@ def prices_as_of(updates: DataFrame, quotes: DataFrame) -> DataFrame:
             "prior.source_timestamp as prior_at",
         )
     )
+
+
+def _possible_answers(quotes: DataFrame, earliest: Column, latest: Column) -> DataFrame:
+    """One quote per series and moment in a span of time, and of all older history only the last."""
+    time = F.col("source_timestamp")
+    slotted = quotes.where(time < latest).withColumn("slot", F.when(time >= earliest, time))
+    return first_row(slotted, [*SERIES, "slot"], [time.desc(), "source_name"])

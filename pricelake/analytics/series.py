@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.functions.metrics import mean_price
-from pricelake.functions.prices import ratio_sort_key
+from pricelake.functions.prices import percent_change, ratio_sort_key
 from pricelake.operators.returns import calendar_frame, positive_averages, with_log_returns
 from pricelake.schemas import SERIES, SERIES_DAY
 
@@ -74,10 +74,8 @@ def realized_volatility(gold: DataFrame, days: int = 30) -> DataFrame:
 def trailing_returns(gold: DataFrame, horizons: tuple[int, ...] = (7, 30, 90)) -> DataFrame:
     """The percent change from exactly so many days before; null if that day has no price."""
     bases = {f"base_{k}": F.max("avg_price").over(calendar_frame(-k, -k)) for k in horizons}
-    changes = [
-        f"double(avg_price - base_{k}) / double(base_{k}) * 100 as change_{k}d_pct" for k in horizons
-    ]
-    return positive_averages(gold).withColumns(bases).selectExpr(*SERIES_DAY, *changes)
+    changes = [percent_change("avg_price", f"base_{k}").alias(f"change_{k}d_pct") for k in horizons]
+    return positive_averages(gold).withColumns(bases).select(*SERIES_DAY, *changes)
 
 
 def max_drawdown(gold: DataFrame) -> DataFrame:
@@ -106,9 +104,9 @@ def max_drawdown(gold: DataFrame) -> DataFrame:
         .withColumn("worst", F.min(F.when(F.expr("avg_price < peak"), fall)).over(whole))
         .groupBy(*SERIES)
         .agg(F.first("worst").alias("worst"), F.expr(recovery))
-        .selectExpr(
+        .select(
             *SERIES,
-            "coalesce(double(worst.peak - worst.trough) / double(worst.peak) * 100, 0) as drawdown_pct",
+            F.zeroifnull(-percent_change("worst.trough", "worst.peak")).alias("drawdown_pct"),
             "worst.peak_date",
             "worst.trough_date",
             "recovery_date",
@@ -123,5 +121,6 @@ def fill_daily_gaps(gold: DataFrame) -> DataFrame:
         gold.where("avg_price is not null")
         .withColumn("gap", F.zeroifnull(F.datediff(next_date, "metric_date") - 1))
         .withColumn("age_days", F.expr("explode(sequence(0, gap))"))
-        .selectExpr("date_add(metric_date, age_days) as metric_date", *SERIES, "avg_price", "age_days")
+        .withColumn("metric_date", F.date_add("metric_date", "age_days"))
+        .select(*SERIES_DAY, "avg_price", "age_days")
     )

@@ -11,7 +11,7 @@ from pricelake.days import date_range, utc_now
 from pricelake.plans import bronze, gold, layers, silver
 from pricelake.plans.outcomes import Outcome, Status, days_with
 from pricelake.queries import all_queries
-from pricelake.runtime import build_session, logger
+from pricelake.runtime import build_session, logger, scratch_scope
 from pricelake.schemas import ATTEMPT_COLUMNS, DELIVERY_COLUMNS, UPDATE_COLUMNS, ddl
 from pricelake.sources.config import Settings, read_settings
 from pricelake.sources.lake import Lake
@@ -30,14 +30,20 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     spark = spark or build_session()
-    if options.command == "query":
-        result = all_queries()[options.name](spark, options.data)
-        if options.output:
-            result.write.parquet(options.output)
-        else:
-            result.show()
-        return 0
+    with scratch_scope(spark):
+        return (_run_query if options.command == "query" else _run_job)(spark, options)
+
+
+def _run_query(spark: SparkSession, options: argparse.Namespace) -> int:
+    result = all_queries()[options.name](spark, options.data)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show()
+    return 0
+
 
+def _run_job(spark: SparkSession, options: argparse.Namespace) -> int:
     settings = read_settings(spark, options.settings)
     outcomes = options.job(Lake.at(spark, options.lake, **settings.tables), settings, options)
     return 1 if days_with(outcomes, Status.FAILED) else 0

@@ -40,6 +40,13 @@ def day_of(column: str = "source_timestamp") -> Column:
     return F.col(column).cast("date")
 
 
+def time_span(rows: DataFrame, column: str) -> tuple[Column, Column]:
+    """The earliest and the latest time in a column, as literals that a scan can skip files by."""
+    span = rows.selectExpr(f"string(min({column}))", f"string(max({column}))").first()
+    earliest, latest = (F.lit(text).cast("timestamp_ntz") for text in span)
+    return earliest, latest
+
+
 def each_day(days: Iterable[date]) -> Column:
     """A generator that repeats every row once for each of the given days."""
     listed = ", ".join(f"date'{day}'" for day in days)

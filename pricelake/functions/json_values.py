@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 _WHITE_SPACE = " \t\r\n"
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?[0-9][0-9.eE+-]*+"
-_TOKEN = rf'"{_STRING_BODY}"|{_NUMBER}|[^"0-9-]++'
+_BETWEEN_NUMBERS = rf'(?:"{_STRING_BODY}"|[^"0-9-])'
 
-# Numbers that a variant could round or overflow: far-out exponents and very long digit strings.
+# Numbers that a variant could round or overflow: very long digit strings and far-out exponents.
 _FRAGILE_NUMBER = (
-    r"[0-9][eE](?:\+?0*[1-9][0-9]|-[0-9]{3})|(?<![0-9.])(?:[0-9.]{16,}+[eE]|[0-9.]{38})"
+    r"[0-9](?<![0-9.][0-9])"
+    r"(?:[0-9.]{37}|[0-9.]{15,}+[eE]|[0-9.]*+[eE](?:\+?0*[1-9][0-9]|-[0-9]{3}))"
 )
 
 
@@ -57,7 +58,8 @@ def variant_kind(value: Column) -> Column:
         "map('OBJECT', 'object', 'ARRAY', 'array', 'STRING', 'string',"
         " 'BOOLEAN', 'boolean', 'VOID', 'null')"
     )
-    return F.when(value.isNotNull(), F.coalesce(F.try_element_at(named, type_name), F.lit("number")))
+    kind = F.coalesce(F.try_element_at(named, type_name), F.lit("number"))
+    return F.when(value.isNotNull(), kind)
 
 
 def string_value(text: Column) -> Column:
@@ -107,10 +109,10 @@ def normal_form(text: Column, member: str | None = None) -> Column:
 
 
 def _shield_numbers(text: Column) -> Column:
-    """Start every string with ``s`` and turn every number into a string that starts with ``n``."""
+    """Start every string with ``s``, and turn fragile numbers into strings starting with ``n``."""
     strings_marked = F.regexp_replace(text, f'"({_STRING_BODY})"', '"s$1"')
-    next_number = rf'\G((?:"{_STRING_BODY}"|[^"0-9-])*+)({_NUMBER})'
-    return F.regexp_replace(strings_marked, next_number, '$1"n$2"')
+    passed_over = f"(?:{_BETWEEN_NUMBERS}|(?!-?{_FRAGILE_NUMBER}){_NUMBER})*+"
+    return F.regexp_replace(strings_marked, rf"\G({passed_over})({_NUMBER})", '$1"n$2"')
 
 
 def _unshield_numbers(text: Column) -> Column:
@@ -121,13 +123,21 @@ def value_digest(normalized: Column) -> Column:
     """Hash a text in normal form so that numbers count by value: ``1``, ``1.0``, ``10e-1``."""
 
     def by_value(token: Column) -> Column:
-        fraction = F.regexp_extract(token, r"\.([0-9]+)", 1)
-        exponent = F.regexp_extract(token, "[eE](.+)", 1).try_cast("decimal(30,0)")
-        digits = F.ltrim(F.regexp_replace(token, "[eE].+|[-.]", ""), F.lit("0"))
-        magnitude = F.coalesce(exponent, F.lit(0)) + F.length(digits) - F.length(fraction)
-        sign = F.when(token.startswith("-"), "-")
-        number = F.concat_ws("e", sign, F.rtrim(digits, F.lit("0")), magnitude.cast("string"))
-        return F.when(~token.rlike("^[0-9-]"), token).when(digits == "", "0").otherwise(number)
-
-    tokens = F.regexp_extract_all(normalized, F.lit(_TOKEN), 0)
+        is_number = F.contains(F.lit("-0123456789"), F.substring(token, 1, 1))
+        return F.when(is_number, _scientific(token)).otherwise(token)
+
+    tokens = F.regexp_extract_all(normalized, F.lit(f"{_BETWEEN_NUMBERS}++|{_NUMBER}"), 0)
     return F.sha2(F.array_join(F.transform(tokens, by_value), ""), 256)
+
+
+def _scientific(number: Column) -> Column:
+    """Spell a JSON number by its sign, significant digits and magnitude, without rounding it."""
+    mantissa = F.substring_index(F.substring_index(number, "e", 1), "E", 1)
+    exponent = F.substr(number, F.length(mantissa) + 2)
+    padded = F.replace(mantissa, F.lit("."))
+    leading_zeros = F.length(padded) - F.length(F.ltrim(padded, F.lit("-0")))
+    magnitude = F.length(F.substring_index(mantissa, ".", 1)) - leading_zeros
+    magnitude += F.when(exponent == "", 0).otherwise(exponent.try_cast("decimal(17,0)"))
+    digits = F.trim(padded, F.lit("-0"))
+    sign = F.when(number.startswith("-"), "-")
+    return F.when(digits == "", "0").otherwise(F.concat_ws("e", sign, digits, magnitude))

@@ -40,13 +40,18 @@ def currency_field(code: Column) -> Column:
     return F.struct(F.lower(code).alias("member"), F.upper(code).alias("vs_currency"))
 
 
-def price_units(price: Column | str) -> Column:
-    """A price as a double in units of its last place.
+def percent_change(price: str, base: str) -> Column:
+    """The unrounded percentage by which a price exceeds a positive one; exactly 0 if equal."""
+    return (F.col(price) - F.col(base)).cast("double") / F.col(base).cast("double") * 100
 
-    These whole numbers are exact up to a price of about 900,000, so equal ratios between such
-    prices come out as equal doubles. A plain cast does not give that.
+
+def price_ratio(price: str, base: str) -> Column:
+    """One price divided by a positive other, as a double.
+
+    Both are taken in units of their last place. These whole numbers are exact doubles up to a price
+    of about 900,000, so equal ratios come out equal, which a plain cast would not ensure.
     """
-    return ((F.col(price) if isinstance(price, str) else price) * 10**10).cast("double")
+    return (F.col(price) * 10**10).cast("double") / (F.col(base) * 10**10).cast("double")
 
 
 def ratio_sort_key(smaller: Column, larger: Column) -> Column:

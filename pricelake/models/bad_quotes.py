@@ -1,5 +1,7 @@
 """Scoring every quote for being wrong, learned from the verdicts on quotes checked by hand."""
 
+import math
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -10,11 +12,13 @@ from pricelake.analytics.prices import newest_quote_time
 from pricelake.operators.daily_metrics import with_metric_date
 from pricelake.operators.groups import group_statistics, median
 from pricelake.operators.returns import calendar_frame
-from pricelake.runtime import broadcast_if_small, materialize
+from pricelake.runtime import broadcast_if_small, checkpoint, materialize
 from pricelake.schemas import QUOTE_KEY, SERIES_DAY
 
 HELD_OUT_DAYS = 8
 
+_EXAMPLES_PER_TASK = 100_000
+
 # Gaps are in log price. The constants added to them are the sizes of ordinary noise.
 _FEATURES = (
     "double(day_gap is null)",
@@ -65,9 +69,11 @@ def label_quotes(measured: DataFrame, verdicts: DataFrame) -> DataFrame:
 def train(labelled: DataFrame, model_path: str) -> None:
     """Fit a logistic regression to the labels that are not held out, and save it to a new path."""
     prior = labelled.sparkSession.sql(_PRIOR)
-    examples = labelled.where("not held_out").select(prior.columns).union(prior)
-    # Sorting fixes the order of the sums, so the same examples always give the same model.
-    ordered = materialize(examples.sort(prior.columns))
+    columns = prior.columns
+    examples = labelled.where("not held_out").select(columns).union(prior)
+    # A fixed layout fixes the order of the sums, so held-out labels cannot even sway the rounding.
+    tasks = math.ceil(examples.count() / _EXAMPLES_PER_TASK)
+    ordered = checkpoint(examples.repartition(tasks, *columns).sortWithinPartitions(*columns))
     LogisticRegression(regParam=0.001, tol=1e-4).fit(_with_features(ordered)).save(model_path)
 
 
@@ -92,4 +98,4 @@ def held_out_quality(labelled: DataFrame, model: LogisticRegressionModel) -> dic
 
 
 def _with_features(measured: DataFrame) -> DataFrame:
-    return measured.withColumn("features", array_to_vector(F.expr(f"array({', '.join(_FEATURES)})")))
+    return measured.withColumn("features", array_to_vector(F.array(*map(F.expr, _FEATURES))))

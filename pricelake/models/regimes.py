@@ -14,7 +14,12 @@ from pricelake.operators.returns import with_log_returns
 from pricelake.schemas import SERIES
 
 # Each state's regime, and the mean and standard deviation of its returns in usual moves.
-STATES = (("calm", 0.0, 0.8), ("trending", 1.0, 0.8), ("trending", -1.0, 0.8), ("turbulent", 0.0, 2.5))
+STATES = (
+    ("calm", 0.0, 0.8),
+    ("trending", 1.0, 0.8),
+    ("trending", -1.0, 0.8),
+    ("turbulent", 0.0, 2.5),
+)
 # The log-likelihood that a change of state has to gain. A higher cost gives longer spells.
 SWITCH_COST = 3.0
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.operators.returns import day_numbers, dense_matrix, return_vectors, usd_returns
-from pricelake.runtime import materialize, run_together
+from pricelake.runtime import checkpoint, run_together
 
 MIN_RETURNS = 30
 
@@ -20,7 +20,7 @@ def cluster_coins(gold: DataFrame, clusters: int = 4, starts: int = 3) -> DataFr
 
     The three traits are standardized. K-means can settle badly, so the best of ``starts`` counts.
     """
-    profiles = materialize(
+    profiles = checkpoint(
         usd_returns(gold)
         .groupBy("coin_id")
         .agg(
@@ -55,7 +55,7 @@ def market_factors(gold: DataFrame, factors: int = 3) -> DataFrame:
     Tasks add up the date-by-date Gram matrix of their coins. Only its total is collected and
     decomposed; its size depends on the number of dates, not on the number of coins.
     """
-    vectors = materialize(return_vectors(usd_returns(gold)))
+    vectors = checkpoint(return_vectors(usd_returns(gold)))
     days = day_numbers(vectors)
     gram = _gram_matrix(vectors, days)
     energies, directions = np.linalg.eigh(gram)

@@ -8,7 +8,7 @@ and no step gathers a node's neighbours: each is a minimum per node and a join.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.runtime import materialize
+from pricelake.runtime import checkpoint
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -19,9 +19,9 @@ def component_roots(edges: DataFrame) -> DataFrame:
     one, other = edges.columns
     # Every edge points from its larger node to its smaller one.
     links = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    links = materialize(links.where("node != root").distinct())
+    links = checkpoint(links.where("node != root").distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = checkpoint(_small_star(_large_star(links)))
     return links
 
 
@@ -39,7 +39,7 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _lowest(links: DataFrame) -> DataFrame:
     # Spark splits the hot keys of a join only if neither side comes straight from an aggregate.
-    return materialize(links.groupBy("node").agg(F.min("root").alias("lowest")))
+    return checkpoint(links.groupBy("node").agg(F.min("root").alias("lowest")))
 
 
 def _are_stars(links: DataFrame) -> bool:

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pricelake.runtime import broadcast_if_small, materialize, total_bytes
+from pricelake.runtime import broadcast_if_small, checkpoint, materialize, total_bytes
 
 MAX_GROUP_ROWS_SETTING = "spark.pricelake.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 250_000
@@ -158,7 +158,7 @@ def split_by_size(
     keys = list(keys)
     limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
     sizes = (rows if sized_by is None else sized_by).groupBy(*keys).count()
-    hot_keys = materialize(sizes.where(f"count > {limit}").drop("count"))
+    hot_keys = checkpoint(sizes.where(f"count > {limit}").drop("count"))
     hot_key_bytes = hot_keys.agg(total_bytes(hot_keys, keys)).first()[0]
     if not hot_key_bytes:
         return [(rows, WholeGroups(keys))]
@@ -217,4 +217,4 @@ def _preceding(
 
 
 def _attach(rows: DataFrame, summary: DataFrame, keys: list[str]) -> DataFrame:
-    return rows.join(broadcast_if_small(materialize(summary)), keys)
+    return rows.join(broadcast_if_small(checkpoint(summary)), keys)

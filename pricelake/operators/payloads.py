@@ -29,14 +29,17 @@ def normalize_payloads(payloads: DataFrame) -> DataFrame:
     checked = decoded.withColumn("valid_text", F.when(json_values.is_valid(text), text))
     valid_text = F.col("valid_text")
     kind = F.when(valid_text.isNull(), "invalid").otherwise(json_values.text_kind(valid_text))
-    return checked.withColumns(
-        {
-            "kind": kind,
-            "encoded_twice": F.col("content").isNotNull(),
-            "entry_count": json_values.member_count(valid_text),
-            "normalized": json_values.normal_form(valid_text),
-        }
-    ).drop("content", "valid_text")
+    return (
+        checked.withColumns({"kind": kind, "encoded_twice": F.col("content").isNotNull()})
+        .withColumn("valid_text", json_values.normal_form(valid_text))
+        .selectExpr(
+            *payloads.columns,
+            "kind",
+            "encoded_twice",
+            "array_size(json_object_keys(valid_text)) as entry_count",
+            "valid_text as normalized",
+        )
+    )
 
 
 def lookup_source_currencies(payloads: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -52,18 +55,22 @@ def lookup_source_currencies(payloads: DataFrame, catalog: DataFrame) -> DataFra
 def unnest_entries(payloads: DataFrame, catalog: DataFrame) -> DataFrame:
     """Give one row per ``coin_id`` and ``entry`` in the payloads of supported sources.
 
-    An entry is a map of variants, or null if it is no object. A payload without entries keeps one
-    row with a null coin, and ``is_object`` tells whether it was empty or unusable.
+    An entry is a map of variants, or null if it is no object, and ``fields`` lists the members
+    that hold its prices. A payload without entries keeps one row with a null coin, on which
+    ``is_object`` tells whether it was empty or unusable.
     """
-    text = json_values.undo_double_encoding(F.col("raw_json_payload"))
+    record_fields = F.expr(f"array(struct('{RECORD_PRICE_MEMBER}' member, '{USD}' vs_currency))")
+    matrix_fields = F.transform("codes", prices.currency_field)
+    fields = F.when(F.col("provider") == RECORD, record_fields).otherwise(matrix_fields)
     return (
         lookup_source_currencies(payloads, catalog)
         .where(is_supported())
-        .withColumn("raw_json_payload", text)
-        .withColumn("entries", json_values.members(F.col("raw_json_payload"), "map<string,variant>"))
+        .withColumn("fields", fields)
+        .withColumn("text", json_values.undo_double_encoding(F.col("raw_json_payload")))
+        .withColumn("entries", json_values.members(F.col("text"), "map<string,variant>"))
         .withColumn("is_object", F.col("entries").isNotNull())
         .select("*", F.explode_outer("entries").alias("coin_id", "entry"))
-        .drop("raw_json_payload", "entries")
+        .drop("raw_json_payload", "codes", "text", "entries")
     )
 
 
@@ -73,23 +80,15 @@ def expand_currencies(entries: DataFrame) -> DataFrame:
     ``position`` is the currency's place in the source's list. A payload or entry that should be
     read but is no object gives a single row with its ``reason``.
     """
-    record_field = F.struct(
-        F.lit(RECORD_PRICE_MEMBER).alias("member"), F.lit(USD).alias("vs_currency")
-    )
-    is_record = F.col("provider") == RECORD
-    fields = F.when(is_record, F.array(record_field)).otherwise(
-        F.transform("codes", prices.currency_field)
-    )
-    is_read = F.col("coin_id").isNotNull() & (is_record | (F.array_size("codes") > 0))
-    reason = F.when(~F.col("is_object"), "bad_payload").when(
-        is_read & F.col("entry").isNull(), "bad_entry"
-    )
-    each_field = F.posexplode_outer(F.when(F.col("entry").isNotNull(), fields))
+    reason = """case
+        when not is_object then 'bad_payload'
+        when coin_id is not null and entry is null and size(fields) > 0 then 'bad_entry'
+    end as reason"""
     return (
-        entries.withColumn("reason", reason)
-        .select("*", each_field.alias("position", "field"))
+        entries.selectExpr("*", reason)
+        .selectExpr("*", "posexplode_outer(if(entry is null, null, fields)) as (position, field)")
         .selectExpr("*", "field.vs_currency", "try_element_at(entry, field.member) as value")
-        .drop("codes", "is_object", "entry", "field")
+        .drop("fields", "is_object", "entry", "field")
     )
 
 
@@ -131,10 +130,11 @@ def read_prices(payloads: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def tally_dates(flattened: DataFrame) -> DataFrame:
     """Per logical date: the prices ``accepted`` and ``rejected``, and the days they fall on."""
+    day_if_accepted = F.when(F.isnull("reason"), F.col("extracted_at").cast("date"))
     return flattened.groupBy("logical_date").agg(
         F.expr("count_if(reason is null) as accepted"),
         F.count("reason").alias("rejected"),
-        F.expr("collect_set(date(extracted_at)) filter (where reason is null) as quote_days"),
+        F.sort_array(F.collect_set(day_if_accepted)).alias("quote_days"),
     )
 
 

@@ -31,7 +31,7 @@ def pause_seconds() -> Column:
 
 
 def check_sources(catalog: DataFrame) -> DataFrame:
-    """Add each source's ``endpoint`` and the first ``problem`` that keeps it from being ingested."""
+    """Add each source's ``endpoint``, and the first ``problem`` that stops its ingestion."""
     endpoint = F.expr(
         f"""case provider
             when '{MATRIX}' then endpoints.simple_price

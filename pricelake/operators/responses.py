@@ -84,9 +84,11 @@ def assemble_payloads(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """
     is_record, body = F.col("provider") == RECORD, F.col("body")
     member = F.concat(json_values.quoted(F.col("asset_id")), F.lit(":"), unwrap_envelope(body))
-    parts = requests.join(responses, list(REQUEST_KEY), "left").select(
+    # All requests of a source come from one catalog row; a shuffle join spreads them over tasks.
+    parts = requests.join(responses.hint("merge"), list(REQUEST_KEY), "left").select(
         *REQUEST_KEY,
         "provider",
+        "asset_id",
         "received_at",
         F.when(is_record, member).otherwise(body).alias("text"),
         F.when(body.isNull(), "request_failed")
@@ -95,13 +97,15 @@ def assemble_payloads(requests: DataFrame, responses: DataFrame) -> DataFrame:
     )
     # A group has one part for each coin of one catalog row, and becomes one bronze row.
     batches = parts.groupBy(*PAYLOAD_KEY, "provider").agg(
-        F.expr("array_join(sort_array(collect_list(struct(ordinal, text))).text, ',') as text"),
+        F.expr("sort_array(collect_list(struct(asset_id, ordinal, text))) as parts"),
         F.expr("min(struct(ordinal, reason)) filter (where reason is not null) as failure"),
         F.max("received_at").alias("extracted_at"),
     )
-    # The normal form keeps the last of repeated keys, and so the last request for a repeated id.
-    records = json_values.normal_form(F.concat(F.lit("{"), "text", F.lit("}")))
-    payload = F.when(is_record, records).otherwise(F.col("text"))
+    last_of_each_id = F.expr(
+        "filter(parts, (part, i) -> (part.asset_id = get(parts, i + 1).asset_id) is not true)"
+    )
+    text = F.array_join(last_of_each_id["text"], ",")
+    payload = F.when(is_record, F.concat(F.lit("{"), text, F.lit("}"))).otherwise(text)
     return batches.select(
         *PAYLOAD_KEY,
         F.when(F.col("failure").isNull(), payload).alias("raw_json_payload"),

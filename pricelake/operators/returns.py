@@ -2,10 +2,10 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pricelake.functions.prices import price_units
+from pricelake.functions.prices import price_ratio
 from pricelake.operators.daily_metrics import on_day_before
 from pricelake.schemas import SERIES, SERIES_DAY, USD
 
@@ -24,11 +24,6 @@ def positive_averages(gold: DataFrame) -> DataFrame:
     return gold.where("avg_price > 0").select(*SERIES_DAY, "avg_price")
 
 
-def price_ratio(price: Column | str, base: Column | str) -> Column:
-    """One price divided by another, as a double."""
-    return price_units(price) / price_units(base)
-
-
 def with_log_returns(gold: DataFrame) -> DataFrame:
     """Positive averages with ``previous_price`` and ``log_return``, both null after a gap."""
     return (
@@ -40,8 +35,11 @@ def with_log_returns(gold: DataFrame) -> DataFrame:
 
 def usd_returns(gold: DataFrame) -> DataFrame:
     """One ``log_return`` per coin and date on which its USD series has one."""
-    returns = with_log_returns(gold.where(F.col("vs_currency") == USD))
-    return returns.where("previous_price is not null").select("coin_id", "metric_date", "log_return")
+    return (
+        with_log_returns(gold.where(F.col("vs_currency") == USD))
+        .where("previous_price is not null")
+        .select("coin_id", "metric_date", "log_return")
+    )
 
 
 def return_vectors(returns: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricelake.days import time_span
 from pricelake.functions import prices
 from pricelake.operators.ranking import last_version
 from pricelake.schemas import QUOTE_KEY
@@ -35,7 +36,8 @@ def accepted_updates(updates: DataFrame) -> DataFrame:
 def preview_changes(updates: DataFrame, quotes: DataFrame) -> DataFrame:
     """Tell for each key of a batch whether merging it would insert, update or change nothing."""
     winners = last_version(accepted_updates(updates), QUOTE_KEY, ["update_id"])
-    stored = quotes.select(*QUOTE_KEY, F.col("price").alias("old_price"))
+    in_span = F.col("source_timestamp").between(*time_span(updates, "source_timestamp"))
+    stored = quotes.where(in_span).select(*QUOTE_KEY, F.col("price").alias("old_price"))
     return winners.join(stored, list(QUOTE_KEY), "left").selectExpr(
         *QUOTE_KEY,
         "old_price",

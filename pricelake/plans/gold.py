@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.days import Days, as_days, days_in, shifted
@@ -85,22 +85,20 @@ def _store_leniently(lake: Lake, stats: DataFrame, days: list[date]) -> list[Out
 
 
 def _judge_days(candidates: DataFrame, days: list[date]) -> list[Outcome]:
-    def overflows(change: str):
+    def overflows(change: str) -> Column:
         return F.expr(f"count_if({change} is null or (volatility_pct is null and min_price != 0))")
 
     tallies = candidates.groupBy("metric_date").agg(
-        F.count("*").alias("series"),
-        overflows("daily_change_pct").alias("overflows"),
-        overflows("change_after_failure").alias("overflows_after_failure"),
+        F.count("*"), overflows("daily_change_pct"), overflows("change_after_failure")
     )
     outcomes = {day: Outcome("gold", day, Status.EMPTY) for day in days}
     failed = set()
-    for tally in sorted(tallies.collect()):
-        day = tally.metric_date
-        rejected = tally.overflows_after_failure if day - timedelta(1) in failed else tally.overflows
+    for day, series, rejected, rejected_after_failure in sorted(tallies.collect()):
+        if day - timedelta(1) in failed:
+            rejected = rejected_after_failure
         if rejected:
             failed.add(day)
             outcomes[day] = Outcome("gold", day, Status.FAILED, rejected=rejected)
         else:
-            outcomes[day] = Outcome("gold", day, Status.DONE, accepted=tally.series)
+            outcomes[day] = Outcome("gold", day, Status.DONE, accepted=series)
     return list(outcomes.values())

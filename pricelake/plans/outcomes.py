@@ -30,7 +30,7 @@ class Outcome:
     status: Status
     accepted: int = 0
     rejected: int = 0
-    quote_days: frozenset[date] = frozenset()
+    quote_days: tuple[date, ...] = ()
 
     def __str__(self) -> str:
         return (

@@ -25,7 +25,8 @@ def build_silver(lake: Lake, catalog: DataFrame, days: Days, now: datetime) -> l
     days = as_days(days)
     prices = materialize(_bronze_prices(lake, catalog, days))
     outcomes = _judge_dates(prices, days, strict=True)
-    store_quotes(lake, prices.where(prices.logical_date.isin(days_with(outcomes, Status.DONE))), now)
+    passed = F.col("logical_date").isin(days_with(outcomes, Status.DONE))
+    store_quotes(lake, prices.where(passed), now)
     return report(outcomes)
 
 
@@ -103,5 +104,5 @@ def _judge_dates(prices: DataFrame, days: list[date], strict: bool) -> list[Outc
             outcomes[day] = Outcome("silver", day, Status.FAILED, rejected=rejected)
         else:
             status = Status.DONE if accepted else Status.EMPTY
-            outcomes[day] = Outcome("silver", day, status, accepted, rejected, frozenset(quote_days))
+            outcomes[day] = Outcome("silver", day, status, accepted, rejected, tuple(quote_days))
     return list(outcomes.values())

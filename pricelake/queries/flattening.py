@@ -15,14 +15,14 @@ from pricelake.sources.dataset import read_table, working_copy
 def lookup_source_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider and the currency codes by which each payload is read."""
     looked_up = payloads.lookup_source_currencies(*_bronze_and_catalog(spark, data_dir))
-    return looked_up.select(*PAYLOAD_KEY, "provider", F.array_join("codes", ",").alias("currencies"))
+    return looked_up.selectExpr(*PAYLOAD_KEY, "provider", "array_join(codes, ',') as currencies")
 
 
 def normalize_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each configured code, the JSON member that is read and the code that is stored."""
-    catalog = read_table(spark, data_dir, "source_catalog")
     return (
-        catalog.select("source_name", F.posexplode(requests.currency_codes()).alias("position", "code"))
+        read_table(spark, data_dir, "source_catalog")
+        .select("source_name", F.posexplode(requests.currency_codes()).alias("position", "code"))
         .withColumn("field", prices.currency_field(F.col("code")))
         .select("source_name", "position", "code", "field.*")
     )
@@ -79,15 +79,19 @@ def _bronze_and_catalog(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return payloads.expand_currencies(payloads.unnest_entries(*_bronze_and_catalog(spark, data_dir)))
+    entries = payloads.unnest_entries(*_bronze_and_catalog(spark, data_dir))
+    return payloads.expand_currencies(entries).where("vs_currency is not null")
 
 
 def _describe_cells(cells: DataFrame) -> DataFrame:
     json_type = json_values.variant_kind(F.col("value")).alias("json_type")
-    return cells.where("vs_currency is not null").select(*PAYLOAD_KEY, *SERIES, "position", json_type)
+    return cells.select(*PAYLOAD_KEY, *SERIES, "position", json_type)
 
 
 def _prices_of(spark: SparkSession, data_dir: str, *providers: str) -> DataFrame:
     bronze, catalog = _bronze_and_catalog(spark, data_dir)
-    flattened = payloads.read_prices(bronze, catalog.where(F.col("provider").isin(*providers)))
-    return flattened.where("price is not null").select(*PAYLOAD_KEY, *SERIES, "price", "extracted_at")
+    return (
+        payloads.read_prices(bronze, catalog.where(F.col("provider").isin(*providers)))
+        .where("price is not null")
+        .select(*PAYLOAD_KEY, *SERIES, "price", "extracted_at")
+    )

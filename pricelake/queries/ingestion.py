@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.days import days_in, utc_now
-from pricelake.functions import json_values
 from pricelake.operators import payloads, requests, responses
 from pricelake.plans import bronze
 from pricelake.runtime import new_scratch_path
@@ -57,7 +56,8 @@ def isolate_failed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unwrap_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entry inside each answer from a record source; null if the answer is no object."""
-    records = read_table(spark, data_dir, "source_catalog").where(F.col("provider") == requests.RECORD)
+    catalog = read_table(spark, data_dir, "source_catalog")
+    records = catalog.where(F.col("provider") == requests.RECORD)
     return (
         responses.resolve_requests(read_table(spark, data_dir, "api_responses"))
         .where("succeeded")

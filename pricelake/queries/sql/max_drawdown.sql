@@ -8,7 +8,9 @@ troughs AS (
     SELECT coin_id, vs_currency, fall, peak, metric_date AS trough_date
     FROM priced
     WHERE fall > 0
-    QUALIFY row_number() OVER (PARTITION BY coin_id, vs_currency ORDER BY fall DESC, metric_date) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY coin_id, vs_currency ORDER BY fall DESC, metric_date
+    ) = 1
 )
 SELECT coin_id, vs_currency, coalesce(troughs.fall * 100, 0) AS drawdown_pct,
     min(metric_date) FILTER (avg_price = troughs.peak) AS peak_date,

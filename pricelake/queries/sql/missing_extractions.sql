@@ -1,10 +1,12 @@
 WITH period AS (
-    SELECT unnest(generate_series(min(logical_date), max(logical_date), INTERVAL 1 DAY))::DATE AS day
+    SELECT unnest(generate_series(min(logical_date), max(logical_date), INTERVAL 1 DAY))::DATE
+        AS day
     FROM bronze_payloads
 ),
 missing AS (
     SELECT source_name, logical_date,
-        logical_date - row_number() OVER (PARTITION BY source_name ORDER BY logical_date)::INT AS run
+        logical_date - row_number() OVER (PARTITION BY source_name ORDER BY logical_date)::INT
+            AS run
     FROM (
         SELECT source_name, unnest((SELECT list(day) FROM period)) AS logical_date
         FROM source_catalog

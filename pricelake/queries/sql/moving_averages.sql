@@ -7,5 +7,6 @@ SELECT metric_date, coin_id, vs_currency,
 FROM gold_metrics
 WHERE avg_price > 0
 WINDOW
-    week AS (PARTITION BY coin_id, vs_currency ORDER BY metric_date RANGE INTERVAL 6 DAY PRECEDING),
-    month AS (PARTITION BY coin_id, vs_currency ORDER BY metric_date RANGE INTERVAL 29 DAY PRECEDING)
+    history AS (PARTITION BY coin_id, vs_currency ORDER BY metric_date),
+    week AS (history RANGE INTERVAL 6 DAY PRECEDING),
+    month AS (history RANGE INTERVAL 29 DAY PRECEDING)

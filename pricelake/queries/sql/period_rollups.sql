@@ -3,7 +3,8 @@ WITH periods AS (
         count(*)::INT AS day_count,
         sum((avg_price * 10000000000)::HUGEINT) AS total,
         min(min_price) AS min_price, max(max_price) AS max_price,
-        arg_min(avg_price, metric_date) AS first_price, arg_max(avg_price, metric_date) AS last_price
+        arg_min(avg_price, metric_date) AS first_price,
+        arg_max(avg_price, metric_date) AS last_price
     FROM (SELECT *, unnest(['week', 'month']) AS grain FROM gold_metrics)
     WHERE avg_price IS NOT NULL
     GROUP BY ALL

@@ -1,6 +1,7 @@
 WITH moments AS (
     FROM silver_prices
-    QUALIFY source_name = min(source_name) OVER (PARTITION BY coin_id, vs_currency, source_timestamp)
+    QUALIFY source_name
+        = min(source_name) OVER (PARTITION BY coin_id, vs_currency, source_timestamp)
 )
 SELECT update_id, quote.price AS prior_price, quote.source_name AS prior_source,
     quote.source_timestamp AS prior_at

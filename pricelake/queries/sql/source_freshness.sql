@@ -1,7 +1,8 @@
 WITH activity AS (
     SELECT source_name, max(source_timestamp) AS last_quote_at,
         count(DISTINCT source_timestamp) AS snapshots,
-        date_diff('microsecond', last_quote_at, max(last_quote_at) OVER ()) // 1000000 AS age_seconds
+        date_diff('microsecond', last_quote_at, max(last_quote_at) OVER ()) // 1000000
+            AS age_seconds
     FROM silver_prices
     GROUP BY source_name
 )

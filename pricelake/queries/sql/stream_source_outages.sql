@@ -4,7 +4,9 @@ WITH ordered AS (
         count(*) FILTER (http_status < 400) OVER history AS successes,
         lead(received_at) OVER history AS next_at
     FROM (SELECT DISTINCT * FROM api_responses)
-    WINDOW history AS (PARTITION BY source_name ORDER BY received_at, logical_date, ordinal, attempt)
+    WINDOW history AS (
+        PARTITION BY source_name ORDER BY received_at, logical_date, ordinal, attempt
+    )
 )
 SELECT source_name,
     row_number() OVER (PARTITION BY source_name ORDER BY successes)::INT AS outage_no,

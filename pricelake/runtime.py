@@ -3,14 +3,17 @@
 import logging
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import pricelake
+from pricelake.sources.files import resolve
 
 logger = logging.getLogger("pricelake")
 
@@ -31,6 +34,7 @@ _LOCAL_DEFAULTS = {
     # Quotes compress to ten bytes each, so a few megabytes are work enough for several cores.
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
 }
 
 _STARTUP_SETTINGS = {
@@ -43,6 +47,8 @@ _STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scoped_tables: ContextVar[list[str]] = ContextVar("scoped_tables")
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -90,9 +96,35 @@ def new_scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into a Parquet table in the shared folder, and read them from there.
+
+    The table outlives any executor, and each later reader scans only the columns it needs.
+    """
+    spark = rows.sparkSession
+    path = new_scratch_path(spark, "rows")
+    rows.write.parquet(path)
+    _scoped_tables.get([]).append(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(summary: DataFrame) -> DataFrame:
+    """Like ``materialize``, with a lower cost to start and a higher one per row."""
+    shared_folder(summary.sparkSession)
+    return summary.checkpoint()
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the tables that ``materialize`` wrote inside it."""
+    written: list[str] = []
+    outer = _scoped_tables.set(written)
+    try:
+        yield
+    finally:
+        _scoped_tables.reset(outer)
+        for own_table in written:
+            file_system, path = resolve(spark, own_table)
+            file_system.delete(path, True)
 
 
 def total_bytes(rows: DataFrame, columns: Sequence[str]) -> Column:
@@ -112,8 +144,19 @@ def broadcast_if_small(rows: DataFrame, size: int | None = None) -> DataFrame:
     return F.broadcast(rows) if size <= BROADCAST_LIMIT_BYTES else rows.hint("merge")
 
 
+def key_lookup(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct keys of ``rows``, prepared as the other side of a join that may be skewed.
+
+    Spark splits a hot join partition only if neither side comes straight from an aggregate.
+    """
+    return broadcast_if_small(checkpoint(rows.select(*keys).distinct()))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [future.result() for future in futures]

@@ -2,17 +2,19 @@
 
 from contextlib import closing
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path of a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Name what lies directly in a folder; nothing if the folder is missing."""
-    file_system, path = _resolve(spark, folder)
+    file_system, path = resolve(spark, folder)
     if not file_system.exists(path):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(path)]
@@ -20,13 +22,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Write a new text file, along with its folders. An existing file is an error."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     with closing(file_system.create(path, False)) as stream:
         stream.write(text.encode())
 
 
 def read_text(spark: SparkSession, location: str) -> str:
     """Read a small text file."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     with closing(file_system.open(path)) as stream:
         return bytes(stream.readAllBytes()).decode()

@@ -36,8 +36,9 @@ class HttpClient:
         """Return the status and the body of an answer; raise if there is none."""
         if parse.urlsplit(url).scheme not in ("http", "https"):
             raise ValueError(f"not an HTTP address: {url}")
+        question = request.Request(url, headers=self.headers)
         try:
-            answer = request.urlopen(request.Request(url, None, self.headers), None, timeout_seconds)
+            answer = request.urlopen(question, timeout=timeout_seconds)
         except error.HTTPError as refusal:
             answer = refusal
         with answer:
@@ -88,8 +89,9 @@ def _run_lane(requests: list[dict], policy: RetryPolicy, client: HttpClient) ->
     log = []
     for planned in sorted(requests, key=itemgetter("ordinal")):
         identity = {name: planned[name] for name in (*REQUEST_KEY, "asset_id")}
+        pause = max(0.0, planned["pause_seconds"])
         for attempt in range(1, policy.attempts + 1):
-            client.wait(max(0.0, planned["pause_seconds"]) if attempt == 1 else policy.delay_seconds)
+            client.wait(pause if attempt == 1 else policy.delay_seconds)
             log.append({**identity, "attempt": attempt, **_send(planned, policy, client)})
             if _is_good(log[-1]):
                 break

@@ -116,10 +116,10 @@ class Table(ReadOnlyTable):
             return counts
         stored = self._with_stored_columns(self.read(counts))
         keys = batch.selectExpr(*[f"{name} as new_{name}" for name in self.spec.key])
+        if last_by:
+            batch, keys = last_version(batch, self.spec.key, last_by), keys.distinct()
         same_key = reduce(and_, map(self._matches, self.spec.key))
         kept = stored.join(broadcast_if_small(keys, key_bytes), same_key, "left_anti")
-        if last_by:
-            batch = last_version(batch, self.spec.key, last_by)
         if withdrawn is not None:
             # Spark replaces a partition only if it gets a row, and withdrawals can empty one.
             # Such a partition gets a row of nulls, which ``read`` leaves out.

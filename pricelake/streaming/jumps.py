@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.days import day_of, days_in
+from pricelake.functions.prices import percent_change
 from pricelake.operators.groups import Groups, per_group
 from pricelake.runtime import materialize
 from pricelake.schemas import FEED, PRICE, QUOTE_COLUMNS, QUOTE_KEY, TableSpec
@@ -35,42 +36,48 @@ def stream_price_jumps(lake: Lake, quotes: DataFrame, every: str | None = None)
 
     A late quote comes between two others, and so can add, change or withdraw alerts.
     """
-    heads, linked, alerts = tables = [
-        lake.table(spec) for spec in (FEED_HEADS, LINKED_QUOTES, PRICE_JUMPS)
-    ]
-    for table in tables:
+    heads, linked, alerts = (lake.table(spec) for spec in (FEED_HEADS, LINKED_QUOTES, PRICE_JUMPS))
+    for table in (heads, linked, alerts):
         table.create()
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         days = days_in(batch, "source_timestamp")
         if not days:
             return
-        changed = materialize(_new_links(batch, days[0], linked, heads))
+        newest = materialize(_newest(batch))
+        changed = materialize(_new_links(batch, newest.select(*FEED), days[0], linked, heads))
         is_jump = _jumps_from("previous_price")
-        jump_pct = F.expr("double(price - previous_price) / double(previous_price) * 100")
-        news = changed.where(is_jump | _jumps_from("old_link.price")).withColumn("jump_pct", jump_pct)
+        news = changed.where(is_jump | _jumps_from("old_link.price")).withColumn(
+            "jump_pct", percent_change("price", "previous_price")
+        )
         # In this order, a batch that is replayed after a stop finds what is still left to write.
         alerts.upsert(news, withdrawn=~is_jump)
         linked.upsert(changed)
-        heads.merge(batch, ["source_timestamp"])
+        heads.merge(newest, ["source_timestamp"])
 
     run_stream(lake, "price_jumps", quotes.where("price > 0").select(*_QUOTE), apply_batch, every)
     return alerts
 
 
+def _newest(quotes: DataFrame) -> DataFrame:
+    return quotes.groupBy(*FEED).agg(
+        F.max("source_timestamp").alias("source_timestamp"),
+        F.max_by("price", "source_timestamp").alias("price"),
+    )
+
+
 def _jumps_from(previous: str) -> Column:
     return F.expr(f"abs(price - {previous}) * 100 > {previous} * {JUMP_PERCENT}")
 
 
-def _new_links(batch: DataFrame, first_day: date, linked: Table, heads: Table) -> DataFrame:
+def _new_links(
+    batch: DataFrame, feeds: DataFrame, first_day: date, linked: Table, heads: Table
+) -> DataFrame:
     """The quotes that are new or have a new predecessor, with their ``old_link`` if stored."""
-    feed, feeds = list(FEED), batch.select(*FEED).distinct()
+    feed = list(FEED)
     later_days = [day for day in linked.partitions() if day >= first_day]
-    stored = (
-        linked.read(later_days)
-        .join(feeds, feed, "left_semi")
-        .selectExpr(*_QUOTE, "struct(previous_at as source_timestamp, previous_price as price) old_link")
-    )
+    old_link = "struct(previous_at as source_timestamp, previous_price as price) as old_link"
+    stored = linked.read(later_days).join(feeds, feed, "left_semi").selectExpr(*_QUOTE, old_link)
     lead_ins = (
         heads.read()
         .join(feeds, feed, "left_semi")
@@ -88,6 +95,9 @@ def _new_links(batch: DataFrame, first_day: date, linked: Table, heads: Table) -
         per_group(timeline, feed, link)
         .where((day_of() >= first_day) & F.expr("old_link is null or old_link != link"))
         .selectExpr(
-            *_QUOTE, "link.source_timestamp as previous_at", "link.price as previous_price", "old_link"
+            *_QUOTE,
+            "link.source_timestamp as previous_at",
+            "link.price as previous_price",
+            "old_link",
         )
     )

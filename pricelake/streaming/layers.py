@@ -17,7 +17,7 @@ from pricelake.operators.responses import (
 from pricelake.plans.bronze import upsert_bronze
 from pricelake.plans.gold import backfill_gold
 from pricelake.plans.silver import quarantine
-from pricelake.runtime import materialize, run_together
+from pricelake.runtime import key_lookup, materialize, run_together
 from pricelake.schemas import ATTEMPT_LOG, PAYLOAD_KEY
 from pricelake.sources.lake import Lake
 from pricelake.streaming.runner import run_stream
@@ -40,13 +40,13 @@ def stream_ingest_bronze(
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         days = log.upsert(batch, last_by=["attempt"])
-        touched = batch.select(*keys).distinct()
+        touched = key_lookup(batch, keys)
         logged = log.read(days).join(touched, keys, "left_semi")
         requests = plan_requests(catalog).join(touched, "source_name")
         batches = materialize(assemble_payloads(requests, resolve_requests(logged, policy)))
 
-        answer_times = logged.withColumnRenamed("received_at", "extracted_at")
-        landed_here = lake.bronze.read(days).join(answer_times, [*keys, "extracted_at"], "left_semi")
+        answers = logged.withColumnRenamed("received_at", "extracted_at")
+        landed_here = lake.bronze.read(days).join(answers, [*keys, "extracted_at"], "left_semi")
         has_failed = F.isnotnull("reason")
         spoiled = batches.where(has_failed).join(landed_here, keys, "left_semi")
         lake.bronze.upsert(batches.where(~has_failed).unionByName(spoiled), withdrawn=has_failed)

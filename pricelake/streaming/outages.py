@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pricelake.days import day_of
 from pricelake.operators.groups import Groups, per_group, with_run_number
 from pricelake.operators.responses import FIRST_ERROR_STATUS
-from pricelake.runtime import materialize
+from pricelake.runtime import key_lookup, materialize
 from pricelake.schemas import ATTEMPT_COLUMNS, ATTEMPT_KEY, TableSpec
 from pricelake.sources.lake import Lake
 from pricelake.sources.tables import Table
@@ -24,7 +24,11 @@ _SOURCE_DAY = ("source_name", "received_date")
 ATTEMPT_STATES = TableSpec.by_day_of(
     "received_at",
     "attempt_states",
-    {**{name: ATTEMPT_COLUMNS[name] for name in (*ATTEMPT_KEY, "received_at")}, "is_down": "boolean"},
+    {
+        **{name: ATTEMPT_COLUMNS[name] for name in ATTEMPT_KEY},
+        "received_at": "timestamp_ntz",
+        "is_down": "boolean",
+    },
     key=(*ATTEMPT_KEY, "received_at"),
 )
 DAILY_SPANS = TableSpec(
@@ -69,7 +73,7 @@ def stream_source_outages(lake: Lake, attempts: DataFrame, every: str | None = N
         logged = states.read(days).withColumn("received_date", day_of("received_at"))
         spans.replace_partitions(per_group(logged, _SOURCE_DAY, _spans))
 
-        sources = batch.select("source_name").distinct()
+        sources = key_lookup(batch, ["source_name"])
         history = spans.read().join(sources, "source_name", "left_semi")
         current = materialize(per_group(history, ["source_name"], _outages))
         dissolved = (

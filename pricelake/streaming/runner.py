@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from pricelake.runtime import scratch_scope
 from pricelake.sources.lake import Lake
 
 
@@ -19,11 +20,16 @@ def run_stream(
     Returns when all that has landed is processed. With an interval in ``every``, such as
     ``"5 minutes"``, it keeps running instead.
     """
+
+    def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(lake.spark):
+            apply_batch(batch, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", f"{lake.root}/_checkpoints/{name}")
-        .foreachBatch(apply_batch)
+        .foreachBatch(apply_and_tidy)
         .trigger(**trigger)
         .start()
         .awaitTermination()

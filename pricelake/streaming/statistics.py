@@ -63,13 +63,13 @@ def stream_latest_prices(lake: Lake, updates: DataFrame, every: str | None = Non
     """
     board = lake.table(PRICE_BOARD)
     board.create()
-    newest = (
-        accepted_updates(updates)
-        .groupBy(*SERIES)
-        .agg(F.max(F.struct("source_timestamp", "update_id", "price", "source_name")).alias("quote"))
-        .select(*SERIES, "quote.*")
-    )
-    run_stream(lake, "price_board", newest, lambda batch, _: board.upsert(materialize(batch)), every)
+    newest = F.max(F.struct("source_timestamp", "update_id", "price", "source_name")).alias("quote")
+    leaders = accepted_updates(updates).groupBy(*SERIES).agg(newest).select(*SERIES, "quote.*")
+
+    def apply_batch(batch: DataFrame, _: int) -> None:
+        board.upsert(materialize(batch))
+
+    run_stream(lake, "price_board", leaders, apply_batch, every)
     return board
 
 
@@ -115,7 +115,7 @@ def stream_rolling_volatility(lake: Lake, quotes: DataFrame, every: str | None =
         members = (
             panes.read(start_days | shifted(start_days, 1))
             .withColumn("step", F.expr(f"explode(sequence(0, {PANES_PER_PERIOD - 1}))"))
-            .withColumn("period_start", F.expr(f"timestampadd(hour, -{PANE_HOURS} * step, pane_start)"))
+            .selectExpr("*", f"timestampadd(hour, -{PANE_HOURS} * step, pane_start) period_start")
             .where(day_of("period_start").isin(sorted(start_days)))
         )
         volatility = volatility_pct(F.col("min_price"), F.col("max_price"))

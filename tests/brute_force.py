@@ -1,4 +1,4 @@
-"""The rules of the library once more, as plain loops over exact numbers, for tests to compare with."""
+"""The library's rules as plain loops over exact numbers, for tests to compare with."""
 
 import json
 import math
@@ -8,6 +8,7 @@ from collections import defaultdict
 from datetime import timedelta
 from decimal import Decimal
 from fractions import Fraction
+from itertools import permutations
 
 from pricelake.schemas import QUOTE_KEY, SERIES, SERIES_DAY
 
@@ -40,7 +41,8 @@ def comparable(value):
 
 def rounded(number, places) -> Decimal:
     scaled = Fraction(number) * 10**places
-    return Decimal(math.floor(abs(scaled) + Fraction(1, 2)) * (-1 if scaled < 0 else 1)).scaleb(-places)
+    size = math.floor(abs(scaled) + Fraction(1, 2))
+    return Decimal(-size if scaled < 0 else size).scaleb(-places)
 
 
 def pick(row, names):
@@ -229,9 +231,8 @@ def cross_rates_to_usd(quotes):
         ratios = defaultdict(list)
         snapshot = ["coin_id", "source_name", "source_timestamp"]
         for together in grouped(rows, lambda row: pick(row, snapshot)).values():
-            for a in together:
-                for b in together:
-                    ratios[a["vs_currency"], b["vs_currency"]].append(float(b["price"] / a["price"]))
+            for a, b in permutations(together, 2):
+                ratios[a["vs_currency"], b["vs_currency"]].append(float(b["price"] / a["price"]))
         currencies = sorted({row["vs_currency"] for row in rows})
         found = {"USD": (0, None, 1.0)}
         for hops in range(len(currencies)):

@@ -1,13 +1,15 @@
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from pricelake.operators.groups import MAX_GROUP_ROWS_SETTING
+from pricelake.queries import all_queries
 from pricelake.runtime import build_session
 from pricelake.sources.lake import Lake
 from tests import odd_dataset
-from tests.support import write_dataset
+from tests.support import dicts, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -40,6 +42,26 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def result(finished_queries, name, data_dir) -> list[dict]:
+    """The rows of the query ``name`` on the dataset ``data_dir``."""
+    return finished_queries[name, data_dir].result()
+
+
+@pytest.fixture(scope="module")
+def finished_queries(request, spark) -> dict[tuple[str, str], Future]:
+    """Run the queries of a module's selected tests, several at once since they mostly wait."""
+    tests = [item for item in request.session.items if item.module is request.module]
+    cases = [test.callspec.params for test in tests if "result" in test.fixturenames]
+    runs = [(case["name"], request.getfixturevalue(case["data_dir"])) for case in cases]
+
+    def run(name, data_dir):
+        return dicts(all_queries()[name](spark, data_dir))
+
+    with ThreadPoolExecutor(6) as pool:
+        return {arguments: pool.submit(run, *arguments) for arguments in runs}
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake.at(spark, str(tmp_path / "lake"))

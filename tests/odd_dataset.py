@@ -11,7 +11,7 @@ from random import Random
 from pricelake.schemas import QUOTE_KEY
 from tests.support import NOW, at, attempt, delivery, metric, payload, quote, source, update
 
-COINS = ["oak", "Oak", "oak ", "", 'el"m,x/y', "fir.$[0]", "￮ash", "🪙ash", "line\r\nbreak"]
+COINS = ["oak", "Oak", "oak ", "", 'el"m,x/y', "fir.$[0]", "\uffeeash", "🪙ash", "line\r\nbreak"]
 PRICE_TEXTS = ["1.5", "2", '"1.25"', '" 3e0 "', "0", '"0"', "false", "true", "null", "-2", "5e-11"]
 BAD_PRICE_TEXTS = ['""', "[]", "{}", '"NaN"', '"1,5"', '"1.5d"', "1e10", "[1]", '" "']
 BAD_PAYLOADS = ["[1]", "17", "null", '"back soon"', '{"oak":null}', '{"oak":[]}']
@@ -32,8 +32,11 @@ CATALOG = [
     source(
         "holes",
         None,
-        coins_to_track=[None, {"id": None, "symbol": "X"}, {"id": "oak", "symbol": " x "}]
-        + [{"id": coin, "symbol": symbol} for coin, symbol in zip(COINS[4:], ["X", "", "y", "Y", " "])],
+        coins_to_track=[
+            None,
+            {"id": None, "symbol": "X"},
+            *[{"id": c, "symbol": s} for c, s in zip(COINS[3:], [" x ", "X", "", "y", "Y", " "])],
+        ],
     ),
 ]
 SOURCES = [row["source_name"] for row in CATALOG[:6]] + ["ticker", "retired"]
@@ -51,7 +54,7 @@ def tables() -> dict[str, list[dict]]:
         "silver_prices": quotes,
         "gold_metrics": _metrics(random),
         "quote_reviews": [
-            {**row, "review_id": n, "is_bad": random.choice([True, False, None]), "reviewed_at": NOW}
+            dict(row, review_id=n, is_bad=random.choice([True, False, None]), reviewed_at=NOW)
             for n, row in enumerate(random.choices(quotes, k=40))
         ],
     }
@@ -157,11 +160,11 @@ def _updates(random, quotes):
 
 
 def _metrics(random):
-    rows = []
+    rows, prices = [], [90, 100, 110, 120, 135] * 9 + [None, 0, -4]
     for coin in COINS[:6]:
         for currency in ("USD", "EUR"):
             for day in range(-22, 13):
-                price = 5 if coin == "" else random.choice([90, 100, 110, 120, 135] * 9 + [None, 0, -4])
+                price = 5 if coin == "" else random.choice(prices)
                 percent = Decimal(random.choice([0, 1, 1, -1, 25]))
                 extra = {"daily_change_pct": percent, "volatility_pct": abs(percent) or None}
                 if random.random() < 0.97 and day != 4:

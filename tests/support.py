@@ -1,7 +1,9 @@
 """Building small inputs and comparing results."""
 
+import io
 import json
 import math
+from contextlib import redirect_stdout
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from itertools import accumulate
@@ -161,6 +163,12 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     assert len(found) == len(wanted)
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def data_files(location: str) -> set[Path]:
     return {path.relative_to(location) for path in Path(location).rglob("*.parquet")}
 
@@ -183,7 +191,7 @@ def stop_before_writing(table_name: str):
 
 def _is_close(one, other) -> bool:
     if isinstance(one, float) and isinstance(other, float):
-        return math.isclose(one, other, rel_tol=1e-9) or (0 in (one, other) and abs(one - other) < 1e-14)
+        return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-14 if 0 in (one, other) else 0)
     return one == other
 
 

@@ -65,4 +65,5 @@ def test_queries_can_be_listed_and_run(spark, odd_dir, tmp_path, capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())
     output = str(tmp_path / "board")
     assert main(["query", "latest_prices", "--data", odd_dir, "--output", output], spark) == 0
-    assert values(spark.read.parquet(output)) == values(all_queries()["latest_prices"](spark, odd_dir))
+    expected = all_queries()["latest_prices"](spark, odd_dir)
+    assert values(spark.read.parquet(output)) == values(expected)

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from datetime import timedelta
 from itertools import combinations
 
 import numpy as np
@@ -38,8 +39,8 @@ def test_active_coins_are_close_to_the_true_counts(spark, data_dir):
     assert [row[:3] for row in rows] == sorted((*key, len(group)) for key, group in groups.items())
     for date, currency, _, *estimates in rows:
         for days, estimate in zip((1, 7), estimates):
-            keys = [key for key in groups if key[1] == currency and 0 <= (date - key[0]).days < days]
-            coins = {row["coin_id"] for key in keys for row in groups[key]}
+            keys = [(date - timedelta(back), currency) for back in range(days)]
+            coins = {row["coin_id"] for key in keys for row in groups.get(key, [])}
             assert estimate == pytest.approx(len(coins), rel=0.05)
 
 
@@ -47,7 +48,7 @@ def test_active_coins_stay_accurate_for_many_coins(spark):
     silver = spark.range(300_000).selectExpr(
         "string(id % 200000) as coin_id",
         "'USD' as vs_currency",
-        "timestamp_ntz'2024-03-01 00:00:00' + make_dt_interval(int(id div 150000)) source_timestamp",
+        "timestampadd(day, id div 150000, timestamp_ntz'2024-03-01') as source_timestamp",
     )
     found = values(sketches.approx_active_coins(sketches.summarize_coins(silver)))
     assert [count for row in found for count in row[3:]] == pytest.approx(
@@ -78,7 +79,8 @@ def test_sample_depends_on_the_seed_and_not_on_row_order(spark):
     rows = [quote(n, at(1, n / 10)) for n in range(100)]
 
     def draw(rows, seed):
-        return values(anomalies.sample_quotes_for_review(frame(spark, "silver_prices", rows), 3, seed))
+        silver = frame(spark, "silver_prices", rows)
+        return values(anomalies.sample_quotes_for_review(silver, seed=seed))
 
     assert draw(rows, 0) == draw(rows[::-1], 0) != draw(rows, 1)
 
@@ -105,7 +107,7 @@ def test_similar_pairs_on_the_sample_dataset(spark, sample_dir):
 def test_a_crowd_of_copies_is_compared_in_full_across_blocks(spark):
     random = np.random.default_rng(5)
     common = random.normal(0, 0.03, 40)
-    rows = price_path("🪙", common) + price_path("￮", common) + price_path("short", common[:29])
+    rows = price_path("🪙", common) + price_path("\uffee", common) + price_path("short", common[:29])
     for n in range(60):
         noise = [0, 0.011, 0.1][n % 3]
         rows += price_path(f"c{n}", common + random.normal(0, noise, 40))
@@ -115,9 +117,8 @@ def test_a_crowd_of_copies_is_compared_in_full_across_blocks(spark):
 
 def test_aliases_are_linked_along_a_long_chain(spark):
     ids = [f"c{n * 37 % 101:03}" for n in range(101)]
-    listings = [
-        {"id": coin, "symbol": f"S{place + step}"} for place, coin in enumerate(ids) for step in (0, 1)
-    ]
-    catalog = frame(spark, "source_catalog", [source("north", coins_to_track=listings), source("east")])
+    chain = [{"id": c, "symbol": f"S{n + step}"} for n, c in enumerate(ids) for step in (0, 1)]
+    sources = [source("north", coins_to_track=chain), source("east")]
+    catalog = frame(spark, "source_catalog", sources)
     expected = [(coin, "c000", 101) for coin in sorted(ids)] + [("oak", "oak", 1)]
     assert values(aliases.link_coin_aliases(catalog)) == expected

@@ -16,7 +16,7 @@ JSON_VALUES = st.recursive(
     | st.integers()
     | st.floats(allow_nan=False, allow_infinity=False)
     | st.text('ns"\\/ \n-1e.é🪙'),
-    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text('ns"1é'), inner, max_size=3),
+    lambda inner: st.lists(inner) | st.dictionaries(st.text('ns"1é'), inner),
     max_leaves=8,
 )
 FRAGMENTS = ["{", "}", "[", "]", ",", ":", '"v"', '"', "1", " ", "null", "{}", "\\"]
@@ -51,6 +51,11 @@ def test_normal_form_keeps_the_value_and_forgets_the_spelling(spark, documents):
     assert [comparable(decode(t)) for t in normal] == [comparable(decode(t)) for t in plain]
 
 
+def test_an_escape_that_looks_like_an_exponent_changes_no_number(spark):
+    texts = ['{"\\u00e91": 1.50}', '{"é1": 1.50}']
+    assert evaluate(spark, json_values.normal_form, texts) == ['{"é1":1.5}'] * 2
+
+
 def test_numbers_beyond_a_double_survive_the_normal_form(spark):
     long = "1" * 50
     text = f'{{"z": 1e400, "n": ["n1", -1e-400, "1e400"], "z": {long}, "s\\"": 1e400}}'

@@ -80,7 +80,8 @@ def test_two_sources_go_from_responses_to_daily_metrics(spark, lake, catalog):
 
 
 def test_a_failed_source_keeps_its_old_payload_and_stops_no_other(spark, lake, catalog):
-    lake.bronze.upsert(frame(spark, "bronze_payloads", [payload("east", "{}"), payload("north", "{}")]))
+    earlier = [payload("east", "{}"), payload("north", "{}")]
+    lake.bronze.upsert(frame(spark, "bronze_payloads", earlier))
     log = [
         attempt("north", "busy", status=503),
         attempt("north", "[2]", number=2),
@@ -144,8 +145,8 @@ def test_a_lenient_load_sets_each_bad_thing_aside_once(dirty_lake, catalog):
 
 def test_extracting_a_date_again_adds_a_snapshot_that_gold_averages_in(spark, lake, catalog):
     for price, hours in [(10, 8), (20, 16)]:
-        log = frame(spark, "api_responses", [attempt("north", oak(price), received_at=at(1, hours))])
-        layers.run_daily_layers(lake, catalog, log, day(1), NOW)
+        log = [attempt("north", oak(price), received_at=at(1, hours))]
+        layers.run_daily_layers(lake, catalog, frame(spark, "api_responses", log), day(1), NOW)
     assert values(lake.bronze.read(), "extracted_at") == [(at(1, 16),)]
     assert changes(lake) == [(1, "oak", 15, 0)]
 

@@ -15,6 +15,7 @@ from tests.support import assert_same_rows, at, day, dicts, frame, metric, quote
 LARGEST = 10**20 - 1
 UNITS = st.integers(-9, 9) | st.integers(-LARGEST, LARGEST) | st.sampled_from([LARGEST, -LARGEST])
 PRICES = UNITS.map(lambda units: Decimal(units).scaleb(-10))
+DAYS_OF_PRICES = st.lists(PRICES, min_size=1, max_size=7)
 
 
 def compute(spark, cases):
@@ -46,7 +47,7 @@ def test_zero_guards_ties_and_overflow(spark):
 
 
 @settings(max_examples=8, deadline=None, database=None)
-@given(st.lists(st.tuples(st.lists(PRICES, min_size=1, max_size=7), st.none() | PRICES), min_size=40))
+@given(st.lists(st.tuples(DAYS_OF_PRICES, st.none() | PRICES), min_size=40))
 def test_metrics_equal_exact_fractions_over_the_whole_price_range(spark, cases):
     named = {str(number): case for number, case in enumerate(cases)}
     expected = [{"coin_id": name, **brute_force.gold_metrics(*c)[0]} for name, c in named.items()]

@@ -38,17 +38,21 @@ def test_bad_quotes_are_told_from_good_ones_on_held_out_days(spark, sample_dir):
 
     verdicts = sorted(tables["quote_reviews"], key=lambda row: row["review_id"])
     labels = {pick(row, QUOTE_KEY): row["is_bad"] for row in verdicts if row["is_bad"] is not None}
-    held_out = grouped([r for r in scored if r["held_out"]], lambda r: labels.get(pick(r, QUOTE_KEY)))
+    held_out = grouped(
+        [row for row in scored if row["held_out"]], lambda row: labels.get(pick(row, QUOTE_KEY))
+    )
     bad, good = (np.array([row["bad_score"] for row in held_out[label]]) for label in (True, False))
     assert min(len(bad), len(good)) >= 30
     assert (bad[:, None] > good).mean() >= 0.9
 
 
-def test_held_out_verdicts_change_no_score(spark, odd_dir, tmp_path):
+def test_held_out_verdicts_change_no_score(spark, tmp_path):
     tables = odd_dataset.tables()
-    early = [{**row, "source_timestamp": row["source_timestamp"] - timedelta(20)} for row in tables["quote_reviews"]]
+    early = [
+        dict(row, review_id=1000 + n, source_timestamp=row["source_timestamp"] - timedelta(20))
+        for n, row in enumerate(tables["quote_reviews"])
+    ]
     tables["silver_prices"] += {pick(row, QUOTE_KEY): row for row in early}.values()
-    early = [{**row, "review_id": 1000 + row["review_id"]} for row in early]
     flipped = [{**row, "is_bad": not row["is_bad"]} for row in tables["quote_reviews"][5:]]
     one, other = (
         write_dataset(tmp_path / name, **tables | {"quote_reviews": early + late})
@@ -67,7 +71,7 @@ def test_quotes_are_scored_sensibly_without_any_training_label(spark, odd_dir):
 
 
 def consecutive_test_rows(rows, column):
-    """The rows of the last 14 days whose series has ``column`` on the day before, with both values."""
+    """A column and its value on the day before, for the rows of the last 14 days with both."""
     known = {pick(row, SERIES_DAY): row[column] for row in rows if row[column] is not None}
     first_day = max(row["metric_date"] for row in rows) - timedelta(13)
     return {
@@ -100,7 +104,8 @@ def test_price_band_is_calibrated_and_narrow(spark, data_dir):
     assert {pick(r, SERIES_DAY): (r["avg_price"], r["previous_price"]) for r in rows} == expected
     assert all(0 < row["lower_price"] <= row["upper_price"] < math.inf for row in rows)
 
-    coverage = statistics.fmean(r["lower_price"] <= r["avg_price"] <= r["upper_price"] for r in rows)
+    inside = [row["lower_price"] <= row["avg_price"] <= row["upper_price"] for row in rows]
+    coverage = statistics.fmean(inside)
     width = statistics.fmean(math.log(r["upper_price"] / r["lower_price"]) for r in rows)
     move = statistics.fmean(abs(math.log(r["avg_price"] / r["previous_price"])) for r in rows)
     assert 0.8 <= coverage <= 0.97
@@ -158,7 +163,8 @@ def test_clusters_are_tight_and_all_used(spark, sample_dir):
 
 @pytest.mark.parametrize("sizes", [[0.01] * 3, [0.01] * 40 + [0.02, 0.03, 0.5]])
 def test_equal_coins_share_a_cluster_and_different_ones_get_their_own(spark, sizes):
-    rows = [row for n, size in enumerate(sizes) for row in price_path(f"c{n:02}", [size, -size] * 15)]
+    paths = [price_path(f"c{n:02}", [size, -size] * 15) for n, size in enumerate(sizes)]
+    rows = [row for path in paths for row in path]
     clusters = values(risk.cluster_coins(frame(spark, "gold_metrics", rows)), "coin_id", "cluster")
     pairs = {(size, cluster) for size, (_, cluster) in zip(sizes, clusters)}
     assert len(pairs) == len(set(sizes)) == len({cluster for _, cluster in clusters})
@@ -177,7 +183,9 @@ def test_factors_are_the_leading_singular_vectors(spark, data_dir):
     assert shares[:, 0] == pytest.approx(sizes[:3] ** 2 / (matrix**2).sum())
 
 
-@pytest.mark.parametrize(("returns", "factors"), [([0.1, -0.2, 0.05, 0.3], {1}), ([0, 0, 0], set())])
+@pytest.mark.parametrize(
+    ("returns", "factors"), [([0.1, -0.2, 0.05, 0.3], {1}), ([0, 0, 0], set())]
+)
 def test_there_are_no_more_factors_than_the_rank(spark, returns, factors):
     gold = frame(spark, "gold_metrics", price_path("oak", returns) + price_path("elm", returns))
     assert {factor for (factor,) in values(risk.market_factors(gold), "factor")} == factors
@@ -186,7 +194,8 @@ def test_there_are_no_more_factors_than_the_rank(spark, returns, factors):
 def test_planted_regimes_are_found_and_dated(spark):
     calm, rising, wild = [0.01, -0.01] * 15, [0.025, 0.015] * 10, [0.09, -0.09] * 8
     rows = price_path("oak", calm + rising + calm[::-1] + wild) + price_path("peg", [0] * 20)
-    spells = regimes.detect_market_regimes(frame(spark, "gold_metrics", rows + [metric(1, 5, "new")]))
+    rows += [metric(1, 5, "new")]
+    spells = regimes.detect_market_regimes(frame(spark, "gold_metrics", rows))
     assert values(spells, "coin_id", "spell_no", "previous_regime", "regime", "start_date") == [
         ("new", 1, None, "calm", day(1)),
         ("oak", 1, None, "calm", day(0)),
@@ -200,7 +209,8 @@ def test_planted_regimes_are_found_and_dated(spark):
 def test_spells_cover_every_priced_day_once(spark, data_dir):
     priced = [row for row in read_dataset(data_dir)["gold_metrics"] if (row["avg_price"] or 0) > 0]
     histories = grouped(priced, lambda row: pick(row, SERIES))
-    found = grouped(dicts(learning.detect_market_regimes(spark, data_dir)), lambda r: pick(r, SERIES))
+    detected = dicts(learning.detect_market_regimes(spark, data_dir))
+    found = grouped(detected, lambda row: pick(row, SERIES))
     assert found.keys() == histories.keys()
     for series, spells in found.items():
         dates = sorted(row["metric_date"] for row in histories[series])

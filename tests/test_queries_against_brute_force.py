@@ -23,7 +23,7 @@ def entry_count(value):
 
 
 @pytest.mark.parametrize("name", ["ingest_bronze", "stream_ingest_bronze", "assemble_payload"])
-def test_ingestion(spark, data_dir, name):
+def test_ingestion(name, data_dir, result):
     warehouse = Warehouse(read_dataset(data_dir))
     if name != "ingest_bronze":
         warehouse.bronze.clear()
@@ -31,14 +31,16 @@ def test_ingestion(spark, data_dir, name):
         warehouse.ingest(day)
     expected = list(warehouse.bronze.values())
     if name != "assemble_payload":
-        expected = [{**r, "entry_count": entry_count(decode(r["raw_json_payload"]))} for r in expected]
+        for row in expected:
+            row["entry_count"] = entry_count(decode(row["raw_json_payload"]))
     assert_same_rows(
-        by_json_value(dicts(QUERIES[name](spark, data_dir)), "raw_json_payload"),
+        by_json_value(result, "raw_json_payload"),
         by_json_value(expected, "raw_json_payload"),
     )
 
 
-def test_unwrap_envelope(spark, data_dir):
+@pytest.mark.parametrize("name", ["unwrap_envelope"])
+def test_unwrap_envelope(data_dir, result):
     warehouse = Warehouse(read_dataset(data_dir))
     expected = []
     for request in {key[:3] for key in warehouse.attempts}:
@@ -47,11 +49,11 @@ def test_unwrap_envelope(spark, data_dir):
             body = decode(answer["body"])
             entry = comparable(body.get("data", {})) if isinstance(body, dict) else None
             expected.append(dict(zip(REQUEST_KEY, request), entry=entry))
-    found = dicts(QUERIES["unwrap_envelope"](spark, data_dir))
-    assert_same_rows(by_json_value(found, "entry"), expected)
+    assert_same_rows(by_json_value(result, "entry"), expected)
 
 
-def test_normalize_json(spark, data_dir):
+@pytest.mark.parametrize("name", ["normalize_json"])
+def test_normalize_json(data_dir, result):
     expected = {}
     for row in read_dataset(data_dir)["landed_payloads"]:
         value = decode_payload(row["raw_json_payload"])
@@ -62,36 +64,36 @@ def test_normalize_json(spark, data_dir):
             "entry_count": entry_count(value),
             "normalized": None if value is INVALID else comparable(value),
         }
-    found = dicts(QUERIES["normalize_json"](spark, data_dir))
-    assert_same_rows(by_json_value(found, "normalized"), list(expected.values()))
+    assert_same_rows(by_json_value(result, "normalized"), list(expected.values()))
 
 
-def test_build_gold_equals_daily_runs_in_order(spark, data_dir):
+@pytest.mark.parametrize("name", ["build_gold"])
+def test_build_gold_equals_daily_runs_in_order(data_dir, result):
     warehouse = Warehouse(read_dataset(data_dir))
     for day in sorted({key[-1].date() for key in warehouse.silver}):
         warehouse.build(day, strict=True)
-    assert_same_rows(dicts(QUERIES["build_gold"](spark, data_dir)), list(warehouse.gold.values()))
+    assert_same_rows(result, list(warehouse.gold.values()))
 
 
-def test_run_daily_layers_equals_the_chain_run_date_by_date(spark, data_dir):
+@pytest.mark.parametrize("name", ["run_daily_layers"])
+def test_run_daily_layers_equals_the_chain_run_date_by_date(data_dir, result):
     warehouse = Warehouse(read_dataset(data_dir))
     for day in warehouse.logged_dates:
         warehouse.ingest(day)
         if warehouse.load(day, strict=True) is not None:
             warehouse.build(day, strict=True)
-    found = dicts(QUERIES["run_daily_layers"](spark, data_dir))
-    assert_same_rows(found, list(warehouse.gold.values()))
+    assert_same_rows(result, list(warehouse.gold.values()))
 
 
-def test_backfill_layers(spark, data_dir):
+@pytest.mark.parametrize("name", ["backfill_layers"])
+def test_backfill_layers(data_dir, result):
     warehouse, touched = Warehouse(read_dataset(data_dir)), set()
     for day in warehouse.logged_dates:
         warehouse.ingest(day)
         touched |= warehouse.load(day, strict=False)
     for day in sorted(touched):
         warehouse.build(day, strict=False)
-    found = dicts(QUERIES["backfill_layers"](spark, data_dir))
-    assert_same_rows(found, list(warehouse.gold.values()))
+    assert_same_rows(result, list(warehouse.gold.values()))
 
 
 @pytest.mark.parametrize(
@@ -104,10 +106,10 @@ def test_backfill_layers(spark, data_dir):
         ("link_coin_aliases", "source_catalog"),
     ],
 )
-def test_report(spark, data_dir, name, table):
+def test_report(name, table, data_dir, result):
     expected = list(getattr(brute_force, name)(read_dataset(data_dir)[table]))
     assert expected
-    assert_same_rows(dicts(QUERIES[name](spark, data_dir)), expected)
+    assert_same_rows(result, expected)
 
 
 @pytest.mark.parametrize(

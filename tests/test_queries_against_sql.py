@@ -9,8 +9,8 @@ QUERIES = all_queries()
 
 
 @pytest.mark.parametrize("name", sql.statements())
-def test_query_matches_its_statement(spark, data_dir, name):
-    assert_same_rows(dicts(QUERIES[name](spark, data_dir)), stated_result(name, data_dir))
+def test_query_matches_its_statement(name, data_dir, result):
+    assert_same_rows(result, stated_result(name, data_dir))
 
 
 @pytest.mark.parametrize(

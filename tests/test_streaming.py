@@ -68,7 +68,9 @@ class Landing:
         (outages.stream_source_outages, "api_responses", "outages"),
     ],
 )
-def test_live_tables_end_as_their_statement_says(spark, lake, odd_dir, tmp_path, job, table, stop_at):
+def test_live_tables_end_as_their_statement_says(
+    spark, lake, odd_dir, tmp_path, job, table, stop_at
+):
     result = Landing(spark, tmp_path, table).replay(odd_dir, lambda rows: job(lake, rows), stop_at)
     assert_same_rows(dicts(result.read()), stated_result(job.__name__, odd_dir))
 
@@ -94,7 +96,8 @@ def test_streamed_deliveries_fill_silver_and_the_quarantine_once(spark, lake, od
 
 
 def test_a_refresh_keeps_all_layers_current_and_then_rests(spark, odd_dir, tmp_path):
-    lake, catalog = working_copy(spark, odd_dir, *LAYERS), read_table(spark, odd_dir, "source_catalog")
+    lake = working_copy(spark, odd_dir, *LAYERS)
+    catalog = read_table(spark, odd_dir, "source_catalog")
     landing = Landing(spark, tmp_path, "landed_payloads")
     landing.replay(odd_dir, lambda rows: layers.incremental_refresh(lake, catalog, rows), "gold")
     assert_same_rows(dicts(lake.bronze.read()), stated_result("upsert_bronze", odd_dir))
