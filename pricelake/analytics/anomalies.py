@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pricelake.functions.times import MICROS_PER_DAY, micros_between
 from pricelake.operators.daily_metrics import with_metric_date
-from pricelake.operators.groups import Groups, per_group, with_run_number
+from pricelake.operators.groups import Groups, per_group
 from pricelake.operators.ranking import top_rows
 from pricelake.schemas import FEED, QUOTE_KEY, SERIES_DAY
 
@@ -15,7 +15,7 @@ def frozen_quotes(quotes: DataFrame, min_quotes: int = 3) -> DataFrame:
 
     def find_runs(part: DataFrame, feeds: Groups) -> DataFrame:
         runs = (
-            with_run_number(part, feeds, ["source_timestamp"], "price")
+            feeds.with_run_number(part, ["source_timestamp"], "price")
             .groupBy(*FEED, "run", "price")
             .agg(
                 F.min("source_timestamp").alias("first_at"),
@@ -41,9 +41,7 @@ def outlier_quotes(quotes: DataFrame, min_quotes: int = 5, max_mads: int = 10) -
     """
 
     def measure(part: DataFrame, days: Groups) -> DataFrame:
-        counted = days.with_totals(part, quote_count=F.count("*"))
-        eligible = counted.where(F.col("quote_count") >= min_quotes)
-        centred = days.with_median(eligible, "price", "median_price")
+        centred = days.with_median(part, "price", "median_price", min_rows=min_quotes)
         distances = centred.withColumn("distance", F.expr("abs(price - median_price)"))
         return days.with_median(distances, "distance", "mad")
 

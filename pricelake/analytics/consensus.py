@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from pricelake.functions.prices import percent_change
 from pricelake.operators.daily_metrics import with_metric_date
 from pricelake.operators.groups import (
+    MEDIAN,
+    ROW_COUNT,
     Groups,
     group_statistics,
-    median,
     per_group,
     percentile,
     split_by_size,
@@ -77,10 +78,8 @@ def source_deviation(quotes: DataFrame) -> DataFrame:
     """The quartiles of each source's closes relative to the consensus. A median of 1 is no bias."""
 
     def compare(closes: DataFrame, days: Groups) -> DataFrame:
-        counted = days.with_totals(days.with_median(closes, "close", "middle"), votes=F.count("*"))
-        return counted.where(F.col("votes") >= MIN_SOURCES_TO_COMPARE).selectExpr(
-            "source_name", "double(close) / double(middle) as ratio"
-        )
+        contested = days.with_median(closes, "close", "middle", min_rows=MIN_SOURCES_TO_COMPARE)
+        return contested.selectExpr("source_name", "double(close) / double(middle) as ratio")
 
     ratios = per_group(source_closes(quotes), SERIES_DAY, compare, with_metric_date(quotes))
     return group_statistics(
@@ -88,8 +87,8 @@ def source_deviation(quotes: DataFrame) -> DataFrame:
         ["source_name"],
         "ratio",
         sized_by=quotes,
-        compared=lambda size, _: F.max(size),
-        median_ratio=median,
+        compared=ROW_COUNT,
+        median_ratio=MEDIAN,
         low_ratio=percentile(25),
         high_ratio=percentile(75),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.operators.daily_metrics import with_metric_date
-from pricelake.operators.groups import group_statistics, median
+from pricelake.operators.groups import MEDIAN, group_statistics
 from pricelake.operators.ranking import first_row
 from pricelake.runtime import broadcast_if_small, checkpoint, materialize
 from pricelake.schemas import CURRENCY_DAY, QUOTE_KEY, USD
@@ -22,14 +22,14 @@ def implied_fx_rates(quotes: DataFrame) -> DataFrame:
     support = pairs.groupBy(*CURRENCY_DAY).agg(
         F.count("*").alias("pair_count"), F.count_distinct("coin_id").alias("coin_count")
     )
-    rates = group_statistics(pairs, CURRENCY_DAY, "rate", units_per_usd=median)
+    rates = group_statistics(pairs, CURRENCY_DAY, "rate", units_per_usd=MEDIAN)
     return rates.join(support, list(CURRENCY_DAY))
 
 
 def usd_equivalent_prices(quotes: DataFrame) -> DataFrame:
     """Each coin's daily median price in USD over its quotes in all currencies that have a rate."""
     coin_day, dated = ["metric_date", "coin_id"], with_metric_date(quotes)
-    rates = group_statistics(_usd_pairs(quotes), CURRENCY_DAY, "rate", dated, units=median)
+    rates = group_statistics(_usd_pairs(quotes), CURRENCY_DAY, "rate", dated, units=MEDIAN)
     units = F.when(F.col("vs_currency") == USD, 1.0).otherwise(F.col("units"))
     valued = (
         _positive(quotes)
@@ -40,7 +40,7 @@ def usd_equivalent_prices(quotes: DataFrame) -> DataFrame:
         F.count("units").alias("converted"), F.expr("count_if(units is null) as unconverted")
     )
     values = valued.where("units is not null").selectExpr(*coin_day, "price / units as usd_value")
-    medians = group_statistics(values, coin_day, "usd_value", dated, usd_price=median)
+    medians = group_statistics(values, coin_day, "usd_value", dated, usd_price=MEDIAN)
     return counts.join(medians, coin_day, "left").select(
         *coin_day, "usd_price", "converted", "unconverted"
     )
@@ -76,7 +76,7 @@ def cross_rates_to_usd(quotes: DataFrame) -> DataFrame:
         )
         if links.isEmpty():
             break
-        routes = group_statistics(links, [*keys, "via"], "rate", units_per_usd=median)
+        routes = group_statistics(links, [*keys, "via"], "rate", units_per_usd=MEDIAN)
         frontier = checkpoint(first_row(routes, keys, ["via"]).withColumn("hops", F.lit(hops)))
         reached.append(frontier)
         unreached = anchored.where("anchor is null").drop("anchor")

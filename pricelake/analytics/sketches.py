@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.operators.daily_metrics import with_metric_date
-from pricelake.operators.groups import Groups, per_group, percentile
+from pricelake.operators.groups import ROW_COUNT, Groups, per_group, percentile
 from pricelake.schemas import CURRENCY_DAY, SERIES, SERIES_DAY, TableSpec
 
 COIN_SUMMARIES = TableSpec(
@@ -31,7 +31,7 @@ def approx_price_quantiles(quotes: DataFrame) -> DataFrame:
     def estimate(part: DataFrame, days: Groups) -> DataFrame:
         if days.fit_in_a_task:
             exact = {name: percentile(percent) for name, percent in _PERCENTS.items()}
-            return days.statistics(part, "price", quote_count=lambda size, _: F.max(size), **exact)
+            return days.statistics(part, "price", quote_count=ROW_COUNT, **exact)
         # The sketch holds doubles, so each answer is traced back to the price that it stands for.
         as_double = F.col("price").cast("double")
         fractions = [percent / 100 for percent in _PERCENTS.values()]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pricelake.analytics.prices import newest_quote_time
 from pricelake.operators.daily_metrics import with_metric_date
-from pricelake.operators.groups import group_statistics, median
+from pricelake.operators.groups import MEDIAN, ROW_COUNT, group_statistics
 from pricelake.operators.returns import calendar_frame
 from pricelake.runtime import broadcast_if_small, checkpoint, materialize
 from pricelake.schemas import QUOTE_KEY, SERIES_DAY
@@ -43,8 +43,8 @@ def measure_quotes(quotes: DataFrame, held_out_days: int = HELD_OUT_DAYS) -> Dat
         logged.where("price > 0"),
         SERIES_DAY,
         "log_price",
-        day_level=median,
-        peers=lambda size, _: F.max(size),
+        day_level=MEDIAN,
+        peers=ROW_COUNT,
     ).withColumn("nearby_level", F.percentile("day_level", 0.5).over(calendar_frame(-2, 2)))
     age = F.datediff(newest_quote_time(quotes).cast("date"), "metric_date")
     return logged.join(broadcast_if_small(materialize(levels)), list(SERIES_DAY), "left").select(

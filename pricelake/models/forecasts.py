@@ -77,32 +77,42 @@ def forecast_price_band(
 ) -> DataFrame:
     """Predict a band for the average price on each of the last ``test_days`` days.
 
-    A series' recent moves give its scale. The earlier days of all series tell how many scales the
-    band has to reach down and up to hold ``coverage`` of the returns.
+    A series' recent moves give its scale. The earlier days of all series tell what share of a move
+    carries on into the next day, and how many scales the band has to reach down and up from there
+    to hold ``coverage`` of the returns.
     """
 
     def mean_move(days: int) -> Column:
         frame = calendar_frame(-days, -1)
-        total = F.zeroifnull(F.sum("move").over(frame)) + _USUAL_MOVE
+        total = F.zeroifnull(F.sum(F.abs("move")).over(frame)) + _USUAL_MOVE
         return total / (F.count("move").over(frame) + 1)
 
+    history = {
+        "scale": (mean_move(3) + mean_move(7) + mean_move(30)) / 3,
+        "last_move": F.zeroifnull(F.max("move").over(calendar_frame(-1, -1))),
+        "is_test": _is_test_day(positive_averages(gold), test_days),
+    }
     examples = materialize(
         with_log_returns(gold)
         .where("previous_price is not null")
-        .withColumn("move", F.least(F.abs("log_return"), F.lit(_LARGEST_MOVE)))
-        .withColumn("scale", (mean_move(7) + mean_move(30)) / 2)
-        .withColumn("is_test", _is_test_day(positive_averages(gold), test_days))
+        .withColumn("move", F.expr(f"sign(log_return) * least(abs(log_return), {_LARGEST_MOVE})"))
+        .withColumns(history)
     )
-    tails = [(1 - coverage) / 2, (1 + coverage) / 2]
-    reach = F.percentile_approx(F.col("log_return") / F.col("scale"), tails)
-    down, up = examples.where("not is_test").select(reach).first()[0] or _NORMAL_BAND
-    previous = F.col("previous_price").cast("double")
-    return examples.where("is_test").select(
-        *SERIES_DAY,
-        "avg_price",
-        "previous_price",
-        (previous * F.exp(F.col("scale") * down)).alias("lower_price"),
-        (previous * F.exp(F.col("scale") * up)).alias("upper_price"),
+    training = examples.where("not is_test")
+    slope = "try_divide(sum(move * last_move), sum(last_move * last_move))"
+    momentum = min(max(training.selectExpr(slope).first()[0] or 0.0, -1.0), 1.0)
+    expected = F.col("last_move") * momentum
+
+    surprise = (F.col("log_return") - expected) / F.col("scale")
+    reach = F.percentile_approx(surprise, [(1 - coverage) / 2, (1 + coverage) / 2])
+    lower, upper = (
+        F.col("previous_price") * F.exp(expected + F.col("scale") * scales)
+        for scales in training.select(reach).first()[0] or _NORMAL_BAND
+    )
+    return (
+        examples.where("is_test")
+        .withColumns({"lower_price": lower, "upper_price": upper})
+        .select(*SERIES_DAY, "avg_price", "previous_price", "lower_price", "upper_price")
     )
 
 

@@ -51,13 +51,16 @@ def change_from(previous: Column) -> Column:
     return metrics.daily_change_pct(F.col("price_sum"), F.col("quote_count"), previous)
 
 
-def daily_metrics(stats: DataFrame, gold: DataFrame) -> DataFrame:
+def daily_metrics(stats: DataFrame, gold: DataFrame, adjacent_days: bool = True) -> DataFrame:
     """Add gold's two percentages, null where they overflow, for any number of days at once.
 
     The change is measured from the day before as ``stats`` rebuild it, or else as ``gold`` has it.
-    That equals building the days one after another.
+    That equals building the days one after another. If ``stats`` has no ``adjacent_days``, as in a
+    daily run, saying so saves a shuffle.
     """
-    previous = F.coalesce(on_day_before("avg_price"), "stored_previous")
+    previous = F.col("stored_previous")
+    if adjacent_days:
+        previous = F.coalesce(on_day_before("avg_price"), previous)
     return (
         join_previous_day(stats, gold)
         .withColumn("previous", previous)

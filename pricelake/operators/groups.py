@@ -6,9 +6,12 @@ use plain windows. Hot ones are cut into ordered slices that are worked on side
 stitched together from one summary row per slice. Both routes give the same results.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from decimal import Decimal
 from functools import reduce
+from types import MappingProxyType
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -18,47 +21,78 @@ from pricelake.runtime import broadcast_if_small, checkpoint, materialize, total
 MAX_GROUP_ROWS_SETTING = "spark.pricelake.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 250_000
 
-# A statistic gets the size of a group and a function that looks up the value at a position.
-Statistic = Callable[[Column, Callable[[Column], Column]], Column]
+# The names of new columns, each with the existing column that it is derived from.
+Derived = Mapping[str, str]
+_NONE: Derived = MappingProxyType({})
 
+# A quantile sketch is off by at most one in this many ranks, and brackets reach five times as far.
+_SKETCH_ACCURACY = 1_000
+_BRACKET_REACH = 5 / _SKETCH_ACCURACY
 
-def median(size: Column, value_at: Callable[[Column], Column]) -> Column:
-    """The middle value, or the unrounded mean of the two middle values."""
-    lower, upper = value_at(F.shiftright(size + 1, 1)), value_at(F.shiftright(size, 1) + 1)
-    return (lower + upper) * F.lit(Decimal("0.5"))
+ValueAt = Callable[[Column], Column]
+
+
+class Statistic(NamedTuple):
+    """An order statistic: where in a sorted group it lies, from 0 to 1, and how to ``find`` it.
+
+    ``find`` gets the size of the group and a function that looks up the value at a position.
+    """
+
+    share: float
+    find: Callable[[Column, ValueAt], Column]
 
 
 def percentile(percent: int) -> Statistic:
     """The value at position ``ceil(percent / 100 * size)``, counted from 1."""
-    return lambda size, value_at: value_at(F.call_function("div", size * percent + 99, F.lit(100)))
 
+    def find(size: Column, value_at: ValueAt) -> Column:
+        return value_at(F.call_function("div", size * percent + 99, F.lit(100)))
 
-class WholeGroups:
-    """Calculations over groups that are known to fit into one task."""
+    return Statistic(percent / 100, find)
 
-    fit_in_a_task = True
+
+def _middle(size: Column, value_at: ValueAt) -> Column:
+    lower, upper = value_at(F.shiftright(size + 1, 1)), value_at(F.shiftright(size, 1) + 1)
+    return (lower + upper) * F.lit(Decimal("0.5"))
+
+
+# The middle value, or the unrounded mean of the two middle values.
+MEDIAN = Statistic(0.5, _middle)
+ROW_COUNT = Statistic(0.5, lambda size, _: F.max(size))
+
+
+class Groups(ABC):
+    """Calculations within the groups of rows that share ``keys``."""
+
+    fit_in_a_task: bool
 
     def __init__(self, keys: Sequence[str]):
         self.keys = list(keys)
 
+    @abstractmethod
     def with_totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         """Add aggregates of the whole group to each of its rows."""
-        group = Window.partitionBy(*self.keys)
-        return rows.withColumns({name: total.over(group) for name, total in aggregates.items()})
 
+    @abstractmethod
     def with_preceding(
-        self,
-        rows: DataFrame,
-        order: Sequence[str],
-        sums: Mapping[str, str] | None = None,
-        latest: Mapping[str, str] | None = None,
+        self, rows: DataFrame, order: Sequence[str], sums: Derived = _NONE, latest: Derived = _NONE
     ) -> DataFrame:
         """Add what comes before each row of a group in ``order``, which must have no ties.
 
-        Both mappings lead from a new column to an existing one. ``sums`` adds up the earlier rows,
-        0 if there are none. ``latest`` takes the nearest earlier value that is not null.
+        ``sums`` adds up the earlier rows, 0 if there are none. ``latest`` takes the nearest earlier
+        value that is not null.
+        """
+
+    @abstractmethod
+    def with_median(self, rows: DataFrame, value: str, name: str, min_rows: int = 1) -> DataFrame:
+        """Keep the groups of ``min_rows`` or more, and add their exact median to each row."""
+
+    @abstractmethod
+    def _ranked(self, rows: DataFrame, value: str, shares: set[float]) -> DataFrame:
+        """Add the ``_size`` of the group, and the number of its rows ``_below`` each row.
+
+        Values only have to be true near the given shares of the sorted group.
         """
-        return rows.withColumns(_preceding(self.keys, order, sums or {}, latest or {}))
 
     def statistics(self, rows: DataFrame, value: str, **wanted: Statistic) -> DataFrame:
         """Reduce each group to exact order statistics of ``value``, which must not be null."""
@@ -66,21 +100,44 @@ class WholeGroups:
         def value_at(position: Column) -> Column:
             return F.max(F.when(F.col("_below") < position, F.col(value)))
 
-        columns = [find(F.col("_size"), value_at).alias(name) for name, find in wanted.items()]
-        return self._ranked(rows.select(*self.keys, value), value).groupBy(*self.keys).agg(*columns)
+        shares = {statistic.share for statistic in wanted.values()}
+        ranked = self._ranked(rows.select(*self.keys, value), value, shares)
+        columns = [find(F.col("_size"), value_at).alias(name) for name, (_, find) in wanted.items()]
+        return ranked.groupBy(*self.keys).agg(*columns)
 
-    def with_median(self, rows: DataFrame, value: str, name: str) -> DataFrame:
-        """Add the exact median of ``value`` in its group to each row."""
+    def with_run_number(self, rows: DataFrame, order: Sequence[str], value: str) -> DataFrame:
+        """Number each group's stretches of consecutive equal values from 1, in ``run``."""
+        compared = self.with_preceding(rows, order, latest={"_previous": value})
+        marked = compared.withColumn("_starts", F.expr(f"int({value} is distinct from _previous)"))
+        counted = self.with_preceding(marked.drop("_previous"), order, sums={"run": "_starts"})
+        return counted.withColumn("run", F.expr("run + _starts")).drop("_starts")
+
+
+class WholeGroups(Groups):
+    """Groups that are known to fit into one task, and so can use plain windows."""
+
+    fit_in_a_task = True
+
+    def with_totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
+        group = Window.partitionBy(*self.keys)
+        return rows.withColumns({name: total.over(group) for name, total in aggregates.items()})
+
+    def with_preceding(
+        self, rows: DataFrame, order: Sequence[str], sums: Derived = _NONE, latest: Derived = _NONE
+    ) -> DataFrame:
+        return rows.withColumns(_preceding(self.keys, order, sums, latest))
+
+    def with_median(self, rows: DataFrame, value: str, name: str, min_rows: int = 1) -> DataFrame:
         group = _whole_frame(Window.partitionBy(*self.keys).orderBy(value))
 
         def value_at(position: Column) -> Column:
             return F.max(F.when(F.col("_below") == position - 1, F.col(value))).over(group)
 
-        ranked = self._ranked(rows, value)
-        return ranked.withColumn(name, median(F.col("_size"), value_at)).drop("_below", "_size")
+        median = MEDIAN.find(F.col("_size"), value_at)
+        ranked = self._ranked(rows, value, {MEDIAN.share}).where(F.col("_size") >= min_rows)
+        return ranked.withColumn(name, median).drop("_below", "_size")
 
-    def _ranked(self, rows: DataFrame, value: str) -> DataFrame:
-        """Add the size of the group and the number of its rows that sort before each row."""
+    def _ranked(self, rows: DataFrame, value: str, shares: set[float]) -> DataFrame:
         ascending = Window.partitionBy(*self.keys).orderBy(value)
         return rows.withColumns(
             {
@@ -90,8 +147,8 @@ class WholeGroups:
         )
 
 
-class SlicedGroups(WholeGroups):
-    """The same calculations for groups that have to be spread over many tasks."""
+class SlicedGroups(Groups):
+    """Groups that have to be spread over many tasks."""
 
     fit_in_a_task = False
 
@@ -100,13 +157,8 @@ class SlicedGroups(WholeGroups):
         return _attach(rows, rows.groupBy(*self.keys).agg(*columns), self.keys)
 
     def with_preceding(
-        self,
-        rows: DataFrame,
-        order: Sequence[str],
-        sums: Mapping[str, str] | None = None,
-        latest: Mapping[str, str] | None = None,
+        self, rows: DataFrame, order: Sequence[str], sums: Derived = _NONE, latest: Derived = _NONE
     ) -> DataFrame:
-        sums, latest = sums or {}, latest or {}
         slice_keys = [*self.keys, "_slice"]
         # Range boundaries differ between evaluations, so the slices are fixed before their use.
         ranges = rows.repartitionByRange(*self.keys, *order)
@@ -134,17 +186,28 @@ class SlicedGroups(WholeGroups):
             .drop("_slice", *from_earlier_slices)
         )
 
-    def with_median(self, rows: DataFrame, value: str, name: str) -> DataFrame:
-        return _attach(rows, self.statistics(rows, value, **{name: median}), self.keys)
-
-    def _ranked(self, rows: DataFrame, value: str) -> DataFrame:
-        """Rank distinct values with their counts, since one value can be hot as well."""
-        counted = materialize(rows.groupBy(*self.keys, value).agg(F.count("*").alias("_copies")))
-        sized = self.with_totals(counted, _size=F.sum("_copies"))
-        return self.with_preceding(sized, [value], sums={"_below": "_copies"})
+    def with_median(self, rows: DataFrame, value: str, name: str, min_rows: int = 1) -> DataFrame:
+        medians = self.statistics(rows, value, _rows=ROW_COUNT, **{name: MEDIAN})
+        return _attach(rows, medians.where(F.col("_rows") >= min_rows).drop("_rows"), self.keys)
 
+    def _ranked(self, rows: DataFrame, value: str, shares: set[float]) -> DataFrame:
+        """Rank only the values in a narrow bracket around each share, about 1% of the rows.
 
-Groups = WholeGroups | SlicedGroups
+        Values outside are moved to a bracket's edge. That changes no rank inside, and lets them be
+        counted up within their tasks instead of being shuffled.
+        """
+        bracketed = self.with_totals(
+            rows, _size=F.count("*"), _brackets=_brackets(value, dict(rows.dtypes)[value], shares)
+        )
+        candidates = [
+            f"if({value} < _brackets[{i}].low, null, least({value}, _brackets[{i}].high))"
+            for i in range(len(shares))
+        ]
+        nearest = f"greatest(_brackets[0].low, {', '.join(candidates)})"
+        # In a small group a bracket can be narrower than the step between two ranks.
+        narrowed = F.expr(f"if(_size > {_SKETCH_ACCURACY}, {nearest}, {value}) as {value}")
+        counted = materialize(bracketed.groupBy(*self.keys, "_size", narrowed).count())
+        return self.with_preceding(counted, [value], sums={"_below": "count"})
 
 
 def split_by_size(
@@ -194,20 +257,12 @@ def group_statistics(
     )
 
 
-def with_run_number(rows: DataFrame, groups: Groups, order: Sequence[str], value: str) -> DataFrame:
-    """Number each group's stretches of consecutive equal values from 1, in ``run``."""
-    compared = groups.with_preceding(rows, order, latest={"_previous": value})
-    marked = compared.withColumn("_starts", F.expr(f"int({value} is distinct from _previous)"))
-    counted = groups.with_preceding(marked, order, sums={"run": "_starts"})
-    return counted.withColumn("run", F.expr("run + _starts")).drop("_previous", "_starts")
-
-
 def _whole_frame(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def _preceding(
-    keys: Sequence[str], order: Sequence[str], sums: Mapping[str, str], latest: Mapping[str, str]
+    keys: Sequence[str], order: Sequence[str], sums: Derived, latest: Derived
 ) -> dict[str, Column]:
     earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return {
@@ -216,5 +271,23 @@ def _preceding(
     }
 
 
+def _brackets(value: str, value_type: str, shares: set[float]) -> Column:
+    """An aggregate with a ``low`` and a ``high`` bound around each share; null is unbounded."""
+    reaches = [share + side * _BRACKET_REACH for share in sorted(shares) for side in (-1, 1)]
+    fractions = [min(max(reach, 0.0), 1.0) for reach in reaches]
+    sketch = F.percentile_approx(F.col(value).cast("double"), fractions, _SKETCH_ACCURACY)
+
+    def bound(index: int, side: int) -> Column:
+        # The sketch holds doubles. A little slack covers their rounding.
+        return (sketch[index] + F.abs(sketch[index]) * (side * 1e-12)).try_cast(value_type)
+
+    return F.array(
+        *[
+            F.struct(bound(index, -1).alias("low"), bound(index + 1, 1).alias("high"))
+            for index in range(0, len(fractions), 2)
+        ]
+    )
+
+
 def _attach(rows: DataFrame, summary: DataFrame, keys: list[str]) -> DataFrame:
     return rows.join(broadcast_if_small(checkpoint(summary)), keys)

@@ -76,7 +76,8 @@ def repair_daily_change(lake: Lake) -> DataFrame:
 
 def _metrics(lake: Lake, stats: DataFrame, days: list[date]) -> DataFrame:
     lake.gold.create()
-    return daily_metrics(stats, lake.gold.read(shifted(days, -1)))
+    days_before = shifted(days, -1)
+    return daily_metrics(stats, lake.gold.read(days_before), not days_before.isdisjoint(days))
 
 
 def _store_leniently(lake: Lake, stats: DataFrame, days: list[date]) -> list[Outcome]:

@@ -40,10 +40,10 @@ class Outcome:
 
 
 def report(outcomes: Iterable[Outcome]) -> list[Outcome]:
-    """Log outcomes, those of failed and skipped days as warnings, and return them."""
+    """Log outcomes, as warnings where something was refused or skipped, and return them."""
     outcomes = list(outcomes)
     for outcome in outcomes:
-        went_wrong = outcome.status in (Status.FAILED, Status.SKIPPED)
+        went_wrong = outcome.rejected or outcome.status is Status.SKIPPED
         logger.log(logging.WARNING if went_wrong else logging.INFO, "%s", outcome)
     return outcomes
 

@@ -35,6 +35,8 @@ _LOCAL_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    # Lets small cached results be merged into few partitions too.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 _STARTUP_SETTINGS = {

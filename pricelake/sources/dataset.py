@@ -9,7 +9,7 @@ from pricelake import schemas
 from pricelake.runtime import configure, new_scratch_path, run_together
 from pricelake.sources.lake import Lake
 from pricelake.sources.landing import read_landing
-from pricelake.sources.tables import ReadOnlyTable
+from pricelake.sources.tables import TableReader
 
 TABLES = {
     "source_catalog": schemas.SOURCE_COLUMNS,
@@ -49,7 +49,7 @@ def working_copy(spark: SparkSession, data_dir: str, *written: str) -> Lake:
     """
     lake = scratch_lake(spark)
     originals = {
-        layer: ReadOnlyTable(spark, f"{data_dir}/{name}.parquet", getattr(lake, layer).spec)
+        layer: TableReader(spark, f"{data_dir}/{name}.parquet", getattr(lake, layer).spec)
         for layer, name in _LAYER_TABLES.items()
     }
     copies = [

@@ -12,12 +12,16 @@ def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Name what lies directly in a folder; nothing if the folder is missing."""
-    file_system, path = resolve(spark, folder)
-    if not file_system.exists(path):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(path)]
+def exists(spark: SparkSession, location: str) -> bool:
+    """Tell whether there is a file or folder at a location."""
+    file_system, path = resolve(spark, location)
+    return file_system.exists(path)
+
+
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """Name the files and folders that match a glob pattern."""
+    file_system, path = resolve(spark, pattern)
+    return [status.getPath().getName() for status in file_system.globStatus(path) or []]
 
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:

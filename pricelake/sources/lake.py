@@ -10,7 +10,10 @@ from pricelake.sources.tables import Table
 
 @dataclass(frozen=True)
 class Lake:
-    """The three layer tables, and the folder that holds logs and quarantine tables."""
+    """The three layer tables, and the folder that holds logs and quarantine tables.
+
+    A plain ``TableReader`` can stand in for a layer that a job only reads.
+    """
 
     spark: SparkSession
     root: str

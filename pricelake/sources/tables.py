@@ -15,14 +15,12 @@ from pricelake.sources import files
 
 Partition = date | int
 
-_SCHEMA_FILE = "_schema.ddl"
-
 
 class ConstraintError(ValueError):
     """Rows break the constraints of the table that they were meant for."""
 
 
-class ReadOnlyTable:
+class TableReader:
     """Parquet data in any layout that has the columns of a table, read where it lies."""
 
     def __init__(self, spark: SparkSession, location: str, spec: TableSpec):
@@ -49,27 +47,33 @@ class ReadOnlyTable:
         return F.expr(self.spec.partition_rule or self.spec.partition)
 
 
-class Table(ReadOnlyTable):
+class Table(TableReader):
     """A folder of Parquet files with one subfolder per partition and one row per key.
 
-    A write lists, reads and replaces only the partitions that its rows fall into. New files are
-    staged and swapped in after every task has succeeded, so lost executors and failed jobs leave
-    the table as it was. A table takes one writer at a time.
+    A write creates the table if it is missing, and reads and replaces only the partitions that its
+    rows fall into. New files are staged and swapped in after every task has succeeded, so lost
+    executors and failed jobs leave the table as it was. A table takes one writer at a time.
     """
 
+    def __init__(self, spark: SparkSession, location: str, spec: TableSpec):
+        super().__init__(spark, location, spec)
+        if set(self.location) & set("*?[]{}\\"):
+            raise ValueError(f"{location} would be read as a pattern, so it cannot hold a table")
+
     def create(self) -> None:
-        """Create the table with its schema, unless it exists."""
-        names = files.list_names(self.spark, self.location)
-        if not names:
-            schema = ddl(self.spec.stored_columns)
-            files.write_text(self.spark, f"{self.location}/{_SCHEMA_FILE}", schema)
+        """Create the table with its schema unless it exists. Any other content is an error."""
+        is_taken = files.exists(self.spark, self._schema_file) or files.matching_names(
+            self.spark, f"{self.location}/*"
+        )
+        if is_taken:
+            self._check_schema()
         else:
-            self._check_schema(names)
+            files.write_text(self.spark, self._schema_file, ddl(self.spec.stored_columns))
 
     def register(self, name: str) -> None:
         """Offer the table to Spark SQL under ``name``. Call again to pick up new partitions."""
         self.create()
-        location = self.location.replace("\\", "\\\\").replace("'", "\\'")
+        location = self.location.replace("'", "\\'")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({ddl(self.spec.stored_columns)})"
             f" USING parquet PARTITIONED BY ({self.spec.partition}) LOCATION '{location}'",
@@ -79,16 +83,13 @@ class Table(ReadOnlyTable):
 
     def partitions(self) -> list[Partition]:
         """List the stored partitions in ascending order."""
-        names = files.list_names(self.spark, self.location)
-        self._check_schema(names)
-        prefix = f"{self.spec.partition}="
-        parse = date.fromisoformat if self.spec.partition_type == "date" else int
-        return sorted(parse(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+        return self._stored("*")
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """Read the given partitions, or all. The files of the others are not even listed."""
-        spec, stored = self.spec, self.partitions()
-        wanted = stored if partitions is None else sorted(set(partitions).intersection(stored))
+        spec = self.spec
+        pattern = "*" if partitions is None else "{" + ",".join(map(str, set(partitions))) + "}"
+        wanted = self._stored(pattern)
         reader = self.spark.read.schema(ddl(spec.stored_columns)).option("basePath", self.location)
         rows = reader.parquet(*[f"{self.location}/{spec.partition}={value}" for value in wanted])
         if not wanted:
@@ -141,10 +142,20 @@ class Table(ReadOnlyTable):
             self._write(last_version(candidates, self.spec.key, newest_by))
         return counts
 
-    def _check_schema(self, names: list[str]) -> None:
-        if _SCHEMA_FILE not in names:
+    @property
+    def _schema_file(self) -> str:
+        return f"{self.location}/_schema.ddl"
+
+    def _stored(self, pattern: str) -> list[Partition]:
+        self._check_schema()
+        names = files.matching_names(self.spark, f"{self.location}/{self.spec.partition}={pattern}")
+        parse = date.fromisoformat if self.spec.partition_type == "date" else int
+        return sorted(parse(name.partition("=")[2]) for name in names)
+
+    def _check_schema(self) -> None:
+        if not files.exists(self.spark, self._schema_file):
             raise FileNotFoundError(f"there is no {self.spec.name} table at {self.location}")
-        schema = files.read_text(self.spark, f"{self.location}/{_SCHEMA_FILE}")
+        schema = files.read_text(self.spark, self._schema_file)
         if schema != ddl(self.spec.stored_columns):
             raise ValueError(f"{self.location} is not a {self.spec.name} table; it has {schema}")
 

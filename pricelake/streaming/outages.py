@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.days import day_of
-from pricelake.operators.groups import Groups, per_group, with_run_number
+from pricelake.operators.groups import Groups, per_group
 from pricelake.operators.responses import FIRST_ERROR_STATUS
 from pricelake.runtime import key_lookup, materialize
 from pricelake.schemas import ATTEMPT_COLUMNS, ATTEMPT_KEY, TableSpec
@@ -94,7 +94,7 @@ def stream_source_outages(lake: Lake, attempts: DataFrame, every: str | None = N
 def _spans(attempts: DataFrame, source_days: Groups) -> DataFrame:
     order = ["received_at", "logical_date", "ordinal", "attempt"]
     return (
-        with_run_number(attempts, source_days, order, "is_down")
+        source_days.with_run_number(attempts, order, "is_down")
         .groupBy(*_SOURCE_DAY, F.col("run").alias("span_no"), "is_down")
         .agg(
             F.min("received_at").alias("first_at"),
@@ -107,7 +107,7 @@ def _spans(attempts: DataFrame, source_days: Groups) -> DataFrame:
 def _outages(spans: DataFrame, sources: Groups) -> DataFrame:
     # Runs alternate, so every run that is up is grouped with the run before it, which it ended.
     episodes = (
-        with_run_number(spans, sources, ["received_date", "span_no"], "is_down")
+        sources.with_run_number(spans, ["received_date", "span_no"], "is_down")
         .groupBy("source_name", F.expr("if(is_down, run, run - 1) as episode"))
         .agg(
             F.expr("min(first_at) filter (where is_down) as started_at"),

@@ -5,14 +5,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from pricelake.operators.groups import (
-    SlicedGroups,
-    WholeGroups,
-    median,
-    percentile,
-    split_by_size,
-    with_run_number,
-)
+from pricelake.operators.groups import MEDIAN, SlicedGroups, WholeGroups, percentile, split_by_size
 from tests.support import values
 
 # One key holds most rows, and one value most of that key's. Long stretches have no mark.
@@ -47,7 +40,7 @@ def test_no_task_sees_all_of_a_hot_group(rows):
 
 def test_order_statistics(rows, groups):
     hot = sorted(row[2] for row in ROWS if row[0] == "hot")
-    found = groups.statistics(rows, "value", low=percentile(1), middle=median, high=percentile(95))
+    found = groups.statistics(rows, "value", low=percentile(1), middle=MEDIAN, high=percentile(95))
     assert values(found) == [
         ("few", 4, 6.5, 9),
         ("hot", hot[8], statistics.median(hot), hot[854]),
@@ -55,6 +48,24 @@ def test_order_statistics(rows, groups):
     ]
 
 
+@pytest.mark.parametrize("value_type", ["decimal(20,10)", "double", "bigint"])
+def test_narrowing_large_groups_keeps_their_order_statistics_exact(spark, value_type):
+    shapes = {
+        "spread": "hash(id) * 0.001",
+        "ascending": "id",
+        "negative": "-1 - id * 0.37",
+        "two clumps": "id % 2 * 1000 + id * 0.0000000001",
+        "mostly zero": "if(id % 20 = 0, hash(id), 0)",
+        "finer than a double": "1234567890.1234567 + id % 9 * 0.0000000001",
+        "ends of the type": "if(id % 3 = 0, -1y, 1y) * (9999999999.9999999999 - id % 7 * 1e-10bd)",
+    }
+    entries = ", ".join(f"'{key}', cast({rule} as {value_type})" for key, rule in shapes.items())
+    rows = spark.range(0, 40_000, 1, 50).selectExpr(f"explode(map({entries}))")
+    wanted = {f"p{percent}": percentile(percent) for percent in (1, 25, 95, 100)} | {"m": MEDIAN}
+    found = values(SlicedGroups(["key"]).statistics(rows, "value", **wanted))
+    assert found == values(WholeGroups(["key"]).statistics(rows, "value", **wanted))
+
+
 def test_totals_latest_values_and_runs_carry_across_slices(rows, groups):
     expected = []
     for key in ("few", "hot", "one"):
@@ -66,5 +77,5 @@ def test_totals_latest_values_and_runs_carry_across_slices(rows, groups):
             last_mark = last_mark if mark is None else mark
 
     found = groups.with_preceding(rows, ["step"], sums={"total": "value"}, latest={"last": "mark"})
-    found = with_run_number(found, groups, ["step"], "value")
+    found = groups.with_run_number(found, ["step"], "value")
     assert values(found, "key", "step", "total", "last", "run") == expected

@@ -107,3 +107,5 @@ def test_layers_can_be_named_or_placed_elsewhere(spark):
     ]
     with pytest.raises(ValueError, match="gold table is missing"):
         Lake.at(spark, "lake", gold="")
+    with pytest.raises(ValueError, match="read as a pattern"):
+        Lake.at(spark, "lake[2]")
