@@ -3,11 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pricelake.schemas import PRICE
-
-# A price has ten digits before the point, and a currency code at most ten characters.
-PRICE_LIMIT = 1e10
-MAX_CURRENCY_LENGTH = 10
+from pricelake.schemas import MAX_CURRENCY_LENGTH, PRICE, PRICE_LIMIT
 
 _DECIMAL_TEXT = r"(?U)\A\s*([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)\s*\z"
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pricelake.functions import json_values, prices
 from pricelake.operators.requests import RECORD, currency_codes, is_supported
-from pricelake.schemas import USD
+from pricelake.schemas import PRICE_LIMIT, USD
 
 # The member in which a record entry keeps its price.
 RECORD_PRICE_MEMBER = "priceUsd"
@@ -106,7 +106,7 @@ def coerce_prices(cells: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("reason").isNotNull(), F.col("reason"))
         .when(number.isNull(), "not_numeric")
-        .when(F.abs(number) >= prices.PRICE_LIMIT, "out_of_range")
+        .when(F.abs(number) >= PRICE_LIMIT, "out_of_range")
         .when(prices.is_long_currency("vs_currency"), "long_currency")
         .when(F.col("extracted_at").isNull(), "no_timestamp")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pricelake.days import time_span
 from pricelake.functions import prices
 from pricelake.operators.ranking import last_version
-from pricelake.schemas import QUOTE_KEY
+from pricelake.schemas import PRICE_LIMIT, QUOTE_KEY
 
 _REQUIRED = ("coin_id", "vs_currency", "price", "source_name", "source_timestamp")
 
@@ -18,7 +18,7 @@ def broken_constraint() -> Column:
         *[F.when(F.isnull(name), f"null_{name}") for name in _REQUIRED],
         F.when(prices.is_long_currency("vs_currency"), "long_currency")
         .when(F.isnan(size) | (size == float("inf")), "price_not_finite")
-        .when(size >= prices.PRICE_LIMIT, "price_out_of_range"),
+        .when(size >= PRICE_LIMIT, "price_out_of_range"),
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import pricelake
-from pricelake.sources.files import resolve
+from pricelake.files import resolve
 
 logger = logging.getLogger("pricelake")
 

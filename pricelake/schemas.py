@@ -6,8 +6,12 @@ Timestamps are UTC without a zone, so no result depends on the session's time zo
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+# How prices and percentages are stored, and the most that silver takes in a price and a currency.
 PRICE = "decimal(20,10)"
 PERCENT = "decimal(10,4)"
+PRICE_LIMIT = 1e10
+MAX_CURRENCY_LENGTH = 10
+
 USD = "USD"
 HASH_PARTITIONS = 8
 
@@ -94,6 +98,7 @@ class TableSpec:
     ``partition`` is one of the columns, or else is derived by the SQL in ``partition_rule``.
     Rows with one key must share a partition, so that an upsert never has to look in another.
     Key columns cannot be null unless ``optional`` lists them, nor can those in ``required``.
+    ``checks`` are further SQL conditions on every row.
     """
 
     name: str
@@ -104,6 +109,7 @@ class TableSpec:
     partition_type: str = "date"
     required: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
+    checks: tuple[str, ...] = ()
 
     @classmethod
     def by_day_of(
@@ -131,6 +137,11 @@ class TableSpec:
         """The columns that every row must fill."""
         return [name for name in (*self.key, *self.required) if name not in self.optional]
 
+    @property
+    def constraints(self) -> list[str]:
+        """The SQL conditions that an upserted row must meet."""
+        return [f"{name} is not null" for name in self.never_null] + list(self.checks)
+
 
 # In bronze and silver, delivery_id names the landed delivery that a row came from, if any.
 # It keeps a late copy of an old delivery from replacing a newer one.
@@ -148,6 +159,7 @@ SILVER = TableSpec.by_day_of(
     {**QUOTE_COLUMNS, "delivery_id": "bigint"},
     key=QUOTE_KEY,
     required=("price",),
+    checks=(f"length(vs_currency) <= {MAX_CURRENCY_LENGTH}",),
 )
 
 GOLD = TableSpec("gold", METRIC_COLUMNS, key=SERIES_DAY, partition="metric_date")

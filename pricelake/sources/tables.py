@@ -8,10 +8,10 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelake import files
 from pricelake.operators.ranking import last_version
 from pricelake.runtime import broadcast_if_small, configure, total_bytes
 from pricelake.schemas import TableSpec, ddl
-from pricelake.sources import files
 
 Partition = date | int
 
@@ -175,25 +175,22 @@ class Table(TableReader):
     def _inspect(
         self, batch: DataFrame, withdrawn: Column | None = None
     ) -> tuple[dict[Partition, int], int]:
-        """In one pass, check a batch for nulls, count it by partition and size its keys."""
+        """In one pass, check a batch's constraints, count it by partition and size its keys."""
         self.create()
         spec = self.spec
-        incomplete = F.expr(" or ".join(f"{name} is null" for name in spec.never_null))
-        if withdrawn is not None:
-            incomplete &= ~withdrawn
+        rule = " and ".join(spec.constraints)
+        is_fit = F.expr(rule) if withdrawn is None else F.expr(rule) | withdrawn
         summary = (
             batch.groupBy(spec.partition)
             .agg(
                 F.count("*").alias("row_count"),
-                F.count_if(incomplete).alias("incomplete"),
+                F.count_if(~is_fit).alias("unfit"),
                 total_bytes(batch, spec.key).alias("key_bytes"),
             )
             .collect()
         )
-        if broken := sum(row.incomplete for row in summary):
-            raise ConstraintError(
-                f"{broken} rows for the {spec.name} table lack one of {', '.join(spec.never_null)}"
-            )
+        if unfit := sum(row.unfit for row in summary):
+            raise ConstraintError(f"{unfit} rows for the {spec.name} table break: {rule}")
         return {row[0]: row.row_count for row in summary}, sum(row.key_bytes for row in summary)
 
     def _write(self, rows: DataFrame) -> None:

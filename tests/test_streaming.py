@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pricelake.plans.layers import LAYERS
-from pricelake.queries import ingestion
+from pricelake.queries import ingestion, streams
 from pricelake.schemas import PAYLOAD_COLUMNS, QUARANTINE, QUOTE_COLUMNS
 from pricelake.sources.dataset import TABLES, read_table, working_copy
 from pricelake.sources.landing import read_landing
@@ -161,3 +161,10 @@ def test_late_attempts_split_and_dissolve_outages(spark, lake, tmp_path):
         rows = [attempt("north", "", n, status=status, received_at=at(n)) for n in numbers]
         table = outages.stream_source_outages(lake, landing.add(rows)).read()
         assert values(table, "outage_no", "started_at", "failure_count", "recovered_at") == expected
+
+
+def test_a_table_that_is_a_folder_of_files_can_be_streamed(spark, odd_dir, tmp_path):
+    updates = read_table(spark, odd_dir, "price_updates")
+    updates.repartition(3).write.parquet(str(tmp_path / "price_updates.parquet"))
+    board = streams.stream_latest_prices(spark, f"{tmp_path.as_uri()}/")
+    assert_same_rows(dicts(board), stated_result("stream_latest_prices", odd_dir))

@@ -8,7 +8,7 @@ from pricelake import runtime
 from pricelake.schemas import BRONZE, GOLD
 from pricelake.sources.lake import Lake
 from pricelake.sources.tables import ConstraintError, Table
-from tests.support import data_files, day, frame, metric, values
+from tests.support import at, data_files, day, frame, metric, quote, values
 
 STORED = [(day(1), "elm", 2), (day(1), "oak", 1), (day(2), "oak", 3)]
 
@@ -74,6 +74,12 @@ def test_a_null_key_is_refused_before_anything_is_written(spark, gold):
     assert averages(gold) == STORED
 
 
+def test_silver_counts_the_length_of_a_currency_in_characters(spark, lake):
+    lake.silver.upsert(frame(spark, "silver_prices", [quote(1, at(1), currency="GOLDGRÄMME")]))
+    with pytest.raises(ConstraintError, match="length"):
+        lake.silver.upsert(frame(spark, "silver_prices", [quote(1, at(1), currency="GOLDGRAMMES")]))
+
+
 def test_a_write_that_fails_leaves_the_table_as_it_was(gold):
     failing = F.when(F.col("coin_id") == "elm", F.raise_error("lost")).otherwise(0)
     with pytest.raises(SparkRuntimeException, match="lost"):
