@@ -1,5 +1,7 @@
 """What coins have in common: risk profiles and market-wide movements."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -42,9 +44,11 @@ def cluster_coins(gold: DataFrame, clusters: int = 4, starts: int = 3) -> DataFr
     points = profiles.withColumn("features", array_to_vector(F.array(*standardized)))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster").fit(points)
+        # The block solver fails if there are fewer distinct points than clusters.
+        method = KMeans(k=clusters, seed=seed, initSteps=clusters, maxIter=100, solver="row")
+        return method.setPredictionCol("cluster").fit(points)
 
-    models = run_together(gold.sparkSession, *[lambda s=seed: fit(s) for seed in range(starts)])
+    models = run_together(gold.sparkSession, *[partial(fit, seed) for seed in range(starts)])
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")
 

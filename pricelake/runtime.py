@@ -112,7 +112,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 def checkpoint(summary: DataFrame) -> DataFrame:
     """Like ``materialize``, with a lower cost to start and a higher one per row."""
     shared_folder(summary.sparkSession)
-    return summary.checkpoint()
+    # Fresh column identities let the result be joined back to the rows that it was made from.
+    return summary.toDF(*summary.columns).checkpoint()
 
 
 @contextmanager

@@ -161,7 +161,10 @@ def test_clusters_are_tight_and_all_used(spark, sample_dir):
     assert (((points[:, None] - centres) ** 2).sum(2).argmin(1) == clusters).mean() >= 0.95
 
 
-@pytest.mark.parametrize("sizes", [[0.01] * 3, [0.01] * 40 + [0.02, 0.03, 0.5]])
+@pytest.mark.parametrize(
+    "sizes",
+    [[0.01] * 3, [0.01, 0.02], [0.01] * 40 + [0.02, 0.03, 0.5], [0.01, 0.0100001, 0.0101, 0.5]],
+)
 def test_equal_coins_share_a_cluster_and_different_ones_get_their_own(spark, sizes):
     paths = [price_path(f"c{n:02}", [size, -size] * 15) for n, size in enumerate(sizes)]
     rows = [row for path in paths for row in path]
