@@ -1,11 +1,14 @@
 """Summaries of silver that merge across tasks in bounded memory, however large a group is."""
 
+import math
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.operators.daily_metrics import with_metric_date
 from pricelake.operators.groups import ROW_COUNT, Groups, per_group, percentile
-from pricelake.schemas import CURRENCY_DAY, SERIES, SERIES_DAY, TableSpec
+from pricelake.schemas import CURRENCY_DAY, SERIES_DAY, TableSpec
 
 COIN_SUMMARIES = TableSpec(
     "coin_summaries",
@@ -19,6 +22,8 @@ _PERCENTS = {"p05": 5, "p50": 50, "p95": 95}
 _RANK_ERROR = 0.001
 # 2**14 registers take 8 KB and have a standard error of 0.8%.
 _LOG2_REGISTERS = 14
+# The sketches of all tasks are merged in this many groups first, rather than by one task.
+_FIRST_LEVEL_MERGES = 256
 
 
 def approx_price_quantiles(quotes: DataFrame) -> DataFrame:
@@ -71,13 +76,31 @@ def approx_active_coins(summaries: DataFrame) -> DataFrame:
     )
 
 
-def most_quoted_series(quotes: DataFrame, one_in: int = 200) -> DataFrame:
-    """The series that hold at least one in ``one_in`` of all quotes.
+def approx_most_quoted_series(quotes: DataFrame, share: float = 0.005) -> DataFrame:
+    """The series that hold at least ``share`` of all quotes, with estimated counts.
 
-    Tasks count their own rows first, so only one row per task and series is shuffled. That costs
-    no more than merging frequent-item sketches would, and the counts carry no error.
+    One pass fills frequent-item sketches, so what is shuffled does not grow with the number of
+    series. An estimate is never too low, and too high by at most a tenth of ``share``.
     """
-    counts = quotes.groupBy(*SERIES).agg(F.count("*").alias("estimated_count"))
-    return counts.withColumn("total_quotes", quotes.select(F.count("*")).scalar()).where(
-        f"estimated_count * {one_in:d} >= total_quotes"
+    # Such a sketch is off by at most 3.5 times the rows it has seen, divided by its counters.
+    counters = math.ceil(35 / share)
+    # The length of the coin's id tells where it ends and the currency starts.
+    item = "concat(length(coin_id), ':', coin_id, vs_currency)"
+    leaders = f"approx_top_k_estimate(approx_top_k_combine(sketch), {math.ceil(2 / share)})"
+    id_length = "int(substring_index(item, ':', 1))"
+    return (
+        quotes.groupBy(F.spark_partition_id() % _FIRST_LEVEL_MERGES)
+        .agg(F.expr(f"approx_top_k_accumulate({item}, {counters}) sketch"), F.expr("count(*) seen"))
+        # Without a grouping key, the merge fails in a task that has no rows.
+        .groupBy(F.lit("all"))
+        .agg(F.expr(leaders).alias("leaders"), F.sum("seen").alias("total_quotes"))
+        .selectExpr("inline(leaders) as (item, estimated_count)", "total_quotes")
+        .where(F.col("estimated_count") >= F.col("total_quotes") * Decimal(str(share)))
+        .withColumn("ids", F.expr("substr(item, instr(item, ':') + 1)"))
+        .selectExpr(
+            f"left(ids, {id_length}) as coin_id",
+            f"substr(ids, {id_length} + 1) as vs_currency",
+            "estimated_count",
+            "total_quotes",
+        )
     )

@@ -34,7 +34,7 @@ def build_gold(lake: Lake, days: Days) -> list[Outcome]:
     metrics = _metrics(lake, daily_price_stats(lake.silver.read(days)), days)
     fallback = change_from(F.col("stored_previous")).alias("change_after_failure")
     candidates = materialize(metrics.select(*METRIC_COLUMNS, fallback))
-    outcomes = _judge_days(candidates, days)
+    outcomes = _decide_days(candidates, days)
 
     day = F.col("metric_date")
     follows_failure = day.isin(sorted(shifted(days_with(outcomes, Status.FAILED), 1)))
@@ -85,7 +85,7 @@ def _store_leniently(lake: Lake, stats: DataFrame, days: list[date]) -> list[Out
     return report_counts("gold", days, built)
 
 
-def _judge_days(candidates: DataFrame, days: list[date]) -> list[Outcome]:
+def _decide_days(candidates: DataFrame, days: list[date]) -> list[Outcome]:
     def overflows(change: str) -> Column:
         return F.expr(f"count_if({change} is null or (volatility_pct is null and min_price != 0))")
 

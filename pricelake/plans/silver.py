@@ -24,7 +24,7 @@ def build_silver(lake: Lake, catalog: DataFrame, days: Days, now: datetime) -> l
     """
     days = as_days(days)
     prices = materialize(_bronze_prices(lake, catalog, days))
-    outcomes = _judge_dates(prices, days, strict=True)
+    outcomes = _decide_dates(prices, days, strict=True)
     passed = F.col("logical_date").isin(days_with(outcomes, Status.DONE))
     store_quotes(lake, prices.where(passed), now)
     return report(outcomes)
@@ -33,7 +33,7 @@ def build_silver(lake: Lake, catalog: DataFrame, days: Days, now: datetime) -> l
 def check_payloads(lake: Lake, catalog: DataFrame, days: Days) -> list[Outcome]:
     """Tell what ``build_silver`` would report, without writing."""
     days = as_days(days)
-    return _judge_dates(_bronze_prices(lake, catalog, days), days, strict=True)
+    return _decide_dates(_bronze_prices(lake, catalog, days), days, strict=True)
 
 
 def build_silver_lenient(
@@ -44,7 +44,7 @@ def build_silver_lenient(
     prices = materialize(_bronze_prices(lake, catalog, days))
     outcomes, _, _ = run_together(
         lake.spark,
-        lambda: _judge_dates(prices, days, strict=False),
+        lambda: _decide_dates(prices, days, strict=False),
         lambda: store_quotes(lake, prices, now),
         lambda: quarantine(lake, prices),
     )
@@ -97,7 +97,7 @@ def _bronze_prices(lake: Lake, catalog: DataFrame, days: list[date] | None) -> D
     return read_prices(lake.bronze.read(days).select(*PAYLOAD_COLUMNS), catalog)
 
 
-def _judge_dates(prices: DataFrame, days: list[date], strict: bool) -> list[Outcome]:
+def _decide_dates(prices: DataFrame, days: list[date], strict: bool) -> list[Outcome]:
     outcomes = {day: Outcome("silver", day, Status.EMPTY) for day in days}
     for day, accepted, rejected, quote_days in tally_dates(prices).collect():
         if strict and rejected:

@@ -43,7 +43,7 @@ def source_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_trust_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each source can be trusted, judged by its errors."""
+    """How far each source can be trusted, given its errors."""
     return consensus.source_trust_weights(read_table(spark, data_dir, "silver_prices"))
 
 
@@ -82,4 +82,4 @@ def approx_active_coins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_most_quoted_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series that hold at least half a percent of all quotes."""
-    return sketches.most_quoted_series(read_table(spark, data_dir, "silver_prices"))
+    return sketches.approx_most_quoted_series(read_table(spark, data_dir, "silver_prices"))

@@ -1,8 +1,8 @@
-WITH @judged_attempts,
+WITH @checked_attempts,
 with_first AS (
     SELECT *, bool_or(attempt = 1 AND is_good)
         OVER (PARTITION BY logical_date, source_name, ordinal) AS first_was_good
-    FROM judged_attempts
+    FROM checked_attempts
 )
 SELECT source_name,
     count(DISTINCT (logical_date, ordinal)) AS request_count,

@@ -1,4 +1,4 @@
-WITH @checked_sources, @judged_attempts,
+WITH @checked_sources, @checked_attempts,
 runs AS (
     SELECT *, unnest((SELECT list(DISTINCT logical_date) FROM api_responses)) AS logical_date
     FROM checked_sources
@@ -11,7 +11,7 @@ requests AS (
 ),
 answers AS (
     SELECT logical_date, source_name, ordinal, arg_min(body, attempt) AS body
-    FROM judged_attempts
+    FROM checked_attempts
     WHERE is_good AND attempt IN (1, 2)
     GROUP BY ALL
 )

@@ -12,7 +12,7 @@ from pricelake.schemas import SOURCE_COLUMNS, ddl
 
 # The blocks of a settings document, and the retry rule for one that does not state it.
 _SETTINGS_BLOCKS = {
-    "api_source": f"map<string, struct<{ddl(SOURCE_COLUMNS)}>>",
+    "api_source": "map<string, string>",
     "data_warehouse": "struct<bronze_table string, silver_table string, gold_table string>",
     "pipeline_settings": "struct<retry_attempts int, retry_delay_seconds double>",
 }
@@ -47,7 +47,7 @@ def read_settings(spark: SparkSession, path: str) -> Settings:
     """Read a single JSON document with the sources, the table names and the retry rule.
 
     A source without a ``provider`` gets the one that its endpoint implies. Members that the
-    library has no use for are ignored.
+    library has no use for are ignored, and a mistyped one affects only its own source.
     """
     reader = configure(spark).read.schema(ddl(_SETTINGS_BLOCKS))
     document = reader.json(path, multiLine=True, mode="FAILFAST")
@@ -65,6 +65,7 @@ def read_settings(spark: SparkSession, path: str) -> Settings:
     )
     catalog = (
         document.select(F.explode("api_source").alias("name", "source"))
+        .withColumn("source", F.from_json("source", ddl(SOURCE_COLUMNS)))
         .select("name", "source.*")
         .withColumn("source_name", F.col("name"))
         .withColumn("provider", F.coalesce("provider", implied_provider))

@@ -10,7 +10,7 @@ import pytest
 
 from pricelake.analytics import aliases, anomalies, sketches
 from pricelake.queries import markets, quality, quotes
-from pricelake.schemas import QUOTE_KEY, SERIES_DAY
+from pricelake.schemas import QUOTE_KEY, SERIES, SERIES_DAY
 from tests import brute_force
 from tests.brute_force import grouped, pick, series_day
 from tests.support import at, dicts, frame, price_path, quote, read_dataset, source, values
@@ -56,6 +56,32 @@ def test_active_coins_stay_accurate_for_many_coins(spark):
     )
 
 
+def assert_lists_the_most_quoted(found, counts):
+    total = counts.total()
+    assert {row[:2] for row in found} >= {key for key in counts if counts[key] * 200 >= total}
+    assert len({row[:2] for row in found}) == len(found) > 0
+    for coin, currency, estimate, reported_total in found:
+        assert reported_total == total
+        assert counts[coin, currency] >= 0.0045 * total
+        assert 0 <= estimate - counts[coin, currency] <= 0.0005 * total
+
+
+def test_the_most_quoted_series_are_all_found(spark, data_dir):
+    counts = Counter(pick(row, SERIES) for row in read_dataset(data_dir)["silver_prices"])
+    found = values(quotes.approx_most_quoted_series(spark, data_dir))
+    assert_lists_the_most_quoted(found, counts)
+    # With fewer series than counters, the sketch has no error at all.
+    frequent = [(*key, count) for key, count in counts.items() if count * 200 >= counts.total()]
+    assert [row[:3] for row in found] == sorted(frequent)
+
+
+def test_the_most_quoted_series_stand_out_from_more_series_than_counters(spark):
+    coin = "case when id % 200 = 0 then '1:a' when id < 3000 then '' else string(id) end"
+    silver = spark.range(0, 400_000, 1, 5).selectExpr(f"{coin} as coin_id", "'2:' as vs_currency")
+    found = values(sketches.approx_most_quoted_series(silver))
+    assert_lists_the_most_quoted(found, Counter(pick(row, SERIES) for row in dicts(silver)))
+
+
 def test_sample_covers_every_stratum_without_favour(spark, data_dir):
     def stratum(row):
         return row["source_name"], row["source_timestamp"].date()

@@ -1,4 +1,4 @@
-"""Learned results are judged on held-out data, or against numpy on the whole matrix."""
+"""Learned results are scored on held-out data, or compared with numpy on the whole matrix."""
 
 import math
 import statistics

@@ -46,3 +46,14 @@ def test_only_rows_of_a_checked_size_are_broadcast(spark, monkeypatch):
     for text_length, join in [(10, "BroadcastHashJoin"), (500, "SortMergeJoin")]:
         side = spark.range(3).selectExpr("id", f"repeat('x', {text_length}) as text")
         assert join in plan_of(spark.range(9).join(runtime.broadcast_if_small(side), "id"))
+
+
+def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "BROADCAST_LIMIT_BYTES", 0)
+    session = runtime.configure(spark.newSession())
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = session.range(0, 50_000, 1, 8).selectExpr("if(id % 100 = 0, id, 1) as key", "id")
+    joined = rows.join(runtime.key_lookup(rows, ["key"]), "key", "left_semi")
+    assert len(joined.collect()) == 50_000
+    assert "SortMergeJoin(skew=true)" in plan_of(joined)
