@@ -18,10 +18,10 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def matching_names(spark: SparkSession, pattern: str) -> list[str]:
-    """Name the files and folders that match a glob pattern."""
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Locate the files and folders that match a glob pattern."""
     file_system, path = resolve(spark, pattern)
-    return [status.getPath().getName() for status in file_system.globStatus(path) or []]
+    return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:

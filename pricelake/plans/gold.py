@@ -69,6 +69,7 @@ def refresh_series(lake: Lake, quotes: DataFrame, in_silver: bool = True) -> lis
 
 def repair_daily_change(lake: Lake) -> DataFrame:
     """Fix changes that no longer fit the stored day before; return their old and new values."""
+    lake.gold.create()
     repairs = materialize(misfitting_changes(lake.gold.read()))
     lake.gold.upsert(repairs.withColumnRenamed("new_change_pct", "daily_change_pct"))
     return repairs.select(*SERIES_DAY, "old_change_pct", "new_change_pct")

@@ -52,7 +52,8 @@ class Table(TableReader):
 
     A write creates the table if it is missing, and reads and replaces only the partitions that its
     rows fall into. New files are staged and swapped in after every task has succeeded, so lost
-    executors and failed jobs leave the table as it was. A table takes one writer at a time.
+    executors and failed jobs leave the table as it was. If the application is killed during the
+    swap, the next writer finishes it. A table takes one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, location: str, spec: TableSpec):
@@ -61,14 +62,16 @@ class Table(TableReader):
             raise ValueError(f"{location} would be read as a pattern, so it cannot hold a table")
 
     def create(self) -> None:
-        """Create the table with its schema unless it exists. Any other content is an error."""
-        is_taken = files.exists(self.spark, self._schema_file) or files.matching_names(
-            self.spark, f"{self.location}/*"
-        )
-        if is_taken:
+        """Get ready to write: create the table if it is missing, or finish an interrupted write.
+
+        A folder with any other content is an error.
+        """
+        spark = self.spark
+        if files.exists(spark, self._schema_file) or files.matching(spark, f"{self.location}/*"):
             self._check_schema()
+            self._finish_interrupted_swap()
         else:
-            files.write_text(self.spark, self._schema_file, ddl(self.spec.stored_columns))
+            files.write_text(spark, self._schema_file, ddl(self.spec.stored_columns))
 
     def register(self, name: str) -> None:
         """Offer the table to Spark SQL under ``name``. Call again to pick up new partitions."""
@@ -89,11 +92,8 @@ class Table(TableReader):
         """Read the given partitions, or all. The files of the others are not even listed."""
         spec = self.spec
         pattern = "*" if partitions is None else "{" + ",".join(map(str, set(partitions))) + "}"
-        wanted = self._stored(pattern)
-        reader = self.spark.read.schema(ddl(spec.stored_columns)).option("basePath", self.location)
-        rows = reader.parquet(*[f"{self.location}/{spec.partition}={value}" for value in wanted])
-        if not wanted:
-            rows = rows.limit(0)
+        folders = [f"{self.location}/{spec.partition}={value}" for value in self._stored(pattern)]
+        rows = self._scan(self.location, folders)
         filled = next(name for name in spec.never_null if name != spec.partition)
         return rows.where(f"{filled} is not null").selectExpr(*spec.columns)
 
@@ -148,9 +148,24 @@ class Table(TableReader):
 
     def _stored(self, pattern: str) -> list[Partition]:
         self._check_schema()
-        names = files.matching_names(self.spark, f"{self.location}/{self.spec.partition}={pattern}")
+        folders = files.matching(self.spark, f"{self.location}/{self.spec.partition}={pattern}")
         parse = date.fromisoformat if self.spec.partition_type == "date" else int
-        return sorted(parse(name.partition("=")[2]) for name in names)
+        return sorted(parse(folder.rpartition("=")[2]) for folder in folders)
+
+    def _finish_interrupted_swap(self) -> None:
+        """Write the partitions that a killed application had staged in full but not swapped in."""
+        spark = self.spark
+        for complete in files.matching(spark, f"{self.location}/.spark-staging-*/_SUCCESS"):
+            staging = complete.removesuffix("/_SUCCESS")
+            waiting = files.matching(spark, f"{staging}/{self.spec.partition}=*")
+            if waiting and not files.exists(spark, f"{staging}/_FINISHED"):
+                self._write(self._scan(staging, waiting))
+                files.write_text(spark, f"{staging}/_FINISHED", "")
+
+    def _scan(self, root: str, folders: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(ddl(self.spec.stored_columns)).option("basePath", root)
+        # With the limit, the planner knows that there are no rows and drops the joins on them.
+        return reader.parquet(*folders) if folders else reader.parquet().limit(0)
 
     def _check_schema(self) -> None:
         if not files.exists(self.spark, self._schema_file):

@@ -87,6 +87,17 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(gold):
     assert averages(gold) == STORED
 
 
+def test_the_next_writer_finishes_a_swap_that_was_cut_off_but_only_once(spark, gold):
+    # What a killed application leaves: one write staged in full, and one that was not.
+    for name, average in [("complete", 8), ("partial", 9)]:
+        writer = metrics(spark, metric(2, average)).write.partitionBy("metric_date")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", name == "complete")
+        writer.parquet(f"{gold.location}/.spark-staging-{name}")
+    for coin in ("ash", "fir"):
+        gold.upsert(metrics(spark, metric(2, 5, coin)))
+    assert [row[1:] for row in averages(gold, [day(2)])] == [("ash", 5), ("fir", 5), ("oak", 8)]
+
+
 def test_reading_some_days_lists_only_their_files(gold):
     files = gold.read([day(2), day(9)]).inputFiles()
     assert {Path(file).parent.name for file in files} == {"metric_date=2024-03-02"}
