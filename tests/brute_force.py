@@ -25,6 +25,15 @@ def decode(text):
         return INVALID
 
 
+def encode(value) -> str:
+    """Spell a decoded value as JSON again, with every digit of its numbers."""
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{json.dumps(key)}:{encode(v)}" for key, v in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(encode, value)) + "]"
+    return str(value) if isinstance(value, Decimal) else json.dumps(value)
+
+
 def decode_payload(text):
     value = decode(text)
     return decode(value) if isinstance(value, str) else value
@@ -112,10 +121,10 @@ class Warehouse:
                 continue
             text = answers[0]["body"]
             if not is_matrix:
-                bodies = [json.loads(answer["body"]) for answer in answers]
+                bodies = [decode(answer["body"]) for answer in answers]
                 if not all(isinstance(body, dict) for body in bodies):
                     continue
-                text = json.dumps({coin: body.get("data", {}) for coin, body in zip(ids, bodies)})
+                text = encode({coin: body.get("data", {}) for coin, body in zip(ids, bodies)})
             self.bronze[day, name] = {
                 "logical_date": day,
                 "source_name": name,
