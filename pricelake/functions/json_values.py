@@ -1,17 +1,42 @@
-"""Strict JSON handling on top of Spark's variant type.
+"""Strict JSON handling on top of Spark's streaming parser and its variant type.
 
 Valid JSON is exactly one value of any kind with nothing after it. Of repeated keys the last
 counts, which needs a session that ``runtime.configure`` has prepared.
+
+Objects are read member by member, so neither their size nor that of a string is limited. Where a
+valid text exceeds one of the parser's remaining limits, the job fails; it is never called invalid.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pricelake.functions.binding import let
+
+_MAX_DEPTH = 990
+_BEYOND_LIMITS = (
+    f"a JSON text is beyond the parser's limits: {_MAX_DEPTH} levels of nesting, 50,000 characters"
+    " in a key, or 128 MB in one member. It begins with "
+)
+_PARSER_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+    "columnNameOfCorruptRecord": "refused",
+}
+
 _WHITE_SPACE = " \t\r\n"
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?[0-9][0-9.eE+-]*+"
 _BETWEEN_NUMBERS = rf'(?:"{_STRING_BODY}"|[^"0-9-])'
 
+# From where the last match ended, everything up to and including a well-formed string or number.
+_NEXT_TOKEN = (
+    r'\G([^"0-9-]*+)'
+    r'(?:(")(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+    r"|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)"
+)
+
 # Numbers that a variant could round or overflow: very long digit strings and far-out exponents.
 _FRAGILE_NUMBER = (
     r"[0-9](?<![0-9.][0-9])"
@@ -23,19 +48,56 @@ def _first_character(text: Column) -> Column:
     return F.substring(F.ltrim(text, F.lit(_WHITE_SPACE)), 1, 1)
 
 
-def _parse_wrapped(text: Column) -> Column:
-    """Parse to the variant ``{"v": value}``, or to null if the text is not valid JSON.
+def _parse(text: Column, field: str = "skipped int") -> Column:
+    """Read ``{"v": text}`` as a struct with one ``field``; null if the parser refuses the text.
 
     Spark stops reading after the first value and overlooks what follows. Only a single value can
     stand both as the one element of an array and as a member of an object, so both are tried.
     """
     is_one_element = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.when(is_one_element, F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))))
+    wrapped = F.concat(F.lit('{"v":'), text, F.lit("}"))
+    parsed = F.from_json(wrapped, f"{field}, refused string", _PARSER_OPTIONS)
+    return F.when(is_one_element, let(parsed, lambda row: F.when(row.refused.isNull(), row)))
+
+
+def _read(text: Column, data_type: str, opener: str | None = None) -> Column:
+    """The value of a text as ``data_type``; null unless it is valid and has the ``opener``."""
+
+    def read(bound: Column) -> Column:
+        too_large = F.when(_has_valid_syntax(bound), _fail(bound))
+        value = F.coalesce(_parse(bound, f"v {data_type}").v, too_large)
+        return F.when(_first_character(bound) == opener, value) if opener else value
+
+    return let(text, read)
+
+
+def _has_valid_syntax(text: Column) -> Column:
+    """Judge a text that the parser refused, after shrinking its strings and numbers to a digit."""
+
+    def deeper(so_far: Column, bracket: Column) -> Column:
+        depth = so_far[0] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return F.array(depth, F.greatest(so_far[1], depth))
+
+    def judge(skeleton: Column) -> Column:
+        brackets = F.regexp_extract_all(skeleton, F.lit(r"[\[\]{}]"), 0)
+        depths = F.aggregate(brackets, F.array(F.lit(0), F.lit(0)), deeper)
+        is_too_deep = let(depths, lambda found: (found[0] == 0) & (found[1] > _MAX_DEPTH))
+        return (
+            F.when(_parse(skeleton).isNotNull(), True)
+            .when(is_too_deep, _fail(text))
+            .otherwise(False)
+        )
+
+    return let(F.regexp_replace(text, _NEXT_TOKEN, "$1$2 0 $2"), judge)
+
+
+def _fail(text: Column) -> Column:
+    return F.raise_error(F.concat(F.lit(_BEYOND_LIMITS), F.substring(text, 1, 100)))
 
 
 def is_valid(text: Column) -> Column:
-    """True for valid JSON of any kind; false for null, empty and broken text."""
-    return _parse_wrapped(text).isNotNull()
+    """True for valid JSON of any kind and size; false for null, empty and broken text."""
+    return let(text, lambda bound: _parse(bound).isNotNull() | _has_valid_syntax(bound))
 
 
 def text_kind(text: Column) -> Column:
@@ -64,8 +126,7 @@ def variant_kind(value: Column) -> Column:
 
 def string_value(text: Column) -> Column:
     """The content of a valid JSON string; null for any other text."""
-    content = F.try_variant_get(_parse_wrapped(text), "$.v", "string")
-    return F.when(_first_character(text) == '"', content)
+    return _read(text, "string", '"')
 
 
 def undo_double_encoding(text: Column) -> Column:
@@ -76,15 +137,18 @@ def undo_double_encoding(text: Column) -> Column:
 def members(text: Column, value_type: str = "variant") -> Column:
     """An object's members as a map; null unless the text is a valid JSON object.
 
-    Members that do not fit ``value_type`` become null. Unlike ``variant_explode``, which copies
-    all of the document's keys into every row, this takes time linear in the size of the text.
+    Members that do not fit ``value_type`` become null.
     """
-    return F.try_variant_get(_parse_wrapped(text), "$.v", f"map<string,{value_type}>")
+    # Rebuilding the map drops all but the last of repeated keys.
+    variants = F.map_concat(_read(text, "map<string,variant>", "{"))
+    if value_type == "variant":
+        return variants
+    return F.transform_values(variants, lambda _, value: F.try_variant_get(value, "$", value_type))
 
 
 def member_count(text: Column) -> Column:
     """The number of distinct top-level keys; null unless the text is a valid JSON object."""
-    return F.array_size(F.map_keys(members(text, "boolean")))
+    return F.array_size(F.map_keys(members(text)))
 
 
 def quoted(text: Column) -> Column:
@@ -98,14 +162,24 @@ def normal_form(text: Column, member: str | None = None) -> Column:
     With ``member``, spell only that member of an object; null if it is absent.
     """
 
-    def respell(source: Column, key_prefix: str) -> Column:
-        value = F.try_parse_json(source)
+    def respell(source: Column, is_shielded: Column) -> Column:
         if member is not None:
-            value = F.try_variant_get(value, f"$.{key_prefix}{member}", "variant")
-        return F.to_json(value)
+            key = F.when(is_shielded, f"s{member}").otherwise(member)
+            return F.to_json(F.try_element_at(members(source), key))
+        entries = F.array_sort(F.map_entries(members(source)), _by_key)
+        as_object = F.to_json(F.map_from_entries(entries))
+        return F.coalesce(as_object, F.to_json(_read(source, "variant")))
+
+    def normalize(is_fragile: Column) -> Column:
+        source = F.when(is_fragile, _shield_numbers(text)).otherwise(text)
+        spelled = let(source, lambda bound: respell(bound, is_fragile))
+        return let(spelled, lambda own: F.when(is_fragile, _unshield_numbers(own)).otherwise(own))
+
+    return let(text.rlike(_FRAGILE_NUMBER), normalize)
+
 
-    shielded = _unshield_numbers(respell(_shield_numbers(text), "s"))
-    return F.when(text.rlike(_FRAGILE_NUMBER), shielded).otherwise(respell(text, ""))
+def _by_key(one: Column, other: Column) -> Column:
+    return F.when(one.key < other.key, -1).when(one.key > other.key, 1).otherwise(0)
 
 
 def _shield_numbers(text: Column) -> Column:

@@ -22,6 +22,7 @@ BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 _REQUIRED_SETTINGS = {
     # Providers repeat keys inside one JSON object; the last one counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
     # Fixes the scale of decimal quotients, on which exact rounding relies.
     "spark.sql.decimalOperations.allowPrecisionLoss": "true",
     # Split a hot join partition even where that costs one more shuffle.
@@ -131,10 +132,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def total_bytes(rows: DataFrame, columns: Sequence[str]) -> Column:
-    """An aggregate that sizes flat columns: 16 bytes for each value, plus all text."""
+    """An aggregate that sizes columns: 16 bytes for each value, plus all text, also in lists."""
     types = dict(rows.dtypes)
-    text = [f"coalesce(octet_length(`{name}`), 0)" for name in columns if types[name] == "string"]
-    return F.expr(f"coalesce(sum({' + '.join([str(16 * len(columns)), *text])}), 0)")
+    extras = {
+        "string": "octet_length(`{0}`)",
+        "array<string>": "octet_length(array_join(`{0}`, '')) + 16L * size(`{0}`)",
+    }
+    text = [f"coalesce({extras[types[c]].format(c)}, 0)" for c in columns if types[c] in extras]
+    per_row = " + ".join([f"{16 * len(columns)}L", *text])
+    return F.expr(f"coalesce(sum({per_row}), 0)")
 
 
 def broadcast_if_small(rows: DataFrame, size: int | None = None) -> DataFrame:

@@ -3,8 +3,10 @@
 import json
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from pricelake.functions import json_values
@@ -19,7 +21,7 @@ JSON_VALUES = st.recursive(
     lambda inner: st.lists(inner) | st.dictionaries(st.text('ns"1é'), inner),
     max_leaves=8,
 )
-FRAGMENTS = ["{", "}", "[", "]", ",", ":", '"v"', '"', "1", " ", "null", "{}", "\\"]
+FRAGMENTS = ["{", "}", "[", "]", ",", ":", '"v"', '"', "1", " ", "null", "{}", "\\", *"0-.e\t'"]
 
 
 def evaluate(spark, function, texts):
@@ -92,3 +94,23 @@ def test_digests_compare_numbers_by_value(spark):
     digest_of = dict(zip(texts, digests))
     assert all(len({digest_of[text] for text in spellings}) == 1 for spellings in classes)
     assert len(set(digests)) == len(classes)
+
+
+def test_long_keys_and_numbers_do_not_make_a_text_invalid(spark):
+    texts = ['{"%s": 1}' % ("k" * 60_000), "[%s]" % ("9" * 5_000)]
+    broken = [text[:-1] for text in texts] + ["[" * 2_000, '"' + '\\"' * 200_000]
+    assert evaluate(spark, json_values.is_valid, texts + broken) == [True] * 2 + [False] * 4
+    assert evaluate(spark, json_values.normal_form, texts[1:]) == texts[1:]
+
+
+@pytest.mark.parametrize(
+    ("function", "text"),
+    [
+        (json_values.is_valid, "[" * 2_000 + "]" * 2_000),
+        (json_values.member_count, '{"%s": 1}' % ("k" * 60_000)),
+    ],
+    ids=["depth", "key"],
+)
+def test_a_valid_text_beyond_the_parser_fails_the_job(spark, function, text):
+    with pytest.raises(SparkRuntimeException, match="beyond the parser's limits"):
+        evaluate(spark, function, [text])

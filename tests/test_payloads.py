@@ -4,9 +4,11 @@ import json
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from pricelake.functions.json_values import quoted
 from pricelake.operators.payloads import read_prices
-from tests.support import frame, payload, source, values
+from tests.support import at, frame, payload, source, values
 
 SKIPPED = None
 
@@ -92,3 +94,16 @@ def test_payload_rules(spark, content, settings, expected):
 def test_a_payload_with_very_many_coins_is_read_whole(spark):
     coins = {f"coin-{number:06}": {"usd": number} for number in range(100_000)}
     assert read(spark, coins) == [(coin, "USD", entry["usd"]) for coin, entry in coins.items()]
+
+
+@pytest.mark.parametrize(("megabytes", "encoded_twice"), [(21, True), (136, False)])
+def test_every_quote_of_a_huge_payload_is_read(spark, megabytes, encoded_twice):
+    entry = """format_string('"c%d": {"usd": %d, "note": "%s"}', n, n, repeat('x', 1000000))"""
+    text = F.expr(f"'{{' || array_join(transform(sequence(1, id), n -> {entry}), ',') || '}}'")
+    huge = spark.range(megabytes, megabytes + 1, 1, 1).select(
+        F.lit("north").alias("source_name"),
+        F.explode(F.array(quoted(text) if encoded_twice else text)).alias("raw_json_payload"),
+        F.lit(at(1)).alias("extracted_at"),
+    )
+    prices = read_prices(huge, frame(spark, "source_catalog", [source("north")]))
+    assert values(prices, "price", "reason") == [(n, None) for n in range(1, megabytes + 1)]
