@@ -1,13 +1,24 @@
-"""Fetching planned requests over HTTP from the executors."""
+"""Fetching planned requests over HTTP from the executors.
 
+A source's pause divides the time from the start of a run into *slots*, and each of its requests is
+first sent in a slot of its own. Its requests are dealt out to *lanes*, which own the slots in turn.
+So lanes in different tasks keep the source's pace together without talking to each other, and a
+lane that falls behind waits for its next slot instead of catching up in a burst.
+"""
+
+import copy
 import json
+import math
 import time
+from collections import deque
 from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
-from http.client import HTTPException
+from http import client as http
 from operator import itemgetter
-from urllib import error, parse, request
+from typing import Self
+from urllib import parse, request
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,9 +31,11 @@ from pricelake.operators.responses import DEFAULT_POLICY, FIRST_ERROR_STATUS, Re
 from pricelake.runtime import materialize
 from pricelake.schemas import ATTEMPT_COLUMNS, REQUEST_KEY, ddl
 
-REQUESTS_PER_LANE = 1_000
+REQUESTS_PER_LANE = 100
 LANES_PER_TASK = 128
+MAX_REDIRECTS = 10
 
+_REDIRECT_STATUSES = (301, 302, 303, 307, 308)
 # Characters that have a meaning in a URL, and so are not escaped.
 _URL_SYNTAX = "%/:?#[]@!$&'()*+,;="
 
@@ -32,23 +45,67 @@ class HttpClient:
 
     headers = {"Accept": "application/json", "User-Agent": "pricelake"}
 
-    def get(self, url: str, timeout_seconds: float) -> tuple[int, str]:
-        """Return the status and the body of an answer; raise if there is none."""
-        if parse.urlsplit(url).scheme not in ("http", "https"):
-            raise ValueError(f"not an HTTP address: {url}")
-        question = request.Request(url, headers=self.headers)
+    @contextmanager
+    def session(self) -> Iterator[Self]:
+        """A copy for one thread, which keeps a connection to each host open between requests."""
+        session = copy.copy(self)
+        session._connections = {}
         try:
-            answer = request.urlopen(question, timeout=timeout_seconds)
-        except error.HTTPError as refusal:
-            answer = refusal
-        with answer:
-            charset = answer.headers.get_content_charset("utf-8")
-            return answer.status, answer.read().decode(charset, errors="replace")
+            yield session
+        finally:
+            for connection in session._connections.values():
+                connection.close()
+
+    def get(self, url: str, timeout_seconds: float) -> tuple[int, str]:
+        """Within a session, return the status and the body of an answer; raise if there is none."""
+        for _ in range(MAX_REDIRECTS + 1):
+            answer, body = self._exchange(parse.urlsplit(url), timeout_seconds)
+            if answer.status not in _REDIRECT_STATUSES or "Location" not in answer.headers:
+                charset = answer.headers.get_content_charset("utf-8")
+                return answer.status, body.decode(charset, errors="replace")
+            url = parse.urljoin(url, answer.headers["Location"])
+        raise http.HTTPException(f"more than {MAX_REDIRECTS} redirects")
+
+    def connect(self, address: parse.SplitResult, timeout_seconds: float) -> http.HTTPConnection:
+        """A new connection to an address, tunnelled through the environment's proxy, if any."""
+        kind = {"http": http.HTTPConnection, "https": http.HTTPSConnection}.get(address.scheme)
+        if not kind:
+            raise ValueError(f"not an HTTP address: {address.geturl()}")
+        proxy = request.getproxies().get(address.scheme)
+        if not proxy or request.proxy_bypass(address.netloc):
+            return kind(address.netloc, timeout=timeout_seconds)
+        connection = kind(parse.urlsplit(proxy).netloc or proxy, timeout=timeout_seconds)
+        connection.set_tunnel(address.netloc)
+        return connection
+
+    def now(self) -> float:
+        """Seconds on a clock that all machines share."""
+        return time.time()
 
     def wait(self, seconds: float) -> None:
         """Let time pass."""
         time.sleep(seconds)
 
+    def _exchange(
+        self, address: parse.SplitResult, timeout_seconds: float
+    ) -> tuple[http.HTTPResponse, bytes]:
+        host = address.scheme, address.netloc
+        kept = self._connections.pop(host, None)
+        connection = kept or self.connect(address, timeout_seconds)
+        target = (address.path or "/") + (f"?{address.query}" if address.query else "")
+        try:
+            connection.request("GET", target, headers=self.headers)
+            answer = connection.getresponse()
+            body = answer.read()
+        except Exception as failure:
+            connection.close()
+            # Servers close idle connections, which is no failure of this request.
+            if kept and isinstance(failure, OSError) and not isinstance(failure, TimeoutError):
+                return self._exchange(address, timeout_seconds)
+            raise
+        self._connections[host] = connection
+        return answer, body
+
 
 def fetch_attempts(
     requests: DataFrame,
@@ -56,24 +113,23 @@ def fetch_attempts(
     client: HttpClient | None = None,
     requests_per_lane: int = REQUESTS_PER_LANE,
 ) -> DataFrame:
-    """Send one date's planned requests and return a log row for every attempt.
+    """Send every planned request of one date and return a log row for every attempt.
 
-    A source's requests go out in order, in a *lane* that pauses before each one. A source with
-    very many is split into several lanes, which pause that many times longer to keep its pace.
-    A lane ends at a request that fails for good, since that discards the source's whole batch.
-    The log is materialized, so that using it twice does not fetch twice.
+    First attempts at one source are at least its pause apart. A retry follows its failure after the
+    policy's delay and holds up no other request. The log is materialized, so that using it twice
+    does not fetch twice.
     """
-    lane_count = F.ceil(F.col("request_count") / requests_per_lane)
     lanes = (
-        requests.withColumn("lane", F.floor(F.col("ordinal") / requests_per_lane))
-        .withColumn("pause_seconds", F.col("pause_seconds") * lane_count)
+        requests.withColumn("lanes", F.ceil(F.col("request_count") / requests_per_lane))
+        .withColumn("lane", F.col("ordinal") % F.col("lanes"))
         .repartition(requests.sparkSession.sparkContext.defaultParallelism, "source_name", "lane")
         .groupBy("source_name", "lane")
         .agg(F.collect_list(F.struct("*")).alias("requests"))
     )
     schema = StructType.fromDDL(ddl(ATTEMPT_COLUMNS))
     arrow_schema = to_arrow_schema(schema)
-    run_lane = partial(_run_lane, policy=policy, client=client or HttpClient())
+    client = client or HttpClient()
+    run_lane = partial(_run_lane, run_start=client.now(), policy=policy, client=client)
 
     def run_lanes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Lanes mostly wait, so one task keeps many of them going.
@@ -85,32 +141,43 @@ def fetch_attempts(
     return materialize(lanes.mapInArrow(run_lanes, schema))
 
 
-def _run_lane(requests: list[dict], policy: RetryPolicy, client: HttpClient) -> list[dict]:
-    log = []
-    for planned in sorted(requests, key=itemgetter("ordinal")):
-        identity = {name: planned[name] for name in (*REQUEST_KEY, "asset_id")}
-        pause = max(0.0, planned["pause_seconds"])
-        for attempt in range(1, policy.attempts + 1):
-            client.wait(pause if attempt == 1 else policy.delay_seconds)
-            log.append({**identity, "attempt": attempt, **_send(planned, policy, client)})
-            if _is_good(log[-1]):
-                break
-        else:
-            break
+def _run_lane(
+    requests: list[dict], run_start: float, policy: RetryPolicy, client: HttpClient
+) -> list[dict]:
+    unsent, retries, log = deque(sorted(requests, key=itemgetter("ordinal"))), deque(), []
+    pause, lane, lanes = itemgetter("pause_seconds", "lane", "lanes")(requests[0])
+    slot = lane + 1
+    with client.session() as session:
+        while unsent or retries:
+            now = session.now()
+            if pause > 0:
+                slot += max(math.ceil(((now - run_start) / pause - slot) / lanes), 0) * lanes
+            due = run_start + slot * pause if pause > 0 else now
+            if retries and (not unsent or retries[0][0] < due):
+                due, attempt, planned = retries.popleft()
+            else:
+                attempt, planned = 1, unsent.popleft()
+                slot += lanes
+            session.wait(max(due - now, 0.0))
+            log.append(_send(planned, attempt, policy, session))
+            if attempt < policy.attempts and not _is_good(log[-1]):
+                retries.append((session.now() + policy.delay_seconds, attempt + 1, planned))
     return log
 
 
-def _send(planned: dict, policy: RetryPolicy, client: HttpClient) -> dict:
+def _send(planned: dict, attempt: int, policy: RetryPolicy, session: HttpClient) -> dict:
     url = parse.quote(planned["url"], safe=_URL_SYNTAX)
     if planned["params"]:
         url += ("&" if "?" in url else "?") + parse.urlencode(planned["params"])
     status = body = error_text = None
     started = time.monotonic()
     try:
-        status, body = client.get(url, policy.timeout_seconds)
-    except (OSError, HTTPException, LookupError, ValueError) as failure:
+        status, body = session.get(url, policy.timeout_seconds)
+    except (OSError, http.HTTPException, LookupError, ValueError) as failure:
         error_text = f"{type(failure).__name__}: {failure}"
     return {
+        **{name: planned[name] for name in (*REQUEST_KEY, "asset_id")},
+        "attempt": attempt,
         "received_at": utc_now(),
         "elapsed_ms": int((time.monotonic() - started) * 1000),
         "http_status": status,
@@ -124,8 +191,8 @@ def _is_good(attempt: dict) -> bool:
     if attempt["http_status"] is None or attempt["http_status"] >= FIRST_ERROR_STATUS:
         return False
     try:
-        # NaN and Infinity are not JSON, and int refuses them.
-        json.loads(attempt["body"], parse_constant=int)
+        # NaN and Infinity are not JSON, and int refuses them. It would refuse long numbers too.
+        json.loads(attempt["body"], parse_constant=int, parse_int=str)
     except (ValueError, RecursionError):
         return False
     return True
