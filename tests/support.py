@@ -1,9 +1,9 @@
 """Building small inputs and comparing results."""
 
-import io
 import json
 import math
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from itertools import accumulate
@@ -13,7 +13,8 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -164,9 +165,30 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
 
 
 def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    # Unlike ``explain``, this does not print, so several threads can call it at once.
+    return rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """Gather the plan of every DataFrame that is written, checkpointed or collected in a block."""
+    plans = []
+
+    def recording(owner, name, frame_of):
+        action = getattr(owner, name)
+
+        def record_and_run(self, *arguments, **options):
+            plans.append(plan_of(frame_of(self)))
+            return action(self, *arguments, **options)
+
+        return mock.patch.object(owner, name, record_and_run)
+
+    with (
+        recording(DataFrameWriter, "parquet", lambda writer: writer._df),
+        recording(ClassicDataFrame, "checkpoint", lambda rows: rows),
+        recording(ClassicDataFrame, "collect", lambda rows: rows),
+    ):
+        yield plans
 
 
 def data_files(location: str) -> set[Path]:
