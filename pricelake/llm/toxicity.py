@@ -6,32 +6,34 @@ capitals, punctuation and obfuscation; see ``toxicity_features``.
 """
 
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.llm import toxicity_features as features
 from pricelake.llm.frames import packed, prepared, unpacked
 from pricelake.llm.words import text_or_empty
-from pricelake.runtime import materialize
+from pricelake.runtime import checkpoint, materialize, run_together
 
-# One text in so many is kept from the trees, to calibrate them.
-_CALIBRATION_FOLDS = 4
+# Each fold is kept from one of the boosted models, whose scores on it are then calibrated.
+_FOLDS = 3
+# Scores are calibrated in this many bins, so that a small sample cannot make steps of their noise.
+_CALIBRATION_BINS = 10
 # This much of the uncalibrated score orders the texts on a flat step of the calibration.
 _TIE_BREAK = 1e-3
-_TRAINING_PARTITIONS = 4
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted classifier. It has no trees if it has not seen both labels."""
+    """A fitted classifier. It has no ``boosted`` models if it has not seen both labels."""
 
     lexicon: features.Lexicon
-    trees: GBTClassificationModel | None = None
+    boosted: tuple[GBTClassificationModel, ...] = ()
     calibration: IsotonicRegressionModel | None = None
 
     def score(self, docs: DataFrame, threshold: float = 0.3) -> DataFrame:
@@ -41,13 +43,13 @@ class ToxicityModel:
         rows and other columns play no part, and an empty table stays empty. A model without trees
         gives every text the share of toxic texts that it saw, 0 if it saw none.
         """
-        if self.trees is None:
-            scored = packed(docs, score=F.lit(self.lexicon.toxic_share))
-        else:
+        if self.boosted:
             described = packed(docs, features=_features(self.lexicon, F.lit(None)))
-            calibrated = self.calibration.transform(_with_raw_score(self.trees, described))
+            calibrated = self.calibration.transform(_with_raw_score(described, *self.boosted))
             score = F.col("calibrated") * (1 - _TIE_BREAK) + F.col("raw") * _TIE_BREAK
             scored = calibrated.withColumn("score", score)
+        else:
+            scored = packed(docs, score=F.lit(self.lexicon.toxic_share))
         predicted = (F.col("score") >= threshold).cast("int")
         return unpacked(scored.withColumn("predicted", predicted), "score", "predicted")
 
@@ -68,27 +70,33 @@ def fit_toxicity(
     """Learn from the texts of ``docs`` whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
     At most ``max_training_rows`` labelled documents are used, chosen by a hash of their id, and the
-    lexicon keeps at most ``max_terms``. Null ids and labels are left out. Of several texts under one
-    id, one is used. Equal texts count once, as toxic if any of their labels says so.
+    lexicon keeps at most ``max_terms``. Null ids and labels are left out. Of several texts under
+    one id, one is used. Equal texts count once, as toxic if any of their labels says so.
     """
     sample = _training_sample(prepared(docs), labels, max_training_rows)
-    counts = {(row.label, row.held): row["count"] for row in sample.groupBy("label", "held").count().collect()}
-    toxic = sum(count for (label, _), count in counts.items() if label)
-    lexicon = _learn_lexicon(sample, toxic / max(sum(counts.values()), 1), max_terms)
-    if lexicon.toxic_share in (0, 1):
+    toxic_share = sample.agg(F.avg("label")).first()[0] or 0.0
+    lexicon = _learn_lexicon(sample, toxic_share, max_terms)
+    if toxic_share in (0, 1):
         return ToxicityModel(lexicon)
 
-    described = sample.withColumn("features", _features(lexicon, F.col("label"))).drop("text")
-    # A fixed layout keeps the trees' own sampling of split points the same from run to run.
-    examples = materialize(described).repartition(_TRAINING_PARTITIONS, "draw")
-    examples = examples.sortWithinPartitions("draw").coalesce(_TRAINING_PARTITIONS)
-    # If a label is missing on either side of the split, both steps use all examples.
-    unsplit = F.lit(len(counts) < 4)
-    booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.25, maxBins=64, seed=0)
-    model = booster.fit(examples.where(unsplit | ~F.col("held")))
-    isotonic = IsotonicRegression(featuresCol="raw", predictionCol="calibrated")
-    calibration = isotonic.fit(_with_raw_score(model, examples.where(unsplit | F.col("held"))))
-    return ToxicityModel(lexicon, model, calibration)
+    described = sample.select("label", "draw", _features(lexicon, F.col("label")).alias("features"))
+    examples = _in_folds(materialize(described))
+    booster = GBTClassifier(
+        maxIter=trees,
+        maxDepth=depth,
+        stepSize=0.25,
+        maxBins=64,
+        minInstancesPerNode=3,
+        featureSubsetStrategy="0.5",
+    )
+
+    def boost_without(fold: int) -> GBTClassificationModel:
+        return booster.fit(examples.where(F.col("fold") != fold), {booster.seed: fold})
+
+    folds = range(_FOLDS)
+    boosted = run_together(docs.sparkSession, *[partial(boost_without, fold) for fold in folds])
+    unseen = [_with_raw_score(examples.where(F.col("fold") == own), boosted[own]) for own in folds]
+    return ToxicityModel(lexicon, tuple(boosted), _calibrate(reduce(DataFrame.union, unseen)))
 
 
 def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
@@ -100,8 +108,26 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataF
     texts = docs.select("doc_id", text_or_empty().alias("text")).join(chosen, "doc_id")
     one_each = texts.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
     distinct = one_each.groupBy("text").agg(F.max("label").alias("label"))
-    drawn = distinct.withColumn("draw", F.xxhash64("text"))
-    return materialize(drawn.withColumn("held", F.pmod("draw", F.lit(_CALIBRATION_FOLDS)) == 0))
+    return materialize(distinct.withColumn("draw", F.xxhash64("text")))
+
+
+def _in_folds(examples: DataFrame) -> DataFrame:
+    """Deal the bounded sample out to folds that share each label evenly.
+
+    Its fixed layout also keeps the trees' own sampling of split points the same from run to run.
+    """
+    place = F.row_number().over(Window.orderBy("label", "draw"))
+    return checkpoint(examples.withColumn("fold", place % _FOLDS))
+
+
+def _calibrate(scored: DataFrame) -> IsotonicRegressionModel:
+    bins = scored.groupBy(F.floor(F.col("raw") * _CALIBRATION_BINS)).agg(
+        F.avg(F.col("raw").cast("decimal(12,10)")).cast("double").alias("raw"),
+        F.avg("label").alias("label"),
+        F.count("*").alias("texts"),
+    )
+    isotonic = IsotonicRegression(featuresCol="raw", weightCol="texts", predictionCol="calibrated")
+    return isotonic.fit(checkpoint(bins))
 
 
 def _learn_lexicon(sample: DataFrame, toxic_share: float, max_terms: int) -> features.Lexicon:
@@ -123,10 +149,17 @@ def _learn_lexicon(sample: DataFrame, toxic_share: float, max_terms: int) -> fea
 def _features(lexicon: features.Lexicon, counted_as: Column) -> Column:
     @F.arrow_udf("array<double>")
     def describe(texts: pa.Array, labels: pa.Array) -> pa.Array:
-        return pa.array(list(features.dense_features(texts, lexicon, labels)), pa.list_(pa.float64()))
+        rows = features.dense_features(texts, lexicon, labels)
+        return pa.array(list(rows), pa.list_(pa.float64()))
 
     return array_to_vector(describe(text_or_empty(), counted_as.cast("int")))
 
 
-def _with_raw_score(trees: GBTClassificationModel, described: DataFrame) -> DataFrame:
-    return trees.transform(described).withColumn("raw", vector_to_array("probability")[1])
+def _with_raw_score(described: DataFrame, *boosted: GBTClassificationModel) -> DataFrame:
+    """Add ``raw``, the mean of the models' uncalibrated chances."""
+    share = vector_to_array("probability")[1] / len(boosted)
+    scored = described.withColumn("raw", F.lit(0.0))
+    for model in boosted:
+        scored = model.transform(scored).withColumn("raw", F.col("raw") + share)
+        scored = scored.select(*described.columns, "raw")
+    return scored

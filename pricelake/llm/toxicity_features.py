@@ -17,8 +17,8 @@ SECOND_PERSON = (
     *("tú", "ti", "usted", "ustedes", "vosotros"),
 )
 # Signs that stand in for letters to get a word past filters.
-LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
-# The evidence, as a log likelihood ratio, from which a term belongs to each of four nested lexicons.
+LOOKALIKES = {"a": "4@", "e": "3", "i": "1!", "o": "0", "s": "5$", "t": "7"}
+# The evidence, a log likelihood ratio, from which a term belongs to each of four nested lexicons.
 LEXICON_TIERS = {"faint": 1.0, "weak": 3.0, "firm": 6.0, "sure": 15.0}
 
 STEM_LETTERS = 5
@@ -57,10 +57,11 @@ class Tokens(NamedTuple):
         return cls(encoded.dictionary, encoded.indices.to_numpy(), owners.to_numpy())
 
     def terms(self) -> tuple[pa.Array, pa.Array]:
-        """The plain spelling of each distinct token, and its stem, which also covers inflections."""
+        """The plain spelling of each distinct token, and its stem, which covers inflections."""
         words = pc.utf8_trim(pc.utf8_lower(self.distinct), _EDGE_SIGNS)
-        for sign, letter in LOOKALIKES.items():
-            words = pc.replace_substring(words, sign, letter)
+        for letter, signs in LOOKALIKES.items():
+            for sign in signs:
+                words = pc.replace_substring(words, sign, letter)
         stems = pc.utf8_slice_codeunits(words, 0, STEM_LETTERS)
         return words, pc.binary_join_element_wise(stems, "", "-")
 
@@ -74,7 +75,7 @@ class Lexicon(NamedTuple):
     toxic_share: float
 
     def evidence(self, terms: pa.Array) -> np.ndarray:
-        """The log likelihood ratio that each of ``terms`` is abusive; minus infinity if unlisted."""
+        """The log likelihood ratio that each of ``terms`` is abusive; -inf if it is not listed."""
         per_clean, per_toxic = evidence_per_text(self.toxic_share)
         listed = np.append(self.toxic_texts * per_toxic + self.clean_texts * per_clean, -np.inf)
         return listed[pc.index_in(terms, self.terms).fill_null(-1).to_numpy()]
