@@ -79,7 +79,7 @@ def decode_tokens(rows: DataFrame, ranks: Ranks, ids: Column | str = "token_ids"
 
 
 def tokens_covering(start: Column, end: Column) -> Column:
-    """The ids of the tokens that overlap bytes ``start`` up to ``end``, to decode just a passage."""
+    """The ids of the tokens that overlap bytes ``start`` up to ``end``, to decode a passage."""
 
     def overlaps(_: Column, index: Column) -> Column:
         ends_after_start = F.coalesce(F.get("token_offsets", index + 1) > start, F.lit(True))

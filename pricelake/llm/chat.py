@@ -130,9 +130,9 @@ def render(
 ) -> DataFrame:
     """One row per ``conv_id`` and ``part``, with the ``formatted`` text and its ``loss_spans``.
 
-    A span has the ``start``, from 0, and the ``length``, both in code points, of the escaped text of
-    one message by a role in ``loss_roles``. Messages are in the order of their turns, nulls last,
-    and then of role and text. A conversation is its parts end to end, the null part last.
+    A span has the ``start``, from 0, and the ``length``, both in code points, of the escaped text
+    of one message by a role in ``loss_roles``. Messages are in the order of their turns, nulls
+    last, and then of role and text. A conversation is its parts end to end, the null part last.
     """
     header = F.concat(
         F.lit(template.turn_start), template.escape(F.col("role")), F.lit(template.role_end)

@@ -37,23 +37,22 @@ def plan_curriculum(
 
     ``schedules`` has a ``schedule`` for each ``source``. The sources share ``budget_share`` of all
     sizes, but no ``target`` exceeds ``max_epochs`` times the size of its source: the excess goes to
-    the others by weight. Documents are taken whole, once per position, so a source misses its target
-    by at most half its largest document. ``ordinal`` is the place in the source's shuffled order,
-    which is computed in up to ``slices`` tasks per source.
+    the others by weight. Documents are taken whole, once per position, so a source misses its
+    target by at most half its largest document. ``ordinal`` is the place in the source's shuffled
+    order, which is computed in up to ``slices`` tasks per source.
 
     Null is a source like any other. A source without a schedule, or with an empty one, gets
     nothing, and of several schedules the greatest counts. Null and negative weights and sizes count
-    as 0, and a document of size 0 gets no position. Null ids and repeated rows are documents of their
-    own. An empty table stays empty. The plan does not depend on how ``docs`` are partitioned.
+    as 0, and a document of size 0 gets no position. Null ids and repeated rows are documents of
+    their own. An empty table stays empty. The plan does not depend on how ``docs`` are partitioned.
     """
     rows = packed(docs, origin=F.struct("source"), size=F.greatest(size.cast("long"), F.lit(0)))
     rows = with_copy_number(rows.withColumn("key", F.struct("row.doc_id", "origin", "size")), "key")
     drawn = rows.withColumn("draw", F.xxhash64(F.lit(seed), "key", "copy"))
     sliced = drawn.withColumn("slice", F.pmod("draw", F.lit(slices)))
 
-    totals = materialize(
-        sliced.groupBy("origin", "slice").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
-    )
+    sums = F.sum("size").alias("size"), F.count("*").alias("rows")
+    totals = materialize(sliced.groupBy("origin", "slice").agg(*sums))
     sources = _with_targets(_sources(totals, schedules), budget_share, max_epochs)
     by_slice = Window.partitionBy("origin").orderBy("slice")
     slice_starts = totals.select(
@@ -85,9 +84,11 @@ def training_order(plan: DataFrame) -> DataFrame:
 
 def _sources(totals: DataFrame, schedules: DataFrame) -> DataFrame:
     """Each source's size, schedule, the integral ``due`` at each of its moments, and ``weight``."""
-    given = schedules.groupBy(F.struct("source").alias("origin")).agg(F.max("schedule").alias("given"))
+    origin = F.struct("source").alias("origin")
+    given = schedules.groupBy(origin).agg(F.max("schedule").alias("given"))
     sizes = totals.groupBy("origin").agg(F.sum("size").alias("source_size"))
-    moments = F.when(F.size("given") > 1, F.col("given")).otherwise(F.array_repeat(F.get("given", 0), 2))
+    constant = F.array_repeat(F.get("given", 0), 2)
+    moments = F.when(F.size("given") > 1, F.col("given")).otherwise(constant)
 
     def integral_up_to(_: Column, moment: Column) -> Column:
         total = F.aggregate(F.slice("schedule", 1, moment + 1), F.lit(0.0), lambda a, b: a + b)
@@ -124,9 +125,10 @@ def _with_targets(sources: DataFrame, budget_share: float, max_epochs: float) ->
 def _positions() -> Column:
     middle, target, source_size = F.col("middle"), F.col("target"), F.col("source_size")
     epochs = F.sequence(F.lit(0), F.floor((target - middle) / source_size))
-    demands = F.transform(epochs, lambda epoch: (middle + epoch * source_size) / target * F.col("weight"))
+    shares = F.transform(epochs, lambda epoch: (middle + epoch * source_size) / target)
+    moments = F.transform(shares, lambda share: _moment_due(share * F.col("weight")))
     is_taken = (F.col("size") > 0) & (middle <= target)
-    return F.when(is_taken, F.transform(demands, _moment_due)).otherwise(F.array())
+    return F.when(is_taken, moments).otherwise(F.array())
 
 
 def _moment_due(demand: Column) -> Column:

@@ -143,7 +143,8 @@ def ngram_profiles(texts: pa.Array, is_letter: np.ndarray) -> np.ndarray:
     Letters are lower-cased, and whatever lies between them reads as one space. A text without
     letters gives zeros.
     """
-    points, offsets = batches.code_points(pc.binary_join_element_wise("", pc.utf8_lower(texts), "", " "))
+    padded = pc.binary_join_element_wise("", pc.utf8_lower(texts), "", " ")
+    points, offsets = batches.code_points(padded)
     letters = is_letter.take(points)
     kept = letters | np.roll(letters, 1)
     kept[offsets[:-1]] = True
@@ -155,7 +156,8 @@ def ngram_profiles(texts: pa.Array, is_letter: np.ndarray) -> np.ndarray:
     for last in range(LONGEST_NGRAM):
         hashes = (hashes[:-1] + symbols[last:]) * _MIXER
         counted = rows[last:] == rows[: len(hashes)] if last else letters[kept]
-        counts += np.bincount((rows[last:] | hashes >> (32 - _BUCKET_BITS))[counted], minlength=cells)
+        buckets = hashes >> (32 - _BUCKET_BITS)
+        counts += np.bincount((rows[last:] | buckets)[counted], minlength=cells)
     counts = counts.reshape(len(texts), -1)
     return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
 
@@ -163,7 +165,7 @@ def ngram_profiles(texts: pa.Array, is_letter: np.ndarray) -> np.ndarray:
 def fit_linear_svm(examples: np.ndarray, signs: np.ndarray, penalty: float) -> np.ndarray:
     """The weights of a hinge-loss machine whose plane goes through the origin.
 
-    This is the method of Hsieh et al., "A Dual Coordinate Descent Method for Large-scale Linear SVM"
+    The method is from Hsieh et al., "A Dual Coordinate Descent Method for Large-scale Linear SVM"
     (ICML 2008), for examples of unit length.
     """
     weights, duals = np.zeros(examples.shape[1], np.float32), np.zeros(len(signs))
@@ -192,16 +194,16 @@ def _training_sample(docs: DataFrame, per_language: int) -> DataFrame:
     usable = docs.select(F.col("lang").cast("string"), text_or_empty().alias("text"))
     usable = usable.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     drawn = usable.withColumn("draw", F.xxhash64("text"))
-    sizes = drawn.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts"))
-    sizes = materialize(sizes)
+    sizes = materialize(drawn.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts")))
     if sizes.count() > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
 
     # Thinning each language first keeps a dominant one out of the shuffle.
     is_drawn = F.pmod("draw", F.lit(2**40)) / 2**40 * F.col("texts") < 1.25 * per_language
-    thinned = drawn.join(F.broadcast(sizes), "lang").where(is_drawn).dropDuplicates(["lang", "draw"])
+    thinned = drawn.join(F.broadcast(sizes), "lang").where(is_drawn)
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    return materialize(thinned.select("lang", "text", rank.alias("rank")).where(f"rank <= {per_language}"))
+    ranked = thinned.dropDuplicates(["lang", "draw"]).select("lang", "text", rank.alias("rank"))
+    return materialize(ranked.where(F.col("rank") <= per_language))
 
 
 def _fit_machines(

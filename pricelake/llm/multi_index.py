@@ -5,8 +5,8 @@ the vectors are quantised separately, and a pair of centroids names a *cell*. A
 a centroid is their negated inner product. It visits cells in order of summed distance, which a heap
 yields without looking at all pairs, until they hold enough entries. These are reranked exactly.
 
-The entries are laid out by cell and cut into blocks of bounded size, so a crowded cell spans several
-blocks. A query is sent only to the blocks of its cells, where it arrives in a lot of bounded size.
+The entries are laid out by cell and cut into blocks of bounded size, so a crowded cell spans
+several blocks. A query is sent only to the blocks of its cells, in a lot of bounded size.
 """
 
 import heapq
@@ -89,7 +89,7 @@ class MultiIndex:
         return self._rerank(queries, neighbours, probe).drop("cell")
 
     def brute_force(self, queries: DataFrame, neighbours: int) -> DataFrame:
-        """What ``search`` would return if it scanned every entry, with each neighbour's ``cell``."""
+        """What ``search`` would return if it scanned every entry, and each one's ``cell``."""
         filled = np.int32(np.flatnonzero(self.cells.sizes))
         return self._rerank(queries, neighbours, lambda _: filled)
 
@@ -115,8 +115,9 @@ class MultiIndex:
             lambda arrived, stored: _rerank_tile(arrived, stored, neighbours, width),
             "query_id long, vec_id long, score double, cell int",
         )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        ranked = best.select("query_id", rank.alias("rank"), "vec_id", "score", "cell")
+        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(nearest_first).alias("rank")
+        ranked = best.select("query_id", rank, "vec_id", "score", "cell")
         return ranked.where(F.col("rank") <= neighbours)
 
 
@@ -132,12 +133,12 @@ def build_index(
     """Index every ``embedding`` by its ``vec_id``.
 
     Each codebook has up to ``centroids`` and is fitted on at most ``sample_rows`` vectors. The true
-    ``neighbours`` of ``calibration_queries`` of them are then found by brute force, and searches are
-    set to scan as many entries as it takes to reach ``target_recall`` of these.
+    ``neighbours`` of ``calibration_queries`` of them are then found by brute force, and searches
+    are set to scan as many entries as it takes to reach ``target_recall`` of these.
 
-    Rows without an id take no part, nor do vectors that are null, empty or zero, or that hold a null
-    or a value that is not finite. Of several vectors under one id, the greatest counts. Shorter
-    vectors are filled up with zeros. An index of no vectors finds nothing.
+    Rows without an id take no part, nor do vectors that are null, empty or zero, or that hold a
+    null or a value that is not finite. Of several vectors under one id, the greatest counts.
+    Shorter vectors are filled up with zeros. An index of no vectors finds nothing.
     """
     usable = materialize(_usable(vectors))
     longest = usable.agg(F.max(F.size("embedding"))).first()[0] or 1
@@ -166,8 +167,9 @@ def build_index(
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = prepared(vectors).selectExpr("cast(vec_id as long)", "cast(embedding as array<double>)")
     # x - x is 0 for finite values only, and the whole test is null if a component is.
-    usable = "vec_id is not null and forall(embedding, x -> x - x = 0) and exists(embedding, x -> x != 0)"
-    return rows.where(usable).groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
+    usable = rows.where("forall(embedding, x -> x - x = 0) and exists(embedding, x -> x != 0)")
+    by_id = usable.where("vec_id is not null").groupBy("vec_id")
+    return by_id.agg(F.max("embedding").alias("embedding"))
 
 
 def _with_block(entries: DataFrame, cells: Cells) -> DataFrame:
@@ -181,7 +183,7 @@ def _with_block(entries: DataFrame, cells: Cells) -> DataFrame:
 
 
 def _depth_for(index: MultiIndex, queries: DataFrame, neighbours: int, recall: float) -> int:
-    """How many entries a search must scan to reach the cells of ``recall`` of the true neighbours."""
+    """How many entries a search must scan to reach ``recall`` of the true neighbours."""
     true = index.brute_force(queries, neighbours).toArrow()
     asked, cells, depths = queries.toArrow(), index.cells, [[0]]
     vectors = _matrix(asked["embedding"].combine_chunks(), 2 * cells.codebooks.shape[2])
@@ -189,7 +191,8 @@ def _depth_for(index: MultiIndex, queries: DataFrame, neighbours: int, recall: f
         order = list(cells.by_distance(vector))
         scanned_before = np.empty_like(cells.sizes)
         scanned_before[order] = batches.offsets_of(cells.sizes[order])[:-1]
-        depths.append(scanned_before[true["cell"].to_numpy()[true["query_id"].to_numpy() == query_id]])
+        is_own = true["query_id"].to_numpy() == query_id
+        depths.append(scanned_before[true["cell"].to_numpy()[is_own]])
     return int(np.quantile(np.concatenate(depths), recall, method="higher")) + 1
 
 
@@ -258,7 +261,7 @@ def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
 
 
 def _kmeans(points: np.ndarray, clusters: int) -> np.ndarray:
-    """Lloyd's algorithm, started from the first of the shuffled points. No points give the origin."""
+    """Lloyd's algorithm, from the first of the shuffled points. No points give the origin."""
     if not len(points):
         return np.zeros((1, points.shape[1]))
     centroids = points[:clusters].copy()

@@ -19,7 +19,7 @@ Measure = Callable[[str], Column]
 
 
 class Rule(NamedTuple):
-    """A reason to reject a text. ``rejects`` looks up ``MEASURES`` by name; null is no rejection."""
+    """A reason to reject a text. ``rejects`` looks up ``MEASURES`` by name; null passes."""
 
     name: str
     rejects: Callable[[Measure], Column]
@@ -45,7 +45,9 @@ DEFAULT_RULES = (
         lambda of: (of("n_dup_lines") > 0) & (100 * of("n_dup_lines") > 30 * of("n_lines")),
     ),
     Rule("many_symbols", lambda of: 100 * of("n_symbols") > 25 * of("n_words")),
-    Rule("odd_word_length", lambda of: ~F.try_divide(of("word_chars"), of("n_words")).between(2, 20)),
+    Rule(
+        "odd_word_length", lambda of: ~F.try_divide(of("word_chars"), of("n_words")).between(2, 20)
+    ),
     Rule("few_letters", lambda of: 100 * of("n_letters") < 50 * of("word_chars")),
     Rule("shouting", lambda of: 100 * of("n_capitals") > 50 * of("word_chars")),
 )

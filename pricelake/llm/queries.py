@@ -41,9 +41,8 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.xxhash64(text).alias("text_hash"),
     )
     assigned = sharding.assign_shards(records, ["text_hash", "doc_id"], F.col("size"), SHARDS)
-    return assigned.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' as law", "shard", "slot", "int(null) as grown_shard"
-    )
+    placement = ["'bytes' as law", "shard", "slot", "int(null) as grown_shard"]
+    return assigned.selectExpr("doc_id", "size", "text_crc32", *placement)
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +70,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's number of tokens, with digests of their ids and of the bytes they decode to."""
+    """Each document's number of tokens, with digests of their ids and of what they decode to."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     ranks = recipes.vocabulary()
     return bpe.decode_tokens(bpe.encode_texts(docs, ranks), ranks).select(
@@ -90,7 +89,7 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, the words that the training order takes of it and where it first occurs."""
+    """For each document, the words that the training order takes, and its first position."""
     docs = read_table(spark, data_dir, "documents")
     sized = docs.select("doc_id", "source", word_count().alias("size"))
     plan = materialize(recipes.mixing_plan(sized, F.col("size")))
@@ -123,7 +122,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def _little_endian_sha256(ids: str) -> Column:
     @F.arrow_udf("string")
     def digest(id_lists: pa.Array) -> pa.Array:
-        digests = [hashlib.sha256(own.astype("<u4")).hexdigest() for own in id_lists.to_numpy(False)]
-        return pa.array(digests, pa.string())
+        packed_ids = (own.astype("<u4") for own in id_lists.to_numpy(False))
+        return pa.array([hashlib.sha256(own).hexdigest() for own in packed_ids], pa.string())
 
     return digest(ids)

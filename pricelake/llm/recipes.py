@@ -36,7 +36,7 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel
 
 
 def mixing_plan(docs: DataFrame, size: Column) -> DataFrame:
-    """A curriculum as large as the corpus, by ``SCHEDULES``, with three epochs of a source at most."""
+    """A curriculum as large as the corpus, by ``SCHEDULES``, with at most three epochs."""
     schedules = curriculum.rotating_schedules(docs, SCHEDULES)
     return curriculum.plan_curriculum(docs, schedules, size, budget_share=1.0, max_epochs=3)
 

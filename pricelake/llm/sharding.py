@@ -45,9 +45,10 @@ def assign_shards(
 
     # A range goes to the shard in which its middle lies.
     middle = F.sum("bytes").over(Window.orderBy("range")) - F.col("bytes") / 2
-    first_slot = F.sum("records").over(Window.partitionBy("shard").orderBy("range")) - F.col("records")
-    placed = ranges.withColumn("shard", F.least(F.floor(middle / total * shards), F.lit(shards - 1)))
-    placed = placed.select("range", F.col("shard").cast("int"), first_slot.alias("first_slot"))
+    shard = F.least(F.floor(middle / total * shards), F.lit(shards - 1)).cast("int")
+    slots_so_far = F.sum("records").over(Window.partitionBy("shard").orderBy("range"))
+    first_slot = (slots_so_far - F.col("records")).alias("first_slot")
+    placed = ranges.withColumn("shard", shard).select("range", "shard", first_slot)
 
     in_range = F.row_number().over(Window.partitionBy("range").orderBy("key")) - 1
     slotted = ranged.withColumn("slot", in_range).join(F.broadcast(placed), "range")

@@ -50,15 +50,16 @@ def remove_repeated_passages(
     table stays empty. The last two arguments decide the cost and never the result.
     """
     spans = repeated_spans(docs, window_words, minimiser_words, slice_strings)
-    per_document = spans.groupBy(*_DOCUMENT).agg(F.collect_set(F.array("start", "end")).alias("spans"))
+    span = F.array("start", "end")
+    per_document = spans.groupBy(*_DOCUMENT).agg(F.collect_set(span).alias("spans"))
 
     @F.arrow_udf("rest binary, n_words long, n_removed long")
     def cut(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
-        fields = {"rest": pa.binary(), "n_words": pa.int64(), "n_removed": pa.int64()}
-        return pa.array(list(map(_cut, texts.to_pylist(), span_lists.to_pylist())), pa.struct(fields))
+        fields = pa.struct({"rest": pa.binary(), "n_words": pa.int64(), "n_removed": pa.int64()})
+        return pa.array(list(map(_cut, texts.to_pylist(), span_lists.to_pylist())), fields)
 
     marked = packed(docs, **_document_key()).join(per_document, _DOCUMENT, "left")
-    result = marked.select("row", cut(_utf8("row.text"), "spans").alias("cut")).select("row", "cut.*")
+    result = marked.withColumn("cut", cut(_utf8("row.text"), "spans")).select("row", "cut.*")
     text = F.coalesce(F.col("rest").cast("string"), "row.text")
     return unpacked(result.withColumn("text", text), "text", "n_words", "n_removed")
 

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pricelake.functions.binding import let
 from pricelake.llm.words import WORD
 
 PHRASE_WORDS = 5
@@ -24,7 +25,7 @@ def lines_with_words(text: Column) -> Column:
 
 def count_duplicate_lines(text: Column) -> Column:
     """How many lines with a word equal an earlier line."""
-    return _let(lines_with_words(text), _count_duplicates)
+    return let(lines_with_words(text), _count_duplicates)
 
 
 def count_repeated_words(words: Column) -> Column:
@@ -43,14 +44,14 @@ def count_repeated_words(words: Column) -> Column:
         entries = F.transform(hashes, lambda own, start: F.shiftleft(own, _START_BITS) + start)
         suspects = _repeated(entries, lambda entry: F.shiftright(entry, _START_BITS))
         starts = _repeated(F.transform(suspects, spelled_out), lambda own: own.phrase).start
-        covered = _let(F.sort_array(starts), _count_covered_words)
+        covered = let(F.sort_array(starts), _count_covered_words)
         return F.when(_count_duplicates(hashes) == 0, 0).otherwise(covered)
 
     phrases = F.size(words) - PHRASE_WORDS + 1
     hashes, *later_words = [F.slice(words, step + 1, phrases) for step in range(PHRASE_WORDS)]
     for shifted in later_words:
         hashes = F.zip_with(hashes, shifted, lambda so_far, word: F.xxhash64(so_far, word))
-    return F.when(phrases < 2, 0).otherwise(_let(hashes, count))
+    return F.when(phrases < 2, 0).otherwise(let(hashes, count))
 
 
 MEASURES: dict[str, Callable[[Column, Column], Column]] = {
@@ -65,11 +66,6 @@ MEASURES: dict[str, Callable[[Column, Column], Column]] = {
 }
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``use`` refers to it."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def _count_duplicates(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
 
@@ -84,7 +80,7 @@ def _repeated(values: Column, key: Callable[[Column], Column]) -> Column:
 
         return F.filter(ordered, is_repeated)
 
-    return _let(F.sort_array(values), with_equal_neighbour)
+    return let(F.sort_array(values), with_equal_neighbour)
 
 
 def _count_covered_words(starts: Column) -> Column:
