@@ -35,7 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the 50-word windows that a smaller id has too, and drop the rows that lose every word.
 
-    ``n_chars`` follows a shortened text. Rows that lose nothing, null texts included, are unchanged.
+    ``n_chars`` follows a shortened text. Rows that lose nothing, null texts too, are unchanged.
     """
     rows = packed(docs, doc_id=F.col("doc_id"), text=F.col("text"))
     cut = substrings.remove_repeated_passages(rows, window_words=50)
