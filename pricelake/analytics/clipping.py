@@ -1,9 +1,14 @@
-"""Daily averages from which far-off quotes have been removed again and again."""
+"""Daily averages from which far-off quotes have been removed again and again.
 
+Prices are counted in units of their last place, and ``_allowed_range`` decides in whole numbers
+which of them stay. Nothing is rounded, so it does not matter over how many tasks a group is spread.
+"""
+
+from fractions import Fraction
 from functools import reduce
 from itertools import count
+from math import isqrt
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +21,8 @@ from pricelake.schemas import SERIES_DAY
 # 99% of a normal distribution lies within this many standard deviations of its mean.
 MAX_DEVIATIONS = 2.576
 
+_UNITS = 10**10
+
 
 def clipped_daily_average(quotes: DataFrame, max_deviations: float = MAX_DEVIATIONS) -> DataFrame:
     """Average each day's positive prices of a series after sigma clipping.
@@ -23,67 +30,91 @@ def clipped_daily_average(quotes: DataFrame, max_deviations: float = MAX_DEVIATI
     Each pass removes all prices further than ``max_deviations`` population standard deviations
     from the mean of those left, until none is. ``rounds`` counts the passes that removed some.
     """
-    prices = with_metric_date(quotes.where("price > 0")).selectExpr(*SERIES_DAY, "double(price)")
+    if max_deviations < 1:
+        raise ValueError("within less than one standard deviation, no price might be left")
+    reach = Fraction(str(max_deviations))
+    units = (F.col("price") * F.lit(_UNITS).cast("decimal(11,0)")).cast("decimal(20,0)")
+    prices = with_metric_date(quotes.where("price > 0")).select(*SERIES_DAY, units.alias("units"))
 
     def clip(part: DataFrame, days: Groups) -> DataFrame:
-        method = _clip_within_tasks if days.fit_in_a_task else _clip_across_tasks
-        return method(part, max_deviations)
+        return (_clip_within_tasks if days.fit_in_a_task else _clip_across_tasks)(part, reach)
 
     return per_group(prices, SERIES_DAY, clip, sized_by=with_metric_date(quotes))
 
 
-def _clip_within_tasks(prices: DataFrame, max_deviations: float) -> DataFrame:
-    """Run all passes in one stage, for a whole batch of groups of checked size at a time."""
+def _allowed_range(size: int, total: int, squares: int, reach: Fraction) -> tuple[int, int]:
+    """The lowest and highest whole number within ``reach`` standard deviations of the mean."""
+    spread = isqrt((size * squares - total**2) * reach.numerator**2 // reach.denominator**2)
+    return -((spread - total) // size), (total + spread) // size
+
+
+def _clip_within_tasks(prices: DataFrame, reach: Fraction) -> DataFrame:
+    """Run all passes in one stage, on groups of checked size."""
+
+    def clip_group(spelled: list[str]) -> tuple[int, int, float]:
+        kept = list(map(int, spelled))
+        for passes in count():
+            size, total = len(kept), sum(kept)
+            low, high = _allowed_range(size, total, sum(units * units for units in kept), reach)
+            kept = [units for units in kept if low <= units <= high]
+            if len(kept) == size:
+                return size, passes, total / (size * _UNITS)
 
-    @F.arrow_udf("struct<kept_count: bigint, rounds: int, clipped_avg: double>")
+    @F.arrow_udf("kept_count bigint, rounds int, clipped_avg double")
     def clip(groups: pa.Array) -> pa.Array:
-        values = groups.flatten().to_numpy()
-        group = np.repeat(np.arange(len(groups)), groups.value_lengths().to_numpy())
-        passes = np.zeros(len(groups), dtype=np.int32)
-        while True:
-            sizes = np.bincount(group)
-            means = np.bincount(group, values) / sizes
-            squares = (values - means[group]) ** 2
-            is_far = squares > max_deviations**2 * (np.bincount(group, squares) / sizes)[group]
-            if not is_far.any():
-                names = ["kept_count", "rounds", "clipped_avg"]
-                return pa.StructArray.from_arrays([sizes, passes, means], names)
-            passes[np.unique(group[is_far])] += 1
-            values, group = values[~is_far], group[~is_far]
+        fields = {"kept_count": pa.int64(), "rounds": pa.int32(), "clipped_avg": pa.float64()}
+        return pa.array([clip_group(group) for group in groups.to_numpy(False)], pa.struct(fields))
 
     return (
         prices.groupBy(*SERIES_DAY)
-        .agg(F.count("*").alias("quote_count"), F.collect_list("price").alias("prices"))
-        .withColumn("clipped", clip("prices"))
+        .agg(F.count("*").alias("quote_count"), F.expr("collect_list(string(units)) as spelled"))
+        .withColumn("clipped", clip("spelled"))
         .select(*SERIES_DAY, "quote_count", "clipped.*")
     )
 
 
-def _clip_across_tasks(prices: DataFrame, max_deviations: float) -> DataFrame:
+def _clip_across_tasks(prices: DataFrame, reach: Fraction) -> DataFrame:
     """Run one aggregation per pass. What is left of a group is always a range of its prices."""
+
+    def judge_group(sums: list[str]) -> tuple[str, str, float]:
+        size, total, upper, mixed, lower = map(int, sums)
+        squares = upper * _UNITS**2 + 2 * mixed * _UNITS + lower
+        return *map(str, _allowed_range(size, total, squares, reach)), total / (size * _UNITS)
+
+    @F.arrow_udf("low string, high string, clipped_avg double")
+    def judge(groups: pa.Array) -> pa.Array:
+        fields = {"low": pa.string(), "high": pa.string(), "clipped_avg": pa.float64()}
+        return pa.array([judge_group(sums) for sums in groups.to_pylist()], pa.struct(fields))
+
+    # A square has more digits than a decimal holds, so it is summed from the halves of its root.
+    upper = F.expr(f"cast(units div {_UNITS} as decimal(14,0))")
+    lower = F.expr(f"cast(units % {_UNITS} as decimal(14,0))")
+    whole = F.col("units").cast("decimal(28,0)")
+    terms = [F.lit(1), whole, upper * upper, upper * lower, lower * lower]
+    sums = F.array(*[F.sum(term).cast("string") for term in terms]).alias("sums")
+
     keys = list(SERIES_DAY)
     remaining, settled = prices, []
     for passes in count():
         state = checkpoint(
-            remaining.groupBy(*keys).agg(
-                F.count("*").alias("kept_count"),
-                F.avg("price").alias("clipped_avg"),
-                (F.stddev_pop("price") * max_deviations).alias("reach"),
-                F.min("price").alias("low"),
-                F.max("price").alias("high"),
+            remaining.groupBy(*keys)
+            .agg(sums, F.min("units").alias("lowest"), F.max("units").alias("highest"))
+            .withColumn("judged", judge("sums"))
+            .selectExpr(
+                *keys,
+                "bigint(sums[0]) as kept_count",
+                "judged.clipped_avg",
+                "greatest(lowest, cast(judged.low as decimal(38,0))) as low",
+                "least(highest, cast(judged.high as decimal(38,0))) as high",
+                "low > lowest or high < highest as removes",
             )
         )
-        removes = F.expr("low < high and (low < clipped_avg - reach or high > clipped_avg + reach)")
-        settled.append(state.where(~removes).withColumn("rounds", F.lit(passes)))
-        ranges = state.where(removes).selectExpr(
-            *keys,
-            "greatest(low, clipped_avg - reach) as low",
-            "least(high, clipped_avg + reach) as high",
-        )
+        settled.append(state.where("not removes").withColumn("rounds", F.lit(passes)))
+        ranges = state.where("removes").select(*keys, "low", "high")
         if ranges.isEmpty():
             break
         bounded = prices.join(broadcast_if_small(ranges), keys)
-        remaining = bounded.where("price between low and high")
+        remaining = bounded.where("units between low and high")
 
     sizes = prices.groupBy(*keys).agg(F.count("*").alias("quote_count"))
     clipped = sizes.join(reduce(DataFrame.union, settled), keys)

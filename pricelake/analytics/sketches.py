@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.operators.daily_metrics import with_metric_date
-from pricelake.operators.groups import ROW_COUNT, Groups, per_group, percentile
+from pricelake.operators.groups import ROW_COUNT, group_statistics, percentile
 from pricelake.schemas import CURRENCY_DAY, SERIES_DAY, TableSpec
 
 COIN_SUMMARIES = TableSpec(
@@ -18,8 +18,6 @@ COIN_SUMMARIES = TableSpec(
 )
 
 _PERCENTS = {"p05": 5, "p50": 50, "p95": 95}
-# A sketched quantile is off by at most this fraction of its group's rows.
-_RANK_ERROR = 0.001
 # 2**14 registers take 8 KB and have a standard error of 0.8%.
 _LOG2_REGISTERS = 14
 # The sketches of all tasks are merged in this many groups first, rather than by one task.
@@ -29,26 +27,12 @@ _FIRST_LEVEL_MERGES = 256
 def approx_price_quantiles(quotes: DataFrame) -> DataFrame:
     """The 5th, 50th and 95th percentile per day and series, each one of the quoted prices.
 
-    Sorting a group of ordinary size is cheaper than sketching it, and exact. Hot groups are
-    sketched, so that their rows are never shuffled.
+    The price at rank ``ceil(share * size)`` stands for a percentile, in groups of every size. In
+    hot groups a sketch narrows down where it lies, so that few of their rows are shuffled.
     """
-
-    def estimate(part: DataFrame, days: Groups) -> DataFrame:
-        if days.fit_in_a_task:
-            exact = {name: percentile(percent) for name, percent in _PERCENTS.items()}
-            return days.statistics(part, "price", quote_count=ROW_COUNT, **exact)
-        # The sketch holds doubles, so each answer is traced back to the price that it stands for.
-        as_double = F.col("price").cast("double")
-        fractions = [percent / 100 for percent in _PERCENTS.values()]
-        sketch = F.percentile_approx(as_double, fractions, int(1 / _RANK_ERROR))
-        answers = [
-            F.max(F.when(as_double == F.col("sketched")[index], F.col("price"))).alias(name)
-            for index, name in enumerate(_PERCENTS)
-        ]
-        located = days.with_totals(part, sketched=sketch)
-        return located.groupBy(*SERIES_DAY).agg(F.count("*").alias("quote_count"), *answers)
-
-    return per_group(with_metric_date(quotes).select(*SERIES_DAY, "price"), SERIES_DAY, estimate)
+    wanted = {name: percentile(percent) for name, percent in _PERCENTS.items()}
+    prices = with_metric_date(quotes).select(*SERIES_DAY, "price")
+    return group_statistics(prices, SERIES_DAY, "price", quote_count=ROW_COUNT, **wanted)
 
 
 def summarize_coins(quotes: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from pricelake.analytics import aliases, anomalies, sketches
+from pricelake.analytics import aliases, anomalies, clipping, sketches
 from pricelake.queries import markets, quality, quotes
 from pricelake.schemas import QUOTE_KEY, SERIES, SERIES_DAY
 from tests import brute_force
@@ -32,6 +32,22 @@ def test_quantiles_are_quoted_prices_of_about_the_right_rank(
             assert row[name] in prices[first - 1 : math.ceil((share + 0.01) * len(prices))]
 
 
+@pytest.mark.parametrize("query", [quotes.approx_price_quantiles, quotes.clipped_daily_average])
+def test_results_do_not_depend_on_which_groups_count_as_hot(spark, odd_dir, max_group_rows, query):
+    as_ordinary = values(query(spark, odd_dir))
+    max_group_rows(12)
+    assert values(query(spark, odd_dir)) == as_ordinary
+
+
+@pytest.mark.parametrize("hot_from", [250_000, 12])
+def test_clipping_sees_the_last_place_of_large_prices(spark, max_group_rows, hot_from):
+    max_group_rows(hot_from)
+    prices = [5_000_000] * 20 + ["5000000.0000000001"]
+    silver = frame(spark, "silver_prices", [quote(p, at(1, n)) for n, p in enumerate(prices)])
+    found = values(clipping.clipped_daily_average(silver), "kept_count", "rounds", "clipped_avg")
+    assert found == [(20, 1, 5_000_000)]
+
+
 def test_active_coins_are_close_to_the_true_counts(spark, data_dir):
     silver = read_dataset(data_dir)["silver_prices"]
     groups = grouped(silver, lambda row: (row["source_timestamp"].date(), row["vs_currency"]))
