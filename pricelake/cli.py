@@ -16,6 +16,7 @@ from pricelake.schemas import ATTEMPT_COLUMNS, DELIVERY_COLUMNS, UPDATE_COLUMNS,
 from pricelake.sources.config import Settings, read_settings
 from pricelake.sources.lake import Lake
 from pricelake.sources.landing import read_landing
+from pricelake.sources.tables import DEFAULT_SLICES
 from pricelake.streaming.layers import incremental_refresh
 
 
@@ -45,7 +46,8 @@ def _run_query(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> int:
     settings = read_settings(spark, options.settings)
-    outcomes = options.job(Lake.at(spark, options.lake, **settings.tables), settings, options)
+    lake = Lake.at(spark, options.lake, **settings.tables, slices=options.slices)
+    outcomes = options.job(lake, settings, options)
     return 1 if days_with(outcomes, Status.FAILED) else 0
 
 
@@ -127,6 +129,7 @@ def _parser() -> argparse.ArgumentParser:
     flags = {
         "settings": dict(required=True, help="JSON file with sources, tables and retry rule"),
         "lake": dict(required=True, help="folder that holds the tables"),
+        "slices": dict(type=int, default=DEFAULT_SLICES, help="slices per day in new tables"),
         "date": dict(type=date.fromisoformat, default=now.date(), help="default: today in UTC"),
         "until": dict(type=date.fromisoformat, help="last date of a range that starts at --date"),
         "now": dict(type=datetime.fromisoformat, default=now, help="processing time for quotes"),
@@ -154,7 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, (job, own_flags) in jobs.items():
         command = commands.add_parser(name, help=job.__doc__)
         command.set_defaults(job=job)
-        for flag in ["settings", "lake", *own_flags]:
+        for flag in ["settings", "lake", "slices", *own_flags]:
             command.add_argument(f"--{flag}", **flags[flag])
 
     commands.add_parser("list", help="list the ready-made queries")

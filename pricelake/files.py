@@ -24,6 +24,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    file_system, path = resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Write a new text file, along with its folders. An existing file is an error."""
     file_system, path = resolve(spark, location)

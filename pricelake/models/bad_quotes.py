@@ -12,7 +12,7 @@ from pricelake.analytics.prices import newest_quote_time
 from pricelake.operators.daily_metrics import with_metric_date
 from pricelake.operators.groups import MEDIAN, ROW_COUNT, group_statistics
 from pricelake.operators.returns import calendar_frame
-from pricelake.runtime import broadcast_if_small, checkpoint, materialize
+from pricelake.runtime import broadcast_if_small, checkpoint, logger, materialize
 from pricelake.schemas import QUOTE_KEY, SERIES_DAY
 
 HELD_OUT_DAYS = 8
@@ -28,8 +28,11 @@ _FEATURES = (
     "1 / coalesce(peers, 1)",
 )
 
-# One plainly right and one plainly wrong quote, so that scores make sense before any verdict does.
-_PRIOR = "values (0d, 0d, 10L, 0d), (2d, 2d, 10L, 1d) as prior(day_gap, nearby_gap, peers, label)"
+# Without a model, a quote this far from the nearby days' level scores one half.
+_DOUBTFUL_GAP = 1.0
+
+# There is no model until verdicts of both kinds are there to learn from.
+Model = LogisticRegressionModel | None
 
 
 def measure_quotes(quotes: DataFrame, held_out_days: int = HELD_OUT_DAYS) -> DataFrame:
@@ -66,15 +69,22 @@ def label_quotes(measured: DataFrame, verdicts: DataFrame) -> DataFrame:
     return measured.join(labels, list(QUOTE_KEY))
 
 
-def train(labelled: DataFrame, model_path: str) -> None:
-    """Fit a logistic regression to the labels that are not held out, and save it to a new path."""
-    prior = labelled.sparkSession.sql(_PRIOR)
-    columns = prior.columns
-    examples = labelled.where("not held_out").select(columns).union(prior)
+def train(labelled: DataFrame, model_path: str) -> Model:
+    """Fit a logistic regression to the labels that are not held out, and save it to a new path.
+
+    Returns the model as loaded from there. If those labels are all alike, nothing is fitted.
+    """
+    columns = ["day_gap", "nearby_gap", "peers", "label"]
+    examples = labelled.where("not held_out").select(columns)
+    bad, good = _label_counts(examples)
+    if not (bad and good):
+        logger.warning("no model from %d bad and %d good quotes; scoring by gap alone", bad, good)
+        return None
     # A fixed layout fixes the order of the sums, so held-out labels cannot even sway the rounding.
-    tasks = math.ceil(examples.count() / _EXAMPLES_PER_TASK)
+    tasks = math.ceil((bad + good) / _EXAMPLES_PER_TASK)
     ordered = checkpoint(examples.repartition(tasks, *columns).sortWithinPartitions(*columns))
     LogisticRegression(regParam=0.001, tol=1e-4).fit(_with_features(ordered)).save(model_path)
+    return load(model_path)
 
 
 def load(model_path: str) -> LogisticRegressionModel:
@@ -82,20 +92,30 @@ def load(model_path: str) -> LogisticRegressionModel:
     return LogisticRegressionModel.load(model_path)
 
 
-def score(measured: DataFrame, model: LogisticRegressionModel) -> DataFrame:
-    """Add ``bad_score``, from 0 to 1 and higher for likelier errors."""
+def score(measured: DataFrame, model: Model) -> DataFrame:
+    """Add ``bad_score``, from 0 to 1 and higher for likelier errors.
+
+    Without a model it follows the gap to the nearby days, and is 1 if the price is not positive.
+    """
+    if model is None:
+        gap = F.col("nearby_gap")
+        return measured.withColumn("bad_score", F.coalesce(gap / (gap + _DOUBTFUL_GAP), F.lit(1.0)))
     scored = model.transform(_with_features(measured))
     return scored.select(*measured.columns, vector_to_array("probability")[1].alias("bad_score"))
 
 
-def held_out_quality(labelled: DataFrame, model: LogisticRegressionModel) -> dict:
+def held_out_quality(labelled: DataFrame, model: Model) -> dict:
     """Count the held-out labels, and give the area under the ROC curve if both kinds occur."""
     held_out = labelled.where("held_out")
-    bad, good = held_out.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
+    bad, good = _label_counts(held_out)
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="bad_score")
     area = evaluator.evaluate(score(held_out, model)) if bad and good else None
     return {"bad": bad, "good": good, "area_under_roc": area}
 
 
+def _label_counts(labelled: DataFrame) -> tuple[int, int]:
+    return labelled.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
+
+
 def _with_features(measured: DataFrame) -> DataFrame:
     return measured.withColumn("features", array_to_vector(F.array(*map(F.expr, _FEATURES))))

@@ -27,37 +27,41 @@ def forecast_volatility(gold: DataFrame, test_days: int = TEST_DAYS) -> DataFram
     """Predict ``volatility_pct`` on the last ``test_days`` days, beside the day before's value.
 
     A ridge regression weighs recent levels on a logarithmic scale. Its forecast lies near the
-    median rather than the mean, which is what keeps the absolute error low.
+    median rather than the mean, which is what keeps the absolute error low. If the earlier days
+    have no differing levels to learn from, the forecast is the median of the past week.
     """
     level = F.log1p(F.greatest(F.col("volatility_pct").cast("double"), F.lit(0.0)))
+    week_median = F.percentile("level", 0.5).over(calendar_frame(-7, -1))
     recent_levels = [
         on_day_before("level"),
         F.avg("level").over(calendar_frame(-3, -1)),
-        F.percentile("level", 0.5).over(calendar_frame(-7, -1)),
+        F.col("week_median"),
         F.avg("level").over(calendar_frame(-30, -1)),
     ]
     examples = materialize(
         gold.where("volatility_pct is not null")
         .withColumn("level", level)
+        .withColumn("week_median", week_median)
         .select(
             *SERIES_DAY,
             F.col("volatility_pct").alias("actual_pct"),
             on_day_before("volatility_pct").alias("previous_pct"),
             "level",
+            "week_median",
             F.array(*recent_levels).alias("recent"),
             _is_test_day(gold, test_days).alias("is_test"),
         )
         .where("previous_pct is not null")
     )
-    # Three series that stay where they are, which is the forecast when there is no history.
-    steady = gold.sparkSession.range(0, 3, 1, 1).selectExpr(
-        "double(id) as level", f"array_repeat(double(id), {len(recent_levels)}) as recent"
-    )
     features = array_to_vector("recent")
-    training = examples.where("not is_test").select(steady.columns).union(steady)
-    regression = LinearRegression(labelCol="level", regParam=0.001, solver="normal")
-    model = regression.fit(training.withColumn("features", features))
-    return model.transform(examples.where("is_test").withColumn("features", features)).selectExpr(
+    training, tested = examples.where("not is_test"), examples.where("is_test")
+    if training.selectExpr("min(level) < max(level)").first()[0]:
+        regression = LinearRegression(labelCol="level", regParam=0.001, solver="normal")
+        model = regression.fit(training.withColumn("features", features))
+        predicted = model.transform(tested.withColumn("features", features))
+    else:
+        predicted = tested.withColumn("prediction", F.col("week_median"))
+    return predicted.selectExpr(
         *SERIES_DAY, "actual_pct", "previous_pct", "greatest(expm1(prediction), 0) as forecast_pct"
     )
 

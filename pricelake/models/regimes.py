@@ -32,17 +32,21 @@ _SMALLEST_USUAL_MOVE = 0.002
 def detect_market_regimes(gold: DataFrame, switch_cost: float = SWITCH_COST) -> DataFrame:
     """One row per spell. A series' spells cover all its days with a positive average, in order.
 
-    ``start_date`` is the date of the change from ``previous_regime``. ``change_pct`` and
+    A trend has a ``direction``, up or down, and its reversal begins a new spell. ``start_date`` is
+    the date of the change from ``previous_regime`` and ``previous_direction``. ``change_pct`` and
     ``daily_volatility`` are the compounded daily returns of the spell and their root mean square.
     """
     history = Window.partitionBy(*SERIES).orderBy("metric_date")
     regimes = F.array(*[F.lit(regime) for regime, _, _ in STATES])
+    drift = F.array(*[F.lit(mean) for _, mean, _ in STATES])[F.col("state")]
+    direction = F.when(drift > 0, "up").when(drift < 0, "down").alias("direction")
+    spells = Window.partitionBy(*SERIES).orderBy("spell_no")
     changes = ~F.col("state").eqNullSafe(F.lag("state").over(history))
     return (
         _daily_states(gold, switch_cost)
         .withColumn("changes", changes)
         .withColumn("spell_no", F.count_if("changes").over(history).cast("int"))
-        .groupBy(*SERIES, "spell_no", regimes[F.col("state")].alias("regime"))
+        .groupBy(*SERIES, "spell_no", regimes[F.col("state")].alias("regime"), direction)
         .agg(
             F.min("metric_date").alias("start_date"),
             F.max("metric_date").alias("end_date"),
@@ -50,9 +54,8 @@ def detect_market_regimes(gold: DataFrame, switch_cost: float = SWITCH_COST) ->
             F.expr("expm1(sum(log_return)) * 100 as change_pct"),
             F.expr("sqrt(avg(log_return * log_return)) as daily_volatility"),
         )
-        .withColumn(
-            "previous_regime", F.lag("regime").over(Window.partitionBy(*SERIES).orderBy("spell_no"))
-        )
+        .withColumn("previous_regime", F.lag("regime").over(spells))
+        .withColumn("previous_direction", F.lag("direction").over(spells))
     )
 
 

@@ -1,36 +1,43 @@
-"""Models learned from the dataset. Those with a held-out period log their quality on it."""
+"""Models learned from the dataset.
+
+Those with a held-out period store their quality on it in the table ``model_quality`` of the given
+``lake``, or else of a new scratch lake.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelake.models import bad_quotes, forecasts, regimes, risk
-from pricelake.runtime import logger, materialize, new_scratch_path
+from pricelake.models.reports import report_quality
+from pricelake.runtime import materialize, new_scratch_path
 from pricelake.schemas import QUOTE_KEY
-from pricelake.sources.dataset import read_table
+from pricelake.sources.dataset import read_table, scratch_lake
+from pricelake.sources.lake import Lake
 
 
-def classify_bad_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_bad_quotes(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """A score for every silver quote, higher the likelier it is to be wrong."""
     measured = bad_quotes.measure_quotes(read_table(spark, data_dir, "silver_prices"))
     verdicts = read_table(spark, data_dir, "quote_reviews")
     labelled = materialize(bad_quotes.label_quotes(measured, verdicts))
-    model_path = new_scratch_path(spark, "model")
-    bad_quotes.train(labelled, model_path)
-    model = bad_quotes.load(model_path)
-    logger.info("bad quote model %s: %s", model_path, bad_quotes.held_out_quality(labelled, model))
+    model = bad_quotes.train(labelled, new_scratch_path(spark, "model"))
+    quality = bad_quotes.held_out_quality(labelled, model)
+    report_quality(lake or scratch_lake(spark, data_dir), "bad_quotes", quality)
     return bad_quotes.score(measured, model).select(*QUOTE_KEY, "held_out", "bad_score")
 
 
-def forecast_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_volatility(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Next-day volatility forecasts for the last two weeks of gold."""
     predicted = forecasts.forecast_volatility(read_table(spark, data_dir, "gold_metrics"))
-    logger.info("volatility forecast: %s", forecasts.volatility_errors(predicted))
+    errors = forecasts.volatility_errors(predicted)
+    report_quality(lake or scratch_lake(spark, data_dir), "volatility", errors)
     return predicted
 
 
-def forecast_price_band(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_price_band(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """A 90% band for the next daily average, for the last two weeks of gold."""
     bands = forecasts.forecast_price_band(read_table(spark, data_dir, "gold_metrics"))
-    logger.info("price band: %s", forecasts.band_quality(bands))
+    quality = forecasts.band_quality(bands)
+    report_quality(lake or scratch_lake(spark, data_dir), "price_band", quality)
     return bands
 
 

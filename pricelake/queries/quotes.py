@@ -74,7 +74,7 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_coins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coins quoted per day and per trailing week, estimated from stored daily summaries."""
-    summaries = scratch_lake(spark).table(sketches.COIN_SUMMARIES)
+    summaries = scratch_lake(spark, data_dir).table(sketches.COIN_SUMMARIES)
     quotes = read_table(spark, data_dir, "silver_prices")
     summaries.replace_partitions(sketches.summarize_coins(quotes))
     return sketches.approx_active_coins(summaries.read())

@@ -19,14 +19,14 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze table that the stream of HTTP attempts builds from nothing."""
-    lake, catalog = scratch_lake(spark), read_table(spark, data_dir, "source_catalog")
+    lake, catalog = scratch_lake(spark, data_dir), read_table(spark, data_dir, "source_catalog")
     layers.stream_ingest_bronze(lake, catalog, read_stream(spark, data_dir, "api_responses"))
     return payloads.with_entry_count(lake.bronze.read().select(*PAYLOAD_COLUMNS))
 
 
 def stream_silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver table that the stream of deliveries builds from nothing."""
-    lake, catalog = scratch_lake(spark), read_table(spark, data_dir, "source_catalog")
+    lake, catalog = scratch_lake(spark, data_dir), read_table(spark, data_dir, "source_catalog")
     layers.stream_silver_load(lake, catalog, read_stream(spark, data_dir, "landed_payloads"))
     return lake.silver.read().select(*QUOTE_COLUMNS)
 
@@ -34,28 +34,28 @@ def stream_silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily count, average, low and high from the stream of new and corrected quotes."""
     updates = read_stream(spark, data_dir, "price_updates")
-    return statistics.stream_daily_stats(scratch_lake(spark), updates).read()
+    return statistics.stream_daily_stats(scratch_lake(spark, data_dir), updates).read()
 
 
 def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The board of newest prices from the stream of new and corrected quotes."""
     updates = read_stream(spark, data_dir, "price_updates")
-    return statistics.stream_latest_prices(scratch_lake(spark), updates).read()
+    return statistics.stream_latest_prices(scratch_lake(spark, data_dir), updates).read()
 
 
 def stream_rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 24-hour low, high and volatility of each series, every six hours."""
     quotes = read_stream(spark, data_dir, "silver_prices")
-    return statistics.stream_rolling_volatility(scratch_lake(spark), quotes).read()
+    return statistics.stream_rolling_volatility(scratch_lake(spark, data_dir), quotes).read()
 
 
 def stream_price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts on quotes that differ by over 20% from their source's previous one."""
     quotes = read_stream(spark, data_dir, "silver_prices")
-    return jumps.stream_price_jumps(scratch_lake(spark), quotes).read()
+    return jumps.stream_price_jumps(scratch_lake(spark, data_dir), quotes).read()
 
 
 def stream_source_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's outages, from the first failure to the recovery."""
     attempts = read_stream(spark, data_dir, "api_responses")
-    return outages.stream_source_outages(scratch_lake(spark), attempts).read()
+    return outages.stream_source_outages(scratch_lake(spark, data_dir), attempts).read()

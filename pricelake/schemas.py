@@ -13,7 +13,6 @@ PRICE_LIMIT = 1e10
 MAX_CURRENCY_LENGTH = 10
 
 USD = "USD"
-HASH_PARTITIONS = 8
 
 SERIES = ("coin_id", "vs_currency")
 SERIES_DAY = ("metric_date", *SERIES)
@@ -91,12 +90,24 @@ def ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
 
 
+def hash_rule(*columns: str) -> str:
+    """SQL that deals rows out to a table's ``{slices}`` by some of their columns."""
+    return f"pmod(hash({', '.join(columns)}), {{slices}})"
+
+
+def time_rule(timestamp: str) -> str:
+    """SQL that parts a day into a table's ``{slices}`` equal stretches of time."""
+    minute = f"hour({timestamp}) * 60 + minute({timestamp})"
+    return f"int(({minute}) * {{slices}} div 1440)"
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """The shape of a keyed, partitioned table.
 
     ``partition`` is one of the columns, or else is derived by the SQL in ``partition_rule``.
-    Rows with one key must share a partition, so that an upsert never has to look in another.
+    A ``slice_rule`` cuts each partition into slices that are rewritten on their own. Both must be
+    functions of the key, so that an upsert knows where to look for a row.
     Key columns cannot be null unless ``optional`` lists them, nor can those in ``required``.
     ``checks`` are further SQL conditions on every row.
     """
@@ -107,6 +118,7 @@ class TableSpec:
     partition: str
     partition_rule: str | None = None
     partition_type: str = "date"
+    slice_rule: str | None = None
     required: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
     checks: tuple[str, ...] = ()
@@ -115,22 +127,27 @@ class TableSpec:
     def by_day_of(
         cls, timestamp: str, name: str, columns: Mapping[str, str], key: tuple[str, ...], **rest
     ) -> "TableSpec":
-        """A table partitioned by the day of a timestamp: ``source_timestamp``, ``source_date``."""
-        partition = f"{timestamp.partition('_')[0]}_date"
-        return cls(name, columns, key, partition, f"cast({timestamp} as date)", **rest)
+        """A table partitioned by the day of a timestamp, and sliced by its time of day."""
+        partition, rule = f"{timestamp.partition('_')[0]}_date", f"cast({timestamp} as date)"
+        return cls(name, columns, key, partition, rule, slice_rule=time_rule(timestamp), **rest)
 
     @classmethod
     def by_hash_of(
         cls, hashed: tuple[str, ...], name: str, columns: Mapping[str, str], key: tuple[str, ...]
     ) -> "TableSpec":
         """A table of current values, which has no day to be partitioned by."""
-        rule = f"pmod(hash({', '.join(hashed)}), {HASH_PARTITIONS})"
-        return cls(name, columns, key, "bucket", rule, "int")
+        return cls(name, columns, key, "bucket", hash_rule(*hashed), "int")
+
+    @property
+    def folder_columns(self) -> dict[str, str]:
+        """The columns that name a row's folder, with their types."""
+        sliced = {"day_slice": "int"} if self.slice_rule else {}
+        return {self.partition: self.partition_type, **sliced}
 
     @property
     def stored_columns(self) -> dict[str, str]:
-        """The columns together with the partition column."""
-        return {**self.columns, self.partition: self.partition_type}
+        """The columns together with those that name the folder."""
+        return {**self.columns, **self.folder_columns}
 
     @property
     def never_null(self) -> list[str]:
@@ -150,6 +167,7 @@ BRONZE = TableSpec(
     {**PAYLOAD_COLUMNS, "delivery_id": "bigint"},
     key=PAYLOAD_KEY,
     partition="logical_date",
+    slice_rule=hash_rule("source_name"),
     required=("raw_json_payload",),
 )
 
@@ -165,7 +183,11 @@ SILVER = TableSpec.by_day_of(
 GOLD = TableSpec("gold", METRIC_COLUMNS, key=SERIES_DAY, partition="metric_date")
 
 ATTEMPT_LOG = TableSpec(
-    "attempt_log", ATTEMPT_COLUMNS, key=(*ATTEMPT_KEY, "received_at"), partition="logical_date"
+    "attempt_log",
+    ATTEMPT_COLUMNS,
+    key=(*ATTEMPT_KEY, "received_at"),
+    partition="logical_date",
+    slice_rule=time_rule("received_at"),
 )
 
 INGEST_LOG = TableSpec(

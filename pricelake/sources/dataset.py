@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelake import schemas
+from pricelake import files, schemas
 from pricelake.runtime import configure, new_scratch_path, run_together
 from pricelake.sources.lake import Lake
 from pricelake.sources.landing import read_landing
@@ -24,6 +24,10 @@ TABLES = {
 
 _LAYER_TABLES = {"bronze": "bronze_payloads", "silver": "silver_prices", "gold": "gold_metrics"}
 
+# With a month of quotes, this makes slices of about 128 MB, down to one for every minute.
+_SILVER_BYTES_PER_SLICE = 4 * 1024**3
+_MAX_SLICES = 1440
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a dataset with its declared schema."""
@@ -37,9 +41,12 @@ def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_landing(spark, f"{data_dir}/{{{name}.parquet}}", TABLES[name])
 
 
-def scratch_lake(spark: SparkSession) -> Lake:
-    """An empty lake in a new scratch folder."""
-    return Lake.at(spark, new_scratch_path(spark, "lake"))
+def scratch_lake(spark: SparkSession, data_dir: str) -> Lake:
+    """An empty lake in a new scratch folder, with as many slices as suit the size of a dataset."""
+    quotes = f"{data_dir}/silver_prices.parquet"
+    size = files.size(spark, quotes) if files.exists(spark, quotes) else 0
+    slices = min(1 + size // _SILVER_BYTES_PER_SLICE, _MAX_SLICES)
+    return Lake.at(spark, new_scratch_path(spark, "lake"), slices=slices)
 
 
 def working_copy(spark: SparkSession, data_dir: str, *written: str) -> Lake:
@@ -47,7 +54,7 @@ def working_copy(spark: SparkSession, data_dir: str, *written: str) -> Lake:
 
     The ``written`` layers are copied into a new scratch folder; the others are read in place.
     """
-    lake = scratch_lake(spark)
+    lake = scratch_lake(spark, data_dir)
     originals = {
         layer: TableReader(spark, f"{data_dir}/{name}.parquet", getattr(lake, layer).spec)
         for layer, name in _LAYER_TABLES.items()

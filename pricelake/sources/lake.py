@@ -5,14 +5,15 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from pricelake.schemas import BRONZE, GOLD, SILVER, TableSpec
-from pricelake.sources.tables import Table
+from pricelake.sources.tables import DEFAULT_SLICES, Table
 
 
 @dataclass(frozen=True)
 class Lake:
     """The three layer tables, and the folder that holds logs and quarantine tables.
 
-    A plain ``TableReader`` can stand in for a layer that a job only reads.
+    A plain ``TableReader`` can stand in for a layer that a job only reads. New tables get
+    ``slices`` slices per day; a write costs about as much as the slices that it touches.
     """
 
     spark: SparkSession
@@ -20,6 +21,7 @@ class Lake:
     bronze: Table
     silver: Table
     gold: Table
+    slices: int = DEFAULT_SLICES
 
     @classmethod
     def at(
@@ -29,6 +31,7 @@ class Lake:
         bronze: str = "bronze",
         silver: str = "silver",
         gold: str = "gold",
+        slices: int = DEFAULT_SLICES,
     ) -> "Lake":
         """Locate a lake. Each layer is a folder name under ``root``, or a full path of its own."""
         if not root:
@@ -36,13 +39,15 @@ class Lake:
         root = str(root).rstrip("/")
 
         def locate(name: str, spec: TableSpec) -> Table:
-            return Table(spark, f"{root}/{name}" if name and "/" not in name else name, spec)
+            location = f"{root}/{name}" if name and "/" not in name else name
+            return Table(spark, location, spec, slices)
 
-        return cls(spark, root, locate(bronze, BRONZE), locate(silver, SILVER), locate(gold, GOLD))
+        layers = locate(bronze, BRONZE), locate(silver, SILVER), locate(gold, GOLD)
+        return cls(spark, root, *layers, slices)
 
     def table(self, spec: TableSpec) -> Table:
         """One of the side tables under the root."""
-        return Table(self.spark, f"{self.root}/{spec.name}", spec)
+        return Table(self.spark, f"{self.root}/{spec.name}", spec, self.slices)
 
     def create_layers(self) -> None:
         """Create those of the three layer tables that are missing."""

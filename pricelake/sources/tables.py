@@ -1,18 +1,22 @@
 """Keyed, partitioned Parquet tables with repeatable upserts."""
 
-from collections.abc import Iterable, Sequence
+import json
+from collections import Counter, defaultdict
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 from functools import reduce
-from operator import and_
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake import files
 from pricelake.operators.ranking import last_version
-from pricelake.runtime import broadcast_if_small, configure, total_bytes
+from pricelake.runtime import broadcast_if_small, configure, materialize, total_bytes
 from pricelake.schemas import TableSpec, ddl
 
+DEFAULT_SLICES = 24
+
 Partition = date | int
 
 
@@ -47,19 +51,38 @@ class TableReader:
         return F.expr(self.spec.partition_rule or self.spec.partition)
 
 
+class _Batch(NamedTuple):
+    """Checked rows for a table, with what one pass over them has found."""
+
+    rows: DataFrame
+    counts: dict[Partition, int]
+    key_bytes: int
+    # The folders that the rows fall into, each with whether it gets more than withdrawals.
+    folders: dict[str, bool]
+
+
 class Table(TableReader):
-    """A folder of Parquet files with one subfolder per partition and one row per key.
+    """Parquet files with one row per key, in a folder for each partition or slice of a partition.
 
-    A write creates the table if it is missing, and reads and replaces only the partitions that its
+    A write creates the table if it is missing, and reads and replaces only the folders that its
     rows fall into. New files are staged and swapped in after every task has succeeded, so lost
     executors and failed jobs leave the table as it was. If the application is killed during the
-    swap, the next writer finishes it. A table takes one writer at a time.
+    swap, ``read`` sees the whole write and the next writer finishes it. A table takes one writer at
+    a time.
+
+    ``slices`` is the number of slices per day, or of buckets if the table has no days. A table
+    keeps the number that it was created with.
     """
 
-    def __init__(self, spark: SparkSession, location: str, spec: TableSpec):
+    def __init__(
+        self, spark: SparkSession, location: str, spec: TableSpec, slices: int = DEFAULT_SLICES
+    ):
         super().__init__(spark, location, spec)
         if set(self.location) & set("*?[]{}\\"):
             raise ValueError(f"{location} would be read as a pattern, so it cannot hold a table")
+        if slices < 1:
+            raise ValueError(f"a table needs at least one slice, not {slices}")
+        self.slices = slices
 
     def create(self) -> None:
         """Get ready to write: create the table if it is missing, or finish an interrupted write.
@@ -67,38 +90,41 @@ class Table(TableReader):
         A folder with any other content is an error.
         """
         spark = self.spark
-        if files.exists(spark, self._schema_file) or files.matching(spark, f"{self.location}/*"):
-            self._check_schema()
-            self._finish_interrupted_swap()
+        if files.exists(spark, self._layout_file) or files.matching(spark, f"{self.location}/*"):
+            self._load_layout()
+            self._finish_interrupted_writes()
         else:
-            files.write_text(spark, self._schema_file, ddl(self.spec.stored_columns))
+            layout = {"schema": ddl(self.spec.stored_columns), "slices": self.slices}
+            files.write_text(spark, self._layout_file, json.dumps(layout))
 
     def register(self, name: str) -> None:
         """Offer the table to Spark SQL under ``name``. Call again to pick up new partitions."""
         self.create()
-        location = self.location.replace("'", "\\'")
+        location, folders = self.location.replace("'", "\\'"), ", ".join(self.spec.folder_columns)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({ddl(self.spec.stored_columns)})"
-            f" USING parquet PARTITIONED BY ({self.spec.partition}) LOCATION '{location}'",
+            f" USING parquet PARTITIONED BY ({folders}) LOCATION '{location}'",
             {"name": name},
         )
         self.spark.catalog.recoverPartitions(name)
 
     def partitions(self) -> list[Partition]:
         """List the stored partitions in ascending order."""
-        return self._stored("*")
+        parse = date.fromisoformat if self.spec.partition_type == "date" else int
+        folders = self._locate([f"{self.spec.partition}=*"])
+        return sorted(parse(folder.rpartition("=")[2]) for folder in folders)
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """Read the given partitions, or all. The files of the others are not even listed."""
-        spec = self.spec
-        pattern = "*" if partitions is None else "{" + ",".join(map(str, set(partitions))) + "}"
-        folders = [f"{self.location}/{spec.partition}={value}" for value in self._stored(pattern)]
-        rows = self._scan(self.location, folders)
-        filled = next(name for name in spec.never_null if name != spec.partition)
-        return rows.where(f"{filled} is not null").selectExpr(*spec.columns)
+        wanted = {"*"} if partitions is None else set(partitions)
+        patterns = [self._folder({self.spec.partition: value}) for value in wanted]
+        return self._scan(self._locate(patterns)).selectExpr(*self.spec.columns)
+
+    def partition_value(self) -> Column:
+        return F.expr((self.spec.partition_rule or self.spec.partition).format(slices=self.slices))
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the partitions that they fall into."""
+        """Make ``rows`` the whole content of the partitions, or slices, that they fall into."""
         self.create()
         self._write(self._with_stored_columns(rows))
 
@@ -111,110 +137,153 @@ class Table(TableReader):
         Rows that meet the ``withdrawn`` condition only take their key out of the table.
         ``rows`` is read more than once, so materialize it if it is costly.
         """
-        batch = self._with_stored_columns(rows)
-        counts, key_bytes = self._inspect(batch, withdrawn)
-        if not counts:
-            return counts
-        stored = self._with_stored_columns(self.read(counts))
-        keys = batch.selectExpr(*[f"{name} as new_{name}" for name in self.spec.key])
-        if last_by:
-            batch, keys = last_version(batch, self.spec.key, last_by), keys.distinct()
-        same_key = reduce(and_, map(self._matches, self.spec.key))
-        kept = stored.join(broadcast_if_small(keys, key_bytes), same_key, "left_anti")
-        if withdrawn is not None:
-            # Spark replaces a partition only if it gets a row, and withdrawals can empty one.
-            # Such a partition gets a row of nulls, which ``read`` leaves out.
-            fillers = batch.where(withdrawn).select(self.spec.partition).distinct()
-            batch = batch.where(~withdrawn).unionByName(fillers, allowMissingColumns=True)
-        self._write(kept.unionByName(batch, allowMissingColumns=True))
-        return counts
+        withdrawn = F.lit(False) if withdrawn is None else withdrawn
+        batch = self._inspect(rows, withdrawn)
+        if not batch.counts:
+            return {}
+        stored = self._locate(batch.folders)
+        kept = self._join_keys(self._scan(stored), batch, "left_anti", repeated=bool(last_by))
+        emptied = {folder for folder in stored if not batch.folders[folder]}
+        if emptied:
+            still_filled = kept.select(*self.spec.folder_columns).distinct().collect()
+            emptied.difference_update(map(self._folder_of, still_filled))
+
+        new = last_version(batch.rows, self.spec.key, last_by) if last_by else batch.rows
+        self._write(kept.unionByName(new.where(~withdrawn), allowMissingColumns=True))
+        # A partitioned write replaces only the folders that get a row.
+        for folder in emptied:
+            no_rows = self._scan({}).drop(*self.spec.folder_columns)
+            no_rows.write.mode("overwrite").parquet(f"{self.location}/{folder}")
+        return batch.counts
 
     def merge(self, rows: DataFrame, newest_by: Sequence[str]) -> dict[Partition, int]:
-        """Like ``upsert``, but keep the row with the highest ``newest_by``, stored or new.
+        """Like ``upsert``, but a stored row gives way only to one with a higher ``newest_by``.
 
-        The outcome is the same in whatever order and however often rows arrive.
+        The outcome is the same in whatever order and however often rows arrive. It is decided on
+        the stored keys and versions alone, and folders in which nothing changes keep their files.
         """
-        batch = self._with_stored_columns(rows)
-        counts, _ = self._inspect(batch)
-        if counts:
-            stored = self._with_stored_columns(self.read(counts))
-            candidates = stored.unionByName(batch, allowMissingColumns=True)
-            self._write(last_version(candidates, self.spec.key, newest_by))
-        return counts
+        batch = self._inspect(rows, F.lit(False))
+        newest = last_version(batch.rows, self.spec.key, newest_by)
+        if stored := self._locate(batch.folders):
+            version = F.struct(*[name for name in newest_by if name in self.spec.columns])
+            contested = self._join_keys(self._scan(stored), batch, "left_semi", repeated=True)
+            rivals = contested.select(*self._other_keys(), version.alias("other_version"))
+            is_outdated = self._same_key() & (F.col("other_version") >= version)
+            self.upsert(materialize(newest.join(rivals, is_outdated, "left_anti")))
+        elif batch.counts:
+            self._write(newest)
+        return batch.counts
 
     @property
-    def _schema_file(self) -> str:
-        return f"{self.location}/_schema.ddl"
+    def _layout_file(self) -> str:
+        return f"{self.location}/_layout.json"
 
-    def _stored(self, pattern: str) -> list[Partition]:
-        self._check_schema()
-        folders = files.matching(self.spark, f"{self.location}/{self.spec.partition}={pattern}")
-        parse = date.fromisoformat if self.spec.partition_type == "date" else int
-        return sorted(parse(folder.rpartition("=")[2]) for folder in folders)
-
-    def _finish_interrupted_swap(self) -> None:
-        """Write the partitions that a killed application had staged in full but not swapped in."""
-        spark = self.spark
-        for complete in files.matching(spark, f"{self.location}/.spark-staging-*/_SUCCESS"):
-            staging = complete.removesuffix("/_SUCCESS")
-            waiting = files.matching(spark, f"{staging}/{self.spec.partition}=*")
-            if waiting and not files.exists(spark, f"{staging}/_FINISHED"):
-                self._write(self._scan(staging, waiting))
-                files.write_text(spark, f"{staging}/_FINISHED", "")
-
-    def _scan(self, root: str, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(ddl(self.spec.stored_columns)).option("basePath", root)
-        # With the limit, the planner knows that there are no rows and drops the joins on them.
-        return reader.parquet(*folders) if folders else reader.parquet().limit(0)
-
-    def _check_schema(self) -> None:
-        if not files.exists(self.spark, self._schema_file):
+    def _load_layout(self) -> None:
+        if not files.exists(self.spark, self._layout_file):
             raise FileNotFoundError(f"there is no {self.spec.name} table at {self.location}")
-        schema = files.read_text(self.spark, self._schema_file)
-        if schema != ddl(self.spec.stored_columns):
+        layout = json.loads(files.read_text(self.spark, self._layout_file))
+        if (schema := layout["schema"]) != ddl(self.spec.stored_columns):
             raise ValueError(f"{self.location} is not a {self.spec.name} table; it has {schema}")
+        self.slices = layout["slices"]
+
+    def _folder(self, values: dict) -> str:
+        """The path of a folder within the table, with a wildcard for each absent value."""
+        return "/".join(f"{name}={values.get(name, '*')}" for name in self.spec.folder_columns)
+
+    def _folder_of(self, row: Row) -> str:
+        return self._folder(row.asDict())
+
+    def _matching(self, root: str, patterns: Collection[str]) -> dict[str, str]:
+        if not patterns:
+            return {}
+        found = files.matching(self.spark, f"{root}/{{{','.join(patterns)}}}")
+        return {path[path.rindex(f"{self.spec.partition}=") :]: root for path in found}
+
+    def _locate(self, patterns: Collection[str]) -> dict[str, str]:
+        """The folders that match, each with the root under which its current files lie."""
+        self._load_layout()
+        located = {}
+        for root in [self.location, *self._interrupted_writes()]:
+            located |= self._matching(root, patterns)
+        return located
+
+    def _interrupted_writes(self) -> list[str]:
+        """The writes that a killed application had staged in full, but not finished swapping in."""
+        complete = files.matching(self.spark, f"{self.location}/.spark-staging-*/_SUCCESS")
+        roots = [marker.removesuffix("/_SUCCESS") for marker in complete]
+        return [root for root in roots if not files.exists(self.spark, f"{root}/_FINISHED")]
+
+    def _finish_interrupted_writes(self) -> None:
+        for root in self._interrupted_writes():
+            self._write(self._scan(self._matching(root, [self._folder({})])))
+            files.write_text(self.spark, f"{root}/_FINISHED", "")
+
+    def _scan(self, located: dict[str, str]) -> DataFrame:
+        schema, by_root = ddl(self.spec.stored_columns), defaultdict(list)
+        for folder, root in located.items():
+            by_root[root].append(f"{root}/{folder}")
+        scans = [
+            self.spark.read.schema(schema).option("basePath", root).parquet(*paths)
+            for root, paths in by_root.items()
+        ]
+        # With the limit, the planner knows that there are no rows and drops the joins on them.
+        return reduce(DataFrame.union, scans or [self.spark.read.schema(schema).parquet().limit(0)])
+
+    def _other_keys(self) -> list[Column]:
+        return [F.expr(f"{name} as other_{name}") for name in self.spec.key]
+
+    def _same_key(self) -> Column:
+        equals = {name: "<=>" if name in self.spec.optional else "=" for name in self.spec.key}
+        return F.expr(" and ".join(f"{name} {sign} other_{name}" for name, sign in equals.items()))
 
-    def _matches(self, name: str) -> Column:
-        return F.expr(f"{name} {'<=>' if name in self.spec.optional else '='} new_{name}")
+    def _join_keys(self, stored: DataFrame, batch: _Batch, how: str, repeated: bool) -> DataFrame:
+        keys = batch.rows.select(*self._other_keys())
+        keys = broadcast_if_small(keys.distinct() if repeated else keys, batch.key_bytes)
+        return stored.join(keys, self._same_key(), how)
 
     def _with_stored_columns(self, rows: DataFrame) -> DataFrame:
-        """Cast the table's columns, fill absent ones with null and derive the partition."""
+        """Cast the table's columns, fill absent ones with null and derive the folder."""
         spec, present = self.spec, rows.columns
         columns = [
             f"cast({name if name in present else 'null'} as {data_type}) as {name}"
             for name, data_type in spec.columns.items()
         ]
         others = [f"`{name}`" for name in present if name not in spec.columns]
-        return rows.selectExpr(*columns, *others).withColumn(spec.partition, self.partition_value())
+        folder = {spec.partition: self.partition_value()}
+        if spec.slice_rule:
+            folder["day_slice"] = F.expr(spec.slice_rule.format(slices=self.slices))
+        return rows.selectExpr(*columns, *others).withColumns(folder)
 
-    def _inspect(
-        self, batch: DataFrame, withdrawn: Column | None = None
-    ) -> tuple[dict[Partition, int], int]:
-        """In one pass, check a batch's constraints, count it by partition and size its keys."""
+    def _inspect(self, rows: DataFrame, withdrawn: Column) -> _Batch:
+        """In one pass, check a batch's constraints, count it by folder and size its keys."""
         self.create()
-        spec = self.spec
+        spec, rows = self.spec, self._with_stored_columns(rows)
         rule = " and ".join(spec.constraints)
-        is_fit = F.expr(rule) if withdrawn is None else F.expr(rule) | withdrawn
         summary = (
-            batch.groupBy(spec.partition)
+            rows.groupBy(*spec.folder_columns)
             .agg(
                 F.count("*").alias("row_count"),
-                F.count_if(~is_fit).alias("unfit"),
-                total_bytes(batch, spec.key).alias("key_bytes"),
+                F.bool_or(~withdrawn).alias("gains"),
+                F.count_if(~(F.expr(rule) | withdrawn)).alias("unfit"),
+                total_bytes(rows, spec.key).alias("key_bytes"),
             )
             .collect()
         )
         if unfit := sum(row.unfit for row in summary):
             raise ConstraintError(f"{unfit} rows for the {spec.name} table break: {rule}")
-        return {row[0]: row.row_count for row in summary}, sum(row.key_bytes for row in summary)
+        counts = Counter()
+        for row in summary:
+            counts[row[0]] += row.row_count
+        folders = {self._folder_of(row): row.gains for row in summary}
+        return _Batch(rows, dict(counts), sum(row.key_bytes for row in summary), folders)
 
     def _write(self, rows: DataFrame) -> None:
-        # Rebalancing gathers small partitions into one file and spreads large ones over tasks.
+        # Rebalancing gathers small folders into one file and spreads large ones over tasks.
         (
             rows.selectExpr(*self.spec.stored_columns)
-            .hint("rebalance", self.spec.partition)
+            .hint("rebalance", *self.spec.folder_columns)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.spec.partition)
+            .partitionBy(*self.spec.folder_columns)
             .parquet(self.location)
         )

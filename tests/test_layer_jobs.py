@@ -8,6 +8,7 @@ import pytest
 from pricelake.days import date_range
 from pricelake.operators.responses import RetryPolicy
 from pricelake.plans import bronze, gold, layers, silver
+from pricelake.queries import storage
 from pricelake.schemas import INGEST_LOG, QUARANTINE, REJECTED_DELIVERIES, REJECTED_UPDATES
 from pricelake.sources.tables import ConstraintError
 from tests.support import (
@@ -26,6 +27,7 @@ from tests.support import (
     stop_before_writing,
     update,
     values,
+    write_dataset,
 )
 
 
@@ -270,3 +272,10 @@ def test_a_strict_batch_with_a_bad_update_writes_nothing(spark, lake):
     assert data_files(lake.root) == set()
     silver.upsert_silver(lake, frame(spark, "price_updates", [good]), strict=True)
     assert lake.silver.read().count() == 1
+
+
+def test_dates_without_prices_are_reported_as_empty_and_never_written(spark, tmp_path):
+    tables = {"source_catalog": [source("north")], "bronze_payloads": [payload("north", "{}")]}
+    with stop_before_writing("silver"):
+        outcomes = storage.skip_empty_batch(spark, write_dataset(tmp_path, **tables))
+    assert values(outcomes) == [(day(1), "empty", 0), (day(2), "empty", 0)]

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from pricelake.models import forecasts, regimes, risk
+from pricelake.models.reports import MODEL_QUALITY
 from pricelake.queries import learning
 from pricelake.schemas import QUOTE_KEY, SERIES, SERIES_DAY
 from tests import brute_force, odd_dataset
@@ -27,9 +28,14 @@ from tests.support import (
 )
 
 
-def test_bad_quotes_are_told_from_good_ones_on_held_out_days(spark, sample_dir):
+def stored_quality(lake, model: str) -> dict:
+    rows = lake.table(MODEL_QUALITY).read().where(f"model = '{model}'")
+    return dict(values(rows, "measure", "value"))
+
+
+def test_bad_quotes_are_told_from_good_ones_on_held_out_days(spark, sample_dir, lake):
     tables = read_dataset(sample_dir)
-    scored = dicts(learning.classify_bad_quotes(spark, sample_dir))
+    scored = dicts(learning.classify_bad_quotes(spark, sample_dir, lake))
     keys = sorted(pick(row, QUOTE_KEY) for row in tables["silver_prices"])
     assert sorted(pick(row, QUOTE_KEY) for row in scored) == keys
     first_held_out = max(key[-1] for key in keys).date() - timedelta(7)
@@ -44,6 +50,10 @@ def test_bad_quotes_are_told_from_good_ones_on_held_out_days(spark, sample_dir):
     bad, good = (np.array([row["bad_score"] for row in held_out[label]]) for label in (True, False))
     assert min(len(bad), len(good)) >= 30
     assert (bad[:, None] > good).mean() >= 0.9
+    area = (1 + np.sign(bad[:, None] - good).mean()) / 2
+    assert stored_quality(lake, "bad_quotes") == pytest.approx(
+        {"bad": len(bad), "good": len(good), "area_under_roc": area}
+    )
 
 
 def test_held_out_verdicts_change_no_score(spark, tmp_path):
@@ -81,9 +91,9 @@ def consecutive_test_rows(rows, column):
     }
 
 
-def test_volatility_forecast_beats_repeating_the_day_before(spark, data_dir):
+def test_volatility_forecast_beats_repeating_the_day_before(spark, data_dir, lake):
     expected = consecutive_test_rows(read_dataset(data_dir)["gold_metrics"], "volatility_pct")
-    predicted = learning.forecast_volatility(spark, data_dir)
+    predicted = learning.forecast_volatility(spark, data_dir, lake)
     rows = dicts(predicted)
     assert {pick(r, SERIES_DAY): (r["actual_pct"], r["previous_pct"]) for r in rows} == expected
     assert all(0 <= row["forecast_pct"] < math.inf for row in rows)
@@ -91,15 +101,15 @@ def test_volatility_forecast_beats_repeating_the_day_before(spark, data_dir):
     error = statistics.fmean(abs(float(r["actual_pct"]) - r["forecast_pct"]) for r in rows)
     naive = statistics.fmean(abs(r["actual_pct"] - r["previous_pct"]) for r in rows)
     assert error <= 0.97 * naive
-    assert forecasts.volatility_errors(predicted) == pytest.approx(
+    assert stored_quality(lake, "volatility") == pytest.approx(
         {"rows": len(expected), "forecast_error": error, "repeating_error": naive}
     )
 
 
-def test_price_band_is_calibrated_and_narrow(spark, data_dir):
+def test_price_band_is_calibrated_and_narrow(spark, data_dir, lake):
     priced = [row for row in read_dataset(data_dir)["gold_metrics"] if (row["avg_price"] or 0) > 0]
     expected = consecutive_test_rows(priced, "avg_price")
-    bands = learning.forecast_price_band(spark, data_dir)
+    bands = learning.forecast_price_band(spark, data_dir, lake)
     rows = dicts(bands)
     assert {pick(r, SERIES_DAY): (r["avg_price"], r["previous_price"]) for r in rows} == expected
     assert all(0 < row["lower_price"] <= row["upper_price"] < math.inf for row in rows)
@@ -110,7 +120,7 @@ def test_price_band_is_calibrated_and_narrow(spark, data_dir):
     move = statistics.fmean(abs(math.log(r["avg_price"] / r["previous_price"])) for r in rows)
     assert 0.8 <= coverage <= 0.97
     assert width <= 6 * move
-    assert forecasts.band_quality(bands) == pytest.approx(
+    assert stored_quality(lake, "price_band") == pytest.approx(
         {"rows": len(expected), "coverage": coverage, "mean_width": width, "mean_move": move}
     )
 
@@ -220,6 +230,8 @@ def test_spells_cover_every_priced_day_once(spark, data_dir):
         for spell in sorted(spells, key=lambda row: row["spell_no"]):
             own, dates = dates[: spell["day_count"]], dates[spell["day_count"] :]
             assert (own[0], own[-1]) == (spell["start_date"], spell["end_date"])
+            before = spell["previous_regime"], spell["previous_direction"]
+            assert before != (spell["regime"], spell["direction"])
         assert not dates
 
 

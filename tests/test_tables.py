@@ -5,6 +5,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from pricelake import runtime
+from pricelake.plans.gold import build_gold_day
 from pricelake.schemas import BRONZE, GOLD
 from pricelake.sources.lake import Lake
 from pricelake.sources.tables import ConstraintError, Table
@@ -61,6 +62,22 @@ def test_withdrawals_can_empty_a_partition(spark, gold):
     gold.upsert(changes, withdrawn=F.isnull("avg_price"))
     assert averages(gold) == [STORED[0], (day(1), "fir", 7)]
 
+    gold.upsert(metrics(spark, metric(1, None, "elm"), metric(9, None)), withdrawn=F.lit(True))
+    gold.register("emptied_gold")
+    for rows in (gold.read(), spark.read.parquet(gold.location), spark.table("emptied_gold")):
+        assert values(rows, "metric_date", "coin_id", "avg_price") == [(day(1), "fir", 7)]
+
+
+def test_a_table_keeps_the_slices_that_it_was_created_with(spark, tmp_path):
+    for slices, price in [(4, 1), (24, 2)]:
+        silver = Lake.at(spark, str(tmp_path), slices=slices).silver
+        silver.upsert(frame(spark, "silver_prices", [quote(price, at(1, h)) for h in (0, 5, 23.9)]))
+    assert values(silver.read(), "price") == [(2,)] * 3
+    folders = {file.parent.name for file in data_files(silver.location)}
+    assert folders == {"day_slice=0", "day_slice=3"}
+    silver.register("sliced_silver")
+    assert spark.table("sliced_silver").count() == 3
+
 
 def test_an_empty_batch_writes_nothing(spark, gold):
     before = data_files(gold.location)
@@ -87,17 +104,29 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(gold):
     assert averages(gold) == STORED
 
 
-def test_the_next_writer_finishes_a_swap_that_was_cut_off_but_only_once(spark, gold):
+def test_a_swap_that_was_cut_off_is_read_in_full_and_finished_once(spark, gold):
     # What a killed application leaves: one write staged in full, and one that was not.
     for name, average in [("complete", 8), ("partial", 9)]:
-        writer = metrics(spark, metric(2, average)).write.partitionBy("metric_date")
+        staged = metrics(spark, metric(2, average), metric(3, average))
+        writer = staged.write.partitionBy("metric_date")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", name == "complete")
         writer.parquet(f"{gold.location}/.spark-staging-{name}")
+    assert gold.partitions() == [day(1), day(2), day(3)]
+    assert averages(gold) == [*STORED[:2], (day(2), "oak", 8), (day(3), "oak", 8)]
     for coin in ("ash", "fir"):
         gold.upsert(metrics(spark, metric(2, 5, coin)))
     assert [row[1:] for row in averages(gold, [day(2)])] == [("ash", 5), ("fir", 5), ("oak", 8)]
 
 
+def test_gold_sees_a_silver_day_that_is_staged_but_not_swapped_in(spark, lake):
+    lake.create_layers()
+    quotes = frame(spark, "silver_prices", [quote(5, at(1))])
+    staged = quotes.selectExpr("*", "date(source_timestamp) as source_date", "12 as day_slice")
+    writer = staged.write.partitionBy("source_date", "day_slice")
+    writer.parquet(f"{lake.silver.location}/.spark-staging-killed")
+    assert build_gold_day(lake, day(1)).accepted == 1
+
+
 def test_reading_some_days_lists_only_their_files(gold):
     files = gold.read([day(2), day(9)]).inputFiles()
     assert {Path(file).parent.name for file in files} == {"metric_date=2024-03-02"}
