@@ -1,19 +1,17 @@
 """Alerts on prices that jump from one quote of a source to the next.
 
 A *feed* is one source's quotes for one series. Every quote is stored with a link to the one before
-it in its feed, and the newest quote of each feed is kept apart. A batch therefore reads no day
-before its own earliest quote, however far back a predecessor lies.
+it in its feed, and the newest quote of each feed, its *head*, is kept apart. Quotes that come after
+the head need nothing else. Only a feed with late quotes reads stored ones, and sorts just those
+whose links its new quotes can cut.
 """
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.days import day_of, days_in
 from pricelake.functions.prices import percent_change
 from pricelake.operators.groups import Groups, per_group
-from pricelake.runtime import materialize
+from pricelake.runtime import broadcast_if_small, materialize
 from pricelake.schemas import FEED, PRICE, QUOTE_COLUMNS, QUOTE_KEY, TableSpec
 from pricelake.sources.lake import Lake
 from pricelake.sources.tables import Table
@@ -41,11 +39,8 @@ def stream_price_jumps(lake: Lake, quotes: DataFrame, every: str | None = None)
         table.create()
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        days = days_in(batch, "source_timestamp")
-        if not days:
-            return
-        newest = materialize(_newest(batch))
-        changed = materialize(_new_links(batch, newest.select(*FEED), days[0], linked, heads))
+        feeds = materialize(_feeds_of(batch, heads))
+        changed = materialize(_new_links(_timeline(batch, feeds, linked)))
         is_jump = _jumps_from("previous_price")
         news = changed.where(is_jump | _jumps_from("old_link.price")).withColumn(
             "jump_pct", percent_change("price", "previous_price")
@@ -53,47 +48,60 @@ def stream_price_jumps(lake: Lake, quotes: DataFrame, every: str | None = None)
         # In this order, a batch that is replayed after a stop finds what is still left to write.
         alerts.upsert(news, withdrawn=~is_jump)
         linked.upsert(changed)
-        heads.merge(newest, ["source_timestamp"])
+        advanced = feeds.where("head is null or head.source_timestamp < until")
+        heads.upsert(advanced.selectExpr(*FEED, "until as source_timestamp", "last_price as price"))
 
     run_stream(lake, "price_jumps", quotes.where("price > 0").select(*_QUOTE), apply_batch, every)
     return alerts
 
 
-def _newest(quotes: DataFrame) -> DataFrame:
-    return quotes.groupBy(*FEED).agg(
-        F.max("source_timestamp").alias("source_timestamp"),
-        F.max_by("price", "source_timestamp").alias("price"),
+def _feeds_of(batch: DataFrame, heads: Table) -> DataFrame:
+    """Each feed of a batch, with the times of its first and last new quote and its stored head."""
+    arrived = batch.groupBy(*FEED).agg(
+        F.min("source_timestamp").alias("since"),
+        F.max("source_timestamp").alias("until"),
+        F.max_by("price", "source_timestamp").alias("last_price"),
     )
+    stored = heads.read().select(*FEED, F.struct("source_timestamp", "price").alias("head"))
+    return arrived.join(stored, list(FEED), "left")
 
 
 def _jumps_from(previous: str) -> Column:
     return F.expr(f"abs(price - {previous}) * 100 > {previous} * {JUMP_PERCENT}")
 
 
-def _new_links(
-    batch: DataFrame, feeds: DataFrame, first_day: date, linked: Table, heads: Table
-) -> DataFrame:
-    """The quotes that are new or have a new predecessor, with their ``old_link`` if stored."""
-    feed = list(FEED)
-    later_days = [day for day in linked.partitions() if day >= first_day]
-    old_link = "struct(previous_at as source_timestamp, previous_price as price) as old_link"
-    stored = linked.read(later_days).join(feeds, feed, "left_semi").selectExpr(*_QUOTE, old_link)
-    lead_ins = (
-        heads.read()
-        .join(feeds, feed, "left_semi")
-        .unionByName(stored.select(*feed, "old_link.*"))
-        .where(day_of() < first_day)
+def _timeline(batch: DataFrame, feeds: DataFrame, linked: Table) -> DataFrame:
+    """The new quotes, the stored ones that they may come before, and a ``lead_in`` to each feed."""
+    late = feeds.where("head.source_timestamp >= since").select(*FEED, "since", "until")
+    first_day = late.selectExpr("date(min(since))").first()[0]
+    days = [day for day in linked.partitions() if day >= first_day] if first_day else []
+    nearby = (
+        linked.read(days)
+        .join(broadcast_if_small(late), list(FEED))
+        .where("source_timestamp >= since and (previous_at is null or previous_at < until)")
+        .selectExpr("*", "struct(previous_at source_timestamp, previous_price price) as old_link")
+    )
+    lead_ins = nearby.where("previous_at < since").select(*FEED, "old_link.*").unionByName(
+        feeds.where("head.source_timestamp < since").select(*FEED, "head.*")
+    )
+    stored = nearby.select(*_QUOTE, "old_link")
+    return (
+        batch.join(stored, list(QUOTE_KEY), "left_anti")
+        .unionByName(stored, allowMissingColumns=True)
+        .unionByName(lead_ins.withColumn("lead_in", F.lit(True)), allowMissingColumns=True)
     )
-    arrived = batch.join(stored, list(QUOTE_KEY), "left_anti")
-    timeline = stored.unionByName(arrived.unionByName(lead_ins), allowMissingColumns=True)
+
+
+def _new_links(timeline: DataFrame) -> DataFrame:
+    """The quotes that are new or have a new predecessor, with their ``old_link`` if stored."""
 
     def link(part: DataFrame, groups: Groups) -> DataFrame:
         ticks = part.withColumn("tick", F.struct("source_timestamp", "price"))
         return groups.with_preceding(ticks, ["source_timestamp"], latest={"link": "tick"})
 
     return (
-        per_group(timeline, feed, link)
-        .where((day_of() >= first_day) & F.expr("old_link is null or old_link != link"))
+        per_group(timeline, FEED, link)
+        .where("lead_in is null and (old_link is null or old_link != link)")
         .selectExpr(
             *_QUOTE,
             "link.source_timestamp as previous_at",

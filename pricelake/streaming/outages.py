@@ -1,8 +1,9 @@
 """Each source's outages, from the stream of its HTTP attempts.
 
-A *span* is a run of consecutive attempts that were all down or all up. The attempts of a day are
-reduced to spans whenever that day gets new ones, and outages are joined up from the spans. So a
-late attempt costs one day of the log, not its whole history.
+A *span* is a run of consecutive attempts of one day that were all down or all up. Every span is
+stored with the state in which its source was just ``before`` it: the number of outages so far, and
+the failures that ran up to it. The state after a source's last span is its *head*. So a batch takes
+each of its sources up from the first day on which it has attempts, and reads nothing earlier.
 """
 
 from pyspark.sql import DataFrame
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 
 from pricelake.days import day_of
 from pricelake.operators.groups import Groups, per_group
+from pricelake.operators.ranking import first_row
 from pricelake.operators.responses import FIRST_ERROR_STATUS
-from pricelake.runtime import key_lookup, materialize
-from pricelake.schemas import ATTEMPT_COLUMNS, ATTEMPT_KEY, TableSpec
+from pricelake.runtime import broadcast_if_small, checkpoint, key_lookup, materialize
+from pricelake.schemas import ATTEMPT_COLUMNS, ATTEMPT_KEY, TableSpec, hash_rule
 from pricelake.sources.lake import Lake
 from pricelake.sources.tables import Table
 from pricelake.streaming.runner import run_stream
@@ -20,6 +22,10 @@ from pricelake.streaming.runner import run_stream
 MIN_FAILURES = 2
 
 _SOURCE_DAY = ("source_name", "received_date")
+_STATE = "struct<outages:bigint,first_at:timestamp_ntz,last_at:timestamp_ntz,failures:bigint>"
+
+# A source's timeline is the state that it starts from, its spans, and an end that gets its head.
+_LEAD_IN, _SPAN, _END = range(3)
 
 ATTEMPT_STATES = TableSpec.by_day_of(
     "received_at",
@@ -41,9 +47,14 @@ DAILY_SPANS = TableSpec(
         "first_at": "timestamp_ntz",
         "last_at": "timestamp_ntz",
         "attempt_count": "bigint",
+        "before": _STATE,
     },
     key=(*_SOURCE_DAY, "span_no"),
     partition="received_date",
+    slice_rule=hash_rule("source_name"),
+)
+SOURCE_HEADS = TableSpec.by_hash_of(
+    ("source_name",), "source_heads", {"source_name": "string", "before": _STATE}, ("source_name",)
 )
 OUTAGES = TableSpec.by_hash_of(
     ("source_name",),
@@ -65,25 +76,23 @@ def stream_source_outages(lake: Lake, attempts: DataFrame, every: str | None = N
 
     Late attempts can extend, split or dissolve outages, which are then numbered anew.
     """
-    states, spans, outages = (lake.table(spec) for spec in (ATTEMPT_STATES, DAILY_SPANS, OUTAGES))
-    outages.create()
+    tables = [lake.table(spec) for spec in (ATTEMPT_STATES, DAILY_SPANS, SOURCE_HEADS, OUTAGES)]
+    states, spans, heads, outages = tables
+    for table in tables:
+        table.create()
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         days = states.upsert(batch, last_by=["attempt"])
-        logged = states.read(days).withColumn("received_date", day_of("received_at"))
-        spans.replace_partitions(per_group(logged, _SOURCE_DAY, _spans))
-
-        sources = key_lookup(batch, ["source_name"])
-        history = spans.read().join(sources, "source_name", "left_semi")
-        current = materialize(per_group(history, ["source_name"], _outages))
-        dissolved = (
-            outages.read()
-            .select(*OUTAGES.key)
-            .join(sources, "source_name", "left_semi")
-            .join(current, list(OUTAGES.key), "left_anti")
-        )
-        changes = current.unionByName(dissolved, allowMissingColumns=True)
-        outages.upsert(changes, withdrawn=F.isnull("started_at"))
+        if not days:
+            return
+        later_spans = spans.read(day for day in spans.partitions() if day >= min(days))
+        timeline = materialize(_timeline(batch, states.read(days), later_spans, heads.read()))
+        traced = materialize(per_group(timeline, ["source_name"], _with_states))
+        ends = traced.where(F.col("part") == _END)
+        # In this order, a batch that is replayed after a stop starts from the same states.
+        outages.upsert(_outage_changes(traced, ends, outages.read()), withdrawn=F.col("dissolved"))
+        spans.upsert(traced.where(F.col("part") == _SPAN))
+        heads.upsert(ends)
 
     is_down = F.expr(f"coalesce(http_status >= {FIRST_ERROR_STATUS}, true)")
     slim = attempts.withColumn("is_down", is_down).select(*ATTEMPT_STATES.columns)
@@ -91,6 +100,34 @@ def stream_source_outages(lake: Lake, attempts: DataFrame, every: str | None = N
     return outages
 
 
+def _timeline(batch: DataFrame, logged: DataFrame, spans: DataFrame, heads: DataFrame) -> DataFrame:
+    """Each source's spans from its first day in the batch on, between a lead-in and an end."""
+    day = day_of("received_at").alias("received_date")
+    touched = key_lookup(batch.select("source_name", day), _SOURCE_DAY)
+    sources = checkpoint(batch.groupBy("source_name").agg(F.min(day).alias("since")))
+    stored = spans.join(broadcast_if_small(sources), "source_name").where("received_date >= since")
+    attempts = logged.select("*", day).join(touched, list(_SOURCE_DAY), "left_semi")
+    current = per_group(attempts, _SOURCE_DAY, _spans).unionByName(
+        stored.join(touched, list(_SOURCE_DAY), "left_anti").drop("before", "since")
+    )
+
+    # No attempt lies between the start of the first day and the first stored span from there on.
+    known = stored.unionByName(sources.join(heads, "source_name", "left"), allowMissingColumns=True)
+    starts = first_row(known, ["source_name"], [F.asc_nulls_last("received_date"), "span_no"])
+    lead_ins = starts.selectExpr(
+        "source_name",
+        f"{_LEAD_IN} as part",
+        "coalesce(before.failures > 0, false) as is_down",
+        "before.first_at",
+        "before.last_at",
+        "before.failures as attempt_count",
+        "before.outages as carried_outages",
+    )
+    ends = sources.selectExpr("source_name", f"{_END} as part", "false as is_down")
+    framing = lead_ins.unionByName(ends, allowMissingColumns=True)
+    return current.withColumn("part", F.lit(_SPAN)).unionByName(framing, allowMissingColumns=True)
+
+
 def _spans(attempts: DataFrame, source_days: Groups) -> DataFrame:
     order = ["received_at", "logical_date", "ordinal", "attempt"]
     return (
@@ -104,19 +141,37 @@ def _spans(attempts: DataFrame, source_days: Groups) -> DataFrame:
     )
 
 
-def _outages(spans: DataFrame, sources: Groups) -> DataFrame:
-    # Runs alternate, so every run that is up is grouped with the run before it, which it ended.
-    episodes = (
-        sources.with_run_number(spans, ["received_date", "span_no"], "is_down")
-        .groupBy("source_name", F.expr("if(is_down, run, run - 1) as episode"))
-        .agg(
-            F.expr("min(first_at) filter (where is_down) as started_at"),
-            F.expr("max(last_at) filter (where is_down) as last_failure_at"),
-            F.expr("sum(attempt_count) filter (where is_down) as failure_count"),
-            F.expr("min(first_at) filter (where not is_down) as recovered_at"),
-        )
-        .where(F.col("failure_count") >= MIN_FAILURES)
-        .withColumn("one", F.lit(1))
+def _with_states(timeline: DataFrame, sources: Groups) -> DataFrame:
+    """Add the state ``before`` each span, and whether the span ``ends_outage``."""
+    order = ["part", "received_date", "span_no"]
+    spans = timeline.selectExpr(
+        "*", "if(is_down, attempt_count, 0) as failed", "struct(is_down, last_at) as span"
+    )
+    spans = sources.with_preceding(spans, order, {"failed_before": "failed"}, {"previous": "span"})
+    opens = "if(is_down and previous.is_down is not true, struct(first_at, failed_before), null)"
+    spans = spans.withColumn("opens", F.expr(opens))
+    spans = sources.with_preceding(spans, order, latest={"run": "opens"}).selectExpr(
+        "*",
+        "if(previous.is_down, failed_before - run.failed_before, 0) as failures",
+        f"not is_down and failures >= {MIN_FAILURES} as ends_outage",
+        "coalesce(carried_outages, int(ends_outage)) as ended",
+    )
+    state = "struct(outages, run.first_at, previous.last_at, failures) as before"
+    counted = sources.with_preceding(spans, order, sums={"outages": "ended"})
+    return counted.selectExpr(*timeline.columns, "ends_outage", state)
+
+
+def _outage_changes(traced: DataFrame, ends: DataFrame, stored: DataFrame) -> DataFrame:
+    """The outages that end in the timeline, and the stored ones beyond a source's new count."""
+    current = traced.where("ends_outage").selectExpr(
+        "source_name",
+        "before.outages + 1 as outage_no",
+        "before.first_at as started_at",
+        "before.last_at as last_failure_at",
+        "before.failures as failure_count",
+        "first_at as recovered_at",
+        "false as dissolved",
     )
-    numbered = sources.with_preceding(episodes, ["episode"], sums={"earlier": "one"})
-    return numbered.withColumn("outage_no", F.expr("int(earlier + 1)")).select(*OUTAGES.columns)
+    counts = ends.selectExpr("source_name", "before.outages + int(ends_outage) as outages")
+    dissolved = stored.join(counts, "source_name").where("outage_no > outages")
+    return current.unionByName(dissolved.selectExpr(*OUTAGES.columns, "true as dissolved"))

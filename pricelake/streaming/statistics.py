@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.days import day_of, shifted
+from pricelake.days import days_in, shifted
 from pricelake.functions.metrics import volatility_pct
-from pricelake.operators.daily_metrics import daily_price_stats
+from pricelake.operators.daily_metrics import daily_price_stats, with_metric_date
 from pricelake.operators.updates import accepted_updates
-from pricelake.runtime import materialize
+from pricelake.runtime import key_lookup, materialize
 from pricelake.schemas import (
     PERCENT,
     PRICE,
@@ -16,6 +16,7 @@ from pricelake.schemas import (
     SERIES,
     SERIES_DAY,
     TableSpec,
+    hash_rule,
 )
 from pricelake.sources.lake import Lake
 from pricelake.sources.tables import Table
@@ -40,13 +41,14 @@ DAILY_STATS = TableSpec(
     {"metric_date": "date", **_SERIES_COUNT, "avg_price": PRICE, **_RANGE},
     key=SERIES_DAY,
     partition="metric_date",
+    slice_rule=hash_rule(*SERIES),
 )
 PANES = TableSpec.by_day_of(
     "pane_start",
     # Rows carry micro-batch numbers, so the table belongs with the checkpoint that issues them.
     "_checkpoints/rolling_volatility/panes",
     {"pane_start": "timestamp_ntz", **_SERIES_COUNT, **_RANGE, "batch_id": "bigint"},
-    key=("pane_start", *SERIES, "batch_id"),
+    key=("pane_start", *SERIES),
 )
 ROLLING_VOLATILITY = TableSpec.by_day_of(
     "period_start",
@@ -59,7 +61,7 @@ ROLLING_VOLATILITY = TableSpec.by_day_of(
 def stream_latest_prices(lake: Lake, updates: DataFrame, every: str | None = None) -> Table:
     """Keep a board of each series' newest valid quote; the higher update wins a tie.
 
-    The stream's state is one row per series, and only the series that a batch has are written.
+    The stream's state is one row per series, and a batch rewrites only its series' buckets.
     """
     board = lake.table(PRICE_BOARD)
     board.create()
@@ -77,14 +79,16 @@ def stream_daily_stats(lake: Lake, updates: DataFrame, every: str | None = None)
     """Keep the daily count, average, low and high of each series over quotes as last corrected.
 
     A running minimum cannot take back a corrected price, so the current version of every quote is
-    kept, and the days that a batch touches are aggregated afresh.
+    kept, and each series is aggregated afresh on the days on which a batch has quotes for it.
     """
     quotes, stats = lake.table(CURRENT_QUOTES), lake.table(DAILY_STATS)
     stats.create()
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         days = quotes.merge(batch, ["update_id"])
-        stats.replace_partitions(daily_price_stats(quotes.read(days)))
+        touched = key_lookup(with_metric_date(batch), SERIES_DAY)
+        current = with_metric_date(quotes.read(days)).join(touched, list(SERIES_DAY), "left_semi")
+        stats.upsert(materialize(daily_price_stats(current)))
 
     run_stream(lake, "daily_stats", accepted_updates(updates), apply_batch, every)
     return stats
@@ -93,10 +97,11 @@ def stream_daily_stats(lake: Lake, updates: DataFrame, every: str | None = None)
 def stream_rolling_volatility(lake: Lake, quotes: DataFrame, every: str | None = None) -> Table:
     """Keep each series' low, high and volatility over 24-hour periods that start every six hours.
 
-    A batch is first reduced to six-hour panes. Periods are put together from four panes each, so
-    no quote is stored or shuffled four times.
+    A batch is added into one six-hour pane per series. Periods are put together from four panes
+    each, so no quote is stored or shuffled four times.
     """
     panes, periods = lake.table(PANES), lake.table(ROLLING_VOLATILITY)
+    panes.create()
     periods.create()
     pane_start = f"""timestampadd(
         hour,
@@ -108,25 +113,31 @@ def stream_rolling_volatility(lake: Lake, quotes: DataFrame, every: str | None =
         as_ranges = batch.selectExpr(
             pane_start, *SERIES, "1 as quote_count", "price as min_price", "price as max_price"
         )
-        new_panes = _combine(as_ranges, "pane_start").withColumn("batch_id", F.lit(batch_id))
-        pane_days = set(panes.upsert(materialize(new_panes)))
-
-        start_days = pane_days | shifted(pane_days, -1)
-        members = (
-            panes.read(start_days | shifted(start_days, 1))
-            .withColumn("step", F.expr(f"explode(sequence(0, {PANES_PER_PERIOD - 1}))"))
-            .selectExpr("*", f"timestampadd(hour, -{PANE_HOURS} * step, pane_start) period_start")
-            .where(day_of("period_start").isin(sorted(start_days)))
-        )
+        arrived = materialize(_combine(as_ranges, "pane_start"))
+        pane_days = set(days_in(arrived, "pane_start"))
+        stored = panes.read(pane_days).join(key_lookup(arrived, PANES.key), [*PANES.key], "semi")
+        grown = _combine(arrived.unionByName(stored.drop("batch_id")), "pane_start")
+        # A pane names the last batch added to it, so a replayed batch is not added again.
+        panes.merge(materialize(grown.withColumn("batch_id", F.lit(batch_id))), ["batch_id"])
+
+        key = list(ROLLING_VOLATILITY.key)
+        nearby = panes.read(pane_days | shifted(pane_days, -1) | shifted(pane_days, 1))
+        members = _in_periods(nearby).join(key_lookup(_in_periods(arrived), key), key, "semi")
         volatility = volatility_pct(F.col("min_price"), F.col("max_price"))
-        periods.replace_partitions(
-            _combine(members, "period_start").withColumn("volatility_pct", volatility)
-        )
+        changed = _combine(members, "period_start").withColumn("volatility_pct", volatility)
+        periods.upsert(materialize(changed))
 
     run_stream(lake, "rolling_volatility", quotes, apply_batch, every)
     return periods
 
 
+def _in_periods(panes: DataFrame) -> DataFrame:
+    """Repeat each pane with the ``period_start`` of every period that it is part of."""
+    stepped = panes.withColumn("step", F.expr(f"explode(sequence(0, {PANES_PER_PERIOD - 1}))"))
+    start = F.expr(f"timestampadd(hour, -{PANE_HOURS} * step, pane_start)")
+    return stepped.withColumn("period_start", start)
+
+
 def _combine(ranges: DataFrame, start: str) -> DataFrame:
     return ranges.groupBy(start, *SERIES).agg(
         F.sum("quote_count").alias("quote_count"),

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pricelake.operators.groups import per_group
 from pricelake.plans.layers import LAYERS
 from pricelake.queries import ingestion, streams
 from pricelake.schemas import PAYLOAD_COLUMNS, QUARANTINE, QUOTE_COLUMNS
@@ -30,6 +31,7 @@ from tests.support import (
     stated_result,
     stop_before_writing,
     values,
+    write_dataset,
 )
 
 
@@ -65,6 +67,8 @@ class Landing:
         (statistics.stream_rolling_volatility, "silver_prices", "rolling_volatility"),
         (jumps.stream_price_jumps, "silver_prices", "linked_quotes"),
         (jumps.stream_price_jumps, "silver_prices", "feed_heads"),
+        (outages.stream_source_outages, "api_responses", "daily_spans"),
+        (outages.stream_source_outages, "api_responses", "source_heads"),
         (outages.stream_source_outages, "api_responses", "outages"),
     ],
 )
@@ -108,6 +112,66 @@ def test_a_refresh_keeps_all_layers_current_and_then_rests(spark, odd_dir, tmp_p
     assert data_files(lake.root) == written
 
 
+def test_one_delivery_replaces_one_slice_and_its_replay_none(spark, lake, tmp_path):
+    names = ["north", "east", "south", "west"]
+    catalog = frame(spark, "source_catalog", [source(name) for name in names])
+    landing = Landing(spark, tmp_path, "landed_payloads")
+
+    def deliver(first_id, hours):
+        rows = [
+            delivery(first_id + h, names[h], {"oak": {"usd": first_id}}, extracted_at=at(1, h))
+            for h in hours
+        ]
+        layers.incremental_refresh(lake, catalog, landing.add(rows))
+        return [data_files(table.location) for table in (lake.bronze, lake.silver)]
+
+    filled, revised = deliver(10, range(4)), deliver(20, [2])
+    for before, after in zip(filled, revised):
+        assert len({file.parent for file in before}) > 2
+        assert len({file.parent for file in before ^ after}) == 1
+    assert deliver(20, [2]) == revised
+    assert values(lake.silver.read(), "price") == [(10,), (10,), (10,), (20,)]
+
+
+@pytest.mark.parametrize("module", [jumps, outages])
+def test_the_rows_sorted_for_an_on_time_batch_do_not_grow_with_history(
+    spark, lake, tmp_path, monkeypatch, module
+):
+    def arrivals(number):
+        if module is jumps:
+            return [quote(10**hour, at(number, hour)) for hour in range(3)]
+        return [
+            attempt("north", "", number, hour, status=status, received_at=at(number, hour))
+            for hour, status in enumerate([None, 200, 500])
+        ]
+
+    def counting(rows, *arguments):
+        sorted_rows[-1] += rows.count()
+        return per_group(rows, *arguments)
+
+    job = jumps.stream_price_jumps if module is jumps else outages.stream_source_outages
+    landing = Landing(spark, tmp_path, "silver_prices" if module is jumps else "api_responses")
+    monkeypatch.setattr(module, "per_group", counting)
+    sorted_rows, landed = [], []
+    for numbers in ([1], [2], range(3, 9), [9]):
+        rows = [row for number in numbers for row in arrivals(number)]
+        sorted_rows.append(0)
+        result = job(lake, landing.add(rows))
+        landed += rows
+    assert sorted_rows[3] == sorted_rows[1]
+    data_dir = write_dataset(tmp_path / "all", **{landing.table: landed})
+    assert_same_rows(dicts(result.read()), stated_result(job.__name__, data_dir))
+
+
+def test_a_series_has_one_pane_however_many_batches_fill_it(spark, lake, tmp_path):
+    landing = Landing(spark, tmp_path, "silver_prices")
+    for hour in range(3):
+        landing.add([quote(hour + 1, at(1, hour))])
+    periods = statistics.stream_rolling_volatility(lake, landing.stream)
+    assert values(lake.table(statistics.PANES).read(), "quote_count") == [(3,)]
+    assert values(periods.read(), "quote_count", "min_price", "max_price") == [(3, 1, 3)] * 4
+
+
 def test_a_refreshed_day_follows_when_a_later_batch_rebuilds_the_day_before(spark, lake, tmp_path):
     catalog = frame(spark, "source_catalog", [source("north")])
     lake.silver.upsert(frame(spark, "silver_prices", [quote(20, at(2)), quote(20, at(5))]))
