@@ -16,6 +16,11 @@ MIN_MOVING_DAYS = 30
 MISS_CHANCE = 0.001
 COINS_PER_BUCKET = 128
 COINS_PER_BLOCK = 2_048
+# Signatures are at least this long, so that they tell the angle of two coins well enough to screen.
+MIN_SIGNATURE_BITS = 512
+# A pair right at the threshold is screened out if its signatures differ by this many standard
+# deviations more than expected.
+SCREEN_DEVIATIONS = 4
 
 
 def link_coin_aliases(catalog: DataFrame) -> DataFrame:
@@ -45,31 +50,45 @@ def similar_coin_pairs(
 ) -> DataFrame:
     """The pairs of coins whose vectors of daily USD returns have a cosine of ``threshold`` or more.
 
-    Random hyperplanes sort the coins into buckets, once per band (Charikar, STOC 2002), and only
-    coins that share a bucket are compared. Their cosine is exact. A crowded bucket is not cut
-    short: it is split into blocks, and every two blocks meet in a task of their own.
+    Random hyperplanes give each coin a signature, whose bands sort the coins into buckets
+    (Charikar, STOC 2002). Only ids and signatures go there. Pairs with close signatures then get
+    their vectors and their exact cosine. A crowded bucket is not cut short: it is split into
+    blocks, and every two blocks meet in a task of their own.
     """
     moves = usd_returns(gold).where("log_return != 0")
     vectors = checkpoint(return_vectors(moves).where(F.size("vector") >= MIN_MOVING_DAYS))
     days = day_numbers(vectors)
     bits, bands = _signature_shape(vectors.count(), threshold)
+    width = 8 * math.ceil(max(bits * bands, MIN_SIGNATURE_BITS) / 8)
 
-    @F.arrow_udf("array<bigint>")
-    def signature(batch: pa.Array) -> pa.Array:
-        planes = np.random.default_rng(seed).standard_normal((len(days), bands * bits))
-        sides = (dense_matrix(batch, days) @ planes > 0).reshape(len(batch), bands, bits)
-        return pa.array(list(sides @ (1 << np.arange(bits))), pa.list_(pa.int64()))
+    @F.arrow_udf("signature binary, buckets array<bigint>")
+    def sign(batch: pa.Array) -> pa.Array:
+        planes = np.random.default_rng(seed).standard_normal((len(days), width))
+        sides = dense_matrix(batch, days) @ planes > 0
+        fields = list(map(bytes, np.packbits(sides, axis=1))), list(_buckets(sides, bits, bands))
+        return pa.StructArray.from_arrays(fields, ["signature", "buckets"])
 
-    def compare(key: tuple, tile: pa.Table) -> pa.Table:
+    def screen(key: tuple, tile: pa.Table) -> pa.Table:
         band, _, low_block, high_block = (part.as_py() for part in key)
-        return _close_pairs(tile, days, threshold, band, across_blocks=low_block != high_block)
+        return _likely_pairs(tile, threshold, bits, band, across_blocks=low_block != high_block)
 
-    signed = checkpoint(vectors.withColumn("signature", signature("vector")))
+    @F.arrow_udf("double")
+    def cosine(ones: pa.Array, others: pa.Array) -> pa.Array:
+        a, b = dense_matrix(ones, days), dense_matrix(others, days)
+        return pa.array(((a * b).sum(1) / np.sqrt((a * a).sum(1) * (b * b).sum(1))).clip(max=1))
+
+    signed = checkpoint(vectors.withColumn("signed", sign("vector")).select("coin_id", "signed.*"))
     return (
         _tiles(signed, block_size)
         .groupBy("band", "bucket", "low_block", "high_block")
-        .applyInArrow(compare, "one string, other string, similarity double")
-        .selectExpr("least(one, other) as coin_a", "greatest(one, other) as coin_b", "similarity")
+        .applyInArrow(screen, "one string, other string")
+        .selectExpr("least(one, other) as coin_a", "greatest(one, other) as coin_b")
+        .join(vectors.toDF("coin_a", "vector_a"), "coin_a")
+        .join(vectors.toDF("coin_b", "vector_b"), "coin_b")
+        # Behind a one-element generator, the filter reuses the cosine instead of computing it.
+        .withColumn("similarity", F.explode(F.array(cosine("vector_a", "vector_b"))))
+        .where(F.col("similarity") >= threshold)
+        .select("coin_a", "coin_b", "similarity")
     )
 
 
@@ -84,7 +103,7 @@ def _signature_shape(coin_count: int, threshold: float) -> tuple[int, int]:
 
 def _tiles(signed: DataFrame, block_size: int) -> DataFrame:
     """Send every coin to its bucket in each band, and there to each pair of blocks it is in."""
-    placed = signed.select("*", F.posexplode("signature").alias("band", "bucket"))
+    placed = signed.select("coin_id", "signature", F.posexplode("buckets").alias("band", "bucket"))
     crowded = (
         placed.groupBy("band", "bucket")
         .agg(F.ceil(F.count("*") / block_size).alias("blocks"))
@@ -104,20 +123,25 @@ def _tiles(signed: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-def _close_pairs(
-    tile: pa.Table, days: np.ndarray, threshold: float, band: int, across_blocks: bool
+def _buckets(sides: np.ndarray, bits: int, bands: int) -> np.ndarray:
+    """Each row's bucket in the first ``bands`` bands."""
+    return sides[:, : bands * bits].reshape(len(sides), bands, bits) @ (1 << np.arange(bits))
+
+
+def _likely_pairs(
+    tile: pa.Table, threshold: float, bits: int, band: int, across_blocks: bool
 ) -> pa.Table:
-    matrix = dense_matrix(tile["vector"].combine_chunks(), days)
-    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-    cosines = matrix @ matrix.T
-    one, other = np.nonzero(np.triu(cosines >= threshold, k=1))
+    packed = np.frombuffer(b"".join(tile["signature"].to_pylist()), np.uint8)
+    sides = np.unpackbits(packed).reshape(len(tile), -1)
+    width, differing = sides.shape[1], math.acos(threshold) / math.pi
+    allowed = width * differing + SCREEN_DEVIATIONS * math.sqrt(width * differing * (1 - differing))
+    signs = np.float32(sides) * 2 - 1
+    one, other = np.nonzero(np.triu(signs @ signs.T >= width - 2 * allowed, k=1))
 
     # A pair is reported by one tile only: that of its two blocks, in the first band it shares.
     blocks = tile["block"].to_numpy()
     is_mine = (blocks[one] != blocks[other]) == across_blocks
-    signatures = np.stack(tile["signature"].to_numpy())
-    for earlier in signatures.T[:band]:
+    for earlier in _buckets(sides, bits, band).T:
         is_mine &= earlier[one] != earlier[other]
-    one, other = one[is_mine], other[is_mine]
-    ids, similarity = tile["coin_id"], cosines[one, other].clip(max=1)
-    return pa.table({"one": ids.take(one), "other": ids.take(other), "similarity": similarity})
+    ids = tile["coin_id"]
+    return pa.table({"one": ids.take(one[is_mine]), "other": ids.take(other[is_mine])})

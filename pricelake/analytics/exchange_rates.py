@@ -28,19 +28,20 @@ def implied_fx_rates(quotes: DataFrame) -> DataFrame:
 
 def usd_equivalent_prices(quotes: DataFrame) -> DataFrame:
     """Each coin's daily median price in USD over its quotes in all currencies that have a rate."""
-    coin_day, dated = ["metric_date", "coin_id"], with_metric_date(quotes)
-    rates = group_statistics(_usd_pairs(quotes), CURRENCY_DAY, "rate", dated, units=MEDIAN)
+    coin_day = ["metric_date", "coin_id"]
+    pairs = materialize(_usd_pairs(quotes).drop("coin_id"))
+    rates = checkpoint(group_statistics(pairs, CURRENCY_DAY, "rate", units=MEDIAN))
     units = F.when(F.col("vs_currency") == USD, 1.0).otherwise(F.col("units"))
-    valued = (
+    valued = materialize(
         _positive(quotes)
-        .join(broadcast_if_small(checkpoint(rates)), list(CURRENCY_DAY), "left")
-        .withColumn("units", units)
+        .join(broadcast_if_small(rates), list(CURRENCY_DAY), "left")
+        .select(*coin_day, (F.col("price") / units).alias("usd_value"))
     )
     counts = valued.groupBy(*coin_day).agg(
-        F.count("units").alias("converted"), F.expr("count_if(units is null) as unconverted")
+        F.count("usd_value").alias("converted"), F.expr("count_if(usd_value is null) unconverted")
     )
-    values = valued.where("units is not null").selectExpr(*coin_day, "price / units as usd_value")
-    medians = group_statistics(values, coin_day, "usd_value", dated, usd_price=MEDIAN)
+    values = valued.where("usd_value is not null")
+    medians = group_statistics(values, coin_day, "usd_value", usd_price=MEDIAN)
     return counts.join(medians, coin_day, "left").select(
         *coin_day, "usd_price", "converted", "unconverted"
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pricelake.functions import json_values, prices
 from pricelake.operators.requests import RECORD, currency_codes, is_supported
+from pricelake.runtime import broadcast_if_small
 from pricelake.schemas import PRICE_LIMIT, USD
 
 # The member in which a record entry keeps its price.
@@ -44,7 +45,7 @@ def normalize_payloads(payloads: DataFrame) -> DataFrame:
 
 def lookup_source_currencies(payloads: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add each payload's ``provider`` and currency ``codes``, which have a default."""
-    sources = catalog.select("source_name", "provider", "vs_currencies")
+    sources = broadcast_if_small(catalog.select("source_name", "provider", "vs_currencies"))
     return (
         payloads.join(sources, "source_name", "left")
         .withColumn("codes", currency_codes())

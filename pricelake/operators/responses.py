@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from pricelake.days import each_day
 from pricelake.functions import json_values
+from pricelake.operators.ranking import first_row
 from pricelake.operators.requests import RECORD, check_sources, pause_seconds, plan_requests
+from pricelake.runtime import broadcast_if_small
 from pricelake.schemas import PAYLOAD_KEY, REQUEST_KEY
 
 FIRST_ERROR_STATUS = 400
@@ -43,20 +45,20 @@ def resolve_requests(attempts: DataFrame, policy: RetryPolicy = DEFAULT_POLICY)
     ``body`` and ``received_at`` are null for a request that has none.
     """
     usable = F.col("attempt").between(1, policy.attempts) & is_good_attempt()
-    answer = F.when(usable, F.struct("attempt", "http_status", "received_at", "body"))
-    final_status = F.when(F.col("attempt") == policy.attempts, F.col("http_status"))
-    return (
-        attempts.groupBy(*REQUEST_KEY)
-        .agg(F.min(answer).alias("taken"), F.max(final_status).alias("final_status"))
-        .selectExpr(
-            *REQUEST_KEY,
-            f"coalesce(taken.attempt, {policy.attempts}) as attempts",
-            "taken is not null as succeeded",
-            "coalesce(taken.http_status, final_status) as http_status",
-            "taken.body",
-            "taken.received_at",
-        )
+    # Good attempts rank by their number, then comes the last allowed one, then all others.
+    # A generator keeps the optimizer from repeating the parse in each column that depends on it.
+    last_allowed = F.when(F.col("attempt") == policy.attempts, policy.attempts + 1)
+    rank = F.explode(F.array(F.when(usable, F.col("attempt")).otherwise(last_allowed)))
+    candidates = attempts.withColumn("rank", rank).selectExpr(
+        *REQUEST_KEY,
+        f"least(rank, {policy.attempts}) as attempts",
+        f"coalesce(rank <= {policy.attempts}, false) as succeeded",
+        "if(rank is not null, http_status, null) as http_status",
+        "if(succeeded, body, null) as body",
+        "if(succeeded, received_at, null) as received_at",
+        "rank",
     )
+    return first_row(candidates, REQUEST_KEY, [F.asc_nulls_last("rank")]).drop("rank")
 
 
 def with_wait_seconds(
@@ -123,7 +125,11 @@ def source_batches(
 ) -> DataFrame:
     """Give every catalogued source, on each day, either its payload or the reason it has none."""
     requests = plan_requests(catalog).withColumn("logical_date", each_day(days))
-    responses = resolve_requests(attempts.where(F.col("logical_date").isin(list(days))), policy)
+    accepted = check_sources(catalog).where("problem is null").select("source_name")
+    wanted = attempts.where(F.col("logical_date").isin(list(days))).join(
+        broadcast_if_small(accepted), "source_name", "left_semi"
+    )
+    responses = resolve_requests(wanted, policy)
     misconfigured = (
         check_sources(catalog)
         .where("problem is not null")

@@ -1,16 +1,18 @@
 """Properties of the physical plans that decide how the queries scale."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from pricelake.operators.daily_metrics import daily_price_stats
 from pricelake.queries import all_queries
-from tests.support import plan_of, write_dataset
+from tests.support import plan_of, recorded_plans, write_dataset
 
 QUERIES = all_queries()
-# The only results that pass through Python on their way out, always in Arrow batches.
-NUMPY_QUERIES = {"clipped_daily_average", "similar_coin_pairs", "detect_market_regimes"}
+# The only queries whose rows pass through Python, always in Arrow batches.
+ARROW_QUERIES = {"clipped_daily_average", "similar_coin_pairs", "detect_market_regimes"}
+JVM_QUERIES = QUERIES.keys() - ARROW_QUERIES - {"fetch_live_prices"}
 
 
 @pytest.fixture(scope="module")
@@ -18,13 +20,56 @@ def empty_dir(spark, tmp_path_factory) -> str:
     return write_dataset(tmp_path_factory.mktemp("empty"))
 
 
+def plans_of_all_steps(spark, data_dir, *names) -> list[str]:
+    """The plans of everything that the queries write or collect, and of their results."""
+    with recorded_plans() as plans, ThreadPoolExecutor(6) as pool:
+        results = list(pool.map(lambda name: plan_of(QUERIES[name](spark, data_dir)), names))
+    return plans + results
+
+
+@pytest.mark.parametrize("data_dir", ["empty_dir"], indirect=True)
 @pytest.mark.parametrize("name", QUERIES)
-def test_every_query_plans_without_cross_joins_and_copes_with_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    plan = plan_of(result)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
-    assert name in NUMPY_QUERIES or not re.search("Python|Arrow|Pandas", plan)
-    assert result.collect() == []
+def test_every_query_copes_with_empty_tables(result):
+    assert result == []
+
+
+@pytest.mark.parametrize(
+    ("names", "python_steps"), [(JVM_QUERIES, "Python|Arrow|Pandas"), (ARROW_QUERIES, "BatchEval")]
+)
+def test_no_step_has_a_cross_join_or_needless_python(spark, odd_dir, names, python_steps):
+    for plan in plans_of_all_steps(spark, odd_dir, *names):
+        assert not re.search(f"CartesianProduct|NestedLoopJoin|{python_steps}", plan)
+
+
+def test_converting_to_usd_reads_silver_twice(spark, odd_dir):
+    plans = plans_of_all_steps(spark, odd_dir, "usd_equivalent_prices")
+    assert "".join(plans).count("silver_prices.parquet") == 2
+
+
+def test_attempts_are_chosen_without_aggregating_their_bodies(spark, odd_dir):
+    [plan] = plans_of_all_steps(spark, odd_dir, "fetch_responses")
+    assert "Aggregate" not in plan
+
+
+def test_the_catalog_is_broadcast_after_its_size_is_checked(spark, odd_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "hashpartitioning" not in plan_of(QUERIES["union_sources"](spark, odd_dir))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_no_return_vector_goes_to_the_buckets_of_similar_coins(spark, odd_dir):
+    plan = plan_of(QUERIES["similar_coin_pairs"](spark, odd_dir))
+    [columns] = re.findall(r"\) FlatMapGroupsInArrow\nInput (.*)", plan)
+    assert "signature" in columns
+    assert "vector" not in columns
+
+
+@pytest.mark.parametrize("name", ["scan_bronze", "scan_silver_day"])
+def test_a_scan_lists_the_files_of_one_date(spark, odd_dir, name):
+    files = QUERIES[name](spark, odd_dir).inputFiles()
+    assert len({re.search(r"_date=[\d-]+", file)[0] for file in files}) == 1
 
 
 def test_flattening_reads_bronze_once_and_shuffles_nothing(spark, odd_dir):
