@@ -31,6 +31,8 @@ from pricelake.runtime import materialize
 # The digest tells apart different texts under one id.
 _DOCUMENT = ["doc_id", "digest"]
 _LOCATION = "doc_id long, digest long, start int"
+# In periodic text the minimiser never changes, so this is what bounds the size of a string.
+_MAX_RUN_WINDOWS = 1_024
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 Batches = Iterator[pa.RecordBatch]
@@ -129,7 +131,8 @@ def _locate_runs(window_words: int, minimiser_words: int, documents: Batches) ->
         )
         owners, starts = _windows_of(offsets, window_words)
         minimisers = minimisers[offsets[owners] + starts].view(np.int64)
-        firsts = np.flatnonzero((starts == 0) | (minimisers != np.roll(minimisers, 1)))
+        is_new = minimisers != np.roll(minimisers, 1)
+        firsts = np.flatnonzero(is_new | (starts % _MAX_RUN_WINDOWS == 0))
         yield _located(
             batch,
             owners[firsts],
