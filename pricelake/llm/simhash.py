@@ -14,9 +14,10 @@ returns a spanning forest of what it linked rather than pairs.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import combinations, islice, repeat
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -37,14 +38,24 @@ HASH_SEED = 42
 class Grids:
     """The shape of the range join. It decides the cost and never the result.
 
-    More ``axis_groups`` give more grids with fewer points per cell, which pays on larger corpora.
-    Cells above ``block_points`` are cut into blocks of about that size that meet two at a time.
+    More ``axis_groups`` give more grids with fewer points per cell. Cells above ``block_points``
+    are cut into blocks of about that size that meet two at a time.
     """
 
     segment_bits: int = 2
     axis_groups: int = 6
     block_points: int = 512
 
+    def sized_for(self, points: int, max_distance: int) -> "Grids":
+        """With enough axis groups that unrelated points fill a cell to a quarter of a block."""
+        segments = len(self._segments())
+        same_count = comb(2 * self.segment_bits, self.segment_bits) / 4**self.segment_bits
+        for groups in range(max(self.axis_groups, max_distance + 1), segments):
+            cell_mates = points * same_count ** (segments * (groups - max_distance) / groups)
+            if cell_mates <= self.block_points / 4:
+                return replace(self, axis_groups=groups)
+        return replace(self, axis_groups=segments)
+
     def embed(self, fingerprint: str) -> Column:
         """The point of a fingerprint, with each count in unary in the place of its segment.
 
@@ -149,6 +160,7 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int, grids: Grid
     simhash = fingerprint(F.col("text"), shingle_words).alias("fingerprint")
     hashed = materialize(prepared(docs).select("doc_id", _version().alias("version"), simhash))
     distinct = materialize(hashed.select("fingerprint").distinct())
+    grids = grids.sized_for(distinct.count(), max_distance)
     roots = component_roots(spanning_links(distinct, max_distance, grids))
     rooted = hashed.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     return materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))

@@ -117,6 +117,11 @@ def test_exactly_one_row_of_each_group_stays(spark):
     }
 
 
+def test_larger_corpora_get_more_grids():
+    sizes = [0, 10**6, 10**9, 3 * 10**10]
+    assert [len(simhash.Grids().sized_for(size, 3).masks(3)) for size in sizes] == [20, 20, 35, 56]
+
+
 def test_too_few_grids_for_the_distance_are_refused():
     with pytest.raises(ValueError, match="less than axis_groups"):
         simhash.Grids(axis_groups=3).masks(3)
