@@ -26,6 +26,7 @@ from pricelake.runtime import materialize
 
 _KMEANS_ROUNDS = 15
 _QUERIES_PER_LOT = 1_024
+_MIN_ENTRIES_PER_NEIGHBOUR = 10
 
 # Given a query vector, the cells to search.
 Probe = Callable[[np.ndarray], np.ndarray]
@@ -85,8 +86,8 @@ class MultiIndex:
         left out. Scores are inner products of the original vectors in double precision, and ties go
         to the smaller id. With fewer entries than ``neighbours``, all are returned.
         """
-        probe = partial(self.cells.nearest, max(self.scanned_entries, neighbours + 1))
-        return self._rerank(queries, neighbours, probe).drop("cell")
+        entries = max(self.scanned_entries, _MIN_ENTRIES_PER_NEIGHBOUR * neighbours)
+        return self._rerank(queries, neighbours, partial(self.cells.nearest, entries)).drop("cell")
 
     def brute_force(self, queries: DataFrame, neighbours: int) -> DataFrame:
         """What ``search`` would return if it scanned every entry, and each one's ``cell``."""
