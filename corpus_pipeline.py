@@ -6,13 +6,15 @@ under ``spark.checkpoint.dir`` and read from there by the next one, so a lost ex
 its running tasks. Every stage but the last returns the columns that it was given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.llm import bpe, curriculum, recipes, simhash, substrings
 from pricelake.llm.frames import packed, unpacked
 from pricelake.llm.words import text_or_empty, word_count
-from pricelake.runtime import materialize
+from pricelake.runtime import build_session, materialize, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -84,3 +86,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and remove its intermediate tables afterwards."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with documents and labels as Parquet")
+    parser.add_argument("--output", required=True, help="new Parquet folder for the result")
+    options = parser.parse_args()
+    spark = build_session()
+    with scratch_scope(spark):
+        run(spark, options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
