@@ -60,21 +60,25 @@ def judge_quality(
     sample_rows: int = 2_000,
 ) -> DataFrame:
     """Order ``rules`` on a sample of about ``sample_rows`` documents, then ``apply_cascade``."""
-    return apply_cascade(docs, cascade_order(estimate_rules(docs, rules, sample_rows)), report)
+    estimates = estimate_rules(docs, rules, sample_rows, report)
+    return apply_cascade(docs, cascade_order(estimates), report)
 
 
-def estimate_rules(docs: DataFrame, rules: Sequence[Rule], sample_rows: int) -> list[Estimate]:
+def estimate_rules(
+    docs: DataFrame, rules: Sequence[Rule], sample_rows: int, report: Sequence[str] = ()
+) -> list[Estimate]:
     """Run every rule on a sample. Without any document, all figures are 0.
 
     The clock is read inside the tasks, between the rules, so scheduling does not blur the times.
+    The measures in ``report`` are needed anyway, and so are charged to no rule.
     """
     share = min(1.0, sample_rows / max(docs.count(), 1))
-    sample = _tokenized(docs.select("text").sample(share, seed=0))
+    sample, measure = _measured(docs.select("text").sample(share, seed=0), report)
     clock = F.reflect(F.lit("java.lang.System"), F.lit("nanoTime"))
     steps = [clock]
     for rule in rules:
         # Inside a lambda, work that two rules share is not hoisted out of the timed stretch.
-        rejects = F.exists(F.array(F.lit(0)), lambda _: rule.rejects(_computed))
+        rejects = F.exists(F.array(F.lit(0)), lambda _: rule.rejects(measure))
         steps += [rejects.cast("long"), clock]
 
     trace = F.col("trace")
@@ -104,11 +108,7 @@ def apply_cascade(docs: DataFrame, rules: Sequence[Rule], report: Sequence[str]
     A null text is judged as an empty one. Every row is judged on its own text, so ids, repeated
     rows and other columns play no part, and an empty table stays empty.
     """
-    measured = _tokenized(docs).withColumns({name: _computed(name) for name in report})
-
-    def measure(name: str) -> Column:
-        return F.col(name) if name in report else _computed(name)
-
+    measured, measure = _measured(docs, report)
     verdict = F.when(F.lit(False), F.lit(None).cast("string"))
     for rule in rules:
         verdict = verdict.when(rule.rejects(measure), rule.name)
@@ -116,10 +116,15 @@ def apply_cascade(docs: DataFrame, rules: Sequence[Rule], report: Sequence[str]
     return unpacked(judged, *report, "kept", "rejected_by")
 
 
-def _tokenized(docs: DataFrame) -> DataFrame:
-    texts = packed(docs, text=F.coalesce("text", F.lit("")))
-    return texts.withColumn("words", computed_once(words("text")))
+def _measured(docs: DataFrame, report: Sequence[str]) -> tuple[DataFrame, Measure]:
+    """Documents with the measures in ``report``, and the way to any measure of these rows."""
 
+    def computed(name: str) -> Column:
+        return MEASURES[name](F.col("text"), F.col("words")).cast("long")
 
-def _computed(name: str) -> Column:
-    return MEASURES[name](F.col("text"), F.col("words")).cast("long")
+    texts = packed(docs, text=F.coalesce("text", F.lit("")))
+    rows = texts.withColumn("words", computed_once(words("text")))
+    if report:
+        known = computed_once(F.struct(*[computed(name).alias(name) for name in report]))
+        rows = rows.withColumn("known", known).select(*rows.columns, "known.*")
+    return rows, lambda name: F.col(name) if name in report else computed(name)
