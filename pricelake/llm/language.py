@@ -190,7 +190,17 @@ def _family_contests(families: Mapping[str, tuple[str, ...]]) -> list[Contest]:
 
 
 def _training_sample(docs: DataFrame, per_language: int) -> DataFrame:
-    """Up to ``per_language`` distinct texts of each language, with their ``rank`` in its sample."""
+    """The profiles of up to ``per_language`` distinct texts of each language, with their ``rank``.
+
+    Unlike a text, a profile has a fixed size, which bounds the memory that a fit needs.
+    """
+    is_letter = batches.code_point_table("utf8_is_alpha")
+
+    @F.arrow_udf("binary")
+    def profile(texts: pa.Array) -> pa.Array:
+        parts = (np.float16(ngram_profiles(part, is_letter)) for part in _in_parts(texts))
+        return pa.array([row.tobytes() for part in parts for row in part], pa.binary())
+
     usable = docs.select(F.col("lang").cast("string"), text_or_empty().alias("text"))
     usable = usable.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     drawn = usable.withColumn("draw", F.xxhash64("text"))
@@ -202,7 +212,8 @@ def _training_sample(docs: DataFrame, per_language: int) -> DataFrame:
     is_drawn = F.pmod("draw", F.lit(2**40)) / 2**40 * F.col("texts") < 1.25 * per_language
     thinned = drawn.join(F.broadcast(sizes), "lang").where(is_drawn)
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    ranked = thinned.dropDuplicates(["lang", "draw"]).select("lang", "text", rank.alias("rank"))
+    profiled = thinned.select("lang", "draw", profile("text").alias("profile"))
+    ranked = profiled.dropDuplicates(["lang", "draw"]).select("lang", "profile", rank.alias("rank"))
     return materialize(ranked.where(F.col("rank") <= per_language))
 
 
@@ -217,12 +228,11 @@ def _fit_machines(
     ]
     if not seats:
         return {}
-    is_letter = batches.code_point_table("utf8_is_alpha")
 
     def fit(examples: pa.Table) -> pa.Table:
         examples = examples.sort_by([("lang", "ascending"), ("rank", "ascending")])
-        parts = _in_parts(examples["text"].combine_chunks())
-        profiles = np.concatenate([ngram_profiles(part, is_letter) for part in parts])
+        stored = np.frombuffer(b"".join(examples["profile"].to_pylist()), np.float16)
+        profiles = np.float32(stored.reshape(len(examples), -1))
         weights = fit_linear_svm(profiles, examples["sign"].to_numpy(), penalty)
         return pa.table({"contest": examples["contest"][:1], "weights": [weights.tobytes()]})
 
