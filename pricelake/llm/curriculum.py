@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pricelake.llm.frames import packed, unpacked, with_copy_number
 from pricelake.operators.groups import SlicedGroups
-from pricelake.runtime import checkpoint, materialize
+from pricelake.runtime import broadcast_if_small, checkpoint, materialize
 
 
 def rotating_schedules(docs: DataFrame, schedules: list[list[float]]) -> DataFrame:
@@ -82,6 +82,22 @@ def training_order(plan: DataFrame) -> DataFrame:
     return taken.drop("positions").repartitionByRange(*order).sortWithinPartitions(*order)
 
 
+def in_stored_order(stored: DataFrame) -> DataFrame:
+    """Number the rows of a training order that was written to files, from 0, in ``position``.
+
+    Spark reads files in an order of its own. This recovers that of their names and rows, without
+    sorting the rows again. ``stored`` has to come straight from the reader.
+    """
+    origin = F.input_file_name(), F.input_file_block_start(), F.spark_partition_id()
+    split = F.format_string("%s %019d %010d", *origin)
+    rows = packed(stored, split=split, read_as=F.monotonically_increasing_id())
+    splits = rows.groupBy("split").agg(F.min("read_as").alias("first"), F.count("*").alias("rows"))
+    before = F.sum("rows").over(Window.orderBy("split")) - F.col("rows")
+    shifts = checkpoint(splits.select("split", (before - F.col("first")).alias("shift")))
+    shifted = rows.join(broadcast_if_small(shifts), "split", "left")
+    return unpacked(shifted.withColumn("position", F.expr("read_as + shift")), "position")
+
+
 def _sources(totals: DataFrame, schedules: DataFrame) -> DataFrame:
     """Each source's size, schedule, the integral ``due`` at each of its moments, and ``weight``."""
     origin = F.struct("source").alias("origin")

@@ -86,3 +86,14 @@ def test_the_plan_does_not_depend_on_partitioning_and_keeps_all_columns(odd_docs
     plans = [recipes.mixing_plan(rows, word_count()) for rows in (docs, docs.repartition(5))]
     assert values(plans[0]) == values(plans[1])
     assert_clashes_survive(dicts(curriculum.training_order(plans[0])))
+
+
+def test_the_order_is_recovered_from_files_that_are_split_and_read_out_of_order(spark, tmp_path):
+    rows = spark.range(0, 5000, 1, 12).selectExpr("id", "repeat(sha(string(id)), id div 900) text")
+    rows.write.option("parquet.block.size", 1000).parquet(str(tmp_path / "order"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10k")
+    try:
+        numbered = curriculum.in_stored_order(spark.read.parquet(str(tmp_path / "order")))
+        assert values(numbered, "id", "position") == [(n, n) for n in range(5000)]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
