@@ -66,7 +66,7 @@ def finished_queries(request, spark) -> dict[tuple[str, str], Future]:
 
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
-    return Lake.at(spark, str(tmp_path / "lake"))
+    return Lake.at(spark, str(tmp_path / "lake"), slices=3)
 
 
 @pytest.fixture

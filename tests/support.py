@@ -191,6 +191,17 @@ def recorded_plans() -> Iterator[list[str]]:
         yield plans
 
 
+@contextmanager
+def setting(spark, name: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def data_files(location: str) -> set[Path]:
     return {path.relative_to(location) for path in Path(location).rglob("*.parquet")}
 

@@ -7,7 +7,7 @@ import pytest
 
 from pricelake.operators.daily_metrics import daily_price_stats
 from pricelake.queries import all_queries
-from tests.support import plan_of, recorded_plans, write_dataset
+from tests.support import plan_of, recorded_plans, setting, write_dataset
 
 QUERIES = all_queries()
 # The only queries whose rows pass through Python, always in Arrow batches.
@@ -52,11 +52,8 @@ def test_attempts_are_chosen_without_aggregating_their_bodies(spark, odd_dir):
 
 
 def test_the_catalog_is_broadcast_after_its_size_is_checked(spark, odd_dir):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         assert "hashpartitioning" not in plan_of(QUERIES["union_sources"](spark, odd_dir))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 def test_no_return_vector_goes_to_the_buckets_of_similar_coins(spark, odd_dir):

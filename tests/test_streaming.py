@@ -11,6 +11,7 @@ from pricelake.plans.layers import LAYERS
 from pricelake.queries import ingestion, streams
 from pricelake.schemas import PAYLOAD_COLUMNS, QUARANTINE, QUOTE_COLUMNS
 from pricelake.sources.dataset import TABLES, read_table, working_copy
+from pricelake.sources.lake import Lake
 from pricelake.sources.landing import read_landing
 from pricelake.streaming import jumps, layers, outages, statistics
 from tests.support import (
@@ -112,7 +113,8 @@ def test_a_refresh_keeps_all_layers_current_and_then_rests(spark, odd_dir, tmp_p
     assert data_files(lake.root) == written
 
 
-def test_one_delivery_replaces_one_slice_and_its_replay_none(spark, lake, tmp_path):
+def test_one_delivery_replaces_one_slice_and_its_replay_none(spark, tmp_path):
+    lake = Lake.at(spark, str(tmp_path / "lake"))
     names = ["north", "east", "south", "west"]
     catalog = frame(spark, "source_catalog", [source(name) for name in names])
     landing = Landing(spark, tmp_path, "landed_payloads")
