@@ -14,6 +14,8 @@ from pricelake.llm.frames import packed, unpacked, with_copy_number
 from pricelake.operators.groups import SlicedGroups
 from pricelake.runtime import broadcast_if_small, checkpoint, materialize
 
+_SLICES_PER_TASK = 4
+
 
 def rotating_schedules(docs: DataFrame, schedules: list[list[float]]) -> DataFrame:
     """Deal ``schedules`` out in turn to the sources, in code point order with null last."""
@@ -31,7 +33,6 @@ def plan_curriculum(
     budget_share: float = 1.0,
     max_epochs: float = 3,
     seed: int = 0,
-    slices: int = 1024,
 ) -> DataFrame:
     """Add ``size``, ``source_size``, ``target``, ``ordinal`` and the ``positions`` of a document.
 
@@ -39,7 +40,7 @@ def plan_curriculum(
     sizes, but no ``target`` exceeds ``max_epochs`` times the size of its source: the excess goes to
     the others by weight. Documents are taken whole, once per position, so a source misses its
     target by at most half its largest document. ``ordinal`` is the place in the source's shuffled
-    order, which is computed in up to ``slices`` tasks per source.
+    order. Each source is laid out in slices, so a dominant one is spread over all tasks.
 
     Null is a source like any other. A source without a schedule, or with an empty one, gets
     nothing, and of several schedules the greatest counts. Null and negative weights and sizes count
@@ -49,7 +50,9 @@ def plan_curriculum(
     rows = packed(docs, origin=F.struct("source"), size=F.greatest(size.cast("long"), F.lit(0)))
     rows = with_copy_number(rows.withColumn("key", F.struct("row.doc_id", "origin", "size")), "key")
     drawn = rows.withColumn("draw", F.xxhash64(F.lit(seed), "key", "copy"))
-    sliced = drawn.withColumn("slice", F.pmod("draw", F.lit(slices)))
+    # Slices are ranges of draws, so their number has no bearing on the order.
+    slices = _SLICES_PER_TASK * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = drawn.withColumn("slice", F.shiftright("draw", 64 - slices.bit_length()))
 
     sums = F.sum("size").alias("size"), F.count("*").alias("rows")
     totals = materialize(sliced.groupBy("origin", "slice").agg(*sums))

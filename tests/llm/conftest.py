@@ -1,6 +1,7 @@
 import pytest
 
 from tests.llm.corpus import ODD_DOCUMENTS, table
+from tests.support import setting
 
 
 @pytest.fixture
@@ -11,7 +12,5 @@ def odd_docs(spark):
 @pytest.fixture
 def tiny_batches(spark):
     """Makes Python tasks get their groups in several batches."""
-    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    spark.conf.set(setting, "7")
-    yield
-    spark.conf.unset(setting)
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
+        yield

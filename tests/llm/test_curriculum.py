@@ -15,7 +15,7 @@ from tests.llm.corpus import (
     words_of,
     write_tables,
 )
-from tests.support import dicts, values
+from tests.support import dicts, setting, values
 
 SCHEDULES = "source string, schedule array<double>"
 
@@ -66,7 +66,7 @@ def test_at_every_moment_each_source_has_supplied_the_integral_of_its_schedule(s
     sources = [*schedules, "zero", "empty", "null", "unlisted"]
     docs = table(spark, "doc_id long, source string", enumerate(sources * 250))
     given = table(spark, SCHEDULES, [*schedules.items(), *unused])
-    plan = curriculum.plan_curriculum(docs, given, F.lit(1), slices=8)
+    plan = curriculum.plan_curriculum(docs, given, F.lit(1))
     order = curriculum.training_order(plan).collect()
 
     assert [row.position for row in order] == sorted(row.position for row in order)
@@ -81,19 +81,17 @@ def test_at_every_moment_each_source_has_supplied_the_integral_of_its_schedule(s
         assert len({row.doc_id for row in own[:250]}) == 250
 
 
-def test_the_plan_does_not_depend_on_partitioning_and_keeps_all_columns(odd_docs):
+def test_the_plan_does_not_depend_on_partitioning_and_keeps_all_columns(spark, odd_docs):
     docs = with_clashes(odd_docs, "target", "positions", "schedule")
-    plans = [recipes.mixing_plan(rows, word_count()) for rows in (docs, docs.repartition(5))]
-    assert values(plans[0]) == values(plans[1])
-    assert_clashes_survive(dicts(curriculum.training_order(plans[0])))
+    plan = recipes.mixing_plan(docs, word_count())
+    with setting(spark, "spark.sql.shuffle.partitions", "1"):
+        assert values(recipes.mixing_plan(docs.repartition(5), word_count())) == values(plan)
+    assert_clashes_survive(dicts(curriculum.training_order(plan)))
 
 
 def test_the_order_is_recovered_from_files_that_are_split_and_read_out_of_order(spark, tmp_path):
     rows = spark.range(0, 5000, 1, 12).selectExpr("id", "repeat(sha(string(id)), id div 900) text")
     rows.write.option("parquet.block.size", 1000).parquet(str(tmp_path / "order"))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "10k")
-    try:
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "10k"):
         numbered = curriculum.in_stored_order(spark.read.parquet(str(tmp_path / "order")))
         assert values(numbered, "id", "position") == [(n, n) for n in range(5000)]
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
