@@ -10,6 +10,7 @@ several blocks. A query is sent only to the blocks of its cells, in a lot of bou
 """
 
 import heapq
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -22,9 +23,11 @@ from pyspark.sql import functions as F
 
 from pricelake.llm import batches
 from pricelake.llm.frames import prepared
-from pricelake.runtime import materialize
+from pricelake.runtime import logger, materialize
 
 _KMEANS_ROUNDS = 15
+_ENTRIES_PER_CELL = 12
+_MIN_CENTROIDS = 24
 _QUERIES_PER_LOT = 1_024
 _MIN_ENTRIES_PER_NEIGHBOUR = 10
 
@@ -126,27 +129,29 @@ def build_index(
     vectors: DataFrame,
     neighbours: int,
     target_recall: float = 0.97,
-    centroids: int = 64,
+    max_centroids: int = 512,
     sample_rows: int = 16_384,
     calibration_queries: int = 200,
     block_entries: int = 8_192,
 ) -> MultiIndex:
     """Index every ``embedding`` by its ``vec_id``.
 
-    Each codebook has up to ``centroids`` and is fitted on at most ``sample_rows`` vectors. The true
-    ``neighbours`` of ``calibration_queries`` of them are then found by brute force, and searches
-    are set to scan as many entries as it takes to reach ``target_recall`` of these.
+    Each codebook grows with the index, up to ``max_centroids``, and is fitted on at most
+    ``sample_rows`` vectors. The true ``neighbours`` of ``calibration_queries`` of them are then
+    found by brute force, and searches are set to scan as many entries as it takes to reach
+    ``target_recall`` of these.
 
     Rows without an id take no part, nor do vectors that are null, empty or zero, or that hold a
     null or a value that is not finite. Of several vectors under one id, the greatest counts.
     Shorter vectors are filled up with zeros. An index of no vectors finds nothing.
     """
     usable = materialize(_usable(vectors))
-    longest = usable.agg(F.max(F.size("embedding"))).first()[0] or 1
+    count, longest = usable.selectExpr("count(*)", "coalesce(max(size(embedding)), 1)").first()
+    centroids = min(max(isqrt(count // _ENTRIES_PER_CELL), _MIN_CENTROIDS), max_centroids)
     by_chance = usable.orderBy(F.xxhash64("vec_id"), "vec_id")
     sample = by_chance.limit(sample_rows).toArrow()["embedding"].combine_chunks()
     halves = np.hsplit(_matrix(sample, longest + longest % 2), 2)
-    codebooks = np.stack([_kmeans(half, min(centroids, isqrt(len(half)))) for half in halves])
+    codebooks = np.stack([_kmeans(half, centroids) for half in halves])
 
     @F.arrow_udf("int")
     def cell_of(embeddings: pa.Array) -> pa.Array:
@@ -161,8 +166,9 @@ def build_index(
     cells = Cells(codebooks, sizes, ceil(sizes.sum() / block_entries))
 
     index = MultiIndex(cells, _with_block(entries, cells), 0)
-    calibration = by_chance.limit(calibration_queries)
-    return replace(index, scanned_entries=_depth_for(index, calibration, neighbours, target_recall))
+    depth = _depth_for(index, by_chance.limit(calibration_queries), neighbours, target_recall)
+    logger.info("searches scan %d of %d entries for a recall of %s", depth, count, target_recall)
+    return replace(index, scanned_entries=depth)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -186,15 +192,16 @@ def _with_block(entries: DataFrame, cells: Cells) -> DataFrame:
 def _depth_for(index: MultiIndex, queries: DataFrame, neighbours: int, recall: float) -> int:
     """How many entries a search must scan to reach ``recall`` of the true neighbours."""
     true = index.brute_force(queries, neighbours).toArrow()
-    asked, cells, depths = queries.toArrow(), index.cells, [[0]]
+    asked, cells, depths = queries.toArrow(), index.cells, [0]
     vectors = _matrix(asked["embedding"].combine_chunks(), 2 * cells.codebooks.shape[2])
     for query_id, vector in zip(asked["vec_id"].to_numpy(), vectors):
-        order = list(cells.by_distance(vector))
-        scanned_before = np.empty_like(cells.sizes)
-        scanned_before[order] = batches.offsets_of(cells.sizes[order])[:-1]
-        is_own = true["query_id"].to_numpy() == query_id
-        depths.append(scanned_before[true["cell"].to_numpy()[is_own]])
-    return int(np.quantile(np.concatenate(depths), recall, method="higher")) + 1
+        missing = Counter(true["cell"].to_numpy()[true["query_id"].to_numpy() == query_id].tolist())
+        nearest_first, scanned = cells.by_distance(vector), 0
+        while missing:
+            cell = next(nearest_first)
+            depths += [scanned] * missing.pop(cell, 0)
+            scanned += cells.sizes[cell]
+    return int(np.quantile(depths, recall, method="higher")) + 1
 
 
 def _plan_visits(
