@@ -8,7 +8,7 @@ back into the texts.
 import base64
 import heapq
 from array import array
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import lru_cache, partial
 from pathlib import Path
 
@@ -27,6 +27,12 @@ from pricelake.llm.words import text_or_empty
 Ranks = Mapping[bytes, int]
 
 _LONGEST_CACHED_PIECE = 64
+_OUTPUT_TYPES = {
+    "token_ids": "array<int>",
+    "token_offsets": "array<int>",
+    "packed_ids": "binary",
+    "decoded": "binary",
+}
 
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
@@ -35,8 +41,17 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def encode_texts(docs: DataFrame, ranks: Ranks, cached_pieces: int = 2**18) -> DataFrame:
-    """Add each text's ``token_ids``, and ``token_offsets``: where each starts in its UTF-8 bytes.
+def encode_texts(
+    docs: DataFrame,
+    ranks: Ranks,
+    outputs: Sequence[str] = ("token_ids", "token_offsets"),
+    cached_pieces: int = 2**18,
+) -> DataFrame:
+    """Add these columns, as far as ``outputs`` names them:
+
+    - ``token_ids``, and ``token_offsets``: where each token starts in the text's UTF-8 bytes.
+    - ``packed_ids``: the ids as little-endian 32-bit integers, as data loaders read them.
+    - ``decoded``: what ``decode_tokens`` makes of the ids, without its second Python process.
 
     There are no special tokens, so their strings are ordinary text. A null or empty text has no
     tokens. Each row is encoded on its own, whole, so ids, repeated rows and other columns play no
@@ -47,15 +62,22 @@ def encode_texts(docs: DataFrame, ranks: Ranks, cached_pieces: int = 2**18) -> D
     vocabulary = docs.sparkSession.sparkContext.broadcast(dict(ranks))
     pretokenizer = Pretokenizer()
 
-    @F.arrow_udf("token_ids array<int>, token_offsets array<int>")
+    @F.arrow_udf(", ".join(f"{name} {_OUTPUT_TYPES[name]}" for name in outputs))
     def encode(text_batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         merge = _cached(partial(merge_pairs, vocabulary.value), cached_pieces)
-        widths = pc.binary_length(_tokens_by_id(vocabulary.value)).fill_null(0).to_numpy()
+        tokens = _tokens_by_id(vocabulary.value)
+        derive = {
+            "token_ids": lambda id_lists: id_lists,
+            "token_offsets": partial(_token_offsets, tokens),
+            "packed_ids": _pack_ids,
+            "decoded": partial(_decode_batch, tokens),
+        }
         for texts in text_batches:
-            yield _encode_batch(*pretokenizer.split(texts), merge, widths)
+            id_lists = _encode_batch(*pretokenizer.split(texts), merge)
+            yield pa.StructArray.from_arrays([derive[name](id_lists) for name in outputs], outputs)
 
     encoded = packed(docs, tokens=encode(text_or_empty())).select("row", "tokens.*")
-    return unpacked(encoded, "token_ids", "token_offsets")
+    return unpacked(encoded, *outputs)
 
 
 def decode_tokens(rows: DataFrame, ranks: Ranks, ids: Column | str = "token_ids") -> DataFrame:
@@ -68,12 +90,7 @@ def decode_tokens(rows: DataFrame, ranks: Ranks, ids: Column | str = "token_ids"
 
     @F.arrow_udf("binary")
     def decode(id_lists: pa.Array) -> pa.Array:
-        tokens = vocabulary.value.take(id_lists.flatten())
-        if tokens.null_count:
-            raise IndexError("a token id is null or not in the vocabulary")
-        data, token_offsets = batches.flat_bytes(tokens)
-        list_offsets = batches.offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())
-        return batches.slices_of(data, token_offsets[list_offsets]).cast(pa.binary())
+        return _decode_batch(vocabulary.value, id_lists)
 
     return prepared(rows).withColumn("decoded", decode(ids))
 
@@ -119,18 +136,38 @@ def _cached(merge: Callable[[bytes], bytes], entries: int) -> Callable[[bytes],
 
 
 def _encode_batch(
-    pieces: pa.Array, text_offsets: np.ndarray, merge: Callable[[bytes], bytes], widths: np.ndarray
-) -> pa.Array:
+    pieces: pa.Array, text_offsets: np.ndarray, merge: Callable[[bytes], bytes]
+) -> pa.ListArray:
     distinct = pieces.dictionary_encode()
     merged = pa.array([merge(piece) for piece in distinct.dictionary.to_numpy(False)], pa.binary())
     packed_ids, piece_offsets = batches.flat_bytes(merged.take(distinct.indices))
     ids = packed_ids.view(np.int32)
-    first_tokens = piece_offsets[text_offsets] // ids.itemsize
+    return pa.ListArray.from_arrays(piece_offsets[text_offsets] // ids.itemsize, ids)
+
+
+def _decode_batch(tokens: pa.Array, id_lists: pa.ListArray) -> pa.Array:
+    spelled = tokens.take(id_lists.flatten())
+    if spelled.null_count:
+        raise IndexError("a token id is null or not in the vocabulary")
+    data, token_offsets = batches.flat_bytes(spelled)
+    return batches.slices_of(data, token_offsets[_list_offsets(id_lists)]).cast(pa.binary())
+
+
+def _token_offsets(tokens: pa.Array, id_lists: pa.ListArray) -> pa.ListArray:
+    firsts = _list_offsets(id_lists)
+    in_batch = batches.offsets_of(pc.binary_length(tokens).take(id_lists.flatten()).to_numpy())
+    in_text = in_batch[:-1] - np.repeat(in_batch[firsts[:-1]], np.diff(firsts))
+    return pa.ListArray.from_arrays(firsts, np.int32(in_text))
+
+
+def _pack_ids(id_lists: pa.ListArray) -> pa.Array:
+    ids = id_lists.flatten().to_numpy().astype("<u4")
+    packed_ids = batches.slices_of(ids.view(np.uint8), _list_offsets(id_lists) * ids.itemsize)
+    return packed_ids.cast(pa.binary())
+
 
-    in_batch = batches.offsets_of(widths.take(ids))
-    in_text = in_batch[:-1] - np.repeat(in_batch[first_tokens[:-1]], np.diff(first_tokens))
-    lists = [pa.ListArray.from_arrays(first_tokens, np.int32(values)) for values in (ids, in_text)]
-    return pa.StructArray.from_arrays(lists, ["token_ids", "token_offsets"])
+def _list_offsets(id_lists: pa.ListArray) -> np.ndarray:
+    return batches.offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())
 
 
 def _tokens_by_id(ranks: Ranks) -> pa.Array:

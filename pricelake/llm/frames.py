@@ -7,7 +7,7 @@ from pricelake.runtime import configure, materialize
 
 _DEFAULTS = {
     # Python tasks build arrays of some forty times the size of the text in a batch.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "1m",
     # Every step ends in a written table, after which its shuffle files only take up disk.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }

@@ -4,10 +4,7 @@ Where the operator's output is a text or a list of tokens, the query reports its
 which is enough to compare two runs.
 """
 
-import hashlib
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.llm import (
@@ -72,11 +69,10 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of what they decode to."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    ranks = recipes.vocabulary()
-    return bpe.decode_tokens(bpe.encode_texts(docs, ranks), ranks).select(
+    return bpe.encode_texts(docs, recipes.vocabulary(), ["packed_ids", "decoded"]).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        _little_endian_sha256("token_ids").alias("ids_sha256"),
+        F.expr("octet_length(packed_ids) div 4 as n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -117,12 +113,3 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.fit_languages(docs.where(~held_out))
     texts = docs.select("doc_id", held_out.alias("held_out"), "text")
     return language.identify_languages(texts, model).drop("text")
-
-
-def _little_endian_sha256(ids: str) -> Column:
-    @F.arrow_udf("string")
-    def digest(id_lists: pa.Array) -> pa.Array:
-        packed_ids = (own.astype("<u4") for own in id_lists.to_numpy(False))
-        return pa.array([hashlib.sha256(own).hexdigest() for own in packed_ids], pa.string())
-
-    return digest(ids)
