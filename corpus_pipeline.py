@@ -60,9 +60,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text has no tokens.
     """
-    ranks = recipes.vocabulary()
-    encoded = bpe.encode_texts(packed(docs, text=text_or_empty()), ranks)
-    checked = bpe.decode_tokens(encoded, ranks).withColumns(
+    rows = packed(docs, text=text_or_empty())
+    checked = bpe.encode_texts(rows, recipes.vocabulary(), ["token_ids", "decoded"]).withColumns(
         {
             "n_tokens": F.size("token_ids").cast("long"),
             "round_trips": F.col("decoded") == F.col("text").cast("binary"),
