@@ -58,16 +58,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add to each row its ``token_ids``, ``n_tokens``, and whether they decode back to the text.
 
-    A null text has no tokens.
+    ``position`` is the row's place in the stored training order. A null text has no tokens.
     """
-    rows = packed(docs, text=text_or_empty())
+    rows = curriculum.in_stored_order(packed(docs, text=text_or_empty()))
     checked = bpe.encode_texts(rows, recipes.vocabulary(), ["token_ids", "decoded"]).withColumns(
         {
             "n_tokens": F.size("token_ids").cast("long"),
             "round_trips": F.col("decoded") == F.col("text").cast("binary"),
         }
     )
-    return unpacked(checked, "token_ids", "n_tokens", "round_trips")
+    return unpacked(checked, "position", "token_ids", "n_tokens", "round_trips")
 
 
 STAGES = [
