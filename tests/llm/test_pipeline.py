@@ -69,6 +69,11 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert all(words_of(text) for _, text in uses)
     assert max(uses.values()) == 3
     assert Counter((row["doc_id"], row["text"]) for row in tokenized) == uses
+    in_order = sorted(tokenized, key=lambda row: row["position"])
+    assert [row["position"] for row in in_order] == list(range(len(mixed)))
+    # The weight of the first source fades to nothing.
+    early, late = (Counter(row["source"] for row in end) for end in (in_order[:60], in_order[-60:]))
+    assert early["s0"] > late["s0"]
     assert all(row["round_trips"] and row["n_tokens"] == len(row["token_ids"]) for row in tokenized)
     assert {(row["size"], row["score"]) for row in tokenized} == {("size", "score")}
 
