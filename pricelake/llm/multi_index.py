@@ -25,7 +25,7 @@ from pricelake.llm import batches
 from pricelake.llm.frames import prepared
 from pricelake.runtime import logger, materialize
 
-_KMEANS_ROUNDS = 15
+_KMEANS_ITERATIONS = 15
 _ENTRIES_PER_CELL = 12
 _MIN_CENTROIDS = 24
 _QUERIES_PER_LOT = 1_024
@@ -273,7 +273,7 @@ def _kmeans(points: np.ndarray, clusters: int) -> np.ndarray:
     if not len(points):
         return np.zeros((1, points.shape[1]))
     centroids = points[:clusters].copy()
-    for _ in range(_KMEANS_ROUNDS):
+    for _ in range(_KMEANS_ITERATIONS):
         assigned = _nearest_centroids(points, centroids)
         for cluster in np.unique(assigned):
             centroids[cluster] = points[assigned == cluster].mean(axis=0)
