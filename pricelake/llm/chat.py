@@ -8,7 +8,8 @@ sequence number ``seq``, a ``kind``, a ``role`` and a ``text``. The kinds are:
 - ``delete``: the message is gone, along with later deltas, until it is replaced.
 
 The log is shuffled once, by conversation. A long conversation is cut into *parts* of consecutive
-turns that are folded and rendered in different tasks. Everything runs in the JVM.
+turns that are folded and rendered in different tasks, and a message with a huge history is thinned
+out before the shuffle. Everything runs in the JVM.
 """
 
 from dataclasses import dataclass
@@ -16,6 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricelake.operators.groups import Groups, per_group
+
 _REPLACING_KINDS = ("message", "edit", "regenerate", "delete")
 _ESCAPE = "\\"
 _PART = ("conv_id", "part")
@@ -103,6 +106,8 @@ def fold_events(events: DataFrame, turns_per_part: int = 256) -> DataFrame:
     part = F.floor(F.col("turn") / turns_per_part).alias("part")
     known = events.where(F.col("kind").isin("delta", *_REPLACING_KINDS))
     log = known.select("conv_id", part, "turn", "message_id", "seq", "kind", "role", "text")
+    keyed = log.withColumn("message", F.struct(*_MESSAGE))
+    log = per_group(keyed, ["message"], _thin_hot_histories).drop("message")
 
     replaces = F.col("kind") != "delta"
     newest_first = Window.partitionBy(*_MESSAGE).orderBy(
@@ -151,3 +156,16 @@ def render(
     return placed.groupBy(*_PART).agg(
         F.array_join(rendered, "").alias("formatted"), spans.alias("loss_spans")
     )
+
+
+def _thin_hot_histories(events: DataFrame, messages: Groups) -> DataFrame:
+    """Drop the repeated and the replaced events of messages that have too many for one task."""
+    if messages.fit_in_a_task:
+        return events
+    marked = messages.with_totals(
+        events,
+        replaced_at=F.expr("max(seq) filter (where kind != 'delta')"),
+        named_at=F.expr("max(seq) filter (where role is not null)"),
+    )
+    needed = marked.where("(seq < replaced_at and (role is null or seq < named_at)) is not true")
+    return needed.select(events.columns).distinct()

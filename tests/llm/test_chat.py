@@ -24,7 +24,9 @@ HISTORIES = [
 ]
 
 
-def test_events_fold_in_sequence_whatever_their_order_and_repetition(spark):
+@pytest.mark.parametrize("hot_from", [250_000, 2])
+def test_events_fold_in_sequence_whatever_their_order_and_number(spark, max_group_rows, hot_from):
+    max_group_rows(hot_from)
     events = [
         (1, turn, seq, *event)
         for turn, (history, _) in enumerate(HISTORIES)
