@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.llm import batches
-from pricelake.llm.frames import packed, prepared, unpacked
+from pricelake.llm.frames import computed_once, packed, prepared, unpacked
 from pricelake.runtime import materialize
 
 # The digest tells apart different texts under one id.
@@ -61,9 +61,9 @@ def remove_repeated_passages(
         return pa.array(list(map(_cut, texts.to_pylist(), span_lists.to_pylist())), fields)
 
     marked = packed(docs, **_document_key()).join(per_document, _DOCUMENT, "left")
-    result = marked.withColumn("cut", cut(_utf8("row.text"), "spans")).select("row", "cut.*")
-    text = F.coalesce(F.col("rest").cast("string"), "row.text")
-    return unpacked(result.withColumn("text", text), "text", "n_words", "n_removed")
+    result = marked.withColumn("cut", computed_once(cut(_utf8("row.text"), "spans")))
+    text = F.coalesce(F.col("cut.rest").cast("string"), "row.text").alias("text")
+    return unpacked(result.select("row", text, "cut.*"), "text", "n_words", "n_removed")
 
 
 def repeated_spans(
