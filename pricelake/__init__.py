@@ -1,3 +1,3 @@
 """Coin prices from many HTTP sources, kept as raw payloads, typed quotes and daily metrics."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

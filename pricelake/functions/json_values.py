@@ -3,8 +3,8 @@
 Valid JSON is exactly one value of any kind with nothing after it. Of repeated keys the last
 counts, which needs a session that ``runtime.configure`` has prepared.
 
-Objects are read member by member, so neither their size nor that of a string is limited. Where a
-valid text exceeds one of the parser's remaining limits, the job fails; it is never called invalid.
+Objects and arrays are read member by member, so their size is not limited. Where a valid text
+exceeds one of the parser's remaining limits, the job fails; it is never called invalid.
 """
 
 from pyspark.sql import Column
@@ -13,17 +13,13 @@ from pyspark.sql import functions as F
 from pricelake.functions.binding import let
 
 _MAX_DEPTH = 990
-_BEYOND_LIMITS = (
-    f"a JSON text is beyond the parser's limits: {_MAX_DEPTH} levels of nesting, 50,000 characters"
-    " in a key, or 128 MB in one member. It begins with "
-)
-_PARSER_OPTIONS = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "maxStringLen": str(2**31 - 1),
-    "maxNumLen": str(2**31 - 1),
-    "columnNameOfCorruptRecord": "refused",
-}
+_PARSER_OPTIONS = f"""map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'maxStringLen', '{2**31 - 1}',
+    'maxNumLen', '{2**31 - 1}',
+    'columnNameOfCorruptRecord', 'refused'
+)"""
 
 _WHITE_SPACE = " \t\r\n"
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
@@ -48,56 +44,53 @@ def _first_character(text: Column) -> Column:
     return F.substring(F.ltrim(text, F.lit(_WHITE_SPACE)), 1, 1)
 
 
-def _parse(text: Column, field: str = "skipped int") -> Column:
-    """Read ``{"v": text}`` as a struct with one ``field``; null if the parser refuses the text.
+def _parsed(text: str, field: str = "skipped int") -> str:
+    """SQL that reads ``{"v": text}`` as a struct with one ``field``; null if the parser refuses.
 
     Spark stops reading after the first value and overlooks what follows. Only a single value can
     stand both as the one element of an array and as a member of an object, so both are tried.
     """
-    is_one_element = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    wrapped = F.concat(F.lit('{"v":'), text, F.lit("}"))
-    parsed = F.from_json(wrapped, f"{field}, refused string", _PARSER_OPTIONS)
-    return F.when(is_one_element, let(parsed, lambda row: F.when(row.refused.isNull(), row)))
-
-
-def _read(text: Column, data_type: str, opener: str | None = None) -> Column:
-    """The value of a text as ``data_type``; null unless it is valid and has the ``opener``."""
-
-    def read(bound: Column) -> Column:
-        too_large = F.when(_has_valid_syntax(bound), _fail(bound))
-        value = F.coalesce(_parse(bound, f"v {data_type}").v, too_large)
-        return F.when(_first_character(bound) == opener, value) if opener else value
+    return f"""case when json_array_length('[' || {text} || ']') = 1 then get(filter(
+        array(from_json('{{"v":' || {text} || '}}', '{field}, refused string', {_PARSER_OPTIONS})),
+        parsed -> parsed.refused is null
+    ), 0) end"""
 
-    return let(text, read)
 
+_FAIL = f"""raise_error(
+    'a JSON text is beyond the limits of the parser: {_MAX_DEPTH} levels of nesting,'
+    ' 50,000 characters in a key, or 128 MB in one member. It begins with ' || left(json, 100)
+)"""
 
-def _has_valid_syntax(text: Column) -> Column:
-    """Judge a text that the parser refused, after shrinking its strings and numbers to a digit."""
+_IS_TOO_DEEP = rf"""aggregate(
+    transform(regexp_extract_all(skeleton, r'[\[\]{{}}]', 0), b -> if(b in ('[', '{{'), 1, -1)),
+    struct(0 as now, 0 as most),
+    (depth, step) -> struct(depth.now + step as now, greatest(depth.most, depth.now) as most),
+    depth -> depth.now = 0 and depth.most > {_MAX_DEPTH}
+)"""
 
-    def deeper(so_far: Column, bracket: Column) -> Column:
-        depth = so_far[0] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
-        return F.array(depth, F.greatest(so_far[1], depth))
+# Judges a text that the parser refused by its skeleton, in which strings and numbers are one digit.
+_HAS_VALID_SYNTAX = f"""exists(
+    array(regexp_replace(json, r'{_NEXT_TOKEN}', '$1$2 0 $2')),
+    skeleton -> {_parsed("skeleton")} is not null or if({_IS_TOO_DEEP}, {_FAIL}, false)
+)"""
 
-    def judge(skeleton: Column) -> Column:
-        brackets = F.regexp_extract_all(skeleton, F.lit(r"[\[\]{}]"), 0)
-        depths = F.aggregate(brackets, F.array(F.lit(0), F.lit(0)), deeper)
-        is_too_deep = let(depths, lambda found: (found[0] == 0) & (found[1] > _MAX_DEPTH))
-        return (
-            F.when(_parse(skeleton).isNotNull(), True)
-            .when(is_too_deep, _fail(text))
-            .otherwise(False)
-        )
 
-    return let(F.regexp_replace(text, _NEXT_TOKEN, "$1$2 0 $2"), judge)
+def _of_json(text: Column, sql: str) -> Column:
+    """Evaluate ``sql`` with the name ``json`` bound to ``text``."""
+    return F.call_function("transform", F.array(text), F.expr(f"json -> {sql}"))[0]
 
 
-def _fail(text: Column) -> Column:
-    return F.raise_error(F.concat(F.lit(_BEYOND_LIMITS), F.substring(text, 1, 100)))
+def _read(text: Column, data_type: str, opener: str = "") -> Column:
+    """The value of a text as ``data_type``; null unless it is valid and has the ``opener``."""
+    parsed = _parsed("json", f"v {data_type}")
+    value = f"coalesce(({parsed}).v, if({_HAS_VALID_SYNTAX}, {_FAIL}, null))"
+    opens = f"startswith(trim(leading '{_WHITE_SPACE}' from json), '{opener}')"
+    return _of_json(text, f"if({opens}, {value}, null)")
 
 
 def is_valid(text: Column) -> Column:
     """True for valid JSON of any kind and size; false for null, empty and broken text."""
-    return let(text, lambda bound: _parse(bound).isNotNull() | _has_valid_syntax(bound))
+    return _of_json(text, f"{_parsed('json')} is not null or {_HAS_VALID_SYNTAX}")
 
 
 def text_kind(text: Column) -> Column:
@@ -167,8 +160,8 @@ def normal_form(text: Column, member: str | None = None) -> Column:
             key = F.when(is_shielded, f"s{member}").otherwise(member)
             return F.to_json(F.try_element_at(members(source), key))
         entries = F.array_sort(F.map_entries(members(source)), _by_key)
-        as_object = F.to_json(F.map_from_entries(entries))
-        return F.coalesce(as_object, F.to_json(_read(source, "variant")))
+        elements, other = _read(source, "array<variant>", "["), _read(source, "variant")
+        return F.coalesce(*map(F.to_json, (F.map_from_entries(entries), elements, other)))
 
     def normalize(is_fragile: Column) -> Column:
         source = F.when(is_fragile, _shield_numbers(text)).otherwise(text)

@@ -1,6 +1,7 @@
 """Jobs that load typed quotes into silver."""
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -88,8 +89,9 @@ def enforce_constraints(lake: Lake, updates: DataFrame, strict: bool = False) ->
 
 def upsert_silver(lake: Lake, updates: DataFrame, strict: bool = False) -> list[Outcome]:
     """Merge new and corrected quotes into silver. The highest valid update of a key wins."""
-    enforce_constraints(lake, updates, strict)
-    merged = lake.silver.upsert(accepted_updates(updates), last_by=["update_id"])
+    set_aside = partial(enforce_constraints, lake, updates, strict)
+    merge = partial(lake.silver.upsert, accepted_updates(updates), last_by=["update_id"])
+    _, merged = (set_aside(), merge()) if strict else run_together(lake.spark, set_aside, merge)
     return report_counts("silver", merged, merged)
 
 

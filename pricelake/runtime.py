@@ -46,6 +46,8 @@ _STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One micro-batch compiles more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader for each session, every stream would compile those classes anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -112,5 +112,5 @@ def test_long_keys_and_numbers_do_not_make_a_text_invalid(spark):
     ids=["depth", "key"],
 )
 def test_a_valid_text_beyond_the_parser_fails_the_job(spark, function, text):
-    with pytest.raises(SparkRuntimeException, match="beyond the parser's limits"):
+    with pytest.raises(SparkRuntimeException, match="beyond the limits of the parser"):
         evaluate(spark, function, [text])
