@@ -8,11 +8,17 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelake.days import date_range, utc_now
-from pricelake.plans import bronze, gold, layers, silver
+from pricelake.plans import bronze, gold, layers, retraction, run_report, silver
 from pricelake.plans.outcomes import Outcome, Status, days_with
 from pricelake.queries import all_queries
 from pricelake.runtime import build_session, logger, scratch_scope
-from pricelake.schemas import ATTEMPT_COLUMNS, DELIVERY_COLUMNS, UPDATE_COLUMNS, ddl
+from pricelake.schemas import (
+    ATTEMPT_COLUMNS,
+    DELIVERY_COLUMNS,
+    UPDATE_COLUMNS,
+    VERDICT_COLUMNS,
+    ddl,
+)
 from pricelake.sources.config import Settings, read_settings
 from pricelake.sources.lake import Lake
 from pricelake.sources.landing import read_landing
@@ -36,12 +42,15 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> int:
-    result = all_queries()[options.name](spark, options.data)
-    if options.output:
-        result.write.parquet(options.output)
+    _deliver(all_queries()[options.name](spark, options.data), options.output)
+    return 0
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show()
-    return 0
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -101,6 +110,17 @@ def _correct(lake: Lake, _: Settings, options: argparse.Namespace) -> list[Outco
     return layers.apply_price_corrections(lake, updates, options.strict)
 
 
+def _retract(lake: Lake, _: Settings, options: argparse.Namespace) -> list[Outcome]:
+    """take the quotes that were judged wrong out of silver and gold"""
+    return retraction.retract_bad_quotes(lake, _read(lake, options.verdicts, VERDICT_COLUMNS))
+
+
+def _report(lake: Lake, _: Settings, options: argparse.Namespace) -> list[Outcome]:
+    """show what each source left in the three layers on a date"""
+    _deliver(run_report.report_run_date(lake, _days(options)), options.output)
+    return []
+
+
 def _refresh(lake: Lake, settings: Settings, options: argparse.Namespace) -> list[Outcome]:
     """stream newly landed payloads through all layers"""
     deliveries = read_landing(lake.spark, options.landing, DELIVERY_COLUMNS, options.max_files)
@@ -138,6 +158,8 @@ def _parser() -> argparse.ArgumentParser:
         "lenient": dict(action="store_true", help="set bad values aside instead of failing a day"),
         "updates": dict(required=True, help="Parquet file or folder with the updates"),
         "strict": dict(action="store_true", help="write nothing if any update is invalid"),
+        "verdicts": dict(required=True, help="Parquet file or folder with verdicts on quotes"),
+        "output": dict(help="new Parquet folder for the result; default: print some"),
         "landing": dict(required=True, help="append-only folder of Parquet deliveries"),
         "max-files": dict(type=int, help="most files in one micro-batch"),
         "every": dict(help="keep running at this interval, such as '5 minutes'"),
@@ -150,6 +172,8 @@ def _parser() -> argparse.ArgumentParser:
         "gold": (_gold, ["date", "until", "lenient"]),
         "resume": (_resume, ["now"]),
         "correct": (_correct, ["updates", "strict"]),
+        "retract": (_retract, ["verdicts"]),
+        "report": (_report, ["date", "until", "output"]),
         "refresh": (_refresh, ["landing", "max-files", "every"]),
     }
     parser = argparse.ArgumentParser(prog="pricelake", description=__doc__)
@@ -164,5 +188,5 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="run a ready-made query on a dataset")
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--data", required=True, help="folder with one <table>.parquet per table")
-    query.add_argument("--output", help="new Parquet folder for the result; default: print some")
+    query.add_argument("--output", **flags["output"])
     return parser

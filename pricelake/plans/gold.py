@@ -12,6 +12,7 @@ from pricelake.operators.daily_metrics import (
     daily_metrics,
     daily_price_stats,
     misfitting_changes,
+    with_metric_date,
 )
 from pricelake.plans.outcomes import Outcome, Status, days_with, report, report_counts
 from pricelake.runtime import broadcast_if_small, materialize
@@ -67,6 +68,31 @@ def refresh_series(lake: Lake, quotes: DataFrame, in_silver: bool = True) -> lis
     return _store_leniently(lake, stats, days)
 
 
+def refresh_after_removal(lake: Lake, removed: DataFrame) -> list[Outcome]:
+    """Like ``refresh_series``, for quotes that have left silver.
+
+    A series that lost its last quote of a day loses that day's row, and the next day then has
+    nothing to be compared with. Days on which no row changes keep their files.
+    """
+    key = list(SERIES_DAY)
+    lost = materialize(with_metric_date(removed).select(*key).distinct())
+    days_of_loss = days_in(lost, "metric_date")
+    days = as_days(shifted(days_of_loss, 1).union(days_of_loss))
+    affected = broadcast_if_small(materialize(affected_series_days(removed)))
+    lost = broadcast_if_small(lost)
+
+    lake.gold.create()
+    stats = daily_price_stats(lake.silver.read(days)).join(affected, key, "left_semi")
+    days_before = lake.gold.read(shifted(days, -1)).join(lost, key, "left_anti")
+    rebuilt = materialize(daily_metrics(stats, days_before).select(*METRIC_COLUMNS))
+
+    stored = lake.gold.read(days).join(affected, key, "left_semi")
+    emptied = stored.join(lost, key, "left_semi").join(rebuilt, key, "left_anti")
+    changed = rebuilt.subtract(stored).withColumn("emptied", F.lit(False))
+    changes = materialize(changed.unionByName(emptied.withColumn("emptied", F.lit(True))))
+    return report_counts("gold", days, lake.gold.upsert(changes, withdrawn=F.col("emptied")))
+
+
 def repair_daily_change(lake: Lake) -> DataFrame:
     """Fix changes that no longer fit the stored day before; return their old and new values."""
     lake.gold.create()

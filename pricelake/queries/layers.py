@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricelake.days import days_in
 from pricelake.operators import updates
-from pricelake.plans import gold, layers, silver
+from pricelake.plans import gold, layers, retraction, run_report, silver
 from pricelake.schemas import QUOTE_COLUMNS, REJECTED_UPDATES
 from pricelake.sources.dataset import read_table, working_copy
 
@@ -109,3 +109,17 @@ def apply_price_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = working_copy(spark, data_dir, "silver", "gold")
     layers.apply_price_corrections(lake, read_table(spark, data_dir, "price_updates"))
     return lake.gold.read()
+
+
+def retract_bad_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold after the quotes that were judged wrong have been taken out of silver."""
+    lake = working_copy(spark, data_dir, "silver", "gold")
+    retraction.retract_bad_quotes(lake, read_table(spark, data_dir, "quote_reviews"))
+    return lake.gold.read()
+
+
+def report_run_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each source left in the layers on the latest date that has payloads and quotes."""
+    lake = working_copy(spark, data_dir)
+    dates = sorted(set(lake.bronze.partitions()).intersection(lake.silver.partitions()))
+    return run_report.report_run_date(lake, dates[-1:])

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelake.analytics import revisions
 from pricelake.functions import metrics
 from pricelake.operators import daily_metrics as steps
 from pricelake.schemas import METRIC_COLUMNS, QUOTE_KEY, SERIES_DAY
@@ -44,6 +45,11 @@ def daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return steps.daily_metrics(_stats(spark, data_dir), gold).select(*METRIC_COLUMNS)
 
 
+def daily_price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each day's average, low and high, as late quotes came in."""
+    return revisions.daily_price_revisions(read_table(spark, data_dir, "silver_prices"))
+
+
 def _stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return steps.daily_price_stats(read_table(spark, data_dir, "silver_prices"))
 

@@ -223,3 +223,10 @@ REJECTED_UPDATES = TableSpec.by_day_of(
     key=("update_id",),
     required=("processed_timestamp",),
 )
+
+RETRACTED_QUOTES = TableSpec.by_day_of(
+    "source_timestamp",
+    "retracted_quotes",
+    {**SILVER.columns, "review_id": "bigint", "reviewed_at": "timestamp_ntz"},
+    key=QUOTE_KEY,
+)

@@ -156,6 +156,10 @@ class Table(TableReader):
             no_rows.write.mode("overwrite").parquet(f"{self.location}/{folder}")
         return batch.counts
 
+    def withdraw(self, rows: DataFrame) -> dict[Partition, int]:
+        """Take the keys of ``rows`` out of the table, and count ``rows`` by partition."""
+        return self.upsert(rows.select(*self.spec.key), withdrawn=F.lit(True))
+
     def merge(self, rows: DataFrame, newest_by: Sequence[str]) -> dict[Partition, int]:
         """Like ``upsert``, but a stored row gives way only to one with a higher ``newest_by``.
 

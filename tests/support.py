@@ -92,6 +92,11 @@ def update(number, price, time, **overrides) -> dict:
     return {**row, "update_id": number, "price": price, "processed_timestamp": NOW}
 
 
+def verdict(number, is_bad, time, **overrides) -> dict:
+    row = quote(0, time, **overrides)
+    return {**row, "review_id": number, "is_bad": is_bad, "reviewed_at": NOW}
+
+
 def metric(day_number, average, coin="oak", currency="USD", **overrides) -> dict:
     price = None if average is None else round(Decimal(str(average)), 10)
     return {

@@ -4,7 +4,7 @@ import pytest
 
 from pricelake.cli import main
 from pricelake.queries import all_queries
-from tests.support import at, attempt, day, delivery, frame, update, values
+from tests.support import at, attempt, day, delivery, frame, update, values, verdict
 
 SETTINGS = Path(__file__).parent.parent / "examples" / "settings.json"
 SOURCE = "north_exchange"
@@ -55,6 +55,19 @@ def test_the_other_ways_into_gold(run, lake, store, recorded):
     assert averages(lake) == [(day(1), 10), (day(2), 12), (day(3), 13), (day(4), 14)]
 
 
+def test_a_retracted_quote_leaves_gold_and_the_report(spark, run, lake, store, recorded, tmp_path):
+    assert run("backfill", "--date=2024-03-01", "--until=2024-03-02", "--attempts", recorded) == 0
+    [(extracted,)] = values(lake.silver.read([day(1)]), "source_timestamp")
+    verdicts = store("quote_reviews", [verdict(1, True, extracted, name=SOURCE)])
+    assert run("retract", "--verdicts", verdicts) == 0
+    assert averages(lake) == [(day(2), 12)]
+
+    output = str(tmp_path / "report")
+    assert run("report", "--date=2024-03-01", "--until=2024-03-02", "--output", output) == 0
+    counts = values(spark.read.parquet(output), "run_date", "quote_count")
+    assert counts == [(day(1), 0), (day(2), 1)]
+
+
 def test_past_prices_cannot_be_fetched(run):
     with pytest.raises(SystemExit, match="needs --attempts"):
         run("bronze", "--date=2024-03-01", "--until=2024-03-02")
