@@ -6,7 +6,8 @@ a centroid is their negated inner product. It visits cells in order of summed di
 yields without looking at all pairs, until they hold enough entries. These are reranked exactly.
 
 The entries are laid out by cell and cut into blocks of bounded size, so a crowded cell spans
-several blocks. A query is sent only to the blocks of its cells, in a lot of bounded size.
+several blocks. A query is sent only to the blocks of its cells, in a lot of bounded size, with a
+bitmap of the cells that it visits there. Each cell is scored against all its visitors at once.
 """
 
 import heapq
@@ -14,6 +15,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import pairwise
 from math import ceil, isqrt
 
 import numpy as np
@@ -28,7 +30,10 @@ from pricelake.runtime import logger, materialize
 _KMEANS_ITERATIONS = 15
 _ENTRIES_PER_CELL = 12
 _MIN_CENTROIDS = 24
-_QUERIES_PER_LOT = 1_024
+_QUERIES_PER_TASK = 1_024
+# A block is sent once per lot and a lot once per block, which costs least if they are of one size.
+_QUERIES_PER_LOT = 8_192
+_QUERIES_SCORED_AT_ONCE = 256
 _MIN_ENTRIES_PER_NEIGHBOUR = 10
 
 # Given a query vector, the cells to search.
@@ -51,12 +56,14 @@ class Cells:
         width = len(firsts)
         heap = [(to_first[0] + to_second[0], 0, 0)]
         while heap:
-            _, row, column = heapq.heappop(heap)
+            _, row, column = heap[0]
             yield firsts[row] * width + seconds[column]
+            if column + 1 < width:
+                heapq.heapreplace(heap, (to_first[row] + to_second[column + 1], row, column + 1))
+            else:
+                heapq.heappop(heap)
             if column == 0 and row + 1 < width:
                 heapq.heappush(heap, (to_first[row + 1] + to_second[0], row + 1, 0))
-            if column + 1 < width:
-                heapq.heappush(heap, (to_first[row] + to_second[column + 1], row, column + 1))
 
     def nearest(self, entries: int, query: np.ndarray) -> np.ndarray:
         """The nearest cells that are not empty, as many as hold ``entries`` together."""
@@ -105,11 +112,12 @@ class MultiIndex:
 
     def _rerank(self, queries: DataFrame, neighbours: int, probe: Probe) -> DataFrame:
         queries = materialize(_usable(queries))
-        lots = max(ceil(queries.count() / _QUERIES_PER_LOT), 1)
-        visits = queries.repartition(lots).mapInArrow(
+        count, vector_type = max(queries.count(), 1), dict(queries.dtypes)["embedding"]
+        visits = queries.repartition(ceil(count / _QUERIES_PER_TASK)).mapInArrow(
             partial(_plan_visits, self.cells, probe),
-            "query_id long, query array<double>, block long, cells array<int>",
+            f"query_id long, query {vector_type}, block long, first_cell int, bitmap binary",
         )
+        lots = ceil(count / _QUERIES_PER_LOT)
         visits = visits.withColumn("lot", F.pmod(F.xxhash64("query_id"), F.lit(lots)))
         entries = self.entries.withColumn("lot", F.explode(F.expr(f"sequence(0L, {lots - 1})")))
 
@@ -172,7 +180,10 @@ def build_index(
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    rows = prepared(vectors).selectExpr("cast(vec_id as long)", "cast(embedding as array<double>)")
+    # Single precision is widened only for scoring, which halves what is stored and shuffled.
+    [(_, given)] = vectors.select("embedding").dtypes
+    stored = given if given == "array<float>" else "array<double>"
+    rows = prepared(vectors).selectExpr("cast(vec_id as long)", f"cast(embedding as {stored})")
     # x - x is 0 for finite values only, and the whole test is null if a component is.
     usable = rows.where("forall(embedding, x -> x - x = 0) and exists(embedding, x -> x != 0)")
     by_id = usable.where("vec_id is not null").groupBy("vec_id")
@@ -207,40 +218,49 @@ def _depth_for(index: MultiIndex, queries: DataFrame, neighbours: int, recall: f
 def _plan_visits(
     cells: Cells, probe: Probe, queries: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """One row for each query and block, with the cells that the query visits there."""
+    """One row for each query and block, with a bit for each cell from ``first_cell`` on."""
     offsets = batches.offsets_of(cells.sizes)
     for batch in queries:
-        vectors = _matrix(batch["embedding"], 2 * cells.codebooks.shape[2])
-        for query_id, vector in zip(batch["vec_id"].to_numpy(), vectors):
-            visited = probe(vector)
+        for row, vector in enumerate(_matrix(batch["embedding"], 2 * cells.codebooks.shape[2])):
+            visited = np.sort(probe(vector))
             firsts = cells.block_at(offsets[visited])
             spans = cells.block_at(offsets[visited + 1] - 1) - firsts + 1
             in_block = np.repeat(firsts, spans) + batches.places_in_runs(spans)
             blocks, counts = np.unique_counts(in_block)
-            by_block = np.repeat(visited, spans)[np.argsort(in_block)]
+            first_cells, bitmaps = _bitmaps(np.repeat(visited, spans), counts)
+            query = batch.take(np.full(len(blocks), row))
             yield pa.record_batch(
                 {
-                    "query_id": np.full(len(blocks), query_id),
-                    "query": pa.array([vector] * len(blocks), pa.list_(pa.float64())),
+                    "query_id": query["vec_id"],
+                    "query": query["embedding"],
                     "block": blocks,
-                    "cells": pa.ListArray.from_arrays(batches.offsets_of(counts), by_block),
+                    "first_cell": first_cells,
+                    "bitmap": bitmaps,
                 }
             )
 
 
+def _bitmaps(cells: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """For ascending runs of cells laid end to end, the first cell and the bitmap of each run."""
+    bounds = batches.offsets_of(counts)
+    firsts, lasts = cells[bounds[:-1]], cells[bounds[1:] - 1]
+    offsets = batches.offsets_of((lasts - firsts) // 8 + 1)
+    bits = np.zeros(8 * offsets[-1], bool)
+    bits[cells + np.repeat(8 * offsets[:-1] - firsts, counts)] = True
+    return firsts, batches.slices_of(np.packbits(bits), offsets).cast(pa.binary())
+
+
 def _rerank_tile(visits: pa.Table, entries: pa.Table, neighbours: int, width: int) -> pa.Table:
     """Score each query against the entries of its cells in one block, and keep the best."""
+    entries = entries.sort_by("cell")
     ids, cell_of = entries["vec_id"].to_numpy(), entries["cell"].to_numpy()
     vectors = _matrix(entries["embedding"].combine_chunks(), width)
-    queries = _matrix(visits["query"].combine_chunks(), width)
     query_ids = visits["query_id"].to_numpy()
     found, scores = [np.zeros(0, int)], [np.zeros(0)]
-    for query_id, query, visited in zip(query_ids, queries, visits["cells"].to_numpy()):
-        rows = np.flatnonzero(np.isin(cell_of, visited) & (ids != query_id))
-        # Unlike a matrix product, this gives equal vectors equal scores wherever they lie.
-        products = np.einsum("ij,j->i", vectors[rows], query)
-        best = _best(products, ids[rows], neighbours)
-        found.append(rows[best])
+    for query_id, (scanned, products) in zip(query_ids, _scan_cells(visits, vectors, cell_of)):
+        rows = np.flatnonzero(scanned & (ids != query_id))
+        best = rows[_best(products[rows], ids[rows], neighbours)]
+        found.append(best)
         scores.append(products[best])
     rows = np.concatenate(found)
     return pa.table(
@@ -253,6 +273,31 @@ def _rerank_tile(visits: pa.Table, entries: pa.Table, neighbours: int, width: in
     )
 
 
+def _scan_cells(
+    visits: pa.Table, vectors: np.ndarray, cell_of: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each visit, which of the entries, sorted by cell, it scans, and its products with them."""
+    cells, sizes = np.unique(cell_of, return_counts=True)
+    bounds = list(pairwise(batches.offsets_of(sizes).tolist()))
+    for batch in visits.combine_chunks().to_batches(_QUERIES_SCORED_AT_ONCE):
+        queries, visited = _matrix(batch["query"], vectors.shape[1]), _visited(batch, cells)
+        products = np.empty((len(queries), len(vectors)))
+        for visitors, (start, end) in zip(map(np.flatnonzero, visited.T), bounds):
+            # Unlike a matrix product, this gives equal vectors equal scores wherever they lie.
+            own = np.einsum("qd,ed->qe", queries[visitors], vectors[start:end])
+            products[visitors, start:end] = own
+        yield from zip(np.repeat(visited, sizes, axis=1), products)
+
+
+def _visited(visits: pa.RecordBatch, cells: np.ndarray) -> np.ndarray:
+    """Look up each of ``cells`` in the bitmap of each visit."""
+    data, offsets = batches.flat_bytes(visits["bitmap"])
+    starts, ends = 8 * offsets[:-1, None], 8 * offsets[1:, None]
+    places = starts + cells - visits["first_cell"].to_numpy()[:, None]
+    is_set = np.unpackbits(data).view(bool).take(places, mode="clip")
+    return is_set & (starts <= places) & (places < ends)
+
+
 def _best(scores: np.ndarray, ids: np.ndarray, count: int) -> np.ndarray:
     lowest = np.partition(scores, -count)[-count] if len(scores) > count else -np.inf
     leading = np.flatnonzero(scores >= lowest)

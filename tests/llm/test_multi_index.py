@@ -44,6 +44,21 @@ def test_clustered_vectors_need_few_cells_and_a_hot_cell_spans_blocks(spark):
     assert copies == list(enumerate([1000, 1001, 1003, 1004, 1005], 1))
 
 
+@pytest.mark.parametrize(("precision", "name"), [(np.float32, "float"), (np.float64, "double")])
+def test_tiling_changes_neither_scores_nor_the_order_of_copies(spark, monkeypatch, precision, name):
+    monkeypatch.setattr(multi_index, "_QUERIES_PER_LOT", 20)
+    monkeypatch.setattr(multi_index, "_QUERIES_SCORED_AT_ONCE", 7)
+    matrix = np.float64(precision(np.random.default_rng(3).normal(size=(150, 67))))
+    matrix[100:] = matrix[0] * 4
+    rows = spark.createDataFrame(enumerate(matrix.tolist()), f"vec_id int, embedding array<{name}>")
+    index = multi_index.build_index(rows, 9, block_entries=16)
+
+    found = values(index.brute_force(rows.where("vec_id % 3 = 0"), 9))
+    true = true_neighbours(dict(enumerate(matrix)), range(0, 150, 3), 9)
+    assert [row[:3] for row in found] == [row[:3] for row in true]
+    assert [row[3] for row in found] == pytest.approx([row[3] for row in true], rel=1e-12)
+
+
 def test_the_heap_yields_every_cell_in_order_of_summed_distance():
     chance = np.random.default_rng(2)
     codebooks, query = chance.normal(size=(2, 9, 3)), chance.normal(size=6)
