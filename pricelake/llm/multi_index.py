@@ -276,7 +276,7 @@ def _rerank_tile(visits: pa.Table, entries: pa.Table, neighbours: int, width: in
 def _scan_cells(
     visits: pa.Table, vectors: np.ndarray, cell_of: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each visit, which of the entries, sorted by cell, it scans, and its products with them."""
+    """For each visit, the entries that it scans and their scores. Entries are sorted by cell."""
     cells, sizes = np.unique(cell_of, return_counts=True)
     bounds = list(pairwise(batches.offsets_of(sizes).tolist()))
     for batch in visits.combine_chunks().to_batches(_QUERIES_SCORED_AT_ONCE):
