@@ -75,10 +75,11 @@ def daily_metrics(stats: DataFrame, gold: DataFrame, adjacent_days: bool = True)
 
 
 def affected_series_days(quotes: DataFrame) -> DataFrame:
-    """The gold keys that quotes bear on: their series on their own day and on the next."""
+    """The gold keys that quotes bear on: their series on their ``own_day`` and on the next."""
     day = day_of("source_timestamp")
-    both_days = F.explode(F.array(day, F.date_add(day, 1)))
-    return quotes.select(both_days.alias("metric_date"), *SERIES).distinct()
+    both_days = F.posexplode(F.array(day, F.date_add(day, 1))).alias("days_later", "metric_date")
+    own_day = F.bool_or(F.col("days_later") == 0).alias("own_day")
+    return quotes.select(both_days, *SERIES).groupBy(*SERIES_DAY).agg(own_day)
 
 
 def misfitting_changes(gold: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from pricelake.operators.daily_metrics import (
     daily_metrics,
     daily_price_stats,
     misfitting_changes,
-    with_metric_date,
 )
 from pricelake.plans.outcomes import Outcome, Status, days_with, report, report_counts
 from pricelake.runtime import broadcast_if_small, materialize
@@ -75,11 +74,10 @@ def refresh_after_removal(lake: Lake, removed: DataFrame) -> list[Outcome]:
     nothing to be compared with. Days on which no row changes keep their files.
     """
     key = list(SERIES_DAY)
-    lost = materialize(with_metric_date(removed).select(*key).distinct())
-    days_of_loss = days_in(lost, "metric_date")
-    days = as_days(shifted(days_of_loss, 1).union(days_of_loss))
-    affected = broadcast_if_small(materialize(affected_series_days(removed)))
-    lost = broadcast_if_small(lost)
+    affected = materialize(affected_series_days(removed))
+    days = days_in(affected, "metric_date")
+    affected = broadcast_if_small(affected)
+    lost = affected.where("own_day")
 
     lake.gold.create()
     stats = daily_price_stats(lake.silver.read(days)).join(affected, key, "left_semi")

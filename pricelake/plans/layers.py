@@ -14,7 +14,7 @@ from pricelake.operators.updates import accepted_updates
 from pricelake.plans import bronze, gold, silver
 from pricelake.plans.outcomes import Outcome, Status, days_with, report, report_counts
 from pricelake.runtime import materialize, run_together
-from pricelake.schemas import PAYLOAD_COLUMNS, QUOTE_KEY
+from pricelake.schemas import PAYLOAD_COLUMNS, QUOTE_KEY, RETRACTED_QUOTES
 from pricelake.sources.lake import Lake
 
 LAYERS = ("bronze", "silver", "gold")
@@ -94,10 +94,13 @@ def resume_after_stop(lake: Lake, catalog: DataFrame, now: datetime) -> list[Out
 
 
 def pending_payloads(lake: Lake) -> DataFrame:
-    """The bronze rows for whose source and extraction time silver has no quote."""
+    """The bronze rows for whose source and extraction time no quote is in silver, or retracted."""
     payloads = lake.bronze.read().select(*PAYLOAD_COLUMNS)
+    days, retracted = days_in(payloads, "extracted_at"), lake.table(RETRACTED_QUOTES)
+    retracted.create()
     snapshots = (
-        lake.silver.read(days_in(payloads, "extracted_at"))
+        lake.silver.read(days)
+        .unionByName(retracted.read(days), allowMissingColumns=True)
         .select("source_name", F.col("source_timestamp").alias("extracted_at"))
         .distinct()
     )

@@ -6,7 +6,8 @@ WITH condemned AS (
     HAVING arg_max(is_bad, review_id)
 ), lost AS (
     SELECT source_timestamp::DATE AS metric_date, coin_id, vs_currency
-    FROM silver_prices SEMI JOIN condemned USING (coin_id, vs_currency, source_name, source_timestamp)
+    FROM silver_prices
+    SEMI JOIN condemned USING (coin_id, vs_currency, source_name, source_timestamp)
 ), quotes AS (
     FROM (SELECT *, source_timestamp::DATE AS day FROM silver_prices)
     ANTI JOIN condemned USING (coin_id, vs_currency, source_name, source_timestamp)

@@ -6,9 +6,21 @@ from unittest import mock
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from pricelake.plans.layers import pending_payloads
 from pricelake.plans.retraction import condemning_verdicts, retract_bad_quotes
 from pricelake.schemas import RETRACTED_QUOTES
-from tests.support import Stopped, at, data_files, day, frame, metric, quote, values, verdict
+from tests.support import (
+    Stopped,
+    at,
+    data_files,
+    day,
+    frame,
+    metric,
+    payload,
+    quote,
+    values,
+    verdict,
+)
 
 QUOTES = [
     quote(10, at(2)),
@@ -84,6 +96,13 @@ def test_only_days_that_change_are_written_and_a_rerun_writes_nothing(spark, lak
     assert data_files(lake.root) == finished
 
 
+def test_a_payload_whose_quotes_were_all_retracted_is_not_pending(spark, lake, retract):
+    payloads = [payload("north", {"oak": {"usd": 7}}, number) for number in (5, 7)]
+    lake.bronze.upsert(frame(spark, "bronze_payloads", payloads))
+    retract()
+    assert values(pending_payloads(lake), "logical_date") == [(day(7),)]
+
+
 @pytest.mark.parametrize("writes", range(1, 6))
 def test_a_rerun_finishes_a_job_that_stopped_between_any_two_writes(spark, lake, retract, writes):
     write, numbers = DataFrameWriter.parquet, count()

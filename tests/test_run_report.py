@@ -42,6 +42,7 @@ def test_a_date_without_data_gives_an_empty_report(filled):
 
 
 def test_the_date_reaches_the_scans_of_unpartitioned_layers(spark, odd_dir):
-    pushed = "".join(re.findall("PushedFilters: .*", plan_of(layers.report_run_date(spark, odd_dir))))
+    plan = plan_of(layers.report_run_date(spark, odd_dir))
+    pushed = "".join(re.findall("PushedFilters: .*", plan))
     for condition in ("EqualTo(logical_date", "LessThan(source_timestamp", "EqualTo(metric_date"):
         assert condition in pushed
