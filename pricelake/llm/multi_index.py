@@ -6,8 +6,9 @@ a centroid is their negated inner product. It visits cells in order of summed di
 yields without looking at all pairs, until they hold enough entries. These are reranked exactly.
 
 The entries are laid out by cell and cut into blocks of bounded size, so a crowded cell spans
-several blocks. A query is sent only to the blocks of its cells, in a lot of bounded size, with a
-bitmap of the cells that it visits there. Each cell is scored against all its visitors at once.
+several blocks. A query is sent only to the blocks of its cells, with a bitmap of the cells that it
+visits there. A block's visitors are dealt into lots of bounded size, and the block is sent once for
+each lot, so not at all if nobody visits it. Each cell is scored against all its visitors at once.
 """
 
 import heapq
@@ -24,8 +25,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.llm import batches
-from pricelake.llm.frames import prepared
-from pricelake.runtime import logger, materialize
+from pricelake.llm.frames import computed_once, prepared
+from pricelake.runtime import broadcast_if_small, logger, materialize
 
 _KMEANS_ITERATIONS = 15
 _ENTRIES_PER_CELL = 12
@@ -111,16 +112,7 @@ class MultiIndex:
         return true.agg(F.coalesce(F.avg(F.zeroifnull("hit")), F.lit(1.0))).first()[0]
 
     def _rerank(self, queries: DataFrame, neighbours: int, probe: Probe) -> DataFrame:
-        queries = materialize(_usable(queries))
-        count, vector_type = max(queries.count(), 1), dict(queries.dtypes)["embedding"]
-        visits = queries.repartition(ceil(count / _QUERIES_PER_TASK)).mapInArrow(
-            partial(_plan_visits, self.cells, probe),
-            f"query_id long, query {vector_type}, block long, first_cell int, bitmap binary",
-        )
-        lots = ceil(count / _QUERIES_PER_LOT)
-        visits = visits.withColumn("lot", F.pmod(F.xxhash64("query_id"), F.lit(lots)))
-        entries = self.entries.withColumn("lot", F.explode(F.expr(f"sequence(0L, {lots - 1})")))
-
+        visits, entries = _in_lots(_visits(queries, self.cells, probe), self.entries)
         width = 2 * self.cells.codebooks.shape[2]
         tiles = visits.groupBy("block", "lot").cogroup(entries.groupBy("block", "lot"))
         best = tiles.applyInArrow(
@@ -197,7 +189,7 @@ def _with_block(entries: DataFrame, cells: Cells) -> DataFrame:
         positions = batches.offsets_of(cells.sizes)[own] + draws.to_numpy() % cells.sizes[own]
         return pa.array(cells.block_at(positions))
 
-    return entries.withColumn("block", block_of("cell", F.xxhash64("vec_id")))
+    return entries.withColumn("block", computed_once(block_of("cell", F.xxhash64("vec_id"))))
 
 
 def _depth_for(index: MultiIndex, queries: DataFrame, neighbours: int, recall: float) -> int:
@@ -215,10 +207,34 @@ def _depth_for(index: MultiIndex, queries: DataFrame, neighbours: int, recall: f
     return int(np.quantile(depths, recall, method="higher")) + 1
 
 
+def _visits(queries: DataFrame, cells: Cells, probe: Probe) -> DataFrame:
+    """One row for each query and block that it visits. Each query's vector is stored only once."""
+    queries = materialize(_usable(queries))
+    tasks = ceil(max(queries.count(), 1) / _QUERIES_PER_TASK)
+    planned = queries.repartition(tasks).mapInArrow(
+        partial(_plan_visits, cells, probe),
+        f"query_id long, query {dict(queries.dtypes)['embedding']},"
+        " visits array<struct<block long, first_cell int, bitmap binary>>",
+    )
+    return materialize(planned).select("query_id", "query", F.inline("visits"))
+
+
+def _in_lots(visits: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give each visit a ``lot`` in its block, and repeat each entry for the lots of its block."""
+    needed = visits.groupBy("block").agg(F.ceil(F.count("*") / _QUERIES_PER_LOT).alias("lots"))
+    needed = broadcast_if_small(materialize(needed))
+    own_lot = F.pmod(F.xxhash64("query_id"), "lots")
+    every_lot = F.explode(F.expr("sequence(0L, lots - 1)"))
+    return (
+        visits.join(needed, "block").withColumn("lot", own_lot).drop("lots"),
+        entries.join(needed, "block").withColumn("lot", every_lot).drop("lots"),
+    )
+
+
 def _plan_visits(
     cells: Cells, probe: Probe, queries: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """One row for each query and block, with a bit for each cell from ``first_cell`` on."""
+    """List each query's blocks, with a bit for each of their cells from ``first_cell`` on."""
     offsets = batches.offsets_of(cells.sizes)
     for batch in queries:
         for row, vector in enumerate(_matrix(batch["embedding"], 2 * cells.codebooks.shape[2])):
@@ -228,16 +244,11 @@ def _plan_visits(
             in_block = np.repeat(firsts, spans) + batches.places_in_runs(spans)
             blocks, counts = np.unique_counts(in_block)
             first_cells, bitmaps = _bitmaps(np.repeat(visited, spans), counts)
-            query = batch.take(np.full(len(blocks), row))
-            yield pa.record_batch(
-                {
-                    "query_id": query["vec_id"],
-                    "query": query["embedding"],
-                    "block": blocks,
-                    "first_cell": first_cells,
-                    "bitmap": bitmaps,
-                }
+            visits = pa.StructArray.from_arrays(
+                [blocks, first_cells, bitmaps], ["block", "first_cell", "bitmap"]
             )
+            query = batch.slice(row, 1).rename_columns(["query_id", "query"])
+            yield query.append_column("visits", pa.ListArray.from_arrays([0, len(visits)], visits))
 
 
 def _bitmaps(cells: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, pa.Array]:

@@ -59,6 +59,19 @@ def test_tiling_changes_neither_scores_nor_the_order_of_copies(spark, monkeypatc
     assert [row[3] for row in found] == pytest.approx([row[3] for row in true], rel=1e-12)
 
 
+def test_a_block_travels_only_as_often_as_its_visitors_need(spark, monkeypatch):
+    monkeypatch.setattr(multi_index, "_QUERIES_PER_LOT", 10)
+    visitors = {0: 95, 1: 10, 2: 0}
+    rows = [(query, block) for block, count in visitors.items() for query in range(count)]
+    visits, entries = multi_index._in_lots(
+        table(spark, "query_id long, block long", rows),
+        table(spark, "vec_id long, block long", enumerate(visitors)),
+    )
+    assert values(visits, "query_id", "block") == sorted(rows)
+    assert values(entries.groupBy("block").count()) == [(0, 10), (1, 1)]
+    assert set(values(visits, "block", "lot")) <= set(values(entries, "block", "lot"))
+
+
 def test_the_heap_yields_every_cell_in_order_of_summed_distance():
     chance = np.random.default_rng(2)
     codebooks, query = chance.normal(size=(2, 9, 3)), chance.normal(size=6)
