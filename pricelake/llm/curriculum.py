@@ -5,6 +5,10 @@ time 1, with straight lines between. The integral of the schedule decides the so
 tokens, and the integral up to a moment how many of them are due by then. Each source's documents
 are shuffled and laid end to end, over again if the share asks for it. A document's *position* is
 the moment at which the demand for its source reaches the document's middle.
+
+Documents are taken whole, so a long one could carry its source far past its share. Long and short
+documents therefore form two *strata* that follow the same schedule. The long ones are taken first,
+in proportion, and the short ones make up the difference.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,14 +37,16 @@ def plan_curriculum(
     budget_share: float = 1.0,
     max_epochs: float = 3,
     seed: int = 0,
+    tolerance: float = 0.01,
 ) -> DataFrame:
     """Add ``size``, ``source_size``, ``target``, ``ordinal`` and the ``positions`` of a document.
 
     ``schedules`` has a ``schedule`` for each ``source``. The sources share ``budget_share`` of all
     sizes, but no ``target`` exceeds ``max_epochs`` times the size of its source: the excess goes to
-    the others by weight. Documents are taken whole, once per position, so a source misses its
-    target by at most half its largest document. ``ordinal`` is the place in the source's shuffled
-    order. Each source is laid out in slices, so a dominant one is spread over all tasks.
+    the others by weight. Documents are taken whole, once per position. A source misses its target
+    by at most the share ``tolerance``, or, if it has too few short documents for that, by half its
+    largest one. ``ordinal`` is the place in the source's shuffled order, long documents last. Each
+    source is laid out in slices, so a dominant one is spread over all tasks.
 
     Null is a source like any other. A source without a schedule, or with an empty one, gets
     nothing, and of several schedules the greatest counts. Null and negative weights and sizes count
@@ -54,25 +60,10 @@ def plan_curriculum(
     slices = _SLICES_PER_TASK * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sliced = drawn.withColumn("slice", F.shiftright("draw", 64 - slices.bit_length()))
 
-    sums = F.sum("size").alias("size"), F.count("*").alias("rows")
-    totals = materialize(sliced.groupBy("origin", "slice").agg(*sums))
-    sources = _with_targets(_sources(totals, schedules), budget_share, max_epochs)
-    by_slice = Window.partitionBy("origin").orderBy("slice")
-    slice_starts = totals.select(
-        "origin",
-        "slice",
-        (F.sum("size").over(by_slice) - F.col("size")).alias("size_before"),
-        (F.sum("rows").over(by_slice) - F.col("rows")).alias("rows_before"),
-    )
-
-    in_slice = Window.partitionBy("origin", "slice").orderBy("draw", "key", "copy")
-    laid_out = sliced.join(slice_starts.join(sources, "origin"), ["origin", "slice"]).withColumns(
-        {
-            "middle": F.col("size_before") + F.sum("size").over(in_slice) - F.col("size") / 2,
-            "ordinal": F.col("rows_before") + F.row_number().over(in_slice) - 1,
-        }
-    )
-    planned = laid_out.withColumn("positions", _positions())
+    sources = _with_targets(_sources(rows, schedules), budget_share, max_epochs)
+    sources = sources.withColumn("longest_short", F.col("target") * 2 * tolerance)
+    starts = _with_quota(_slice_starts(sliced, sources), sliced, max_epochs)
+    planned = _with_positions(sliced, starts)
     return unpacked(planned, "size", "source_size", "target", "ordinal", "positions")
 
 
@@ -101,11 +92,11 @@ def in_stored_order(stored: DataFrame) -> DataFrame:
     return unpacked(shifted.withColumn("position", F.expr("read_as + shift")), "position")
 
 
-def _sources(totals: DataFrame, schedules: DataFrame) -> DataFrame:
+def _sources(rows: DataFrame, schedules: DataFrame) -> DataFrame:
     """Each source's size, schedule, the integral ``due`` at each of its moments, and ``weight``."""
     origin = F.struct("source").alias("origin")
     given = schedules.groupBy(origin).agg(F.max("schedule").alias("given"))
-    sizes = totals.groupBy("origin").agg(F.sum("size").alias("source_size"))
+    sizes = rows.groupBy("origin").agg(F.sum("size").alias("source_size"))
     constant = F.array_repeat(F.get("given", 0), 2)
     moments = F.when(F.size("given") > 1, F.col("given")).otherwise(constant)
 
@@ -141,12 +132,60 @@ def _with_targets(sources: DataFrame, budget_share: float, max_epochs: float) ->
         level, known_full = (total * budget_share - full_size * max_epochs) / open_weight, full
 
 
+def _is_long() -> Column:
+    return F.col("size") > F.col("longest_short")
+
+
+def _slice_starts(sliced: DataFrame, sources: DataFrame) -> DataFrame:
+    """For each slice of a stratum, what lies before it, with the columns of its source."""
+    limits = broadcast_if_small(sources.select("origin.source", "longest_short"))
+    totals = materialize(
+        sliced.join(limits, F.expr("origin.source <=> source"))
+        .groupBy("origin", _is_long().alias("is_long"), "slice")
+        .agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
+    )
+    stratum = Window.partitionBy("origin", "is_long")
+    in_source = Window.partitionBy("origin").orderBy("is_long", "slice")
+    starts = totals.withColumns(
+        {
+            "rows_before": F.sum("rows").over(in_source) - F.col("rows"),
+            "size_before": F.sum("size").over(stratum.orderBy("slice")) - F.col("size"),
+            "stratum_size": F.sum("size").over(stratum),
+        }
+    )
+    return starts.drop("size", "rows").join(sources, "origin")
+
+
+def _with_quota(starts: DataFrame, sliced: DataFrame, max_epochs: float) -> DataFrame:
+    """Add ``quota``, the part of its source's target that a stratum has to supply."""
+    target, stratum_size = F.col("target"), F.col("stratum_size")
+    in_proportion = F.try_divide(target * stratum_size, "source_size")
+    long_ones = _with_positions(sliced, starts.where("is_long").withColumn("quota", in_proportion))
+    supplied = long_ones.groupBy("origin").agg(F.expr("sum(size * size(positions)) as supplied"))
+    rest = F.least(target - F.zeroifnull("supplied"), stratum_size * float(max_epochs))
+    quota = F.when(F.col("is_long"), in_proportion).otherwise(rest)
+    return materialize(starts.join(supplied, "origin", "left").withColumn("quota", quota))
+
+
+def _with_positions(sliced: DataFrame, starts: DataFrame) -> DataFrame:
+    """Lay the documents of the slices in ``starts`` end to end, and take them up to their quota."""
+    own = sliced.join(starts, ["origin", "slice"]).where(F.col("is_long") == _is_long())
+    in_slice = Window.partitionBy("origin", "slice", "is_long").orderBy("draw", "key", "copy")
+    laid_out = own.withColumns(
+        {
+            "middle": F.col("size_before") + F.sum("size").over(in_slice) - F.col("size") / 2,
+            "ordinal": F.col("rows_before") + F.row_number().over(in_slice) - 1,
+        }
+    )
+    return laid_out.withColumn("positions", _positions())
+
+
 def _positions() -> Column:
-    middle, target, source_size = F.col("middle"), F.col("target"), F.col("source_size")
-    epochs = F.sequence(F.lit(0), F.floor((target - middle) / source_size))
-    shares = F.transform(epochs, lambda epoch: (middle + epoch * source_size) / target)
+    middle, quota, stratum_size = F.col("middle"), F.col("quota"), F.col("stratum_size")
+    epochs = F.sequence(F.lit(0), F.floor((quota - middle) / stratum_size))
+    shares = F.transform(epochs, lambda epoch: (middle + epoch * stratum_size) / quota)
     moments = F.transform(shares, lambda share: _moment_due(share * F.col("weight")))
-    is_taken = (F.col("size") > 0) & (middle <= target)
+    is_taken = (F.col("size") > 0) & (middle <= quota)
     return F.when(is_taken, moments).otherwise(F.array())
 
 

@@ -60,6 +60,16 @@ def test_small_sources_stop_at_three_epochs_and_odd_rows_all_count(spark, tmp_pa
     assert_mixed(spark, write_tables(tmp_path, documents=ODD_DOCUMENTS + hot + small))
 
 
+def test_short_documents_make_up_for_a_long_one_that_is_taken_or_left(spark):
+    # In each source, one document holds a fifth of the size.
+    rows = [(i, f"s{i % 6}", 1000 if i < 6 else 10) for i in range(6 * 401)]
+    docs = table(spark, "doc_id long, source string, tokens long", rows)
+    plan = recipes.mixing_plan(docs, F.col("tokens"))
+    taken = values(plan.groupBy("source", "target").agg(F.expr("sum(size * size(positions))")))
+    assert [target for _, target, _ in taken] == [2500, 5000, 7500] * 2
+    assert all(abs(size - target) <= 5 for _, target, size in taken)
+
+
 def test_at_every_moment_each_source_has_supplied_the_integral_of_its_schedule(spark):
     schedules = {"fading": [2, 0], "late": [0, 0, 1, 4], "paused": [3, 0, 0, 3], "flat": [1]}
     unused = [("zero", [None, -1]), ("empty", []), ("null", None), ("absent", [9])]
