@@ -4,19 +4,26 @@ A source's pause divides the time from the start of a run into *slots*, and each
 first sent in a slot of its own. Its requests are dealt out to *lanes*, which own the slots in turn.
 So lanes in different tasks keep the source's pace together without talking to each other, and a
 lane that falls behind waits for its next slot instead of catching up in a burst.
+
+A lane has a thread only while it sends. The pauses of all sources therefore pass side by side, and
+a run lasts about as long as its slowest source.
 """
 
 import copy
 import json
 import math
+import ssl
 import time
 from collections import deque
 from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import partial
+from heapq import heappop, heappush
 from http import client as http
+from itertools import islice
 from operator import itemgetter
+from queue import Empty, SimpleQueue
+from threading import Semaphore
 from typing import Self
 from urllib import parse, request
 
@@ -32,9 +39,19 @@ from pricelake.runtime import materialize
 from pricelake.schemas import ATTEMPT_COLUMNS, REQUEST_KEY, ddl
 
 REQUESTS_PER_LANE = 100
-LANES_PER_TASK = 128
 MAX_REDIRECTS = 10
 
+# What one task has at most at any time. Further lanes begin as earlier ones end.
+LANES_PER_TASK = 50_000
+THREADS_PER_TASK = 128
+CONNECTED_LANES_PER_TASK = 512
+
+# Each step of a lane gives the attempts that it made, and the time at which the next step is due.
+_Step = tuple[list[dict], float | None]
+
+_ATTEMPTS_PER_BATCH = 200
+# No thread wakes exactly on time, so a slot counts as missed only after this long.
+_SLOT_GRACE_SECONDS = 0.1
 _REDIRECT_STATUSES = (301, 302, 303, 307, 308)
 # Characters that have a meaning in a URL, and so are not escaped.
 _URL_SYNTAX = "%/:?#[]@!$&'()*+,;="
@@ -44,17 +61,28 @@ class HttpClient:
     """The network and the clock. Subclass it to add authentication, or to replace it in tests."""
 
     headers = {"Accept": "application/json", "User-Agent": "pricelake"}
+    _tls: ssl.SSLContext | None = None
 
     @contextmanager
     def session(self) -> Iterator[Self]:
-        """A copy for one thread, which keeps a connection to each host open between requests."""
+        """A copy for one request at a time, which keeps a connection to each host open.
+
+        The trusted certificates are slow to load, so sessions opened from a session share them.
+        """
         session = copy.copy(self)
         session._connections = {}
+        if not session._tls:
+            session._tls = ssl.create_default_context()
+            session._tls.set_alpn_protocols(["http/1.1"])
         try:
             yield session
         finally:
-            for connection in session._connections.values():
-                connection.close()
+            session.disconnect()
+
+    def disconnect(self) -> None:
+        """Close a session's connections. Its next request opens a new one."""
+        while self._connections:
+            self._connections.popitem()[1].close()
 
     def get(self, url: str, timeout_seconds: float) -> tuple[int, str]:
         """Within a session, return the status and the body of an answer; raise if there is none."""
@@ -71,10 +99,13 @@ class HttpClient:
         kind = {"http": http.HTTPConnection, "https": http.HTTPSConnection}.get(address.scheme)
         if not kind:
             raise ValueError(f"not an HTTP address: {address.geturl()}")
+        options = {"timeout": timeout_seconds}
+        if address.scheme == "https":
+            options["context"] = self._tls
         proxy = request.getproxies().get(address.scheme)
         if not proxy or request.proxy_bypass(address.netloc):
-            return kind(address.netloc, timeout=timeout_seconds)
-        connection = kind(parse.urlsplit(proxy).netloc or proxy, timeout=timeout_seconds)
+            return kind(address.netloc, **options)
+        connection = kind(parse.urlsplit(proxy).netloc or proxy, **options)
         connection.set_tunnel(address.netloc)
         return connection
 
@@ -125,44 +156,108 @@ def fetch_attempts(
         .repartition(requests.sparkSession.sparkContext.defaultParallelism, "source_name", "lane")
         .groupBy("source_name", "lane")
         .agg(F.collect_list(F.struct("*")).alias("requests"))
+        .select(F.array_sort("requests", lambda a, b: a.ordinal - b.ordinal).alias("requests"))
     )
     schema = StructType.fromDDL(ddl(ATTEMPT_COLUMNS))
     arrow_schema = to_arrow_schema(schema)
     client = client or HttpClient()
-    run_lane = partial(_run_lane, run_start=client.now(), policy=policy, client=client)
+    run_start = client.now()
 
     def run_lanes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Lanes mostly wait, so one task keeps many of them going.
-        with ThreadPoolExecutor(LANES_PER_TASK) as pool:
-            for batch in batches:
-                for log in pool.map(run_lane, batch["requests"].to_pylist()):
-                    yield pa.RecordBatch.from_pylist(log, arrow_schema)
+        own_lanes = (lane.values for batch in batches for lane in batch["requests"])
+        log = _run_lanes(own_lanes, run_start, policy, client)
+        while attempts := list(islice(log, _ATTEMPTS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(attempts, arrow_schema)
 
     return materialize(lanes.mapInArrow(run_lanes, schema))
 
 
+def _run_lanes(
+    lanes: Iterable[pa.StructArray], run_start: float, policy: RetryPolicy, client: HttpClient
+) -> Iterator[dict]:
+    """Give each lane a thread whenever its next step is due, and yield the attempts as they end.
+
+    When threads are short, the longest lanes go first, since they decide when the run is over.
+    """
+    unopened, waiting, ready, running, ended = enumerate(lanes), [], [], {}, SimpleQueue()
+    connected = Semaphore(CONNECTED_LANES_PER_TASK)
+    with client.session() as session, ThreadPoolExecutor(THREADS_PER_TASK) as pool:
+        while True:
+            room = LANES_PER_TASK - len(waiting) - len(ready) - len(running)
+            for number, requests in islice(unopened, room):
+                first = requests[0].as_py()
+                rank = (-first["pause_seconds"] * first["request_count"], number)
+                heappush(ready, (rank, _run_lane(requests, run_start, policy, session, connected)))
+            now = session.now()
+            while waiting and waiting[0][0] <= now:
+                heappush(ready, heappop(waiting)[1])
+            while ready and len(running) < THREADS_PER_TASK:
+                rank, steps = heappop(ready)
+                step = pool.submit(next, steps)
+                running[step] = rank, steps
+                step.add_done_callback(ended.put)
+
+            idle_seconds = waiting[0][0] - now if waiting else None
+            if running:
+                try:
+                    step = ended.get(timeout=idle_seconds)
+                except Empty:
+                    continue
+                lane, (attempts, due) = running.pop(step), step.result()
+                if due is not None:
+                    heappush(waiting, (due, lane))
+                yield from attempts
+            elif waiting:
+                session.wait(idle_seconds)
+                heappush(ready, heappop(waiting)[1])
+            else:
+                return
+
+
 def _run_lane(
-    requests: list[dict], run_start: float, policy: RetryPolicy, client: HttpClient
-) -> list[dict]:
-    unsent, retries, log = deque(sorted(requests, key=itemgetter("ordinal"))), deque(), []
-    pause, lane, lanes = itemgetter("pause_seconds", "lane", "lanes")(requests[0])
-    slot = lane + 1
+    requests: pa.StructArray,
+    run_start: float,
+    policy: RetryPolicy,
+    client: HttpClient,
+    connected: Semaphore,
+) -> Iterator[_Step]:
+    """The steps of one lane. It stays connected between them if ``connected`` has room."""
+    pause, lane, lanes = itemgetter("pause_seconds", "lane", "lanes")(requests[0].as_py())
+    slot, sent, retries, made, stays_connected = lane + 1, 0, deque(), [], False
     with client.session() as session:
-        while unsent or retries:
+        while sent < len(requests) or retries:
             now = session.now()
             if pause > 0:
                 slot += max(math.ceil(((now - run_start) / pause - slot) / lanes), 0) * lanes
             due = run_start + slot * pause if pause > 0 else now
-            if retries and (not unsent or retries[0][0] < due):
-                due, attempt, planned = retries.popleft()
+            if is_retry := bool(retries) and (sent == len(requests) or retries[0][0] < due):
+                due = retries[0][0]
+            yield made, due
+
+            made = []
+            if (early := due - session.now()) > 0:
+                session.wait(early)
+            if is_retry:
+                _, attempt, planned = retries.popleft()
             else:
-                attempt, planned = 1, unsent.popleft()
-                slot += lanes
-            session.wait(max(due - now, 0.0))
-            log.append(_send(planned, attempt, policy, session))
-            if attempt < policy.attempts and not _is_good(log[-1]):
+                # Sending late must not shorten the next pause. A source's only lane moves its
+                # slots back; one of several gives up the slot that it missed.
+                late = session.now() - due
+                if lanes == 1:
+                    run_start += late
+                elif pause > 0 and late > _SLOT_GRACE_SECONDS:
+                    continue
+                attempt, planned = 1, requests[sent].as_py()
+                slot, sent = slot + lanes, sent + 1
+            made = [_send(planned, attempt, policy, session)]
+            if attempt < policy.attempts and not _is_good(made[0]):
                 retries.append((session.now() + policy.delay_seconds, attempt + 1, planned))
-    return log
+            stays_connected = stays_connected or connected.acquire(blocking=False)
+            if not stays_connected:
+                session.disconnect()
+    if stays_connected:
+        connected.release()
+    yield made, None
 
 
 def _send(planned: dict, attempt: int, policy: RetryPolicy, session: HttpClient) -> dict:
