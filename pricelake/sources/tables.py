@@ -123,6 +123,19 @@ class Table(TableReader):
     def partition_value(self) -> Column:
         return F.expr((self.spec.partition_rule or self.spec.partition).format(slices=self.slices))
 
+    def read_touched(self, rows: DataFrame) -> DataFrame:
+        """Check the constraints on ``rows``, and read the partitions, or slices, they fall into."""
+        folders = self._inspect(rows, F.lit(False)).folders
+        return self._scan(self._locate(folders)).selectExpr(*self.spec.columns)
+
+    def only_touched(self, rows: DataFrame, by: DataFrame) -> DataFrame:
+        """Keep those of ``rows`` that share their partition, or slice, with a row of ``by``."""
+        self._load_layout()
+        names = list(self.spec.folder_columns)
+        # The calendar and the number of slices bound the folders.
+        folders = F.broadcast(self._with_stored_columns(by).select(*names).distinct())
+        return self._with_stored_columns(rows).join(folders, names, "semi").select(*rows.columns)
+
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the partitions, or slices, that they fall into."""
         self.create()

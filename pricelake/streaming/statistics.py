@@ -1,6 +1,6 @@
 """Live prices and statistics per series."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.days import days_in, shifted
@@ -98,7 +98,8 @@ def stream_rolling_volatility(lake: Lake, quotes: DataFrame, every: str | None =
     """Keep each series' low, high and volatility over 24-hour periods that start every six hours.
 
     A batch is added into one six-hour pane per series. Periods are put together from four panes
-    each, so no quote is stored or shuffled four times.
+    each, so no quote or pane is stored or shuffled four times. In both tables, the slices that a
+    batch touches are written once, as a whole.
     """
     panes, periods = lake.table(PANES), lake.table(ROLLING_VOLATILITY)
     panes.create()
@@ -114,23 +115,66 @@ def stream_rolling_volatility(lake: Lake, quotes: DataFrame, every: str | None =
             pane_start, *SERIES, "1 as quote_count", "price as min_price", "price as max_price"
         )
         arrived = materialize(_combine(as_ranges, "pane_start"))
-        pane_days = set(days_in(arrived, "pane_start"))
-        stored = panes.read(pane_days).join(key_lookup(arrived, PANES.key), [*PANES.key], "semi")
-        grown = _combine(arrived.unionByName(stored.drop("batch_id")), "pane_start")
-        # A pane names the last batch added to it, so a replayed batch is not added again.
-        panes.merge(materialize(grown.withColumn("batch_id", F.lit(batch_id))), ["batch_id"])
+        panes.replace_partitions(_add_batch(panes.read_touched(arrived), arrived, batch_id))
 
-        key = list(ROLLING_VOLATILITY.key)
+        pane_days = set(days_in(arrived, "pane_start"))
         nearby = panes.read(pane_days | shifted(pane_days, -1) | shifted(pane_days, 1))
-        members = _in_periods(nearby).join(key_lookup(_in_periods(arrived), key), key, "semi")
+        starts = _in_periods(arrived.select("pane_start").distinct())
+        changed = periods.only_touched(_join_panes(nearby), by=starts)
         volatility = volatility_pct(F.col("min_price"), F.col("max_price"))
-        changed = _combine(members, "period_start").withColumn("volatility_pct", volatility)
-        periods.upsert(materialize(changed))
+        periods.replace_partitions(changed.withColumn("volatility_pct", volatility))
 
     run_stream(lake, "rolling_volatility", quotes, apply_batch, every)
     return periods
 
 
+def _add_batch(stored: DataFrame, arrived: DataFrame, batch_id: int) -> DataFrame:
+    """The stored panes with those of a batch added.
+
+    A pane names the last batch added to it, so a replayed batch is not counted again.
+    """
+    new = arrived.withColumn("batch_id", F.lit(batch_id)).alias("new")
+    added = "if(old.batch_id >= new.batch_id, 0, zeroifnull(new.quote_count))"
+    return new.join(stored.alias("old"), list(PANES.key), "full").selectExpr(
+        *PANES.key,
+        f"zeroifnull(old.quote_count) + {added} as quote_count",
+        "least(old.min_price, new.min_price) as min_price",
+        "greatest(old.max_price, new.max_price) as max_price",
+        "greatest(old.batch_id, new.batch_id) as batch_id",
+    )
+
+
+def _join_panes(panes: DataFrame) -> DataFrame:
+    """The count, low and high of every period that has a pane.
+
+    A period is made by its earliest pane, which looks ahead to the others. The calendar bounds the
+    panes of a series, so a much quoted series is no burden.
+    """
+    in_time = Window.partitionBy(*SERIES).orderBy("pane_start")
+    neighbours = {
+        f"{name}_{ahead}": F.lead(name, ahead).over(in_time)
+        for name in ("pane_start", "quote_count", *_RANGE)
+        for ahead in range(PANES_PER_PERIOD)
+    }
+    linked = panes.withColumns({**neighbours, "previous_start": F.lag("pane_start").over(in_time)})
+    opened = _in_periods(linked).where("previous_start is null or previous_start < period_start")
+    end = F.expr(f"period_start + interval {PANE_HOURS * PANES_PER_PERIOD} hours")
+
+    def parts(name: str) -> list[Column]:
+        return [
+            F.when(F.col(f"pane_start_{ahead}") < end, F.col(f"{name}_{ahead}"))
+            for ahead in range(PANES_PER_PERIOD)
+        ]
+
+    return opened.select(
+        "period_start",
+        *SERIES,
+        sum(map(F.zeroifnull, parts("quote_count"))).alias("quote_count"),
+        F.least(*parts("min_price")).alias("min_price"),
+        F.greatest(*parts("max_price")).alias("max_price"),
+    )
+
+
 def _in_periods(panes: DataFrame) -> DataFrame:
     """Repeat each pane with the ``period_start`` of every period that it is part of."""
     stepped = panes.withColumn("step", F.expr(f"explode(sequence(0, {PANES_PER_PERIOD - 1}))"))

@@ -1,5 +1,6 @@
 """Streams give the same tables however their input is ordered, cut into batches or interrupted."""
 
+import re
 from random import Random
 
 import pyarrow.parquet as pq
@@ -28,6 +29,7 @@ from tests.support import (
     payload,
     quote,
     read_dataset,
+    recorded_plans,
     source,
     stated_result,
     stop_before_writing,
@@ -174,6 +176,29 @@ def test_a_series_has_one_pane_however_many_batches_fill_it(spark, lake, tmp_pat
     assert values(periods.read(), "quote_count", "min_price", "max_price") == [(3, 1, 3)] * 4
 
 
+def test_periods_are_shuffled_and_written_only_once(spark, lake, tmp_path):
+    landing = Landing(spark, tmp_path, "silver_prices")
+    for hour in (1, 2):
+        with recorded_plans() as plans:
+            statistics.stream_rolling_volatility(lake, landing.add([quote(hour, at(1, hour))]))
+        shuffled = re.findall(r"\) Exchange\nInput (.*)", "".join(plans))
+        for steps in (plans, shuffled):
+            assert sum("period_start" in step and "coin_id" in step for step in steps) == 1
+
+
+def test_a_late_quote_replaces_four_slices_and_keeps_their_other_series(spark, tmp_path):
+    lake = Lake.at(spark, str(tmp_path / "lake"))
+    landing = Landing(spark, tmp_path, "silver_prices")
+    hours = [0, 7, 20, 24, 47, 66, 120]
+    early = [quote(hour + 1, at(9, hour), coin) for hour in hours for coin in ("oak", "elm")]
+    periods = statistics.stream_rolling_volatility(lake, landing.add(early))
+    before, late = data_files(periods.location), [quote(-5, at(10, 8))]
+    statistics.stream_rolling_volatility(lake, landing.add(late))
+    assert len({file.parent for file in before ^ data_files(periods.location)}) == 4
+    data_dir = write_dataset(tmp_path / "all", silver_prices=early + late)
+    assert_same_rows(dicts(periods.read()), stated_result("stream_rolling_volatility", data_dir))
+
+
 def test_a_refreshed_day_follows_when_a_later_batch_rebuilds_the_day_before(spark, lake, tmp_path):
     catalog = frame(spark, "source_catalog", [source("north")])
     lake.silver.upsert(frame(spark, "silver_prices", [quote(20, at(2)), quote(20, at(5))]))
