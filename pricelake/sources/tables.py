@@ -7,10 +7,10 @@ from datetime import date
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricelake import files
+from pricelake import files, runtime
 from pricelake.operators.ranking import last_version
 from pricelake.runtime import broadcast_if_small, configure, materialize, total_bytes
 from pricelake.schemas import TableSpec, ddl
@@ -59,6 +59,8 @@ class _Batch(NamedTuple):
     key_bytes: int
     # The folders that the rows fall into, each with whether it gets more than withdrawals.
     folders: dict[str, bool]
+    # The lowest version in each of those folders, as text. None if a row has no version.
+    lowest_versions: set[str | None]
 
 
 class Table(TableReader):
@@ -178,17 +180,29 @@ class Table(TableReader):
 
         The outcome is the same in whatever order and however often rows arrive. It is decided on
         the stored keys and versions alone, and folders in which nothing changes keep their files.
+        Rows that are all newer than anything in their folders are written without that comparison.
         """
-        batch = self._inspect(rows, F.lit(False))
+        versions = [name for name in newest_by if name in self.spec.columns]
+        batch = self._inspect(rows, F.lit(False), versions[0])
+        if not batch.counts:
+            return {}
         newest = last_version(batch.rows, self.spec.key, newest_by)
-        if stored := self._locate(batch.folders):
-            version = F.struct(*[name for name in newest_by if name in self.spec.columns])
-            contested = self._join_keys(self._scan(stored), batch, "left_semi", repeated=True)
-            rivals = contested.select(*self._other_keys(), version.alias("other_version"))
+        stored = self._scan(self._locate(batch.folders))
+        rivals = self._possible_rivals(stored, batch, versions[0])
+        # A pass over the batch for its keys pays only if it spares the stored rows a shuffle.
+        can_broadcast_keys = batch.key_bytes <= runtime.BROADCAST_LIMIT_BYTES
+        if not rivals.isEmpty():
+            if can_broadcast_keys:
+                rivals = self._join_keys(rivals, batch, "left_semi", repeated=True)
+            version = F.struct(*versions)
+            rivals = rivals.select(*self._other_keys(), version.alias("other_version"))
             is_outdated = self._same_key() & (F.col("other_version") >= version)
             self.upsert(materialize(newest.join(rivals, is_outdated, "left_anti")))
-        elif batch.counts:
-            self._write(newest)
+        elif can_broadcast_keys:
+            kept = self._join_keys(stored, batch, "left_anti", repeated=True)
+            self._write(kept.unionByName(newest, allowMissingColumns=True))
+        else:
+            self._write(self._overlay(stored, newest))
         return batch.counts
 
     @property
@@ -258,6 +272,26 @@ class Table(TableReader):
         keys = broadcast_if_small(keys.distinct() if repeated else keys, batch.key_bytes)
         return stored.join(keys, self._same_key(), how)
 
+    def _possible_rivals(self, stored: DataFrame, batch: _Batch, version: str) -> DataFrame:
+        """The stored rows that are not older than the whole batch. Scans can skip files by this."""
+        if None in batch.lowest_versions:
+            return stored
+        lowest = F.lit(sorted(batch.lowest_versions)).cast(f"array<{self.spec.columns[version]}>")
+        return stored.where(F.col(version) >= F.array_min(lowest))
+
+    def _overlay(self, stored: DataFrame, new: DataFrame) -> DataFrame:
+        """Put ``new`` rows, one per key, among the stored ones or in their place, in one join."""
+        key, columns = self.spec.key, self.spec.stored_columns
+        others = new.selectExpr("true as is_new", *[f"{name} as other_{name}" for name in columns])
+        # ``replace_partitions`` can store a key twice. One new row then replaces both copies.
+        copy_no = F.row_number().over(Window.partitionBy(*key).orderBy(*key))
+        return (
+            stored.withColumn("copy_no", copy_no)
+            .join(others, self._same_key(), "full")
+            .where("is_new is null or copy_no is null or copy_no = 1")
+            .selectExpr(*[f"if(is_new, other_{name}, {name}) as {name}" for name in columns])
+        )
+
     def _with_stored_columns(self, rows: DataFrame) -> DataFrame:
         """Cast the table's columns, fill absent ones with null and derive the folder."""
         spec, present = self.spec, rows.columns
@@ -271,11 +305,15 @@ class Table(TableReader):
             folder["day_slice"] = F.expr(spec.slice_rule.format(slices=self.slices))
         return rows.selectExpr(*columns, *others).withColumns(folder)
 
-    def _inspect(self, rows: DataFrame, withdrawn: Column) -> _Batch:
-        """In one pass, check a batch's constraints, count it by folder and size its keys."""
+    def _inspect(self, rows: DataFrame, withdrawn: Column, version: str | None = None) -> _Batch:
+        """In one pass, check a batch's constraints, count it by folder and size its keys.
+
+        The same pass finds the lowest values of the ``version`` column, if one is named.
+        """
         self.create()
         spec, rows = self.spec, self._with_stored_columns(rows)
         rule = " and ".join(spec.constraints)
+        lowest = f"if(count({version}) = count(*), min({version}), null)" if version else "null"
         summary = (
             rows.groupBy(*spec.folder_columns)
             .agg(
@@ -283,6 +321,7 @@ class Table(TableReader):
                 F.bool_or(~withdrawn).alias("gains"),
                 F.count_if(~(F.expr(rule) | withdrawn)).alias("unfit"),
                 total_bytes(rows, spec.key).alias("key_bytes"),
+                F.expr(lowest).cast("string").alias("lowest_version"),
             )
             .collect()
         )
@@ -292,7 +331,9 @@ class Table(TableReader):
         for row in summary:
             counts[row[0]] += row.row_count
         folders = {self._folder_of(row): row.gains for row in summary}
-        return _Batch(rows, dict(counts), sum(row.key_bytes for row in summary), folders)
+        key_bytes = sum(row.key_bytes for row in summary)
+        lowest_versions = {row.lowest_version for row in summary}
+        return _Batch(rows, dict(counts), key_bytes, folders, lowest_versions)
 
     def _write(self, rows: DataFrame) -> None:
         # Rebalancing gathers small folders into one file and spreads large ones over tasks.

@@ -91,6 +91,6 @@ def _load(lake: Lake, catalog: DataFrame, deliveries: DataFrame) -> set[date]:
     written, _ = run_together(
         lake.spark,
         lambda: lake.silver.merge(quotes, ["delivery_id", "position"]),
-        lambda: quarantine(lake, prices),
+        lambda: quarantine(lake, materialize(prices.where("reason is not null"))),
     )
     return set(written)

@@ -137,6 +137,22 @@ def test_one_delivery_replaces_one_slice_and_its_replay_none(spark, tmp_path):
     assert values(lake.silver.read(), "price") == [(10,), (10,), (10,), (20,)]
 
 
+def test_quotes_that_arrive_in_order_reach_silver_without_a_second_copy(spark, lake, tmp_path):
+    catalog = frame(spark, "source_catalog", [source("north")])
+    landing = Landing(spark, tmp_path, "landed_payloads")
+    for number in (1, 2):
+        # The unreadable price is made up for the test.
+        rows = [delivery(number, "north", {"oak": {"usd": number}, "elm": {"usd": "n/a"}})]
+        with recorded_plans() as plans:
+            layers.incremental_refresh(lake, catalog, landing.add(rows))
+    scans = re.findall(r"(?s)pricelake-rows-(\w+).*?ReadSchema: (\S+)", "".join(plans))
+    assert not any("source_timestamp" in columns for _, columns in scans)
+    [flattened] = {name for name, columns in scans if re.search(r"\bprice:", columns)}
+    assert sum(name == flattened for name, _ in scans) == 4
+    assert values(lake.silver.read(), "coin_id", "price") == [("oak", 2)]
+    assert values(lake.table(QUARANTINE).read(), "delivery_id") == [(1,), (2,)]
+
+
 @pytest.mark.parametrize("module", [jumps, outages])
 def test_the_rows_sorted_for_an_on_time_batch_do_not_grow_with_history(
     spark, lake, tmp_path, monkeypatch, module

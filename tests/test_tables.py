@@ -9,7 +9,17 @@ from pricelake.plans.gold import build_gold_day
 from pricelake.schemas import BRONZE, GOLD
 from pricelake.sources.lake import Lake
 from pricelake.sources.tables import ConstraintError, Table
-from tests.support import at, data_files, day, frame, metric, quote, values
+from tests.support import (
+    at,
+    data_files,
+    day,
+    delivery,
+    frame,
+    metric,
+    quote,
+    recorded_plans,
+    values,
+)
 
 STORED = [(day(1), "elm", 2), (day(1), "oak", 1), (day(2), "oak", 3)]
 
@@ -57,6 +67,48 @@ def test_a_merge_keeps_a_newer_stored_row(spark, gold):
     assert averages(gold) == [STORED[0], (day(1), "oak", 9), STORED[2]]
 
 
+@pytest.mark.parametrize("broadcast_limit", [runtime.BROADCAST_LIMIT_BYTES, 0])
+@pytest.mark.parametrize(
+    ("arriving", "expected"),
+    [
+        ([(1, 10), (1, 11), (1, 11), (2, 10)], [(1, 11), (2, 10)]),
+        ([(1, 8), (2, 10)], [(1, 9), (1, 9), (2, 10)]),
+        ([(1, None), (2, 10)], [(1, 9), (1, 9), (2, 10)]),
+        ([(1, None), (1, 10, "fir")], [(1, 9), (1, 9), (2, None)]),
+    ],
+)
+def test_a_merge_copes_with_null_versions_and_repeated_keys(
+    spark, lake, monkeypatch, broadcast_limit, arriving, expected
+):
+    monkeypatch.setattr(runtime, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    others = [metric(1, 2, "elm"), metric(1, 2, "elm"), metric(1, 3, None)]
+    lake.gold.replace_partitions(metrics(spark, *[metric(1, 9)] * 2, metric(2, None), *others))
+    lake.gold.merge(metrics(spark, *[metric(*row) for row in arriving]), ["avg_price"])
+    merged = lake.gold.read().withColumn("day", F.day("metric_date"))
+    assert values(merged.where("coin_id = 'oak'"), "day", "avg_price") == expected
+    untouched = merged.where("coin_id = 'elm' or coin_id is null")
+    assert values(untouched, "avg_price") == [(2,), (2,), (3,)]
+
+
+def test_a_merge_compares_times_in_the_hour_that_clocks_skip(spark, lake):
+    for number, hours, winner in [(5, 2.5, 5), (6, 2.25, 5), (4, 2.5, 5), (3, 2.75, 3)]:
+        rows = [delivery(number, "north", "{}", 10, extracted_at=at(10, hours))]
+        lake.bronze.merge(frame(spark, "landed_payloads", rows), ["extracted_at", "delivery_id"])
+        assert values(lake.bronze.read(), "delivery_id") == [(winner,)]
+
+
+@pytest.mark.parametrize(("version", "winner"), [(2, 3), (4, 4)], ids=["late", "in order"])
+def test_merging_a_large_batch_reads_it_twice(spark, gold, monkeypatch, tmp_path, version, winner):
+    monkeypatch.setattr(runtime, "BROADCAST_LIMIT_BYTES", 0)
+    location = str(tmp_path / "batch.parquet")
+    metrics(spark, metric(1, 5), metric(2, version), metric(3, 6)).write.parquet(location)
+    with recorded_plans() as plans:
+        gold.merge(spark.read.parquet(location), ["avg_price"])
+    assert "".join(plans).count("batch.parquet") == 2
+    merged = [(day(1), "oak", 5), (day(2), "oak", winner), (day(3), "oak", 6)]
+    assert averages(gold) == [STORED[0], *merged]
+
+
 def test_withdrawals_can_empty_a_partition(spark, gold):
     changes = metrics(spark, metric(1, None), metric(2, None), metric(1, 7, "fir"))
     gold.upsert(changes, withdrawn=F.isnull("avg_price"))
