@@ -211,16 +211,21 @@ class SlicedGroups(Groups):
 
 
 def split_by_size(
-    rows: DataFrame, keys: Sequence[str], sized_by: DataFrame | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    sized_by: DataFrame | None = None,
+    weight: str | None = None,
 ) -> list[tuple[DataFrame, Groups]]:
     """Part rows into ordinary groups and hot ones, if any, each with the calculations that suit it.
 
     Keys must not be null. ``sized_by`` can name cheaper rows to count in place of ``rows``,
-    provided that none of their groups is smaller.
+    provided that none of their groups is smaller. If they hold counts that are known already,
+    ``weight`` names the column to add up.
     """
     keys = list(keys)
     limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-    sizes = (rows if sized_by is None else sized_by).groupBy(*keys).count()
+    size = F.sum(weight) if weight else F.count("*")
+    sizes = (rows if sized_by is None else sized_by).groupBy(*keys).agg(size.alias("count"))
     hot_keys = checkpoint(sizes.where(f"count > {limit}").drop("count"))
     hot_key_bytes = hot_keys.agg(total_bytes(hot_keys, keys)).first()[0]
     if not hot_key_bytes:
@@ -238,10 +243,11 @@ def per_group(
     keys: Sequence[str],
     calculate: Callable[[DataFrame, Groups], DataFrame],
     sized_by: DataFrame | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Run ``calculate`` on each part from ``split_by_size`` and unite the results."""
-    results = [calculate(part, groups) for part, groups in split_by_size(rows, keys, sized_by)]
-    return reduce(DataFrame.unionByName, results)
+    parts = split_by_size(rows, keys, sized_by, weight)
+    return reduce(DataFrame.unionByName, [calculate(part, groups) for part, groups in parts])
 
 
 def group_statistics(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pricelake.functions.prices import percent_change
 from pricelake.operators.groups import Groups, per_group
-from pricelake.runtime import broadcast_if_small, materialize
+from pricelake.runtime import broadcast_if_small, materialize, total_bytes
 from pricelake.schemas import FEED, PRICE, QUOTE_COLUMNS, QUOTE_KEY, TableSpec
 from pricelake.sources.lake import Lake
 from pricelake.sources.tables import Table
@@ -40,13 +40,15 @@ def stream_price_jumps(lake: Lake, quotes: DataFrame, every: str | None = None)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         feeds = materialize(_feeds_of(batch, heads))
-        changed = materialize(_new_links(_timeline(batch, feeds, linked)))
+        nearby = _nearby_quotes(feeds, linked)
+        timeline = _timeline(batch, feeds, nearby)
+        changed = materialize(_new_links(timeline, _timeline_sizes(feeds, nearby)))
         is_jump = _jumps_from("previous_price")
         news = changed.where(is_jump | _jumps_from("old_link.price")).withColumn(
             "jump_pct", percent_change("price", "previous_price")
         )
         # In this order, a batch that is replayed after a stop finds what is still left to write.
-        alerts.upsert(news, withdrawn=~is_jump)
+        alerts.upsert(materialize(news), withdrawn=~is_jump)
         linked.upsert(changed)
         advanced = feeds.where("head is null or head.source_timestamp < until")
         heads.upsert(advanced.selectExpr(*FEED, "until as source_timestamp", "last_price as price"))
@@ -56,8 +58,9 @@ def stream_price_jumps(lake: Lake, quotes: DataFrame, every: str | None = None)
 
 
 def _feeds_of(batch: DataFrame, heads: Table) -> DataFrame:
-    """Each feed of a batch, with the times of its first and last new quote and its stored head."""
+    """Each feed of a batch, with the number and time span of its new quotes and its stored head."""
     arrived = batch.groupBy(*FEED).agg(
+        F.count("*").alias("quote_count"),
         F.min("source_timestamp").alias("since"),
         F.max("source_timestamp").alias("until"),
         F.max_by("price", "source_timestamp").alias("last_price"),
@@ -70,17 +73,23 @@ def _jumps_from(previous: str) -> Column:
     return F.expr(f"abs(price - {previous}) * 100 > {previous} * {JUMP_PERCENT}")
 
 
-def _timeline(batch: DataFrame, feeds: DataFrame, linked: Table) -> DataFrame:
-    """The new quotes, the stored ones that they may come before, and a ``lead_in`` to each feed."""
+def _nearby_quotes(feeds: DataFrame, linked: Table) -> DataFrame:
+    """The stored quotes that new ones may come before, found in one pass over their days."""
     late = feeds.where("head.source_timestamp >= since").select(*FEED, "since", "until")
-    first_day = late.selectExpr("date(min(since))").first()[0]
+    first_day, size = late.agg(F.expr("date(min(since))"), total_bytes(late, late.columns)).first()
     days = [day for day in linked.partitions() if day >= first_day] if first_day else []
     nearby = (
         linked.read(days)
-        .join(broadcast_if_small(late), list(FEED))
+        .join(broadcast_if_small(late, size), list(FEED))
         .where("source_timestamp >= since and (previous_at is null or previous_at < until)")
-        .selectExpr("*", "struct(previous_at source_timestamp, previous_price price) as old_link")
+        .drop("until")
     )
+    old_link = F.expr("struct(previous_at source_timestamp, previous_price price)")
+    return (materialize(nearby) if days else nearby).withColumn("old_link", old_link)
+
+
+def _timeline(batch: DataFrame, feeds: DataFrame, nearby: DataFrame) -> DataFrame:
+    """The new quotes, the stored ones that they may come before, and a ``lead_in`` to each feed."""
     lead_ins = nearby.where("previous_at < since").select(*FEED, "old_link.*").unionByName(
         feeds.where("head.source_timestamp < since").select(*FEED, "head.*")
     )
@@ -92,7 +101,13 @@ def _timeline(batch: DataFrame, feeds: DataFrame, linked: Table) -> DataFrame:
     )
 
 
-def _new_links(timeline: DataFrame) -> DataFrame:
+def _timeline_sizes(feeds: DataFrame, nearby: DataFrame) -> DataFrame:
+    """Counts whose sum bounds each feed's timeline, lead-in included, without reading the batch."""
+    arrived = feeds.selectExpr(*FEED, "quote_count + 1 as row_count")
+    return arrived.unionByName(nearby.selectExpr(*FEED, "1L as row_count"))
+
+
+def _new_links(timeline: DataFrame, sizes: DataFrame) -> DataFrame:
     """The quotes that are new or have a new predecessor, with their ``old_link`` if stored."""
 
     def link(part: DataFrame, groups: Groups) -> DataFrame:
@@ -100,7 +115,7 @@ def _new_links(timeline: DataFrame) -> DataFrame:
         return groups.with_preceding(ticks, ["source_timestamp"], latest={"link": "tick"})
 
     return (
-        per_group(timeline, FEED, link)
+        per_group(timeline, FEED, link, sizes, "row_count")
         .where("lead_in is null and (old_link is null or old_link != link)")
         .selectExpr(
             *_QUOTE,

@@ -2,12 +2,13 @@
 
 import re
 from random import Random
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from pricelake.operators.groups import per_group
+from pricelake.operators.groups import SlicedGroups, per_group
 from pricelake.plans.layers import LAYERS
 from pricelake.queries import ingestion, streams
 from pricelake.schemas import PAYLOAD_COLUMNS, QUARANTINE, QUOTE_COLUMNS
@@ -257,6 +258,47 @@ def test_late_quotes_add_and_withdraw_alerts(spark, lake, tmp_path):
         assert values(alerts.read(), "previous_price", "price") == expected
 
 
+def test_a_late_batch_is_read_twice_and_searches_history_and_links_once(spark, lake, tmp_path):
+    landing = Landing(spark, tmp_path, "silver_prices")
+    jumps.stream_price_jumps(lake, landing.add([quote(100, at(1, 1)), quote(110, at(1, 3))]))
+    with recorded_plans() as plans:
+        alerts = jumps.stream_price_jumps(lake, landing.add([quote(50, at(1, 2))]))
+    assert len(re.findall(r"Scan ExistingRDD.*\nOutput.* price#", "".join(plans))) == 2
+    assert len(re.findall(r"linked_quotes.*\nPushedFilters", "".join(plans))) == 1
+    assert sum(bool(re.search(r"Condition : .*abs\(.*old_link", plan)) for plan in plans) == 1
+    assert values(alerts.read(), "previous_price", "price") == [(50, 110), (100, 50)]
+
+
+@pytest.mark.parametrize(
+    ("stored", "arriving", "is_hot"),
+    [([0], range(1, 9), True), (range(1, 6), [0, 9], True), (range(1, 6), [8, 9], False)],
+)
+def test_new_and_stored_quotes_both_count_toward_a_hot_feed(
+    spark, lake, tmp_path, max_group_rows, stored, arriving, is_hot
+):
+    max_group_rows(6)
+    landing = Landing(spark, tmp_path, "silver_prices")
+    first, second = ([quote(2**hour, at(1, hour)) for hour in part] for part in (stored, arriving))
+    jumps.stream_price_jumps(lake, landing.add(first))
+    with mock.patch("pricelake.operators.groups.SlicedGroups", wraps=SlicedGroups) as sliced:
+        alerts = jumps.stream_price_jumps(lake, landing.add(second))
+    assert sliced.called == is_hot
+    data_dir = write_dataset(tmp_path / "all", silver_prices=first + second)
+    assert_same_rows(dicts(alerts.read()), stated_result("stream_price_jumps", data_dir))
+
+
+def test_odd_batches_leave_the_alerts_as_they_are(spark, lake, tmp_path):
+    landing = Landing(spark, tmp_path, "silver_prices")
+    quotes = [quote(100, at(1)), quote(150, at(3))]
+    unusable = [quote(0, at(2)), {**quote(1, at(2, 13)), "price": None}]
+    for rows in (quotes * 2, quotes, [], unusable):
+        alerts = jumps.stream_price_jumps(lake, landing.add(rows))
+        assert values(alerts.read(), "previous_price", "price") == [(100, 150)]
+    with pytest.raises(StreamingQueryException, match="1 rows for the linked_quotes table"):
+        jumps.stream_price_jumps(lake, landing.add([quote(7, at(4), coin=None)]))
+    assert values(alerts.read(), "previous_price", "price") == [(100, 150)]
+
+
 def test_late_attempts_split_and_dissolve_outages(spark, lake, tmp_path):
     landing = Landing(spark, tmp_path, "api_responses")
     for status, numbers, expected in [
