Compute the ratios of source_deviation once

Symptom: source_deviation shuffled about twelve times its input as soon as one source was hot.
Evidence: On 4,488,820 quotes, the two shuffles of all closes (126 and 117 MB) each ran twice, once for the hot sources and once for the others. Silver was scanned four times.
Fix: The ratios go to a two-column scratch table once. Sources are sized from it and both kinds are read from it. Closes are still combined before their shuffle, and nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 993 -> 633 s, shuffle 6.08 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 1.01 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 4909 -> 3010 s, shuffle 36.37 -> 20.30 GB, spill 0.00 -> 0.00 GB, read 8.89 -> 9.29 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1080 -> 662 s, shuffle 6.08 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 1.01 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -16,7 +16,7 @@ from pricelake.operators.groups import (
     percentile,
     split_by_size,
 )
-from pricelake.runtime import broadcast_if_small, checkpoint, total_bytes
+from pricelake.runtime import broadcast_if_small, checkpoint, materialize, total_bytes
 from pricelake.schemas import SERIES_DAY
 
 MIN_SOURCES_TO_COMPARE = 3
@@ -82,11 +82,11 @@ def source_deviation(quotes: DataFrame) -> DataFrame:
         return contested.selectExpr("source_name", "double(close) / double(middle) as ratio")
 
     ratios = per_group(source_closes(quotes), SERIES_DAY, compare, with_metric_date(quotes))
+    # Hot and ordinary sources are read apart, and each would repeat the shuffles of all closes.
     return group_statistics(
-        ratios,
+        materialize(ratios),
         ["source_name"],
         "ratio",
-        sized_by=quotes,
         compared=ROW_COUNT,
         median_ratio=MEDIAN,
         low_ratio=percentile(25),
